@@ -1,0 +1,34 @@
+"""A hierarchy that lies in the foreign keys of a chain of tables."""
+
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kinpath.functions.ids import ROOT
+
+
+class Tier(NamedTuple):
+    """One table of the chain. ``prefix`` keeps its ids apart from those of the other tables."""
+
+    rows: DataFrame
+    prefix: str
+    key: str
+    foreign_key: str | None = None
+
+
+def tier_updates(tiers: Sequence[Tier]) -> DataFrame:
+    """One update per row of ``tiers``, given top-down. A null foreign key makes a root."""
+
+    def updates(tier: Tier, above: Tier | None) -> DataFrame:
+        parent = F.lit(ROOT)
+        if above is not None:
+            parent = F.coalesce(F.concat(F.lit(above.prefix), tier.foreign_key), parent)
+        child = F.concat(F.lit(tier.prefix), tier.key)
+        return tier.rows.select(
+            F.lit(0).alias("seq"), child.alias("child_id"), parent.alias("parent_id")
+        )
+
+    return reduce(DataFrame.unionByName, map(updates, tiers, [None, *tiers]))
