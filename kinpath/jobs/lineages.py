@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinpath.functions.lineages import dump_line
 from kinpath.operators.lineage import build_lineages, with_status
 from kinpath.operators.timeline import lineage_spans, span_end
 from kinpath.parallel import together
 from kinpath.sources.catalog import EDGE_LOG
-from kinpath.sources.edge_log import NullParent, accepted_updates, rejected_updates
+from kinpath.sources.edge_log import NullParent, accepted_updates, newest_delivery, rejected_updates
 from kinpath.state.lineages import LineageStore
 from kinpath.storage.tables import PartitionedTable, Table
 
@@ -29,19 +30,29 @@ def rebuild_lineages(
     return lineages
 
 
-def merge_deliveries(spark: SparkSession, log_path: str, output: str, through: int) -> DataFrame:
-    """Bring the store at ``output`` up to delivery ``through``; return the lineages that changed.
+def merge_deliveries(
+    spark: SparkSession, log_path: str, output: str, through: int | None = None
+) -> DataFrame:
+    """Merge the deliveries that the store at ``output`` lacks; return the lineages that changed.
 
-    Only the deliveries that the store has not seen are read from the log, as one batch.
+    They are applied as one batch, up to delivery ``through`` or else the newest in the log.
     """
-    store = LineageStore(spark, output)
-    unseen = EDGE_LOG.read(spark, log_path).where(f"batch_no <= {through}")
+    log, store = EDGE_LOG.read(spark, log_path), LineageStore(spark, output)
+    through = newest_delivery(log) if through is None else through
+    unseen = log.where(f"batch_no <= {through}")
     if not store.lineages.is_unwritten():
         unseen = unseen.where(f"batch_no >= {store.lineages.next_batch_id()}")
     store.apply(through, accepted_updates(unseen))
     return store.changes_in(through)
 
 
+def dump_store(spark: SparkSession, store_path: str, output: str) -> DataFrame:
+    """Write the latest lineages of a store as text; return ``id, line``, null for a cycle."""
+    lines = LineageStore(spark, store_path).lineages.read().select("id", dump_line().alias("line"))
+    Table(spark, output).replace_with_text(lines.select("line").dropna())
+    return lines
+
+
 def history_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The dataset that ``backfill_history`` writes, with one part per delivery."""
     return PartitionedTable(spark, path, _HISTORY_SCHEMA, "batch_no")

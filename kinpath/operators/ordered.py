@@ -53,7 +53,7 @@ def _neighbour(value: str, offset: str, nearest: str) -> Scan:
     return Scan(
         f"named_struct('value', {value})",
         offset + "({value}) OVER ({over})",
-        nearest + "({value}, {order})",
+        nearest + "({value}, struct({order}))",
         "coalesce({within}, {across})",
         "({}).value",
     )
@@ -92,8 +92,9 @@ class Ordered:
     ) -> Ordered:
         """Order ``rows``, whose keys are not null, keeping one row per key and ``order``.
 
-        That is the one with the highest ``prefer``; without it, such rows must be copies. ``like``
-        is searched for hot keys in place of ``rows`` when those are costly to compute.
+        That is the one with the highest ``prefer``; without it, such rows must be copies. Nulls
+        count as lowest. ``like`` is searched for hot keys in place of ``rows`` when those are
+        costly to compute.
         """
         like = rows if like is None else like
         hot = HotKeys.find(like, keys)
@@ -101,7 +102,8 @@ class Ordered:
             return cls(tuple(keys), order, _sorted_whole(rows, keys, order, prefer))
         is_hot = hot.test(keys)
         cuts = _cuts(like.where(is_hot), order, hot)
-        unique = latest(rows.where(is_hot), [order, *keys], prefer or order)
+        heavy = rows.where(is_hot)
+        unique = latest(heavy, [order, *keys], f"struct({prefer})") if prefer else heavy.distinct()
         whole = _sorted_whole(rows.where(f"NOT {is_hot}"), keys, order, prefer)
         return cls(tuple(keys), order, whole, _with_slice(unique, order, cuts))
 

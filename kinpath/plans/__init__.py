@@ -4,3 +4,22 @@ A query that stores something runs its job in a fresh scratch folder. To choose
 goes, call the job itself. Next to each module, a ``*_sql`` module states the same results in plain
 DuckDB SQL, for the tests to compare them with.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by the name of its function."""
+    names = (module.name for module in pkgutil.iter_modules(__path__))
+    modules = [importlib.import_module(f"{__name__}.{n}") for n in names if not n.endswith("_sql")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -23,6 +23,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def has_files(self) -> bool:
+        return self.exists() and self._files.listFiles(self._path, True).hasNext()
+
     def create(self) -> Folder:
         self._files.mkdirs(self._path)
         return self

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kinpath.functions.lineages import dump_line
+from kinpath.jobs.lineages import dump_store
 from kinpath.parallel import together
 from kinpath.sources.catalog import PAIR_LINES
 from kinpath.sources.pair_lines import (
@@ -18,7 +19,7 @@ from kinpath.sources.pair_lines import (
     rejected_input,
 )
 from kinpath.state.lineages import LineageStore
-from kinpath.storage.tables import BatchLog, Table
+from kinpath.storage.tables import BatchLog
 from kinpath.streaming.base import Source, StreamJob, start_query
 
 
@@ -81,9 +82,7 @@ class PairApplication:
 
     def dump(self) -> DataFrame:
         """Write the latest lineages to ``output/dump``; return ``id, line``, null for a cycle."""
-        lines = self.maintenance.store.lineages.read().select("id", dump_line().alias("line"))
-        Table(self._spark, f"{self._output}/dump").replace_with_text(lines.select("line").dropna())
-        return lines
+        return dump_store(self._spark, self.maintenance.output, f"{self._output}/dump")
 
     def _start_follower(self, interval: str | None) -> StreamingQuery:
         changes = self.maintenance.store.lineages.changes.follow().withColumn("line", dump_line())

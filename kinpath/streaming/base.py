@@ -1,12 +1,15 @@
 """What all standing jobs share: a source, a checkpoint, and a step that is safe to repeat."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kinpath.sources.catalog import EDGE_LOG, InputTable
+from kinpath.storage.files import Folder
 from kinpath.storage.scratch import scratch_scope
 
 Source = str | DataFrame
@@ -39,8 +42,22 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run every ``interval``, such as ``"1 minute"``, or without one until caught up."""
+        output = Folder(self.spark, self.output)
+        checkpoint = output / "checkpoint"
+        # A new checkpoint numbers its batches from 0, and the tables would skip them as applied.
+        if not checkpoint.exists() and output.has_files():
+            raise FileExistsError(f"{self.output} holds data but no checkpoint to resume from")
         writer = self._stream.writeStream.foreachBatch(self._on_batch)
-        return start_query(writer, f"{self.output}/checkpoint", interval)
+        return start_query(writer, checkpoint.path, interval)
+
+    @contextmanager
+    def running(self, interval: str) -> Iterator[StreamingQuery]:
+        """Run every ``interval``, and stop when the block ends."""
+        query = self.start(interval)
+        try:
+            yield query
+        finally:
+            query.stop()
 
     def drain(self) -> None:
         """Process everything that has arrived, and stop."""
