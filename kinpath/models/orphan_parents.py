@@ -21,7 +21,6 @@ from kinpath.storage.scratch import materialize
 ID_NAMESPACE = "lower(trim(regexp_extract(id, '^([^:]*):')))"
 
 _CUE = ["scope", "place", "word"]
-_ANY_SCOPE = ":"
 _PLACES = "array('first', 'inner', 'last')"
 _HELD_OUT_SHARE = 0.2
 # Ratings are drawn towards zero as if each kind of rule had also failed this many times.
@@ -33,11 +32,12 @@ def suggest_parents(nodes: DataFrame, details: DataFrame, scope: str = ID_NAMESP
 
     ``confidence`` is the share of such suggestions that proved right, and ``evidence`` the word
     that decided, if one did. An orphan without a name is judged by the names of its children.
-    ``scope`` is SQL on ``id`` for the catalog that a node belongs to.
+    ``scope`` is SQL on ``id`` for the catalog that a node belongs to. ``nodes`` needs ``is_parent``.
     """
     placed = fold_to_top(
         nodes.withColumn("origin", top_origin()),
         "parent_id",
+        "is_parent AS has_children",
         top_id=TOP_ID,
         origin=(topmost, "origin"),
     )
@@ -47,16 +47,15 @@ def suggest_parents(nodes: DataFrame, details: DataFrame, scope: str = ID_NAMESP
     )
     named = materialize(
         placed.join(names, "id", "left").withColumns(
-            {"words": F.expr("coalesce(words, array())"), "home": F.expr(scope)}
+            {"words": F.expr("coalesce(words, array())"), "scope": F.expr(scope)}
         )
     )
-    rooted = named.where("origin = 'root'")
-    rules = _rules(rooted, rooted.where("depth > 0")).join(_ratings(rooted), "kind", "left")
+    rules = _rated(materialize(_rules(named.where("origin = 'root'"))))
 
     orphans = named.where("origin != 'root'")
     cues = _cues(orphans.where("depth <= 1"), "top_id", "depth")
     choices = aggregate_by(
-        skew_join(cues, rules, _CUE).fillna({"confidence": 0}),
+        skew_join(cues, rules, _CUE),
         ["top_id"],
         best="max(struct(depth = 0 AND has_name AS by_own_name, confidence, parent_id, word))",
     )
@@ -72,63 +71,82 @@ def suggest_parents(nodes: DataFrame, details: DataFrame, scope: str = ID_NAMESP
 
 
 def _cues(named: DataFrame, *kept: str) -> DataFrame:
-    """Every word of each name, and one blank cue as a last resort, in its own scope and in any."""
-    scopes = f"explode(array(home, '{_ANY_SCOPE}')) AS scope"
-    words = "posexplode(array_append(words, '')) AS (index, word)"
-    return named.selectExpr(*kept, "home", "size(words) AS length", words).selectExpr(
+    """Every word of each name, and as last resorts a blank cue for its scope and one for any."""
+    words = "posexplode(concat(words, array('', ''))) AS (index, word)"
+    return named.selectExpr(*kept, "scope", "size(words) AS length", words).selectExpr(
         *kept,
-        scopes,
-        """CASE index WHEN length THEN 'none' WHEN 0 THEN 'first' WHEN length - 1 THEN 'last'
-           ELSE 'inner' END AS place""",
+        "IF(index > length, '', scope) AS scope",
+        """CASE index WHEN length + 1 THEN 'any' WHEN length THEN 'scope'
+           WHEN 0 THEN 'first' WHEN length - 1 THEN 'last' ELSE 'inner' END AS place""",
         "word",
         "length > 0 AS has_name",
     )
 
 
-def _rules(rooted: DataFrame, children: DataFrame) -> DataFrame:
-    """The ``parent_id`` that each cue points to, and the ``kind`` of support that it has."""
+def _support(rooted: DataFrame) -> DataFrame:
+    """For each cue and parent: the children with that cue, and the word's place in its own name."""
     own_words = (
-        _cues(rooted, "id")
+        _cues(rooted.where("has_children"), "id")
         .where("word != ''")
         .selectExpr(
-            "id AS parent_id", "scope", "word", "place AS own_place", f"explode({_PLACES}) AS place"
+            "id AS parent_id",
+            "scope",
+            "word",
+            f"array_position({_PLACES}, place) AS own_place",
+            f"explode({_PLACES}) AS place",
         )
     )
-    support = (
-        _cues(children, "parent_id")
+    is_held_out = F.expr(f"xxhash64(id) / pow(2, 64) + 0.5 < {_HELD_OUT_SHARE}")
+    children = rooted.where("depth > 0").withColumn("is_held_out", is_held_out)
+    return (
+        _cues(children, "parent_id", "is_held_out")
         .unionByName(own_words, allowMissingColumns=True)
         .groupBy(*_CUE, "parent_id")
         .agg(
-            F.expr("count_if(own_place IS NULL) AS children"),
-            F.expr(f"coalesce(min(array_position({_PLACES}, own_place)), 0) AS own_place"),
+            F.expr("count(is_held_out) AS children"),
+            F.expr("count_if(is_held_out) AS held_out"),
+            F.expr("coalesce(min(own_place), 0) AS own_place"),
         )
-        .withColumn("votes", F.expr("children + int(own_place > 0)"))
     )
-    tallied = aggregate_by(
-        support,
+
+
+def _rules(rooted: DataFrame) -> DataFrame:
+    """Each cue's rule, and how the rule made without the held-out children fared on them."""
+
+    def votes(children: str) -> str:
+        return f"{children} + int(own_place > 0)"
+
+    def winner(children: str) -> str:
+        return f"""max(struct({votes(children)} AS votes, -own_place AS own_place, parent_id,
+                              {children} AS children, held_out))"""
+
+    def kind(rule: str) -> str:
+        return f"""concat_ws('/', place, {rule}.own_place, least({rule}.children, 3),
+                             floor(try_divide(3 * {rule}.votes, {rule}_total)))"""
+
+    return aggregate_by(
+        _support(rooted),
         _CUE,
-        best="max(struct(votes, -own_place AS own_place, children, parent_id))",
-        total="sum(votes)",
-    )
-    return tallied.selectExpr(
+        final=winner("children"),
+        final_total=f"sum({votes('children')})",
+        trial=winner("children - held_out"),
+        trial_total=f"sum({votes('children - held_out')})",
+        tries="sum(held_out)",
+    ).selectExpr(
         *_CUE,
-        "best.parent_id AS parent_id",
-        f"""concat_ws('/', scope = '{_ANY_SCOPE}', place, best.own_place, least(best.children, 3),
-                      floor(3 * best.votes / total)) AS kind""",
+        "final.parent_id AS parent_id",
+        f"{kind('final')} AS kind",
+        f"{kind('trial')} AS trial_kind",
+        "trial.held_out AS hits",
+        "tries",
     )
 
 
-def _ratings(rooted: DataFrame) -> DataFrame:
-    """The ``confidence`` of each kind of rule, measured on categories the rules have not seen."""
-    children = rooted.where("depth > 0")
-    is_held_out = F.expr(f"xxhash64(id) / pow(2, 64) + 0.5 < {_HELD_OUT_SHARE}")
-    held_out = children.where(is_held_out).withColumnRenamed("parent_id", "true_parent_id")
-    trials = skew_join(
-        _cues(held_out, "id", "true_parent_id"),
-        _rules(rooted, children.where(~is_held_out)),
-        _CUE,
-        where="parent_id != id",
-    )
-    return trials.groupBy("kind").agg(
-        F.expr(f"count_if(parent_id = true_parent_id) / (count(*) + {_DOUBT}) AS confidence")
+def _rated(rules: DataFrame) -> DataFrame:
+    """Give each rule the ``confidence`` that the trial rules of its kind have earned."""
+    ratings = rules.groupBy(F.expr("trial_kind AS kind")).agg(
+        F.expr(f"sum(hits) / (sum(tries) + {_DOUBT}) AS confidence")
     )
+    # A kind is made of four values with at most five levels each.
+    rated = rules.join(F.broadcast(ratings), "kind", "left")
+    return rated.selectExpr(*_CUE, "parent_id", "coalesce(confidence, 0) AS confidence")

@@ -7,7 +7,8 @@ updates
     parent. Rows of one child with the same ``seq`` are copies of each other, and may be present.
 nodes
     ``id, parent_id``: one row per id that an update names, with its current parent. The parent is
-    null for an id that has only been named as a parent.
+    null for an id that has only been named as a parent. An optional ``is_parent`` is true at least
+    for the nodes that have children, which saves looking for them.
 lineages
     ``id, lineage``: the ancestors of each node, top-down; null on or below a cycle.
 

@@ -60,36 +60,78 @@ class Level(NamedTuple):
     links: DataFrame
     broadcast: bool
 
+    @classmethod
+    def of(cls, links: DataFrame, crowded: bool) -> "Level":
+        return cls(links, broadcast=not crowded and is_small(links))
+
+
+class Raked(NamedTuple):
+    """The ``inner`` links, which others point at, and a written table that holds at least those."""
+
+    inner: DataFrame
+    table: DataFrame
+
+    def is_crowded(self) -> bool:
+        """Whether an id has so many spans of time that a broadcast join on it would crawl."""
+        timed = bool(span_folds(self.inner))
+        return timed and not busy_keys(self.inner, "id", "valid_from").isEmpty()
+
+    def jump(self, crowded: bool, how: str = "left") -> tuple[DataFrame, int]:
+        """One pass: each inner link beside the next ones up, and how many of those there are."""
+        level = Level.of(self.table, crowded)
+        hops = BROADCAST_HOPS if level.broadcast else 1
+        return hop(self.inner, [level] * hops, how), hops
+
+
+def rake(links: DataFrame) -> Raked:
+    """Set aside the links of a written table that nothing points at."""
+    small = is_small(links)
+    if parent_mark(links):
+        inner = links = links.where("is_parent").drop("is_parent")
+    else:
+        targets = links.selectExpr("up AS id")
+        inner = links.join(F.broadcast(targets) if small else targets.distinct(), "id", "left_semi")
+    if not small:
+        inner = links = materialize(inner)
+    return Raked(inner, links)
+
+
+def parent_mark(rows: DataFrame) -> list[str]:
+    """The name of the ``is_parent`` column, if ``rows`` has one to pass on."""
+    return [column for column in rows.columns if column == "is_parent"]
+
 
 def climb(links: DataFrame, folds: Mapping[str, Fold], *, few_spans: bool = False) -> DataFrame:
     """Fold the columns named in ``folds`` from every link up to its top.
 
     ``up`` gives way to ``reached``, which is false on or below a cycle, and ``depth``, the number
     of steps to the top. Folded values and depths mean nothing where no top is reached. Other
-    columns are kept. ``few_spans`` promises that no id has many spans of time, to skip the check.
+    columns are kept, except for an ``is_parent`` that marks the links that may be pointed at.
+    ``few_spans`` promises that no id has many spans of time, to skip the check.
     """
     start = materialize(links).withColumn("depth", F.expr("IF(up IS NULL, 0L, 1L)"))
     folds = {**folds, **span_folds(links), "depth": summed}
-    crowded = not few_spans and has_busy_parents(start)
+    raked = rake(start.selectExpr("id", "up", *folds, *parent_mark(links)))
+    crowded = not few_spans and raked.is_crowded()
 
-    levels: list[Level] = []
-    level, reach = as_level(start.selectExpr("id", "up", *folds), crowded), 1
+    levels, reach = [], 1
     while True:
-        wide, hops = jump(level, crowded)
+        wide, hops = raked.jump(crowded)
         table, seen = measure(
             wide.selectExpr("id_0 AS id", *fold_hops(folds, hops)),
             unfinished="count(up)",
             deepest="coalesce(max(IF(up IS NULL, depth, NULL)), -1)",
         )
-        level, reach = as_level(table, crowded), reach * (hops + 1)
-        levels.append(level)
+        levels.append(Level.of(table, crowded))
+        reach *= hops + 1
         # Depths have no gaps. If no link ends at the very limit of this pass, none lies beyond it,
         # and whatever is still unfinished goes in circles.
         if not seen["unfinished"] or seen["deepest"] < reach - 1:
             break
+        raked = rake(table)
 
     above = _come_down(levels, folds, crowded)
-    kept = [f"{c}_0 AS {c}" for c in links.columns if c != "up" and c not in folds]
+    kept = [f"{c}_0 AS {c}" for c in links.columns if c not in ("up", "is_parent", *folds)]
     climbed = hop(start, above).selectExpr(*kept, *fold_hops(folds, len(above)))
     return climbed.withColumn("reached", F.expr("up IS NULL")).drop("up")
 
@@ -102,7 +144,7 @@ def _come_down(levels: list[Level], folds: Mapping[str, Fold], crowded: bool) ->
             above.insert(0, level)
         else:
             merged = hop(level.links, above).selectExpr("id_0 AS id", *fold_hops(folds, len(above)))
-            above = [as_level(materialize(merged), crowded)]
+            above = [Level.of(materialize(merged), crowded)]
     return above
 
 
@@ -111,34 +153,6 @@ def span_folds(links: DataFrame) -> dict[str, Fold]:
     return {"valid_from": greatest, "valid_to": least} if "valid_from" in links.columns else {}
 
 
-def has_busy_parents(links: DataFrame) -> bool:
-    """Whether a link points at an id with so many spans that a broadcast join would crawl."""
-    if not span_folds(links):
-        return False
-    parents = _pointed_at(Level(links, is_small(links)))
-    return not busy_keys(parents, "id", "valid_from").isEmpty()
-
-
-def as_level(links: DataFrame, crowded: bool) -> Level:
-    return Level(links, broadcast=not crowded and is_small(links))
-
-
-def jump(level: Level, crowded: bool, how: str = "left") -> tuple[DataFrame, int]:
-    """One pass: the links that others point at, each beside the next ones up, and their number."""
-    inner = _pointed_at(level)
-    if not level.broadcast:
-        inner = materialize(inner)
-        level = as_level(inner, crowded)
-    hops = BROADCAST_HOPS if level.broadcast else 1
-    return hop(inner, [level] * hops, how), hops
-
-
-def _pointed_at(level: Level) -> DataFrame:
-    targets = level.links.selectExpr("up AS id")
-    targets = F.broadcast(targets) if level.broadcast else targets.distinct()
-    return level.links.join(targets, "id", "left_semi")
-
-
 def hop(links: DataFrame, levels: Sequence[Level], how: str = "left") -> DataFrame:
     """Follow each link through ``levels``. The columns of step ``n`` end in ``_n``, from 0."""
     timed = bool(span_folds(links))

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from kinpath.functions.ids import ROOT, node_above
 from kinpath.operators.climb import (
-    as_level,
     fold_hops,
-    has_busy_parents,
-    jump,
     least,
     nearest,
+    parent_mark,
+    rake,
     span_folds,
     steps,
     topmost,
@@ -34,14 +33,13 @@ def _land_on_cycles(nodes: DataFrame) -> DataFrame:
     """
     links = nodes.withColumn("up", node_above()).where("up IS NOT NULL")
     folds = {**span_folds(links), "least_id": least}
-    table = materialize(
-        links.selectExpr(
-            "id", "up", *span_folds(links), "id AS least_id", "string(NULL) AS cycle_id"
-        )
-    )
-    crowded = has_busy_parents(table)
+    if parent_mark(links):
+        links = links.where("is_parent")
+    table = materialize(links.selectExpr("id", "up", *span_folds(links)))
+    raked = rake(table.selectExpr("*", "id AS least_id", "string(NULL) AS cycle_id"))
+    crowded = raked.is_crowded()
     while True:
-        wide, hops = jump(as_level(table, crowded), crowded, how="inner")
+        wide, hops = raked.jump(crowded, how="inner")
         # The first hops are ignored, as they may pass lesser ids on the way into the cycle.
         passed = steps("least_id", hops)[hops // 3 :]
         visits = " + ".join(f"int({part} = {least(passed)})" for part in passed)
@@ -52,6 +50,7 @@ def _land_on_cycles(nodes: DataFrame) -> DataFrame:
         )
         if not seen["undecided"]:
             return table
+        raked = rake(table)
 
 
 def cycle_members(nodes: DataFrame) -> DataFrame:
@@ -105,8 +104,8 @@ def cycle_cuts(nodes: DataFrame, updates: DataFrame) -> DataFrame:
 def lineages_after_cuts(nodes: DataFrame, cuts: DataFrame) -> DataFrame:
     """``id, was_cut, lineage`` of the nodes that ``cycle_cuts`` set free."""
     marked = nodes.join(cuts.selectExpr("child_id AS id", "parent_id AS cut_to"), "id", "left")
-    repaired = marked.selectExpr(
-        "id", "coalesce(cut_to, parent_id) AS parent_id", "cut_to IS NOT NULL AS was_cut"
+    repaired = marked.withColumns(
+        {"parent_id": F.coalesce("cut_to", "parent_id"), "was_cut": F.expr("cut_to IS NOT NULL")}
     )
     freed = fold_to_top(repaired, "was_cut", lineage=ANCESTORS, is_freed=(topmost, "was_cut"))
     return freed.where("is_freed").selectExpr("id", "was_cut", "lineage")

@@ -1,11 +1,13 @@
 """The current state of a log of updates: edges, nodes, and the nodes that have no ancestor."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinpath.functions.ids import ROOT, UNDEFINED, is_self_parent, top_origin
 from kinpath.functions.lineages import own_lineage_part
-from kinpath.operators.latest import aggregate_by, latest
+from kinpath.operators.latest import aggregate_both, latest
 
 
 def split_self_parents(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -18,15 +20,18 @@ def current_edges(updates: DataFrame) -> DataFrame:
     return latest(updates.selectExpr("child_id", "parent_id", "seq"), ["child_id"], "seq")
 
 
-def mentions(updates: DataFrame, *kept: str) -> DataFrame:
-    """A row ``id, seq, parent_id`` for each update's child, and one of nulls for its parent."""
-    both = "stack(2, child_id, seq, parent_id, parent_id, NULL, NULL) AS (id, seq, parent_id)"
-    return updates.selectExpr(*kept, both).where(f"id != '{ROOT}'")
+def per_node(
+    updates: DataFrame, as_child: Mapping[str, str], as_parent: Mapping[str, str]
+) -> DataFrame:
+    """For each ``id``, SQL aggregates over the updates that name it as child and as parent."""
+    children = updates.selectExpr("child_id AS id", "*")
+    parents = updates.where(f"parent_id != '{ROOT}'").selectExpr("parent_id AS id", "*")
+    return aggregate_both(["id"], (children, as_child), (parents, as_parent))
 
 
 def current_nodes(updates: DataFrame) -> DataFrame:
-    """The nodes that ``updates`` name, with their current parents, in one scan and one shuffle."""
-    return aggregate_by(mentions(updates), ["id"], parent_id="max_by(parent_id, seq)")
+    """The nodes that ``updates`` name, with their current parents."""
+    return per_node(updates, {"parent_id": "max_by(parent_id, seq)"}, {"is_parent": "any(true)"})
 
 
 def lineage_seeds(nodes: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from kinpath.settings import HOT_KEY_ROWS
 
 # A key outside the heaviest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
-MAX_PIECES = 1 << 14
+MAX_TASKS = 1 << 14
 MAX_TASK_ROWS = 5_000_000
 
+_PIECES_PER_TASK = 8
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _BYTES_PER_ROW = 100
 
@@ -26,33 +27,46 @@ def planned_bytes(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot keys, their estimated rows, and the pieces to split each into.
+    """The hashes of the hot keys, and the number of tasks and of pieces to spread them over.
 
     A key that is wrongly taken for hot or cold is processed in another way, with the same result.
     """
 
     hashes: tuple[int, ...] = ()
-    rows: int = 0
-    pieces: int = 1
+    tasks: int = 1
+    drawn: tuple = ()
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Estimate from one scan of the key columns which keys exceed half a core's share."""
-        spark = rows.sparkSession
-        floor = HOT_KEY_ROWS.get(spark)
+    def find(cls, rows: DataFrame, keys: Sequence[str], draw: str | None = None) -> HotKeys:
+        """Estimate from one scan of the key columns which keys exceed half a core's share.
+
+        ``drawn`` gets about one value per piece of the column ``draw`` from their rows, ascending.
+        """
+        floor = HOT_KEY_ROWS.get(rows.sparkSession)
         if planned_bytes(rows) < floor * _BYTES_PER_ROW:
             return cls()
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor)
-        sample = rows.selectExpr(f"{_hash_of(keys)} AS key").sample(fraction, seed=0)
-        heaviest = sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
-        sizes = {key: count / fraction for key, count in heaviest}
-        cores = spark.sparkContext.defaultParallelism
-        share = sizes.pop(None, 0) / (2 * cores)
-        threshold = max(floor, min(share, MAX_TASK_ROWS))
-        hot = {key: size for key, size in sizes.items() if size >= threshold}
-        hot_rows = int(sum(hot.values()))
-        pieces = min(MAX_PIECES, max(8 * cores, hot_rows // MAX_TASK_ROWS))
-        return cls(tuple(sorted(hot)), hot_rows, pieces)
+        columns = f"{_hash_of(keys)} AS key", f"{draw or 0} AS value"
+        sample = rows.selectExpr(*columns).sample(fraction, seed=0).persist()
+        try:
+            sizes = _hot_sizes(sample, fraction, floor)
+            if not sizes:
+                return cls()
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            hot_rows = sum(sizes.values())
+            hot = cls(tuple(sorted(sizes)), min(MAX_TASKS, max(cores, hot_rows // MAX_TASK_ROWS)))
+            if not draw:
+                return hot
+            values = sample.where(F.col("key").isin(*hot.hashes)).select("value").dropna()
+            some = values.sample(min(1.0, hot.pieces / (hot_rows * fraction)), seed=1)
+            drawn = some.orderBy("value").take(2 * hot.pieces)
+            return replace(hot, drawn=tuple(value for (value,) in drawn))
+        finally:
+            sample.unpersist()
+
+    @property
+    def pieces(self) -> int:
+        return self.tasks * _PIECES_PER_TASK
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -64,3 +78,12 @@ class HotKeys:
 
 def _hash_of(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
+
+
+def _hot_sizes(sample: DataFrame, fraction: float, floor: int) -> dict[int, int]:
+    """The estimated rows of each hot hash. The rollup's null key stands for the total."""
+    heaviest = sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+    sizes = {key: int(count / fraction) for key, count in heaviest}
+    share = sizes.pop(None, 0) / (2 * sample.sparkSession.sparkContext.defaultParallelism)
+    threshold = max(floor, min(share, MAX_TASK_ROWS))
+    return {key: size for key, size in sizes.items() if size >= threshold}

@@ -1,6 +1,6 @@
 """Reductions of a log to one row per key. They combine before the shuffle, so hot keys are safe."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,23 @@ def aggregate_by(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> Dat
     Spark sorts for those, and compares the first eight bytes of the key before the rest. Ids tend
     to share a longer prefix than that, so the rows are led by a hash of the key instead.
     """
-    return (
-        rows.groupBy(F.expr(f"xxhash64({', '.join(keys)}) AS _hash"), *keys)
-        .agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()))
-        .drop("_hash")
-    )
+    return _aggregate_by_hash(rows, keys, aggregates).drop("_hash")
+
+
+def aggregate_both(
+    keys: Sequence[str], *sides: tuple[DataFrame, Mapping[str, str]]
+) -> DataFrame:
+    """``aggregate_by`` of two tables side by side, for the keys of either; no further shuffle."""
+    left, right = (_aggregate_by_hash(rows, keys, aggregates) for rows, aggregates in sides)
+    return left.join(right, ["_hash", *keys], "full").drop("_hash")
+
+
+def _aggregate_by_hash(
+    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]
+) -> DataFrame:
+    hashed = rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _hash")
+    columns = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
+    return hashed.groupBy("_hash", *keys).agg(*columns)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """The ancestors of every node."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinpath.functions.ids import ROOT, node_above
 from kinpath.functions.lineages import lineage_status, own_lineage_part
-from kinpath.operators.climb import Fold, climb, joined, topmost
+from kinpath.operators.climb import Fold, climb, joined, parent_mark, topmost
 from kinpath.operators.edges import current_nodes
 
 
@@ -19,9 +21,11 @@ def lineage_links(nodes: DataFrame) -> DataFrame:
     return nodes.withColumns({"up": node_above(), "lineage": own_lineage_part()}).drop("parent_id")
 
 
-def resolve_lineages(links: DataFrame, *, few_spans: bool = False) -> DataFrame:
+def resolve_lineages(
+    links: DataFrame, other_folds: Mapping[str, Fold] | None = None, *, few_spans: bool = False
+) -> DataFrame:
     """Complete the ``lineage`` of each link, or make it null on or below a cycle."""
-    climbed = climb(links, {"lineage": joined}, few_spans=few_spans)
+    climbed = climb(links, {"lineage": joined, **(other_folds or {})}, few_spans=few_spans)
     complete = climbed.withColumn("lineage", F.expr("IF(reached, lineage, NULL)"))
     return complete.drop("reached", "depth")
 
@@ -37,7 +41,8 @@ def fold_to_top(nodes: DataFrame, *kept: str, **values: tuple[Fold, str]) -> Dat
     ``kept`` columns, the folded values and ``depth``, for the nodes that reach a top.
     """
     own = [f"{value} AS {name}" for name, (_, value) in values.items()]
-    links = nodes.withColumn("up", node_above()).selectExpr("id", "up", *kept, *own)
+    columns = ["id", "up", *parent_mark(nodes), *kept, *own]
+    links = nodes.withColumn("up", node_above()).selectExpr(*columns)
     climbed = climb(links, {name: fold for name, (fold, _) in values.items()})
     return climbed.where("reached").drop("reached")
 

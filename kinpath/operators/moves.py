@@ -9,6 +9,7 @@ from kinpath.operators.cycles import cycle_members, open_cycles
 from kinpath.operators.joins import skew_join
 from kinpath.operators.lineage import ANCESTORS, IS_ROOTED, fold_to_top, with_ancestors
 from kinpath.operators.timeline import compare_states
+from kinpath.sources.edge_log import accepted_updates
 from kinpath.storage.scratch import materialize
 
 
@@ -54,14 +55,10 @@ def check_moves(nodes: DataFrame, requests: DataFrame) -> DataFrame:
 
 def preview_moves(updates: DataFrame, requests: DataFrame) -> DataFrame:
     """``id, is_new, old_lineage, new_lineage`` if all valid requests followed the log in order."""
-
-    def ordered(rows: DataFrame, is_request: str, position: str) -> DataFrame:
-        seq = f"named_struct('is_request', {is_request}, 'position', {position}) AS seq"
-        return rows.selectExpr(seq, "child_id", "parent_id")
-
-    valid = requests.where(is_acceptable()).withColumn("parent_id", parent_or_root())
-    both = ordered(updates, "false", "seq").unionByName(ordered(valid, "true", "request_id"))
-    return compare_states(both, F.expr("NOT seq.is_request")).drop("has_moved")
+    logged = updates.selectExpr("seq", "child_id", "parent_id", "true AS is_logged")
+    planned = accepted_updates(requests).selectExpr("request_id", "child_id", "parent_id", "false")
+    both = logged.union(planned)
+    return compare_states(both, F.col("is_logged"), later_wins=True).drop("has_moved")
 
 
 def common_ancestors(nodes: DataFrame, requests: DataFrame) -> DataFrame:

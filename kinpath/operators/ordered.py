@@ -77,8 +77,10 @@ class Ordered:
 
     keys: tuple[str, ...]
     order: str
-    _whole: DataFrame
-    _sliced: DataFrame | None = None
+    whole: DataFrame
+    sliced: DataFrame | None = None
+    tasks: int = 1
+    is_spread: bool = False
 
     @classmethod
     def by(
@@ -96,21 +98,26 @@ class Ordered:
         count as lowest. ``like`` is searched for hot keys in place of ``rows`` when those are
         costly to compute.
         """
-        like = rows if like is None else like
-        hot = HotKeys.find(like, keys)
+        hot = HotKeys.find(rows if like is None else like, keys, draw=order)
+        is_hot = hot.test(keys) if hot else "false"
+        # Whole keys get a hash in place of a slice, because that speeds up the sort.
+        whole = rows.where(f"NOT {is_hot}").repartition(*keys)
+        whole = whole.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _slice")
+        ordered = cls(tuple(keys), order, _drop_ties(whole, keys, order, prefer), tasks=hot.tasks)
         if not hot:
-            return cls(tuple(keys), order, _sorted_whole(rows, keys, order, prefer))
-        is_hot = hot.test(keys)
-        cuts = _cuts(like.where(is_hot), order, hot)
-        heavy = rows.where(is_hot)
-        unique = latest(heavy, [order, *keys], f"struct({prefer})") if prefer else heavy.distinct()
-        whole = _sorted_whole(rows.where(f"NOT {is_hot}"), keys, order, prefer)
-        return cls(tuple(keys), order, whole, _with_slice(unique, order, cuts))
+            return ordered
+
+        heavy, cuts = rows.where(is_hot), list(dict.fromkeys(hot.drawn))
+        if len(cuts) < len(hot.drawn) or not cuts:
+            # So many rows tie that they would swamp their slice. Reduce them before the shuffle.
+            heavy = latest(heavy, [order, *keys], f"struct({prefer})") if prefer else heavy.distinct()
+        sliced = ordered._spread(_with_slice(heavy, order, cuts))
+        return replace(ordered, sliced=_drop_ties(sliced, keys, order, prefer), is_spread=True)
 
     @property
     def rows(self) -> DataFrame:
-        whole = self._whole.drop("_hash")
-        return whole if self._sliced is None else whole.unionByName(self._sliced.drop("_slice"))
+        whole = self.whole.drop("_slice")
+        return whole if self.sliced is None else whole.unionByName(self.sliced.drop("_slice"))
 
     def where(self, condition: str) -> Ordered:
         return self._each(lambda rows: rows.where(condition))
@@ -125,13 +132,15 @@ class Ordered:
 
     def scan(self, **scans: Scan) -> Ordered:
         """Add columns that each row takes from the rows before or after it."""
-        over = f"PARTITION BY _hash, {', '.join(self.keys)} ORDER BY {self.order}"
-        columns = [
-            f"{scan.result.format(scan.window.format(value=scan.value, over=over))} AS {name}"
-            for name, scan in scans.items()
-        ]
-        sliced = None if self._sliced is None else self._scan_slices(self._sliced, scans)
-        return replace(self, _whole=self._whole.selectExpr("*", *columns), _sliced=sliced)
+        over = f"PARTITION BY _slice, {', '.join(self.keys)} ORDER BY {self.order}"
+        within = {name: s.window.format(value=s.value, over=over) for name, s in scans.items()}
+        results = (f"{scan.result.format(within[name])} AS {name}" for name, scan in scans.items())
+        scanned = replace(self, whole=self.whole.selectExpr("*", *results))
+        if self.sliced is None:
+            return scanned
+        spread = self.sliced if self.is_spread else self._spread(self.sliced)
+        partial = spread.selectExpr("*", *(f"{value} AS {name}" for name, value in within.items()))
+        return replace(scanned, sliced=self._carry(materialize(partial), scans), is_spread=False)
 
     def runs(self, value: str, *, before: str, length: str) -> Ordered:
         """Keep the first row of each run of an equal, non-null ``value``.
@@ -150,49 +159,35 @@ class Ordered:
         )
 
     def _each(self, step: Callable[[DataFrame], DataFrame]) -> Ordered:
-        sliced = None if self._sliced is None else step(self._sliced)
-        return replace(self, _whole=step(self._whole), _sliced=sliced)
-
-    def _scan_slices(self, sliced: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        rows = materialize(sliced)
-        keys = ", ".join(self.keys)
-        in_slice = f"PARTITION BY _slice, {keys} ORDER BY {self.order}"
-        in_key = f"PARTITION BY {keys} ORDER BY _slice"
-        summaries, carried, merged = [], [], []
+        sliced = None if self.sliced is None else step(self.sliced)
+        return replace(self, whole=step(self.whole), sliced=sliced)
+
+    def _spread(self, sliced: DataFrame) -> DataFrame:
+        """Deal out the slices. Adaptive execution would merge them, as they compress so well."""
+        return sliced.repartitionById(self.tasks, "_slice")
+
+    def _carry(self, partial: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        """Complete the results within each slice by what the key's other slices contribute."""
+        over = f"PARTITION BY {', '.join(self.keys)} ORDER BY _slice"
+        summaries, carried, merged = [], [], {}
         for name, scan in scans.items():
             carry = f"_carry_{name}"
             summary = scan.summary.format(value=scan.value, order=self.order)
-            within = scan.window.format(value=scan.value, over=in_slice)
             summaries.append(F.expr(f"{summary} AS {carry}"))
-            carried.append(f"{scan.window.format(value=carry, over=in_key)} AS {carry}")
-            both = scan.merge.format(within=within, across=carry)
-            merged.append(f"{scan.result.format(both)} AS {name}")
+            carried.append(f"{scan.window.format(value=carry, over=over)} AS {carry}")
+            merged[name] = F.expr(scan.result.format(scan.merge.format(within=name, across=carry)))
         slice_key = ["_slice", *self.keys]
-        across = rows.groupBy(*slice_key).agg(*summaries).selectExpr(*slice_key, *carried)
-        return rows.join(across, slice_key).selectExpr(*rows.columns, *merged)
+        across = partial.groupBy(*slice_key).agg(*summaries).selectExpr(*slice_key, *carried)
+        joined = partial.join(materialize(across), slice_key)
+        return joined.withColumns(merged).selectExpr(*partial.columns)
 
 
-def _sorted_whole(
-    rows: DataFrame, keys: Sequence[str], order: str, prefer: str | None
-) -> DataFrame:
-    """Shuffle and sort once, in a way that all later windows reuse. The hash speeds up the sort."""
-    key = ", ".join(keys)
+def _drop_ties(rows: DataFrame, keys: Sequence[str], order: str, prefer: str | None) -> DataFrame:
+    """Keep one row per key and order, using a sort that all later windows share."""
     ranking = f"{order}, {prefer} DESC" if prefer else order
-    before = f"lag({order}) OVER (PARTITION BY _hash, {key} ORDER BY {ranking})"
-    return (
-        rows.repartition(*keys)
-        .selectExpr("*", f"xxhash64({key}) AS _hash")
-        .selectExpr("*", f"{before} = {order} AS _is_tie")
-        .where("_is_tie IS NOT TRUE")
-        .drop("_is_tie")
-    )
-
-
-def _cuts(rows: DataFrame, order: str, hot: HotKeys) -> list:
-    """About ``hot.pieces`` values of ``order``, drawn evenly from the rows, ascending."""
-    fraction = min(1.0, hot.pieces / hot.rows)
-    drawn = rows.select(order).dropna().sample(fraction, seed=0).distinct().orderBy(order)
-    return [row[0] for row in drawn.take(2 * hot.pieces)]
+    before = f"lag({order}) OVER (PARTITION BY _slice, {', '.join(keys)} ORDER BY {ranking})"
+    marked = rows.selectExpr("*", f"{before} = {order} AS _is_tie")
+    return marked.where("_is_tie IS NOT TRUE").drop("_is_tie")
 
 
 def _with_slice(rows: DataFrame, order: str, cuts: list) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinpath.functions.ids import ROOT, UNDEFINED
-from kinpath.operators.edges import mentions
-from kinpath.operators.joins import Span, skew_join, span_join
+from kinpath.operators.climb import greatest
+from kinpath.operators.edges import per_node
+from kinpath.operators.joins import Span, span_join
 from kinpath.operators.latest import aggregate_by
 from kinpath.operators.lineage import lineage_links, resolve_lineages
 from kinpath.operators.ordered import Ordered, following, max_before, previous
@@ -25,22 +26,28 @@ def span_end() -> Column:
     return F.expr(f"nullif(valid_to, {FOREVER}L) + 1")
 
 
-def parent_spans(updates: DataFrame, time: str) -> DataFrame:
+def parent_spans(updates: DataFrame, time: str, *, with_cause: bool = False) -> DataFrame:
     """``id, parent_id, valid_from, valid_to``: each node's stays, from when it is first named.
 
     The parent is the undefined id while the node is its own parent or has not been placed.
+    ``with_cause`` adds ``cause``, the seq and the child of the update that began the stay.
     """
+    cause = ["struct(seq, child_id)"] if with_cause else []
     placed = updates.selectExpr(
         "child_id AS id",
         f"bigint({time}) AS valid_from",
         "seq",
         f"IF(parent_id = child_id, '{UNDEFINED}', parent_id) AS parent_id",
+        *(f"{value} AS cause" for value in cause),
     )
     # Being named as a parent counts as an update with a null seq, which every real one outranks.
     named = (
         updates.where(f"parent_id != '{ROOT}'")
         .groupBy(F.expr("parent_id AS id"))
-        .agg(F.expr(f"min(bigint({time})) AS valid_from"))
+        .agg(
+            F.expr(f"min(bigint({time})) AS valid_from"),
+            *(F.expr(f"min({value}) AS cause") for value in cause),
+        )
         .withColumn("parent_id", F.lit(UNDEFINED))
     )
     events = placed.unionByName(named, allowMissingColumns=True)
@@ -49,16 +56,18 @@ def parent_spans(updates: DataFrame, time: str) -> DataFrame:
         .scan(held=max_before("struct(seq, parent_id)"))
         .where("held IS NULL OR (struct(seq, parent_id) > held AND parent_id != held.parent_id)")
         .scan(next_from=following("valid_from"))
-        .rows.selectExpr(
-            "id", "parent_id", "valid_from", f"coalesce(next_from - 1, {FOREVER}L) AS valid_to"
-        )
+        .define(valid_to=f"coalesce(next_from - 1, {FOREVER}L)")
+        .rows.drop("seq", "held", "next_from")
     )
 
 
 def lineage_spans(updates: DataFrame, time: str) -> DataFrame:
     """``id, lineage, valid_from, valid_to``: one row per lineage that each node ever had."""
-    spans = _resolved_spans(updates, time)
-    # A new span always brings a new list, but a node can pass from one cycle to the next.
+    return _merge_cycle_spans(_resolved_spans(updates, time))
+
+
+def _merge_cycle_spans(spans: DataFrame) -> DataFrame:
+    """Join adjacent spans with a null lineage. Any other new span brings a different list."""
     in_cycles = materialize(spans.where("lineage IS NULL").drop("lineage"))
     merged = (
         Ordered.by(in_cycles, ["id"], "valid_from")
@@ -67,7 +76,8 @@ def lineage_spans(updates: DataFrame, time: str) -> DataFrame:
         .where("opens OR closes")
         .scan(final_to=following("valid_to"))
         .where("opens")
-        .rows.selectExpr("id", "valid_from", "IF(closes, valid_to, final_to) AS valid_to")
+        .rows.withColumn("valid_to", F.expr("IF(closes, valid_to, final_to)"))
+        .selectExpr(*in_cycles.columns)
     )
     return spans.where("lineage IS NOT NULL").unionByName(merged, allowMissingColumns=True)
 
@@ -78,10 +88,9 @@ def _resolved_spans(updates: DataFrame, time: str) -> DataFrame:
 
 def lineage_versions(updates: DataFrame) -> DataFrame:
     """``id, seq, cause_id, lineage``: each lineage ever held, and the update that brought it."""
-    versions = lineage_spans(updates, "seq").selectExpr("id", "valid_from AS seq", "lineage")
-    causes = updates.selectExpr("seq", "child_id AS cause_id").distinct()
-    caused = skew_join(materialize(versions), causes, "seq")
-    return caused.selectExpr("id", "seq", "cause_id", "lineage")
+    links = lineage_links(parent_spans(updates, "seq", with_cause=True))
+    versions = _merge_cycle_spans(resolve_lineages(links, {"cause": greatest}))
+    return versions.selectExpr("id", "valid_from AS seq", "cause.child_id AS cause_id", "lineage")
 
 
 def with_lineage_at(
@@ -96,23 +105,35 @@ def with_lineage_at(
     return matched.selectExpr(*events.columns, "lineage", "valid_from IS NOT NULL AS is_node")
 
 
-def compare_states(updates: DataFrame, is_earlier: Column) -> DataFrame:
+def compare_states(
+    updates: DataFrame, is_earlier: Column, *, later_wins: bool = False
+) -> DataFrame:
     """The nodes whose lineage differs between the earlier updates alone and all ``updates``.
 
-    The columns are ``id, is_new, has_moved, old_lineage, new_lineage``, where ``has_moved`` says
-    that the node's own parent differs. Whatever both states share is resolved only once.
+    With ``later_wins``, a later update overrides an earlier one whatever their seqs. The columns
+    are ``id, is_new, has_moved, old_lineage, new_lineage``, where ``has_moved`` says that the
+    node's own parent differs. Whatever both states share is resolved only once.
     """
-
-    def parent(among: str) -> str:
-        last = f"max_by(parent_id, seq) FILTER (WHERE {among})"
-        return f"IF(any({among}), coalesce(nullif({last}, id), '{UNDEFINED}'), NULL)"
-
-    named = mentions(updates.withColumn("is_earlier", is_earlier), "is_earlier")
+    deciding = "NOT is_earlier" if later_wins else "true"
+    nodes = per_node(
+        updates.withColumn("is_earlier", is_earlier),
+        as_child={
+            "old": "max_by(parent_id, seq) FILTER (WHERE is_earlier)",
+            "new": f"max_by(parent_id, seq) FILTER (WHERE {deciding})",
+        },
+        as_parent={"is_parent": "any(true)", "was_parent": "any(is_earlier)"},
+    )
     spans = (
-        aggregate_by(named, ["id"], old=parent("is_earlier"), new=parent("true"))
-        .withColumn("has_moved", F.expr("NOT old <=> new"))
+        nodes.selectExpr(
+            "id",
+            "is_parent",
+            f"coalesce(old, IF(was_parent, '{UNDEFINED}', NULL)) AS old",
+            f"coalesce(new, old, '{UNDEFINED}') AS new",
+        )
+        .selectExpr("*", "NOT old <=> new AS has_moved")
         .selectExpr(
             "id",
+            "is_parent",
             "has_moved",
             """stack(2, IF(has_moved, old, NULL), 0, 0, new, IF(has_moved, 1, 0), 1)
                AS (parent_id, valid_from, valid_to)""",

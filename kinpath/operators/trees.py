@@ -91,7 +91,11 @@ def nested_sets(nodes: DataFrame) -> DataFrame:
     """
     sized = materialize(
         subtree_sizes(nodes, "parent_id").selectExpr(
-            "id", "parent_id", "depth = 0 AS is_top", "2 * (descendant_count + 1) AS numbers"
+            "id",
+            "parent_id",
+            "depth = 0 AS is_top",
+            "child_count > 0 AS is_parent",
+            "2 * (descendant_count + 1) AS numbers",
         )
     )
     siblings = Ordered.by(sized.where("NOT is_top"), ["parent_id"], "id")

@@ -13,7 +13,7 @@ from kinpath.operators.lineage import build_lineages
 from kinpath.operators.trees import gains_and_losses
 from kinpath.sources.catalog import CATEGORY_VIEWS, EDGE_LOG
 from kinpath.sources.edge_log import accepted_updates, load_updates, newest_delivery
-from kinpath.storage.scratch import scratch_path
+from kinpath.storage.scratch import materialize, scratch_path
 
 DEFAULT_INSTANT = datetime(2025, 3, 16, tzinfo=timezone.utc)
 DEFAULT_DIFF_FROM = datetime(2025, 3, 11, tzinfo=timezone.utc)
@@ -66,7 +66,7 @@ def views_with_past_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
         "view_id", "category_id", "unix_micros(viewed_at) AS viewed_micros"
     )
     placed = timeline.with_lineage_at(
-        views.distinct(),
+        materialize(views.distinct()),
         "category_id",
         "viewed_micros",
         load_updates(spark, data_dir),

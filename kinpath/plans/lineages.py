@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from kinpath.jobs.lineages import merge_deliveries, rebuild_lineages
 from kinpath.jobs.relations import publish_relations
 from kinpath.operators import edges
-from kinpath.operators.lineage import build_lineages
-from kinpath.sources.catalog import EDGE_LOG
+from kinpath.operators.lineage import build_lineages, with_status
+from kinpath.operators.tiers import Tier, tier_lineages
+from kinpath.sources.catalog import CUSTOMER, EDGE_LOG, NATION, ORDERS, REGION
 from kinpath.sources.edge_log import accepted_updates, load_updates, newest_delivery
-from kinpath.sources.foreign_keys import Tier, tier_updates
 from kinpath.storage.scratch import scratch_path
 
 
@@ -57,16 +57,12 @@ def relation_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_order_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path of every region, nation, customer and order, following their foreign keys."""
-
-    def table(name: str) -> DataFrame:
-        return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
     tiers = [
-        Tier(table("region"), "r", "r_regionkey"),
-        Tier(table("nation"), "n", "n_nationkey", "n_regionkey"),
-        Tier(table("customer"), "c", "c_custkey", "c_nationkey"),
-        Tier(table("orders"), "o", "o_orderkey", "o_custkey"),
+        Tier(REGION.load(spark, data_dir), "r", "r_regionkey"),
+        Tier(NATION.load(spark, data_dir), "n", "n_nationkey", "n_regionkey"),
+        Tier(CUSTOMER.load(spark, data_dir), "c", "c_custkey", "c_nationkey"),
+        Tier(ORDERS.load(spark, data_dir), "o", "o_orderkey", "o_custkey"),
     ]
-    return build_lineages(tier_updates(tiers)).selectExpr(
+    return with_status(tier_lineages(tiers)).selectExpr(
         "id", "array_join(lineage, '/') AS path", "bigint(size(lineage)) AS depth", "status"
     )

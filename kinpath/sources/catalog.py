@@ -53,3 +53,9 @@ CATEGORY_VIEWS = InputTable(
     "category_views",
     "view_id BIGINT, category_id STRING, visitor_id BIGINT, viewed_at TIMESTAMP, dwell_ms INT",
 )
+
+# Of the sales tables, only the keys are read.
+REGION = InputTable("region", "r_regionkey BIGINT")
+NATION = InputTable("nation", "n_nationkey BIGINT, n_regionkey BIGINT")
+CUSTOMER = InputTable("customer", "c_custkey BIGINT, c_nationkey BIGINT")
+ORDERS = InputTable("orders", "o_orderkey BIGINT, o_custkey BIGINT")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinpath.functions.ids import ROOT
 from kinpath.operators.cycles import cycle_members
-from kinpath.operators.edges import mentions
 from kinpath.operators.joins import rows_near
 from kinpath.sources.edge_log import accepted_updates
 from kinpath.state.edges import EdgeTable
@@ -24,9 +24,9 @@ class MissingParentMonitor(DeliveryJob):
         self.alerts = KeyedTable(spark, f"{output}/alerts", alert_schema, ["id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        seen = mentions(accepted_updates(batch), "batch_no").selectExpr(
-            "id", "batch_no AS seen_in", "IF(seq IS NULL, NULL, batch_no) AS placed_in"
-        )
+        roles = "stack(2, child_id, batch_no, parent_id, NULL) AS (id, placed_in)"
+        named = accepted_updates(batch).selectExpr("batch_no AS seen_in", roles)
+        seen = named.where(f"id != '{ROOT}'")
         earlier = rows_near(self._sightings.versions(batch_id).drop("batch_id"), seen, ["id"])
         firsts = (
             seen.unionByName(earlier)
