@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinpath.operators.cycles import cycle_cuts, lineages_after_cuts
 from kinpath.operators.edges import current_edges, current_nodes
-from kinpath.operators.joins import skew_join
+from kinpath.operators.joins import table_join
 from kinpath.operators.refusals import refused_updates
 from kinpath.sources.catalog import EDGE_LOG
 from kinpath.sources.edge_log import accepted_updates
@@ -23,6 +23,6 @@ def replay_refusing_cycles(spark: SparkSession, log_path: str, output: str) -> D
     """Store the ``refused`` updates of a strict replay, which are returned, and its final ``edges``."""
     updates = accepted_updates(EDGE_LOG.read(spark, log_path))
     refused = Table(spark, f"{output}/refused").replace(refused_updates(updates))
-    accepted = skew_join(updates, refused.select("seq"), "seq", "left_anti")
+    accepted = table_join(updates, refused.select("seq"), "seq", "left_anti")
     Table(spark, f"{output}/edges").replace(current_edges(accepted))
     return refused

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinpath.functions.ids import is_acceptable, is_self_parent, parent_or_root
 from kinpath.functions.times import elapsed_ms, utc_date
-from kinpath.operators.joins import skew_join
+from kinpath.operators.joins import table_join
 from kinpath.operators.ordered import max_before, previous, sum_before
 from kinpath.operators.transitions import ordered_changes, with_old_parent
 from kinpath.storage.scratch import materialize
@@ -95,7 +95,8 @@ def late_parent_waits(updates: DataFrame) -> DataFrame:
     )
     naming = updates.selectExpr("seq", "child_id", "parent_id")
     return (
-        skew_join(naming, materialize(late), "parent_id", where="seq < declared_seq")
+        table_join(naming, materialize(late), "parent_id")
+        .where("seq < declared_seq")
         .groupBy(F.expr("parent_id AS id"), "named_seq", "declared_seq", "wait_ms")
         .agg(F.expr("count(DISTINCT child_id) AS waiting_children"))
     )
@@ -113,7 +114,7 @@ def hot_parents(updates: DataFrame, share: float) -> DataFrame:
     counted = naming.groupBy("parent_id").agg(F.expr("count(*) AS update_count"))
     candidates = materialize(counted.where(enough).drop("update_count"))
     return (
-        skew_join(naming, candidates, "parent_id", "left_semi")
+        table_join(naming, candidates, "parent_id", "left_semi")
         .groupBy("parent_id")
         .agg(F.expr("count(DISTINCT seq) AS update_count"))
         .where(enough)

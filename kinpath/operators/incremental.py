@@ -8,6 +8,7 @@ from kinpath.functions.lineages import own_lineage_part
 from kinpath.operators.joins import is_small, key_filter, rows_near
 from kinpath.operators.latest import aggregate_by
 from kinpath.operators.lineage import resolve_lineages
+from kinpath.storage.scratch import materialize
 
 
 def changed_lineages(
@@ -33,6 +34,8 @@ def changed_lineages(
         lineage_versions.selectExpr("id", "batch_id", "lineage"),
         edge_versions.selectExpr("child_id AS id", "seq", "parent_id"),
     )
+    if not is_small(stored):
+        marks = materialize(marks.distinct())
     work = aggregate_by(
         _union(marks, rows_near(stored, marks, ["id"])),
         ["id"],

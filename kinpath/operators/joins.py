@@ -12,6 +12,8 @@ from kinpath.storage.scratch import materialize, measure
 
 _BROADCAST_ROW_OVERHEAD = 32
 _SPANS_PER_PERIOD = 16
+# Stored rows are filtered by the keys of a batch once they are this many times its size.
+_WORTH_FILTERING = 4
 
 
 def is_small(table: DataFrame) -> bool:
@@ -35,7 +37,9 @@ def rows_near(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
 
     The others are left in where removing them would cost as much as carrying them along.
     """
-    wanted = None if is_small(stored) else key_filter(batch, keys)
+    if is_small(stored) or planned_bytes(stored) < _WORTH_FILTERING * planned_bytes(batch):
+        return stored
+    wanted = key_filter(batch, keys)
     return stored if wanted is None else stored.join(wanted, list(keys), "left_semi")
 
 
@@ -69,6 +73,13 @@ def skew_join(
     return joined.drop("_salt", *renamed.values())
 
 
+def table_join(facts: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join a written lookup table by broadcast if it is small, and else with ``skew_join``."""
+    if is_small(table):
+        return facts.join(F.broadcast(table), on, how)
+    return skew_join(facts, table, on, how)
+
+
 class Span(NamedTuple):
     """SQL for the first and the last instant of a stretch of time, both included."""
 
@@ -112,11 +123,7 @@ def span_join(
 
     def by_period(rows: DataFrame, span: Span, starts_here: str) -> DataFrame:
         first, last = period(span.first), period(span.last)
-        sized = (
-            rows.join(F.broadcast(busy), on, "left")
-            if is_small(busy)
-            else skew_join(rows, busy, on, "left")
-        )
+        sized = table_join(rows, busy, on, "left")
         listed = sized.selectExpr("*", f"posexplode(sequence({first}, {last})) AS (_nth, _period)")
         return listed.selectExpr(*rows.columns, "_period", f"_nth = 0 AS {starts_here}")
 

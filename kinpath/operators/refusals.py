@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kinpath.functions.ids import ROOT
 from kinpath.operators.components import connected_groups
-from kinpath.operators.joins import skew_join
+from kinpath.operators.joins import skew_join, table_join
 from kinpath.operators.ordered import Ordered, max_before
 from kinpath.operators.timeline import with_lineage_at
 from kinpath.settings import REPLAY_GROUP_ROWS
@@ -26,19 +26,23 @@ _REFUSAL_SCHEMA = "seq BIGINT, child_id STRING, parent_id STRING, kept_parent_id
 def refused_updates(updates: DataFrame) -> DataFrame:
     """``seq, child_id, parent_id, kept_parent_id`` of the updates that a strict replay refuses."""
     updates = updates.selectExpr(*_UPDATE_COLUMNS)
-    groups = connected_groups(_edges_near_cycles(updates)).withColumnRenamed("id", "child_id")
+    edges = _edges_near_cycles(updates)
+    movers = materialize(edges.selectExpr("a AS child_id").distinct())
     contested, seen = measure(
-        skew_join(updates, materialize(groups), "child_id").distinct(), rows="count(*)"
+        table_join(updates, movers, "child_id", "left_semi").distinct(), rows="count(*)"
     )
     limit = REPLAY_GROUP_ROWS.get(updates.sparkSession)
     if seen["rows"] <= limit:
-        return _replay_by_group(contested)
+        # So few updates are in doubt that telling their groups apart would cost more than it saves.
+        return _replay_by_group(contested.withColumn("group_id", F.lit("")))
 
-    sizes = contested.groupBy("group_id").count()
+    groups = connected_groups(edges).withColumnRenamed("id", "child_id")
+    grouped = materialize(skew_join(contested, groups, "child_id"))
+    sizes = grouped.groupBy("group_id").count()
     large, seen = measure(sizes.where(f"count > {limit}").drop("count"), groups="count(*)")
-    refused = _replay_by_group(skew_join(contested, large, "group_id", "left_anti"))
+    refused = _replay_by_group(table_join(grouped, large, "group_id", "left_anti"))
     if seen["groups"]:
-        entangled = skew_join(contested, large, "group_id", "left_semi").drop("group_id")
+        entangled = table_join(grouped, large, "group_id", "left_semi").drop("group_id")
         refused = refused.unionByName(_replay_by_revision(entangled))
     return refused
 

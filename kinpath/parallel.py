@@ -15,7 +15,8 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     The cluster then stays busy while any one of them plans or commits. The steps inherit the
     caller's job group, so cancelling the caller cancels them too.
     """
-    inherit = inheritable_thread_target(spark)
+    # Each step is wrapped separately, so that each gets its own copy of the job properties.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]

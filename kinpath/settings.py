@@ -28,8 +28,8 @@ HOT_KEY_ROWS = Setting("spark.kinpath.hotKeyRows", 50_000)
 # A node with more versions than this is matched period by period in joins on time.
 BUSY_NODE_SPANS = Setting("spark.kinpath.busyNodeSpans", 256)
 
-# A keyed table is compacted when this many batches of changes lie on top of its last snapshot.
+# A keyed table may be compacted after this many batches, and always is after the square of it.
 COMPACT_AFTER_BATCHES = Setting("spark.kinpath.compactAfterBatches", 24)
 
 # One task replays a group of interdependent updates only up to this many rows.
-REPLAY_GROUP_ROWS = Setting("spark.kinpath.replayGroupRows", 500_000)
+REPLAY_GROUP_ROWS = Setting("spark.kinpath.replayGroupRows", 200_000)

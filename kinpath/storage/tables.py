@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from kinpath.operators.hot_keys import planned_bytes
 from kinpath.operators.joins import rows_near
 from kinpath.operators.latest import aggregate_by
 from kinpath.settings import COMPACT_AFTER_BATCHES
@@ -20,6 +21,8 @@ from kinpath.storage.scratch import measure
 BATCH_ID = "batch_id"
 VERSION = "version"
 
+_COMPACTION_SHARE = 0.25
+
 
 def _as_struct(schema: str | StructType) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -190,18 +193,27 @@ class KeyedTable:
         changes = self.changes.read(batches)
         return self._snapshots.read(snapshot).unionByName(changes) if snapshot else changes
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows. The large bottom layer is filtered by the keys of the small ones."""
+    def _bottom(self, before: int | None) -> tuple[DataFrame, list[int]]:
+        """The snapshot or else the first batch, which is the bulk, and the batches after it."""
         snapshot, batches = self._layers(before)
         if snapshot:
-            bottom = self._snapshots.batch(snapshot[0])
-        else:
-            bottom, batches = self.changes.read(batches[:1]).drop(BATCH_ID), batches[1:]
+            return self._snapshots.batch(snapshot[0]), batches
+        return self.changes.read(batches[:1]).drop(BATCH_ID), batches[1:]
+
+    def read(self, before: int | None = None, *, for_reuse: bool = False) -> DataFrame:
+        """The current rows: those of the later batches, and the bulk without their keys.
+
+        ``for_reuse`` merges the later batches once, so that each use of the result only scans.
+        """
+        bottom, batches = self._bottom(before)
         if not batches:
             return bottom
         later = self.changes.read(batches)
+        current = self._current(later) if batches[1:] else later.drop(BATCH_ID)
+        if for_reuse and batches[1:]:
+            later = current = materialize(current)
         kept = bottom.join(later, self.key, "left_anti").selectExpr(*bottom.columns)
-        return kept.unionByName(self._current(later) if batches[1:] else later.drop(BATCH_ID))
+        return kept.unionByName(current)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows that match a row of ``keys``, which holds some or all key columns."""
@@ -229,8 +241,7 @@ class KeyedTable:
             newest = max(snapshot + batches, default=batch_id)
             if batch_id < newest:
                 raise ValueError(f"batch {batch_id} comes too late: {newest} has been applied")
-            if len(batches) >= COMPACT_AFTER_BATCHES.get(self._spark):
-                self.compact()
+            self.compact_if_due()
             self.changes.append(batch_id, rows)
         return self.changes.batch(batch_id)
 
@@ -244,10 +255,18 @@ class KeyedTable:
         snapshot, batches = self._layers(None)
         return max(snapshot + batches, default=-1) + 1
 
-    def compact(self) -> None:
-        """Write the current rows as one snapshot, so that reads skip the batches under it."""
+    def compact_if_due(self) -> None:
+        """Write the current rows as one snapshot, so that reads skip the batches under it.
+
+        The bulk is rewritten only for changes of some weight, or once their folders get too many.
+        """
+        least = COMPACT_AFTER_BATCHES.get(self._spark)
         _, batches = self._layers(None)
-        if batches:
+        if len(batches) < least:
+            return
+        bottom, later = self._bottom(None)
+        changed = planned_bytes(self.changes.read(later))
+        if changed >= _COMPACTION_SHARE * planned_bytes(bottom) or len(batches) >= least**2:
             self._snapshots.append(batches[-1], self.read().hint("rebalance"))
 
     def _current(self, versions: DataFrame) -> DataFrame:

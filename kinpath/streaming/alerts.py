@@ -52,8 +52,10 @@ class CycleMonitor(DeliveryJob):
         if self._alerts.changes.has(batch_id):
             return
         self._edges.merge(batch_id, accepted_updates(batch))
-        nodes = self._edges.read(batch_id + 1).selectExpr("child_id AS id", "parent_id")
-        now = cycle_members(nodes)
+        # Only parents can be on a cycle, so the edges of all other nodes stay where they are.
+        parents = self._edges.versions(batch_id + 1).selectExpr("parent_id AS child_id").distinct()
+        inner = self._edges.lookup(parents, batch_id + 1)
+        now = cycle_members(inner.selectExpr("child_id AS id", "parent_id"))
         before = self._alerts.read(batch_id).where("alert = 'entered'")
         changed = now.join(before, "id", "full").where("cycle_id IS NULL OR alert IS NULL")
         alert = F.expr("IF(cycle_id IS NULL, 'left', 'entered')")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinpath.functions.ids import ROOT, UNDEFINED, node_above
+from kinpath.functions.ids import ROOT, UNDEFINED, is_self_parent, node_above
 from kinpath.functions.lineages import own_lineage_part
-from kinpath.operators.joins import is_small, skew_join
+from kinpath.operators.joins import table_join
 from kinpath.operators.lineage import with_status
 from kinpath.state.edges import EdgeTable, real_moves
 from kinpath.storage.scratch import materialize
@@ -38,8 +38,8 @@ class EagerLineagePublisher(RecordJob):
 
     def apply(self, batch_id: int, updates: DataFrame) -> None:
         moved = real_moves(self.edges.merge(batch_id, updates)).withColumnRenamed("child_id", "id")
-        nodes = self.edges.read(batch_id + 1).withColumnRenamed("child_id", "id")
-        children = materialize(nodes.select("id", node_above().alias("parent_id")).dropna())
+        edges = self.edges.read(batch_id + 1, for_reuse=True)
+        children = edges.where(~is_self_parent()).selectExpr("child_id AS id", "parent_id")
         first = batch_id * WAVES_PER_BATCH
         after = self._cascade(first, self._first_wave(first, updates, moved, children), children)
 
@@ -49,6 +49,7 @@ class EagerLineagePublisher(RecordJob):
             "id", "CAST(NULL AS ARRAY<STRING>) AS lineage", "'placed' AS cause", "id AS blocked_id"
         )
         self._cascade(after, stranded, children)
+        self.lineages.compact_if_due()
 
     def published(self) -> DataFrame:
         """Every version so far, with its ``batch_id`` and ``wave`` and whether it ``is_final``."""
@@ -87,7 +88,8 @@ class EagerLineagePublisher(RecordJob):
     def _cascade(self, wave_id: int, wave: DataFrame, children: DataFrame) -> int:
         """Publish a wave and all that follow from it; return the next free wave id."""
         while True:
-            senders = self.lineages.upsert(wave_id, with_status(wave)).where("cause != 'sibling'")
+            self.lineages.changes.append(wave_id, with_status(wave))
+            senders = self.lineages.changes.batch(wave_id).where("cause != 'sibling'")
             wave_id += 1
             if senders.isEmpty():
                 return wave_id
@@ -97,11 +99,7 @@ class EagerLineagePublisher(RecordJob):
 def _passed_down(parents: DataFrame, children: DataFrame) -> DataFrame:
     """``id, lineage, blocked_id`` for the children of a written table of ``parents``."""
     offers = parents.selectExpr("id AS parent_id", "array_append(lineage, id) AS offer", "blocked_id")
-    received = (
-        children.join(F.broadcast(offers), "parent_id")
-        if is_small(parents)
-        else skew_join(children, offers, "parent_id")
-    )
+    received = table_join(children, offers, "parent_id")
     is_blocked = "offer IS NULL OR array_contains(offer, id)"
     return received.where("NOT id <=> blocked_id").selectExpr(
         "id",

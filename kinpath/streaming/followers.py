@@ -11,6 +11,7 @@ from kinpath.operators.latest import aggregate_by
 from kinpath.parallel import together
 from kinpath.sources.catalog import CATEGORY_VIEWS, CHILD_FEED, LINEAGE_FEED
 from kinpath.state.child_sets import ChildSetStore
+from kinpath.storage.scratch import materialize
 from kinpath.storage.tables import BatchLog, KeyedTable
 from kinpath.streaming.base import Source, StreamJob, open_stream
 
@@ -163,11 +164,13 @@ class ViewRollup(StreamJob):
             "view_id", F.expr("category_id AS id"), utc_date("viewed_at").alias("view_day")
         )
         unseen = _append_unseen(self._counted, batch_id, views, "view_id")
-        added = (
+        added = materialize(
             unseen.groupBy("id", "view_day")
             .count()
             .join(rows_near(self._hierarchy, unseen, ["id"]), "id")
             .selectExpr("explode(array_append(ancestors, id)) AS id", "view_day", "count")
+            .groupBy("id", "view_day")
+            .agg(F.expr("sum(count) AS count"))
         )
         stored = rows_near(self.totals.versions(batch_id), added, self.totals.key)
         totals = (
