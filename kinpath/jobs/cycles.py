@@ -8,7 +8,7 @@ from kinpath.operators.joins import table_join
 from kinpath.operators.refusals import refused_updates
 from kinpath.sources.catalog import EDGE_LOG
 from kinpath.sources.edge_log import accepted_updates
-from kinpath.storage.scratch import materialize
+from kinpath.storage.scratch import cleans_up, materialize
 from kinpath.storage.tables import Table
 
 
@@ -19,8 +19,9 @@ def repair_cycles(spark: SparkSession, log_path: str, output: str) -> DataFrame:
     return lineages_after_cuts(nodes, Table(spark, output).replace(cycle_cuts(nodes, updates)))
 
 
+@cleans_up
 def replay_refusing_cycles(spark: SparkSession, log_path: str, output: str) -> DataFrame:
-    """Store the ``refused`` updates of a strict replay, which are returned, and its final ``edges``."""
+    """Store the final ``edges`` of a strict replay, and store and return what it ``refused``."""
     updates = accepted_updates(EDGE_LOG.read(spark, log_path))
     refused = Table(spark, f"{output}/refused").replace(refused_updates(updates))
     accepted = table_join(updates, refused.select("seq"), "seq", "left_anti")

@@ -6,15 +6,18 @@ from kinpath.operators.edges import current_nodes
 from kinpath.operators.trees import ancestor_closure, level_columns
 from kinpath.sources.catalog import EDGE_LOG
 from kinpath.sources.edge_log import accepted_updates
+from kinpath.storage.scratch import cleans_up
 from kinpath.storage.tables import Table
 
 
+@cleans_up
 def write_bridge(spark: SparkSession, log_path: str, output: str) -> DataFrame:
     """Store one row per node and ancestor, so that one join filters or totals by subtree."""
     nodes = current_nodes(accepted_updates(EDGE_LOG.read(spark, log_path)))
     return Table(spark, output).replace(ancestor_closure(nodes))
 
 
+@cleans_up
 def write_levels(spark: SparkSession, log_path: str, output: str, levels: int = 5) -> DataFrame:
     """Store one row per node with a column for each of the first ``levels`` levels."""
     nodes = current_nodes(accepted_updates(EDGE_LOG.read(spark, log_path)))

@@ -60,14 +60,19 @@ def lineage_copy(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def repair_feed(spark: SparkSession, feed_path: str, output: str) -> DataFrame:
-    """Recover ``output/edges`` from a feed, correct a copy of its lineages, and return the fixes."""
+    """Recover a feed's ``edges``, correct a copy of its ``lineages``, and return the fixes."""
     published = materialize(published_lineages(LINEAGE_FEED.read(spark, feed_path)))
     copy = lineage_copy(spark, output)
-    corrections, _, _ = together(
+    corrections, _ = together(
         spark,
         lambda: materialize(lineage_corrections(published)),
         lambda: Table(spark, f"{output}/edges").replace(recovered_edges(published)),
-        lambda: copy.sync(published),
     )
-    copy.upsert(copy.next_batch_id(), corrections)
+    if copy.is_unwritten():
+        copy.upsert(0, published)
+        copy.upsert(1, corrections)
+    else:
+        # One step, so that a lineage corrected by an earlier run is not seen to go stale again.
+        sound = published.join(corrections, "id", "left_anti")
+        copy.sync(sound.unionByName(corrections.drop("old_lineage")))
     return corrections.selectExpr("id", "old_lineage", "lineage")

@@ -11,15 +11,17 @@ from kinpath.parallel import together
 from kinpath.sources.catalog import EDGE_LOG
 from kinpath.sources.edge_log import NullParent, accepted_updates, newest_delivery, rejected_updates
 from kinpath.state.lineages import LineageStore
+from kinpath.storage.scratch import cleans_up
 from kinpath.storage.tables import PartitionedTable, Table
 
 _HISTORY_SCHEMA = "id STRING, batch_no INT, next_batch_no INT, lineage ARRAY<STRING>, status STRING"
 
 
+@cleans_up
 def rebuild_lineages(
     spark: SparkSession, log_path: str, output: str, null_parent: NullParent = "root"
 ) -> DataFrame:
-    """Replace ``output/lineages`` from a whole edge log, and put bad rows in ``output/rejected``."""
+    """Replace the stored ``lineages`` from a whole edge log, and put bad rows in ``rejected``."""
     log = EDGE_LOG.read(spark, log_path)
     updates = accepted_updates(log, null_parent)
     lineages, _ = together(
@@ -30,6 +32,7 @@ def rebuild_lineages(
     return lineages
 
 
+@cleans_up
 def merge_deliveries(
     spark: SparkSession, log_path: str, output: str, through: int | None = None
 ) -> DataFrame:
@@ -58,6 +61,7 @@ def history_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, _HISTORY_SCHEMA, "batch_no")
 
 
+@cleans_up
 def backfill_history(
     spark: SparkSession, log_path: str, output: str, deliveries: Sequence[int] | None = None
 ) -> DataFrame:

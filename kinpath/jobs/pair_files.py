@@ -14,7 +14,7 @@ from kinpath.sources.pair_lines import (
     parse_pairs,
     rejected_input,
 )
-from kinpath.storage.scratch import measure
+from kinpath.storage.scratch import cleans_up, measure
 from kinpath.storage.tables import KeyedTable, Table
 
 _ALTERS_TABLE = "outcome IN ('inserted', 'moved')"
@@ -31,6 +31,7 @@ def split_lines(spark: SparkSession, lines_path: str, output: str) -> tuple[Data
     return pairs, incomplete
 
 
+@cleans_up
 def import_lines(spark: SparkSession, lines_path: str, output: str) -> DataFrame:
     """Store the lines as ``updates``, ``rejected`` input and ``lineages``, and return the last."""
     lines = PAIR_LINES.read(spark, lines_path)

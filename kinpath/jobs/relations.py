@@ -15,7 +15,7 @@ from kinpath.sources.catalog import EDGE_LOG
 from kinpath.sources.edge_log import accepted_updates
 from kinpath.state.lineages import LINEAGE_SCHEMA
 from kinpath.state.transitions import CHILD_TRANSITION_SCHEMA, PARENT_CHANGE_SCHEMA
-from kinpath.storage.scratch import materialize
+from kinpath.storage.scratch import cleans_up, materialize
 from kinpath.storage.tables import BatchLog, KeyedTable, Table
 
 _EDGE_SCHEMA = "child_id STRING, parent_id STRING, seq BIGINT"
@@ -104,6 +104,7 @@ class Relations:
         )
 
 
+@cleans_up
 def publish_relations(spark: SparkSession, log_path: str, output: str | RelationPaths) -> DataFrame:
     """Publish an edge log to five locations, or to five folders of one, and summarize each node."""
     relations = Relations(spark, RelationPaths.under(output) if isinstance(output, str) else output)

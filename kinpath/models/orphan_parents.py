@@ -32,7 +32,7 @@ def suggest_parents(nodes: DataFrame, details: DataFrame, scope: str = ID_NAMESP
 
     ``confidence`` is the share of such suggestions that proved right, and ``evidence`` the word
     that decided, if one did. An orphan without a name is judged by the names of its children.
-    ``scope`` is SQL on ``id`` for the catalog that a node belongs to. ``nodes`` needs ``is_parent``.
+    ``nodes`` must have ``is_parent``, and ``scope`` is SQL on ``id`` for a node's catalog.
     """
     placed = fold_to_top(
         nodes.withColumn("origin", top_origin()),

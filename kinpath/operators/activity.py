@@ -77,7 +77,7 @@ def tenure_quantiles(updates: DataFrame, percentiles: Sequence[int] = (50, 90, 9
 
 
 def late_parent_waits(updates: DataFrame) -> DataFrame:
-    """The parents that were named before they were placed, with how long how many children waited."""
+    """The parents named before they were placed, with the wait and the children that waited."""
     roles = updates.selectExpr(
         "seq", "sent_at", "stack(2, child_id, true, parent_id, false) AS (parent_id, as_child)"
     )
@@ -103,7 +103,7 @@ def late_parent_waits(updates: DataFrame) -> DataFrame:
 
 
 def hot_parents(updates: DataFrame, share: float) -> DataFrame:
-    """``parent_id, update_count`` of all parents with ``share`` of the updates, none under half that.
+    """The parents with ``share`` of the updates, and perhaps some with over half of that.
 
     The total is estimated, and rows are counted with their copies to pick the candidates. Only the
     candidates' rows are then shuffled to count them exactly.

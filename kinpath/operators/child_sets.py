@@ -16,7 +16,8 @@ def memberships(transitions: DataFrame, order: str = "record_offset") -> DataFra
     Former members stay, so that an emptied set is not forgotten and a late addition is known to be
     late.
     """
-    return transitions.groupBy("parent_id", "child_id").agg(
+    keyed = transitions.where("parent_id IS NOT NULL AND child_id IS NOT NULL")
+    return keyed.groupBy("parent_id", "child_id").agg(
         F.expr(f"max_by(is_add, {order}) AS is_member"), F.expr(f"max({order}) AS {order}")
     )
 

@@ -162,8 +162,8 @@ def hop(links: DataFrame, levels: Sequence[Level], how: str = "left") -> DataFra
         so_far = Span(greatest(steps("valid_from", step - 1)), least(steps("valid_to", step - 1)))
         valid = Span(f"valid_from_{step}", f"valid_to_{step}")
         if level.broadcast:
-            overlap = so_far.overlaps(valid) if timed else "true"
-            wide = wide.join(F.broadcast(upper), F.expr(f"{pointer} = id_{step} AND {overlap}"), how)
+            meets = f"{pointer} = id_{step} AND {so_far.overlaps(valid) if timed else 'true'}"
+            wide = wide.join(F.broadcast(upper), F.expr(meets), how)
         else:
             upper = upper.withColumnRenamed(f"id_{step}", pointer)
             if timed:

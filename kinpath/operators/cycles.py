@@ -17,7 +17,7 @@ from kinpath.operators.climb import (
     steps,
     topmost,
 )
-from kinpath.operators.joins import skew_join
+from kinpath.operators.joins import skew_join, table_join
 from kinpath.operators.lineage import ANCESTORS, TOP_ID, fold_to_top
 from kinpath.operators.timeline import parent_spans, span_end
 from kinpath.operators.transitions import parent_changes
@@ -29,7 +29,7 @@ def _land_on_cycles(nodes: DataFrame) -> DataFrame:
 
     Pointers jump ever further while each link tracks the least id it has passed. Links that run
     into a top drop out. A link that passes the same least id twice has been all the way around a
-    cycle, which that id then names. Jumping permutes a cycle, so every member is some link's ``up``.
+    cycle, which that id then names. Jumping permutes a cycle, so each member is some link's ``up``.
     """
     links = nodes.withColumn("up", node_above()).where("up IS NOT NULL")
     folds = {**span_folds(links), "least_id": least}
@@ -61,7 +61,8 @@ def cycle_members(nodes: DataFrame) -> DataFrame:
 def summarize_cycles(members: DataFrame, updates: DataFrame) -> DataFrame:
     """``cycle_id, closing_id, cycle_length``. The member that moved last closed the cycle."""
     by_child = members.withColumnRenamed("id", "child_id")
-    changes = parent_changes(skew_join(updates, by_child.drop("cycle_id"), "child_id", "left_semi"))
+    own_updates = table_join(updates, by_child.drop("cycle_id"), "child_id", "left_semi")
+    changes = parent_changes(materialize(own_updates.selectExpr("seq", "child_id", "parent_id")))
     last_moves = changes.groupBy("child_id").agg(F.expr("max(seq) AS moved_seq"))
     return (
         by_child.join(last_moves, "child_id")
@@ -128,7 +129,7 @@ def cycle_episodes(updates: DataFrame) -> DataFrame:
     )
     closers = updates.selectExpr("seq AS start_seq", "child_id AS closing_id")
     return (
-        skew_join(closers, episodes, "start_seq")
+        table_join(closers, materialize(episodes), "start_seq")
         .select("start_seq", "closing_id", "cycle_length", span_end().alias("end_seq"))
         .distinct()
     )

@@ -21,7 +21,9 @@ def compact_feed(feed: DataFrame) -> DataFrame:
 
 def published_lineages(feed: DataFrame) -> DataFrame:
     """``id, lineage`` as each id was last published, right or wrong."""
-    return aggregate_by(feed, ["id"], lineage="max_by(lineage, record_offset)")
+    # Stating what joins would infer keeps all uses of the result alike, so they share one shuffle.
+    keyed = feed.where("id IS NOT NULL")
+    return aggregate_by(keyed, ["id"], lineage="max_by(lineage, record_offset)")
 
 
 def feed_changes(feed: DataFrame) -> DataFrame:

@@ -1,9 +1,20 @@
-"""Correcting stored lineages after a batch of updates, without rebuilding the others."""
+"""Correcting stored lineages after a batch of updates, without rebuilding the others.
+
+A batch concerns four kinds of node, and each enters the climb as a different link:
+
+- a node that *moved* points at its new parent;
+- a node that is *carried* along points straight at the nearest moved node above it, and keeps the
+  part of its stored lineage from there down, so that a subtree of any depth follows in one join;
+- a node that was *stuck* on or below a cycle has no lineage to search, and points at its parent;
+- any other parent that the batch *names* is a top, with its stored lineage or a placeholder.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinpath.functions.ids import ROOT, node_above
+from kinpath.functions.ids import ROOT, UNDEFINED, node_above
 from kinpath.functions.lineages import own_lineage_part
 from kinpath.operators.joins import is_small, key_filter, rows_near
 from kinpath.operators.latest import aggregate_by
@@ -18,17 +29,14 @@ def changed_lineages(
 
     ``lineage_versions`` holds ``id, lineage, batch_id`` from before the batch and ``edge_versions``
     holds ``child_id, parent_id, seq`` from after it. Both may still contain superseded rows, so
-    that they are only ever scanned. ``moved`` is a written table of the ``child_id`` that got a
+    that they need only be scanned. ``moved`` is a written table of the ``child_id`` that got a
     different or first parent, and ``updates`` is the batch.
-
-    The work set consists of the nodes to resolve again (the moved ones, those below them, and
-    those caught in cycles, which have no lineage to search) and of the parents that the batch
-    names. A parent that needs no resolving enters the climb as a top with its stored lineage.
     """
+    named = updates.where(f"parent_id != '{ROOT}'")
     marks = _union(
         _outdated(lineage_versions, moved),
         moved.selectExpr("child_id AS id", "true AS is_moved"),
-        updates.where(f"parent_id != '{ROOT}'").selectExpr("parent_id AS id", "true AS is_named"),
+        named.selectExpr("parent_id AS id", "true AS is_named"),
     )
     stored = _union(
         lineage_versions.selectExpr("id", "batch_id", "lineage"),
@@ -36,44 +44,56 @@ def changed_lineages(
     )
     if not is_small(stored):
         marks = materialize(marks.distinct())
+        stored = rows_near(stored, marks, ["id"])
     work = aggregate_by(
-        _union(marks, rows_near(stored, marks, ["id"])),
+        _union(marks, stored),
         ["id"],
         parent_id="max_by(parent_id, seq)",
         old_lineage="max_by(lineage, batch_id)",
         is_new="max(batch_id) IS NULL",
-        is_outdated="any(is_moved) OR max(outdated_batch_id) = max(batch_id)",
+        follows_parent="any(is_moved) OR max(reopened_in) = max(batch_id)",
+        mover_at="IF(max(carried_in) = max(batch_id), max(struct(carried_in, level)).level, NULL)",
         is_named="any(is_named)",
-    ).where("is_outdated OR is_named")
-    is_open = F.expr("is_outdated OR is_new")
-    links = work.select(
-        "id",
-        "is_new",
-        "old_lineage",
-        F.when(is_open, node_above()).alias("up"),
-        F.when(is_open, own_lineage_part()).otherwise(F.col("old_lineage")).alias("lineage"),
     )
+    links = _links(work.where("follows_parent OR mover_at IS NOT NULL OR is_named"))
     differing = resolve_lineages(links).where("is_new OR NOT lineage <=> old_lineage")
     return differing.selectExpr("id", "lineage")
 
 
 def _outdated(lineage_versions: DataFrame, moved: DataFrame) -> DataFrame:
-    """The stored versions that are null or pass through a moved node.
+    """Mark the versions that hold a moved node at some ``level``, and reopen the null ones.
 
-    If too many nodes moved to broadcast them, all versions are returned: shuffling every ancestor
+    If too many nodes moved to broadcast them, all versions are reopened: shuffling every ancestor
     of every node would cost more than resolving all nodes again.
     """
-    versions = lineage_versions.withColumnRenamed("batch_id", "outdated_batch_id")
+    reopen = ("id", "batch_id AS reopened_in")
     movers = moved.selectExpr("child_id AS ancestor")
     movers = F.broadcast(movers) if is_small(moved) else key_filter(movers, ["ancestor"])
     if movers is None:
-        return versions.selectExpr("id", "outdated_batch_id")
-    ancestors = versions.selectExpr("id", "outdated_batch_id", "explode(lineage) AS ancestor")
-    carried = ancestors.join(movers, "ancestor", "left_semi").drop("ancestor")
-    return carried.unionByName(versions.where("lineage IS NULL").selectExpr(*carried.columns))
+        return lineage_versions.selectExpr(*reopen, "bigint(NULL) AS carried_in", "0 AS level")
+    ancestors = lineage_versions.selectExpr(
+        "id", "batch_id AS carried_in", "posexplode(lineage) AS (level, ancestor)"
+    )
+    return _union(
+        ancestors.join(movers, "ancestor", "left_semi").drop("ancestor"),
+        lineage_versions.where("lineage IS NULL").selectExpr(*reopen),
+    )
+
+
+def _links(work: DataFrame) -> DataFrame:
+    follows_parent = F.col("follows_parent")
+    kept_part = F.expr(
+        f"""coalesce(slice(old_lineage, coalesce(mover_at, 0) + 1, size(old_lineage)),
+                     array('{UNDEFINED}'))"""
+    )
+    return work.select(
+        "id",
+        "is_new",
+        "old_lineage",
+        F.when(follows_parent, node_above()).otherwise(F.expr("old_lineage[mover_at]")).alias("up"),
+        F.when(follows_parent, own_lineage_part()).otherwise(kept_part).alias("lineage"),
+    )
 
 
-def _union(first: DataFrame, *others: DataFrame) -> DataFrame:
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first
+def _union(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -110,7 +110,7 @@ class Ordered:
         heavy, cuts = rows.where(is_hot), list(dict.fromkeys(hot.drawn))
         if len(cuts) < len(hot.drawn) or not cuts:
             # So many rows tie that they would swamp their slice. Reduce them before the shuffle.
-            heavy = latest(heavy, [order, *keys], f"struct({prefer})") if prefer else heavy.distinct()
+            heavy = latest(heavy, [order, *keys], f"struct({prefer or order})")
         sliced = ordered._spread(_with_slice(heavy, order, cuts))
         return replace(ordered, sliced=_drop_ties(sliced, keys, order, prefer), is_spread=True)
 

@@ -7,14 +7,10 @@ from kinpath.operators.child_sets import list_sets, members, memberships, set_si
 from kinpath.operators.joins import skew_join
 
 
-def _by_parent(lineages: DataFrame) -> DataFrame:
-    return lineages.selectExpr("id AS parent_id", "lineage")
-
-
 def children_with_lineage(child_feed: DataFrame, lineages: DataFrame) -> DataFrame:
     """``id, child_id, lineage`` for the ids that have both a set, even empty, and a lineage."""
     pairs = memberships(child_feed)
-    parents = set_sizes(pairs).join(_by_parent(lineages), "parent_id")
+    parents = set_sizes(pairs).join(lineages.selectExpr("id AS parent_id", "lineage"), "parent_id")
     listed = list_sets(pairs, parents, like=child_feed)
     return listed.selectExpr("parent_id AS id", "child_id", "lineage")
 
@@ -28,13 +24,11 @@ def guard_cycles(child_feed: DataFrame, lineages: DataFrame) -> DataFrame:
 
 def fan_out(child_feed: DataFrame, lineages: DataFrame) -> DataFrame:
     """The lineage that each unblocked parent offers each member, and whether that is a change."""
-    senders = _by_parent(lineages.where(~is_own_ancestor()))
+    senders = lineages.where(~is_own_ancestor()).selectExpr(
+        "id AS parent_id", "array_append(lineage, id) AS lineage"
+    )
     offers = skew_join(members(memberships(child_feed)), senders, "parent_id", like=child_feed)
     published = lineages.selectExpr("id AS child_id", "lineage AS published")
-    return (
-        skew_join(offers, published, "child_id", "left", like=child_feed)
-        .selectExpr(
-            "child_id AS id", "parent_id", "array_append(lineage, parent_id) AS lineage", "published"
-        )
-        .selectExpr("id", "parent_id", "lineage", "NOT lineage <=> published AS is_change")
+    return skew_join(offers, published, "child_id", "left", like=child_feed).selectExpr(
+        "child_id AS id", "parent_id", "lineage", "NOT lineage <=> published AS is_change"
     )

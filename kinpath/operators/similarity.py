@@ -13,7 +13,7 @@ _SLACK = 1 - 1e-9
 
 
 def similar_parents(updates: DataFrame, threshold: float, min_children: int) -> DataFrame:
-    """``parent_a, parent_b, similarity`` for all pairs whose Jaccard similarity reaches ``threshold``.
+    """``parent_a, parent_b, similarity`` wherever the Jaccard similarity reaches ``threshold``.
 
     A parent's set holds every other id ever put under it. With each set sorted rarest child first,
     two similar sets must meet near their beginnings (prefix filtering; Xiao et al., 2008). Only

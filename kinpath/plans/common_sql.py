@@ -34,9 +34,8 @@ updates AS (
 
 PAIRS = r"""
 tokenized AS (
-    SELECT line_no,
-           regexp_split_to_array(regexp_replace(line, '[\x09-\x0d ]+$', ''), '[\x09-\x0d ]') AS tokens
-    FROM pair_lines
+    SELECT line_no, regexp_split_to_array(trimmed, '[\x09-\x0d ]') AS tokens
+    FROM (SELECT *, regexp_replace(line, '[\x09-\x0d ]+$', '') AS trimmed FROM pair_lines)
 ),
 pairs AS (
     SELECT line_no, pair_no::INT AS pair_no,

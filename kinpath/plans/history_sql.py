@@ -89,7 +89,8 @@ questions AS (
 ), {_lineages_at("seq")}
 SELECT id, seq, child_id AS cause_id, lineage FROM versions JOIN updates ON seq = moment"""
 
-SUBTREE_GAINS_AND_LOSSES = f"""WITH RECURSIVE {UPDATES}, {difference(EARLIER_DELIVERIES, "updates")},
+SUBTREE_GAINS_AND_LOSSES = f"""WITH RECURSIVE {UPDATES},
+{difference(EARLIER_DELIVERIES, "updates")},
 was_below AS (SELECT unnest(path[:-2]) AS above, id AS below, true AS was FROM old_trees),
 is_below AS (SELECT unnest(path[:-2]) AS above, id AS below, true AS still FROM new_trees)
 SELECT above AS id, count(still) AS gained, count(was) AS lost

@@ -13,6 +13,8 @@ PAIR_SEQ_TYPE = "STRUCT<line_no: BIGINT, pair_no: INT>"
 PAIRS_SCHEMA = "line_no BIGINT, pair_no INT, child_id STRING, parent_id STRING"
 REJECTED_INPUT_SCHEMA = f"{PAIRS_SCHEMA}, line STRING, reason STRING"
 
+_IS_COMPLETE = "(size(tokens) % 2 = 0)"
+
 
 def _tokenized(lines: DataFrame) -> DataFrame:
     """Add ``tokens``. A blank line has one empty token, which makes it incomplete."""
@@ -22,13 +24,10 @@ def _tokenized(lines: DataFrame) -> DataFrame:
 
 def parse_pairs(lines: DataFrame) -> DataFrame:
     """``line_no, pair_no, child_id, parent_id`` for each pair of each complete line."""
+    numbers = f"IF({_IS_COMPLETE}, sequence(1, int(size(tokens) / 2)), NULL)"
     return (
         _tokenized(lines)
-        .selectExpr(
-            "line_no",
-            "tokens",
-            "explode(IF(size(tokens) % 2 = 0, sequence(1, int(size(tokens) / 2)), NULL)) AS pair_no",
-        )
+        .selectExpr("line_no", "tokens", f"explode({numbers}) AS pair_no")
         .selectExpr(
             "line_no",
             "pair_no",
@@ -40,7 +39,7 @@ def parse_pairs(lines: DataFrame) -> DataFrame:
 
 def incomplete_lines(lines: DataFrame) -> DataFrame:
     """The lines that are blank or leave a child without a parent. None of their pairs counts."""
-    return _tokenized(lines).where("size(tokens) % 2 = 1").drop("tokens")
+    return _tokenized(lines).where(f"NOT {_IS_COMPLETE}").drop("tokens")
 
 
 def accepted_pairs(lines: DataFrame) -> DataFrame:

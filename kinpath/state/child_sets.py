@@ -25,7 +25,7 @@ class ChildSetStore:
         )
 
     def apply(self, batch_id: int, transitions: DataFrame, order: str) -> DataFrame:
-        """Merge additions and removals; return ``parent_id, child_count`` of new or altered sets."""
+        """Merge additions and removals, and return the sizes of the new and altered sets."""
         offered = transitions.selectExpr(
             "parent_id", "child_id", f"{order} AS seq", "is_add AS is_member"
         )

@@ -7,10 +7,11 @@ gives the optimizer a true size to choose joins by.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from functools import wraps
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from kinpath.storage.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+T = TypeVar("T")
+
 # Plain Snappy pages keep a table's size on disk within a fixed factor of its size in memory,
 # which is what makes the file size a sound test for broadcasting it.
 _WRITE_OPTIONS = {
@@ -71,6 +74,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def cleans_up(job: Callable[..., T]) -> Callable[..., T]:
+    """Run a job in a ``scratch_scope``. What it returns must be read from its output alone."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *args: Any, **kwargs: Any) -> T:
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return scoped
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as a scan of a scratch table."""
     spark = rows.sparkSession

@@ -2,5 +2,5 @@
 
 Their state is kept in Parquet tables and not in Spark's state store. Recursion cannot be written
 as a streaming plan, other teams need to read the state, and a table lets a hot key be split over
-many tasks. There are no watermarks, because any node can move at any time and no record is too late.
+many tasks. There are no watermarks: any node can move at any time, and no record is too late.
 """

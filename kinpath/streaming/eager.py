@@ -98,7 +98,9 @@ class EagerLineagePublisher(RecordJob):
 
 def _passed_down(parents: DataFrame, children: DataFrame) -> DataFrame:
     """``id, lineage, blocked_id`` for the children of a written table of ``parents``."""
-    offers = parents.selectExpr("id AS parent_id", "array_append(lineage, id) AS offer", "blocked_id")
+    offers = parents.selectExpr(
+        "id AS parent_id", "array_append(lineage, id) AS offer", "blocked_id"
+    )
     received = table_join(children, offers, "parent_id")
     is_blocked = "offer IS NULL OR array_contains(offer, id)"
     return received.where("NOT id <=> blocked_id").selectExpr(

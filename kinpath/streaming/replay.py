@@ -19,7 +19,8 @@ class Inbox:
         self._waiting = root / "waiting"
         self._arrived = (root / "arrived").create()
         self.path = self._arrived.path
-        rows.withColumn(_DELIVERY, delivery).write.parquet(self._waiting.path, partitionBy=_DELIVERY)
+        numbered = rows.withColumn(_DELIVERY, delivery)
+        numbered.write.partitionBy(_DELIVERY).parquet(self._waiting.path)
 
     @classmethod
     def in_order(cls, rows: DataFrame, position: str, deliveries: int = 2) -> "Inbox":

@@ -22,7 +22,9 @@ SCHEMAS = {
     "pair_lines": dict(line_no=_LONG, line=_TEXT),
     "move_requests": dict(request_id=_LONG, child_id=_TEXT, parent_id=_TEXT),
     "child_feed": dict(record_offset=_LONG, parent_id=_TEXT, child_id=_TEXT, is_add=pa.bool_()),
-    "lineage_feed": dict(record_offset=_LONG, id=_TEXT, lineage=pa.list_(_TEXT), published_at=_TIME),
+    "lineage_feed": dict(
+        record_offset=_LONG, id=_TEXT, lineage=pa.list_(_TEXT), published_at=_TIME
+    ),
     "category_details": dict(
         category_id=_TEXT, display_name=_TEXT, owner_team=_TEXT, is_hidden=pa.bool_()
     ),

@@ -26,10 +26,11 @@ def parquet_files(folder: Path) -> set[Path]:
 def test_a_rebuild_replaces_the_table_and_quarantines(spark, sample_tables, odd_tables, tmp_path):
     for data_dir in (sample_tables, odd_tables):
         main(["rebuild", EDGE_LOG.path_in(data_dir), str(tmp_path)])
-    assert_matches_sql(Table(spark, f"{tmp_path}/lineages").read(), lineages_sql.LINEAGES, odd_tables)
+    stored = Table(spark, f"{tmp_path}/lineages").read()
+    assert_matches_sql(stored, lineages_sql.LINEAGES, odd_tables)
     rejected = Table(spark, f"{tmp_path}/rejected").read()
-    not_accepted = f"SELECT seq FROM edge_log EXCEPT SELECT seq FROM ({changelog_sql.CLEAN_UPDATES})"
-    assert_matches_sql(rejected.where("reason IS NOT NULL").select("seq"), not_accepted, odd_tables)
+    others = f"SELECT seq FROM edge_log EXCEPT SELECT seq FROM ({changelog_sql.CLEAN_UPDATES})"
+    assert_matches_sql(rejected.where("reason IS NOT NULL").select("seq"), others, odd_tables)
 
 
 def test_merging_a_delivery_again_changes_nothing(spark, odd_tables, tmp_path):
@@ -102,7 +103,10 @@ def test_each_blocked_parent_gets_a_warning(spark, odd_tables, tmp_path):
 
 
 def test_a_repaired_copy_holds_the_corrections(spark, odd_tables, tmp_path):
+    feeds.repair_feed(spark, LINEAGE_FEED.path_in(odd_tables), str(tmp_path))
+    files = parquet_files(tmp_path / "lineages")
     corrections = feeds.repair_feed(spark, LINEAGE_FEED.path_in(odd_tables), str(tmp_path))
+    assert parquet_files(tmp_path / "lineages") == files
     published = connect(odd_tables).sql(f"SELECT id, lineage FROM ({feeds_sql.LATEST_DUMP})")
     expected = {**dict(published.fetchall()), **as_dict(corrections)}
     assert as_dict(feeds.lineage_copy(spark, str(tmp_path)).read()) == expected

@@ -44,6 +44,10 @@ few_examples = settings(
 )
 
 
+def differing(before: dict, after: dict) -> dict:
+    return {node: now for node, now in after.items() if node not in before or before[node] != now}
+
+
 @pytest.mark.parametrize("moves, expected", CASES.values(), ids=CASES)
 def test_rebuild_and_merge_of_the_last_update(spark, tmp_path, moves, expected):
     updates = accepted_updates(make_log(spark, moves))
@@ -93,8 +97,7 @@ def test_batches_in_any_order_publish_exactly_the_differences(spark, log):
     for batch_id, (start, end) in enumerate(zip(cuts, cuts[1:])):
         store.apply(batch_id, make_log(spark, log[start:end]))
         after = walk_lineages(log[:end])
-        changed = {node: now for node, now in after.items() if before.get(node, "new") != now}
-        assert as_dict(store.lineages.changes.batch(batch_id)) == changed
+        assert as_dict(store.lineages.changes.batch(batch_id)) == differing(before, after)
         before = after
 
 
@@ -114,6 +117,6 @@ def test_versions_equal_a_rebuild_after_every_update(spark, log):
     expected, before = [], {}
     for seq, child, _ in log:
         after = walk_lineages(log[: seq + 1])
-        expected += [(n, seq, child, now) for n, now in after.items() if before.get(n, "new") != now]
+        expected += [(node, seq, child, now) for node, now in differing(before, after).items()]
         before = after
     assert rows_of(lineage_versions(make_log(spark, log))) == sorted(expected, key=repr)

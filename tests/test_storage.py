@@ -52,7 +52,7 @@ def test_a_log_takes_each_batch_once(spark, tmp_path, rows):
 
 
 @pytest.mark.parametrize("compact_after", [1, 2, 100])
-def test_a_keyed_table_reads_as_each_batch_found_it(spark, tmp_path, rows, configure, compact_after):
+def test_a_table_reads_as_each_batch_found_it(spark, tmp_path, rows, configure, compact_after):
     configure(COMPACT_AFTER_BATCHES.name, compact_after)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(0, rows(("a", 1), ("a", 2), ("b", 1)))

@@ -114,7 +114,8 @@ def test_lineage_service(run_scrambled, odd_tables):
     service = run_scrambled(LineageService, "source_records")
     assert_matches_sql(service.store.lineages.read(), streams_sql.RECORD_LINEAGES, odd_tables)
     rejected = f"SELECT record_offset, reason FROM ({ingest_sql.REJECTED_RECORDS})"
-    assert_matches_sql(service.rejected.read().select("record_offset", "reason"), rejected, odd_tables)
+    quarantined = service.rejected.read().select("record_offset", "reason")
+    assert_matches_sql(quarantined, rejected, odd_tables)
     last_places = f"""WITH {RECORDS} SELECT arg_max(parent_id, seq) AS parent_id, child_id
                       FROM updates WHERE child_id != parent_id GROUP BY child_id"""
     members = service.child_sets.read().select("parent_id", "child_id").dropna()
@@ -228,7 +229,7 @@ def test_tables_without_their_checkpoint_are_not_resumed(spark, tmp_path):
     source = Source(tmp_path, "source_records")
     source.receive(ROWS["source_records"])
     EdgeMirror(spark, source.path, f"{tmp_path}/out").drain()
-    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    shutil.copytree(tmp_path / "out" / "edges", tmp_path / "copy" / "edges")
     with pytest.raises(FileExistsError, match="checkpoint"):
         EdgeMirror(spark, source.path, f"{tmp_path}/copy").drain()
 
@@ -236,8 +237,9 @@ def test_tables_without_their_checkpoint_are_not_resumed(spark, tmp_path):
 @pytest.mark.parametrize("tables", ["odd_tables", "empty_tables"])
 def test_eager_versions_end_at_the_settled_lineages(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    final = streams.stream_lineage_eager(spark, data_dir).where("is_final")
-    assert_matches_sql(final.select("id", "lineage", "status"), streams_sql.RECORD_LINEAGES, data_dir)
+    versions = streams.stream_lineage_eager(spark, data_dir)
+    final = versions.where("is_final").select("id", "lineage", "status")
+    assert_matches_sql(final, streams_sql.RECORD_LINEAGES, data_dir)
 
 
 def test_eager_waves_go_level_by_level_and_resend_siblings(spark, tmp_path, drain_with_crashes):
