@@ -24,8 +24,11 @@ BATCH_JOBS = {
     "repair-cycles": cycles.repair_cycles,
     "refuse-cycles": cycles.replay_refusing_cycles,
     "decode": records.decode_source,
+    "quarantine": records.quarantine_source,
     "compact": records.compact_source,
     "import-pairs": pair_files.import_lines,
+    "import-text": pair_files.import_text,
+    "store-edges": pair_files.store_edges,
     "merge-pairs": pair_files.merge_lines,
     "dump-latest": feeds.dump_latest,
     "dump-all": feeds.dump_all,
@@ -52,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in {**BATCH_JOBS, **STANDING_JOBS}.items():
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
-        command.add_argument("input", help="Parquet file or folder to read")
+        command.add_argument("input", help="file or folder to read")
         command.add_argument("output", help="folder to write to")
         if name in STANDING_JOBS:
             command.add_argument(

@@ -12,6 +12,7 @@ from kinpath.sources.pair_lines import (
     incomplete_lines,
     pair_updates,
     parse_pairs,
+    read_text,
     rejected_input,
 )
 from kinpath.storage.scratch import cleans_up, measure
@@ -34,8 +35,16 @@ def split_lines(spark: SparkSession, lines_path: str, output: str) -> tuple[Data
 @cleans_up
 def import_lines(spark: SparkSession, lines_path: str, output: str) -> DataFrame:
     """Store the lines as ``updates``, ``rejected`` input and ``lineages``, and return the last."""
-    lines = PAIR_LINES.read(spark, lines_path)
+    return _import(spark, PAIR_LINES.read(spark, lines_path), output)
+
+
+@cleans_up
+def import_text(spark: SparkSession, text_path: str, output: str) -> DataFrame:
+    """``import_lines`` for plain text files, which are applied in the order of their names."""
+    return _import(spark, read_text(spark, text_path), output)
+
 
+def _import(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame:
     def store_lineages() -> DataFrame:
         pairs = Table(spark, f"{output}/updates").replace(accepted_pairs(lines))
         return Table(spark, f"{output}/lineages").replace(build_lineages(pair_updates(pairs)))

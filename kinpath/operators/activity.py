@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kinpath.functions.ids import is_acceptable, is_self_parent, parent_or_root
 from kinpath.functions.times import elapsed_ms, utc_date
 from kinpath.operators.joins import table_join
-from kinpath.operators.ordered import max_before, previous, sum_before
+from kinpath.operators.ordered import Ordered, max_before, min_before, previous, sum_before
 from kinpath.operators.transitions import ordered_changes, with_old_parent
 from kinpath.storage.scratch import materialize
 
@@ -37,6 +37,41 @@ def daily_profile(log: DataFrame) -> DataFrame:
     )
 
 
+def delivery_health(log: DataFrame) -> DataFrame:
+    """Per ``batch_no``, its rows and how many of them were copies, rejected or late.
+
+    An update is late if an earlier delivery had brought a newer one for its child.
+    """
+    newest_first = log.where(is_acceptable()).selectExpr("child_id", "-seq AS age", "batch_no")
+    accepted = (
+        Ordered.by(newest_first, ["child_id"], "age")
+        .scan(overtaken_in=min_before("batch_no"))
+        .rows.groupBy("batch_no")
+        .agg(F.expr("count(*) AS accepted"), F.expr("count_if(overtaken_in < batch_no) AS late"))
+    )
+    received = log.groupBy("batch_no").agg(
+        F.expr("count(*) AS row_count"),
+        F.count_distinct(F.when(~is_acceptable(), F.col("seq"))).alias("rejected_count"),
+    )
+    return received.join(accepted, "batch_no", "left").selectExpr(
+        "batch_no",
+        "row_count",
+        "row_count - rejected_count - coalesce(accepted, 0) AS copy_count",
+        "rejected_count",
+        "coalesce(late, 0) AS late_count",
+    )
+
+
+def republish_costs(versions: DataFrame) -> DataFrame:
+    """Per child, the lineage ``versions`` that its updates caused, in all and at most at once."""
+    per_update = versions.groupBy("cause_id", "seq").count()
+    return per_update.groupBy(F.expr("cause_id AS child_id")).agg(
+        F.expr("count(*) AS update_count"),
+        F.expr("sum(count) AS version_count"),
+        F.expr("max(count) AS largest_burst"),
+    )
+
+
 def flapping_children(updates: DataFrame) -> DataFrame:
     """The children that have moved straight back to the parent they had just left."""
     changes = (

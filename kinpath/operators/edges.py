@@ -59,6 +59,23 @@ def missing_parents(updates: DataFrame) -> DataFrame:
     )
 
 
+def lookalikes_of_missing_parents(nodes: DataFrame) -> DataFrame:
+    """``id, lookalike_id, lookalike_count`` for missing parents that resemble a placed node.
+
+    Ids look alike if they differ only in case, Unicode form or outer blanks. Where several placed
+    nodes do, the least of them is named.
+    """
+    bare = F.regexp_replace("id", r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    keyed = nodes.withColumn("looks", F.collate(bare, "UNICODE_CI"))
+    placed = (
+        keyed.where("parent_id IS NOT NULL")
+        .groupBy("looks")
+        .agg(F.expr("min(id) AS lookalike_id"), F.expr("count(*) AS lookalike_count"))
+    )
+    missing = keyed.where("parent_id IS NULL").selectExpr("id", "looks")
+    return missing.join(placed, "looks").drop("looks")
+
+
 def merge_outcomes(stored: DataFrame, loaded: DataFrame) -> DataFrame:
     """What overriding ``stored`` edges with ``loaded`` ones does to each child of either."""
     old = stored.selectExpr("child_id", "parent_id AS old_parent_id")

@@ -71,9 +71,21 @@ def max_before(value: str) -> Scan:
     return Scan(value, window, "max({value})", "greatest({within}, {across})")
 
 
+def min_before(value: str) -> Scan:
+    """The least ``value`` of the earlier rows; null on a key's first row."""
+    window = "min({value}) OVER ({over} " + _EARLIER_ROWS + ")"
+    return Scan(value, window, "min({value})", "least({within}, {across})")
+
+
 @dataclass(frozen=True)
 class Ordered:
-    """Rows in order within each key. Start with ``by``, chain steps, and finish with ``rows``."""
+    """Rows in order within each key. Start with ``by``, chain steps, and finish with ``rows``::
+
+        Ordered.by(updates, ["child_id"], "seq").scan(old_parent_id=previous("parent_id")).rows
+
+    ``whole`` holds the rows of the ordinary keys and ``sliced`` those of the hot ones, if there are
+    any. ``is_spread`` says that the slices are already dealt out over their ``tasks``.
+    """
 
     keys: tuple[str, ...]
     order: str

@@ -33,16 +33,16 @@ def parent_changes(updates: DataFrame) -> DataFrame:
 
 
 def parent_changes_since(known: DataFrame, updates: DataFrame) -> DataFrame:
-    """``parent_changes`` of a batch, given the last update taken for each child before it.
+    """``parent_changes`` of a batch, given at least the last update taken for each child so far.
 
-    An update that is not newer than the ``known`` one came too late, and is skipped.
+    An update that is not newer than all the ``known`` ones of its child is too late, and skipped.
     """
     columns = ("seq", "child_id", "parent_id")
     batch = updates.where(~is_self_parent()).selectExpr(*columns, "seq AS position")
     # A null position sorts first, whatever the seq.
     both = batch.unionByName(known.selectExpr(*columns), allowMissingColumns=True)
     return (
-        Ordered.by(both, ["child_id"], "position", like=batch)
+        Ordered.by(both, ["child_id"], "position", prefer="seq", like=batch)
         .scan(taken=max_before("struct(seq, parent_id)"))
         .where("position IS NOT NULL")
         .where("taken IS NULL OR (seq > taken.seq AND parent_id != taken.parent_id)")

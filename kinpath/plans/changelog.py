@@ -7,7 +7,7 @@ from kinpath.operators import activity, edges, transitions
 from kinpath.operators.similarity import similar_parents
 from kinpath.sources.catalog import EDGE_LOG
 from kinpath.sources.edge_log import load_updates
-from kinpath.storage.scratch import scratch_path
+from kinpath.storage.scratch import materialize, scratch_path
 
 
 def parent_or_root(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,12 @@ def missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges.missing_parents(load_updates(spark, data_dir))
 
 
+def missing_parent_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing parents that are probably a mistyped id, each with the id that was meant."""
+    nodes = materialize(edges.current_nodes(load_updates(spark, data_dir)))
+    return edges.lookalikes_of_missing_parents(nodes)
+
+
 def late_parent_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long children waited for parents that were placed after them."""
     return activity.late_parent_waits(load_updates(spark, data_dir))
@@ -66,6 +72,11 @@ def daily_update_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.daily_profile(EDGE_LOG.load(spark, data_dir))
 
 
+def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, the rows that came twice, were rejected or were outdated when they came."""
+    return activity.delivery_health(EDGE_LOG.load(spark, data_dir))
+
+
 def approx_hot_parents(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """The parents that draw at least about ``share`` of all updates."""
     return activity.hot_parents(load_updates(spark, data_dir), share)

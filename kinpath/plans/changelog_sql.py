@@ -80,6 +80,16 @@ SELECT {utc_date("sent_at")} AS sent_day, kind, count(*) AS update_count,
        count(DISTINCT child_id) AS child_count
 FROM kinds GROUP BY ALL"""
 
+DELIVERY_HEALTH = f"""WITH {UPDATES},
+late AS (
+    SELECT u.seq FROM updates u SEMI JOIN updates newer
+    ON newer.child_id = u.child_id AND newer.seq > u.seq AND newer.batch_no < u.batch_no
+)
+SELECT batch_no, count(*) AS row_count, count(*) - count(DISTINCT seq) AS copy_count,
+       count(DISTINCT seq) FILTER (seq NOT IN (SELECT seq FROM updates)) AS rejected_count,
+       count(DISTINCT seq) FILTER (seq IN (SELECT seq FROM late)) AS late_count
+FROM edge_log GROUP BY batch_no"""
+
 SIMILAR_PARENTS = f"""WITH {UPDATES},
 held AS (
     SELECT *, count(*) OVER (PARTITION BY parent_id) AS size

@@ -9,6 +9,7 @@ from kinpath.functions.lineages import lineage_status
 from kinpath.functions.times import sent_before
 from kinpath.jobs.lineages import backfill_history
 from kinpath.operators import timeline
+from kinpath.operators.activity import republish_costs
 from kinpath.operators.lineage import build_lineages
 from kinpath.operators.trees import gains_and_losses
 from kinpath.sources.catalog import CATEGORY_VIEWS, EDGE_LOG
@@ -53,6 +54,11 @@ def lineage_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.lineage_versions(load_updates(spark, data_dir))
 
 
+def republish_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lineage versions each child's updates caused, to find who loads the consumers."""
+    return republish_costs(lineage_versions(spark, data_dir))
+
+
 def subtree_gains_and_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subtrees whose contents the newest delivery changed, and whose totals are thus stale."""
     log = EDGE_LOG.load(spark, data_dir)

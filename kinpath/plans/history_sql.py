@@ -89,6 +89,12 @@ questions AS (
 ), {_lineages_at("seq")}
 SELECT id, seq, child_id AS cause_id, lineage FROM versions JOIN updates ON seq = moment"""
 
+REPUBLISH_COSTS = f"""
+SELECT cause_id AS child_id, count(DISTINCT seq) AS update_count, count(*) AS version_count,
+       max(burst) AS largest_burst
+FROM (SELECT *, count(*) OVER (PARTITION BY seq) AS burst FROM ({LINEAGE_VERSIONS}))
+GROUP BY cause_id"""
+
 SUBTREE_GAINS_AND_LOSSES = f"""WITH RECURSIVE {UPDATES},
 {difference(EARLIER_DELIVERIES, "updates")},
 was_below AS (SELECT unnest(path[:-2]) AS above, id AS below, true AS was FROM old_trees),

@@ -1,10 +1,12 @@
 """Text lines of the form ``child parent child parent ...``, applied left to right."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinpath.functions.ids import is_acceptable
+from kinpath.operators.joins import table_join
 from kinpath.sources.edge_log import rejected_updates
+from kinpath.storage.scratch import materialize
 
 # The ASCII white-space characters. Each one ends a token, so two in a row enclose an empty id.
 SEPARATORS = "\t\n\x0b\x0c\r "
@@ -16,6 +18,27 @@ REJECTED_INPUT_SCHEMA = f"{PAIRS_SCHEMA}, line STRING, reason STRING"
 _IS_COMPLETE = "(size(tokens) % 2 = 0)"
 
 
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Plain text files as ``line_no, line``, numbered from 1 through the files in name order.
+
+    Tasks number the lines of their own blocks, and only one count per block is added up.
+    """
+    lines = materialize(
+        spark.read.text(path).selectExpr(
+            "value AS line",
+            "struct(_metadata.file_path, _metadata.file_block_start) AS block",
+            "monotonically_increasing_id() AS position",
+        )
+    )
+    shifts = (
+        lines.groupBy("block")
+        .agg(F.expr("count(*) AS lines"), F.expr("max(position) AS last"))
+        .selectExpr("block", "sum(lines) OVER (ORDER BY block) - last AS shift")
+    )
+    numbered = table_join(lines, materialize(shifts), "block")
+    return numbered.selectExpr("position + shift AS line_no", "line")
+
+
 def _tokenized(lines: DataFrame) -> DataFrame:
     """Add ``tokens``. A blank line has one empty token, which makes it incomplete."""
     trimmed = F.rtrim("line", F.lit(SEPARATORS))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinpath.operators.child_sets import list_sets
+from kinpath.operators.joins import rows_near
 from kinpath.storage.tables import KeyedTable
 
 _MEMBERSHIP_SCHEMA = "parent_id STRING, child_id STRING, seq BIGINT, is_member BOOLEAN, delta INT"
@@ -33,14 +34,17 @@ class ChildSetStore:
         delta = F.expr("int(is_member) - int(stored.is_member <=> true)")
         merged = self.memberships.upsert(batch_id, newer.withColumn("delta", delta))
 
-        touched = merged.groupBy("parent_id").agg(
-            F.expr("sum(delta) AS growth"), F.expr("any(delta != 0) AS is_altered")
-        )
-        before = self.sizes.lookup(touched.select("parent_id"), before=batch_id)
+        before = rows_near(self.sizes.versions(batch_id), merged, ["parent_id"])
         resized = (
-            touched.join(before, "parent_id", "left")
-            .where("is_altered OR child_count IS NULL")
-            .selectExpr("parent_id", "coalesce(child_count, 0) + growth AS child_count")
+            merged.unionByName(before, allowMissingColumns=True)
+            .groupBy("parent_id")
+            .agg(
+                F.expr("max_by(child_count, batch_id) AS old_count"),
+                F.expr("sum(delta) AS growth"),
+                F.expr("any(delta != 0) AS is_altered"),
+            )
+            .where("is_altered OR old_count IS NULL")
+            .selectExpr("parent_id", "coalesce(old_count, 0) + growth AS child_count")
         )
         return self.sizes.upsert(batch_id, resized)
 

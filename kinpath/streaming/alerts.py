@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kinpath.functions.ids import ROOT
 from kinpath.operators.cycles import cycle_members
+from kinpath.operators.edges import current_nodes
 from kinpath.operators.joins import rows_near
 from kinpath.sources.edge_log import accepted_updates
 from kinpath.state.edges import EdgeTable
@@ -52,14 +53,18 @@ class CycleMonitor(DeliveryJob):
         if self._alerts.changes.has(batch_id):
             return
         self._edges.merge(batch_id, accepted_updates(batch))
-        # Only parents can be on a cycle, so the edges of all other nodes stay where they are.
-        parents = self._edges.versions(batch_id + 1).selectExpr("parent_id AS child_id").distinct()
-        inner = self._edges.lookup(parents, batch_id + 1)
-        now = cycle_members(inner.selectExpr("child_id AS id", "parent_id"))
-        before = self._alerts.read(batch_id).where("alert = 'entered'")
-        changed = now.join(before, "id", "full").where("cycle_id IS NULL OR alert IS NULL")
-        alert = F.expr("IF(cycle_id IS NULL, 'left', 'entered')")
-        self._alerts.upsert(batch_id, changed.withColumn("alert", alert))
+        members = cycle_members(current_nodes(self._edges.versions(batch_id + 1)))
+        conditions = (
+            members.unionByName(self._alerts.versions(batch_id), allowMissingColumns=True)
+            .groupBy("id")
+            .agg(
+                F.expr("count(cycle_id) > 0 AS is_on"),
+                F.expr("max_by(alert = 'entered', batch_id) IS TRUE AS was_on"),
+            )
+        )
+        changed = conditions.where("is_on != was_on")
+        alerts = changed.selectExpr("id", "IF(is_on, 'entered', 'left') AS alert")
+        self._alerts.upsert(batch_id, alerts)
 
     def alerts(self) -> DataFrame:
         """``batch_no, id, alert`` of every alert so far."""

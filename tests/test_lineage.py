@@ -7,7 +7,9 @@ from hypothesis import strategies as st
 from kinpath.functions.ids import ROOT, UNDEFINED
 from kinpath.operators.lineage import build_lineages
 from kinpath.operators.timeline import lineage_versions
+from kinpath.plans.changelog import missing_parent_lookalikes
 from kinpath.settings import KEY_FILTER_BYTES
+from kinpath.sources.catalog import EDGE_LOG
 from kinpath.sources.edge_log import accepted_updates
 from kinpath.state.lineages import LineageStore
 from kinpath.storage.scratch import scratch_path
@@ -67,6 +69,18 @@ def test_status_follows_the_lineage(spark):
     )
 
 
+def test_mistyped_parents_are_traced_to_the_id_that_was_meant(spark, tmp_path):
+    placed = ["hats", "Hats", "caf\u00e9", "boots"]
+    named = [" HATS\u00a0", "cafe\u0301", "cafe", "boot s", "boots"]
+    pairs = [(node, ROOT) for node in placed] + [("child", node) for node in named]
+    log = make_log(spark, [(seq, *pair) for seq, pair in enumerate(pairs)])
+    log.write.parquet(EDGE_LOG.path_in(tmp_path))
+    assert rows_of(missing_parent_lookalikes(spark, str(tmp_path))) == [
+        (" HATS\u00a0", "Hats", 2),
+        ("cafe\u0301", "caf\u00e9", 1),
+    ]
+
+
 def test_null_parents_can_be_ignored(spark):
     log = make_log(spark, "a>R b>a b>null c>null")
     assert as_dict(build_lineages(accepted_updates(log, "ignore"))) == dict(a=[], b=["a"])

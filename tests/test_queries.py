@@ -52,6 +52,7 @@ STATEMENTS = {
     changelog.late_parent_wait: changelog_sql.LATE_PARENT_WAITS,
     changelog.flapping_children: changelog_sql.FLAPPING_CHILDREN,
     changelog.daily_update_profile: changelog_sql.DAILY_PROFILE,
+    changelog.delivery_health: changelog_sql.DELIVERY_HEALTH,
     changelog.approx_similar_parents: changelog_sql.SIMILAR_PARENTS,
     feeds.child_sets: feeds_sql.CHILD_SETS,
     feeds.child_count_history: feeds_sql.CHILD_COUNT_HISTORY,
@@ -72,6 +73,7 @@ STATEMENTS = {
     history.lineage_diff: history_sql.LINEAGE_DIFFERENCES,
     history.lineage_history: history_sql.LINEAGES_BY_DELIVERY,
     history.lineage_versions: history_sql.LINEAGE_VERSIONS,
+    history.republish_cost: history_sql.REPUBLISH_COSTS,
     history.subtree_gains_and_losses: history_sql.SUBTREE_GAINS_AND_LOSSES,
     history.views_with_past_lineage: history_sql.VIEWS_WITH_PAST_LINEAGE,
     moves.move_request_check: moves_sql.MOVE_VERDICTS,
@@ -108,6 +110,7 @@ SIZE_DEPENDENT = [
     changelog.parent_intervals,
     changelog.flapping_children,
     changelog.late_parent_wait,
+    changelog.delivery_health,
     changelog.approx_similar_parents,
     feeds.child_count_history,
     feeds.lineage_fanout,

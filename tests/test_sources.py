@@ -6,7 +6,7 @@ import pytest
 
 from kinpath.sources.catalog import EDGE_LOG, PAIR_LINES, SOURCE_RECORDS
 from kinpath.sources.kafka import lineage_feed_from_topic, lineages_to_topic, records_from_topic
-from kinpath.sources.pair_lines import parse_pairs, rejected_input
+from kinpath.sources.pair_lines import parse_pairs, read_text, rejected_input
 from kinpath.sources.records import decode_records, rejected_records
 from tests.support import as_dict, make_table, rows_of
 
@@ -31,6 +31,14 @@ def test_every_single_blank_ends_a_token(spark):
     }
 
 
+def test_text_lines_are_numbered_across_blocks_and_files(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    texts = [f"c{n} p{n}" if n % 7 else "" for n in range(400)]
+    (tmp_path / "1.txt").write_text("\n".join(texts[:100]) + "\n")
+    (tmp_path / "2.txt").write_text("\r\n".join(texts[100:]) + "\r\n")
+    assert sorted(read_text(spark, str(tmp_path)).collect()) == list(enumerate(texts, start=1))
+
+
 def test_a_record_is_either_decoded_or_rejected_for_its_first_fault(spark):
     # The invalid bytes are made up for the test.
     pairs = [(b"", None), (None, b"\xff"), (b"__root__", b"\xff"), (b"__undef__", b"__undef__")]
