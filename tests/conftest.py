@@ -4,12 +4,10 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from kinpath import settings
 from kinpath.session import session_builder
 from kinpath.storage.scratch import CHECKPOINT_DIR
 from tests.odd_tables import write_empty_tables, write_odd_tables
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import LARGE_INPUT_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -47,12 +45,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Make small tables take the plans meant for huge and skewed ones."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure(settings.SMALL_TABLE_BYTES.name, 0)
-    configure(settings.HOT_KEY_ROWS.name, 5)
-    configure(settings.BUSY_NODE_SPANS.name, 8)
-    configure(settings.COMPACT_AFTER_BATCHES.name, 2)
+    for name, value in LARGE_INPUT_SETTINGS.items():
+        configure(name, value)
 
 
 @pytest.fixture(params=["small", "large"])

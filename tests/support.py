@@ -6,11 +6,24 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from kinpath import settings
 from kinpath.functions.ids import ROOT, UNDEFINED
 from kinpath.storage.scratch import materialize
 
 Update = tuple[int, str, str]
 
+# The fixtures that each give a folder of input tables.
+ALL_TABLES = ["sample_tables", "odd_tables", "empty_tables"]
+
+# Under these settings, small tables take the plans meant for huge and skewed ones.
+LARGE_INPUT_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    settings.SMALL_TABLE_BYTES.name: 0,
+    settings.HOT_KEY_ROWS.name: 5,
+    settings.BUSY_NODE_SPANS.name: 8,
+    settings.COMPACT_AFTER_BATCHES.name: 2,
+}
+
 _SHORTHAND = {"R": ROOT, "U": UNDEFINED, "null": None}
 
 

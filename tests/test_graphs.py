@@ -15,9 +15,15 @@ from kinpath.plans.changelog_sql import CLEAN_UPDATES
 from kinpath.settings import REPLAY_GROUP_ROWS
 from kinpath.sources.catalog import EDGE_LOG
 from kinpath.storage.tables import Table
-from tests.support import as_dict, connect, make_log, merge_groups, replay_strictly, rows_of
-
-ALL_TABLES = ["sample_tables", "odd_tables", "empty_tables"]
+from tests.support import (
+    ALL_TABLES,
+    as_dict,
+    connect,
+    make_log,
+    merge_groups,
+    replay_strictly,
+    rows_of,
+)
 
 
 def test_a_repeated_update_does_not_close_a_cycle(spark):

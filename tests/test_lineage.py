@@ -8,7 +8,7 @@ from kinpath.functions.ids import ROOT, UNDEFINED
 from kinpath.operators.lineage import build_lineages
 from kinpath.operators.timeline import lineage_versions
 from kinpath.plans.changelog import missing_parent_lookalikes
-from kinpath.settings import KEY_FILTER_BYTES
+from kinpath.settings import KEY_FILTER_BYTES, SMALL_TABLE_BYTES
 from kinpath.sources.catalog import EDGE_LOG
 from kinpath.sources.edge_log import accepted_updates
 from kinpath.state.lineages import LineageStore
@@ -50,16 +50,35 @@ def differing(before: dict, after: dict) -> dict:
     return {node: now for node, now in after.items() if node not in before or before[node] != now}
 
 
-@pytest.mark.parametrize("moves, expected", CASES.values(), ids=CASES)
-def test_rebuild_and_merge_of_the_last_update(spark, tmp_path, moves, expected):
-    updates = accepted_updates(make_log(spark, moves))
-    assert as_dict(build_lineages(updates)) == expected
+def in_case(case: str, node: str | None) -> str | None:
+    return node if node in (None, ROOT, UNDEFINED) else f"{case}:{node}"
+
+
+@pytest.fixture(scope="module")
+def all_cases(spark):
+    """The lineages of all cases side by side: rebuilt, and merged one update at a time."""
+    log = [
+        (seq, in_case(case, child), in_case(case, parent))
+        for case, (moves, _) in CASES.items()
+        for seq, child, parent in parse_moves(moves)
+    ]
+    updates = accepted_updates(make_log(spark, log))
+    store = LineageStore(spark, scratch_path(spark, "store"))
+    for seq in sorted({seq for seq, _, _ in log}):
+        store.apply(seq, updates.where(f"seq = {seq}"))
+    return {"rebuilt": as_dict(build_lineages(updates)), "merged": as_dict(store.lineages.read())}
 
-    last = len(parse_moves(moves)) - 1
-    store = LineageStore(spark, str(tmp_path))
-    store.apply(0, updates.where(f"seq < {last}"))
-    store.apply(1, updates.where(f"seq = {last}"))
-    assert as_dict(store.lineages.read()) == expected
+
+@pytest.mark.parametrize("way", ["rebuilt", "merged"])
+@pytest.mark.parametrize("case", CASES)
+def test_hand_written_case(all_cases, case, way):
+    prefix = in_case(case, "")
+    found = {
+        node.removeprefix(prefix): lineage and [above.removeprefix(prefix) for above in lineage]
+        for node, lineage in all_cases[way].items()
+        if node.startswith(prefix) or node in (ROOT, UNDEFINED)
+    }
+    assert found == CASES[case][1]
 
 
 def test_status_follows_the_lineage(spark):
@@ -115,6 +134,17 @@ def test_batches_in_any_order_publish_exactly_the_differences(spark, log):
         before = after
 
 
+def test_small_batch_into_a_large_store(spark, tmp_path, configure):
+    tree = [(n, f"n{n}", f"n{(n - 1) // 3}" if n else ROOT) for n in range(20_000)]
+    batch = [(20_000, "n900", "n2"), (20_001, "n2702", "gone"), (3, "n50", "late")]
+    store = LineageStore(spark, str(tmp_path))
+    store.apply(0, make_log(spark, tree))
+    configure(SMALL_TABLE_BYTES.name, 10_000)
+    store.apply(1, make_log(spark, batch))
+    expected = differing(walk_lineages(tree), walk_lineages(tree + batch))
+    assert as_dict(store.changes_in(1)) == expected
+
+
 def test_batch_with_too_many_moves_to_broadcast(spark, tmp_path, as_if_large, configure):
     configure(KEY_FILTER_BYTES.name, 0)
     log = parse_moves("a>R x>R b>a c>b p>q q>p y>x b>x q>m")

@@ -1,5 +1,9 @@
 """Every query with an exact result, against the SQL that states it."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
 from kinpath.plans import (
@@ -24,7 +28,7 @@ from kinpath.plans import (
     trees,
     trees_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import ALL_TABLES, LARGE_INPUT_SETTINGS, assert_matches_sql
 
 STATEMENTS = {
     lineages.lineage: lineages_sql.LINEAGES,
@@ -107,6 +111,7 @@ STATEMENTS = {
 # Between them, these use every operator whose plan depends on the size or the skew of its input.
 SIZE_DEPENDENT = [
     lineages.lineage_incremental,
+    lineages.geo_order_paths,
     changelog.parent_intervals,
     changelog.flapping_children,
     changelog.late_parent_wait,
@@ -119,6 +124,8 @@ SIZE_DEPENDENT = [
     history.lineage_versions,
     history.views_with_past_lineage,
     moves.move_request_check,
+    trees.nested_set_numbers,
+    streams.stream_cycle_alerts,
     streams.stream_parent_changes,
     streams.stream_child_sets,
     streams.stream_missing_parents,
@@ -126,17 +133,38 @@ SIZE_DEPENDENT = [
 ]
 
 
-def name_of(query) -> str:
-    return query.__name__
+class Case(NamedTuple):
+    query: Callable
+    tables: str
+    as_if_large: bool = False
+
+    def __str__(self) -> str:
+        return f"{self.query.__name__}-{'large_plans' if self.as_if_large else self.tables}"
+
+
+CASES = [Case(query, tables) for tables in ALL_TABLES for query in STATEMENTS]
+CASES += [Case(query, "odd_tables", as_if_large=True) for query in SIZE_DEPENDENT]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start the selected cases a few at a time, as each spends most of its time on one core."""
+    folders = {tables: request.getfixturevalue(tables) for tables in ALL_TABLES}
+    large = spark.newSession()
+    for name, value in LARGE_INPUT_SETTINGS.items():
+        large.conf.set(name, value)
 
+    def compare(case: Case) -> None:
+        result = case.query(large if case.as_if_large else spark, folders[case.tables])
+        assert_matches_sql(result, STATEMENTS[case.query], folders[case.tables])
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
-@pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
-def test_query_matches_its_sql(spark, request, tables, query):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params["case"] for item in items]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(compare, case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=name_of)
-def test_plans_for_large_input_give_the_same_result(spark, odd_tables, as_if_large, query):
-    assert_matches_sql(query(spark, odd_tables), STATEMENTS[query], odd_tables)
+@pytest.mark.parametrize("case", CASES, ids=str)
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()
