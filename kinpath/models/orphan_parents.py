@@ -31,7 +31,7 @@ def suggest_parents(nodes: DataFrame, details: DataFrame, scope: str = ID_NAMESP
     """One row per top that is not under the root, with the rooted node to attach it to.
 
     ``confidence`` is the share of such suggestions that proved right, and ``evidence`` the word
-    that decided, if one did. An orphan without a name is judged by the names of its children.
+    that decided, if one did. An orphan without a name is placed by the names of its children.
     ``nodes`` must have ``is_parent``, and ``scope`` is SQL on ``id`` for a node's catalog.
     """
     placed = fold_to_top(

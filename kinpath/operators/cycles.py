@@ -58,18 +58,21 @@ def cycle_members(nodes: DataFrame) -> DataFrame:
     return _land_on_cycles(nodes).selectExpr("up AS id", "cycle_id").distinct()
 
 
+def updates_of(nodes: DataFrame, updates: DataFrame) -> DataFrame:
+    """The distinct updates of the children that a written table lists as ``id``."""
+    children = nodes.selectExpr("id AS child_id").distinct()
+    own = table_join(updates, children, "child_id", "left_semi")
+    return own.selectExpr("seq", "child_id", "parent_id").distinct()
+
+
 def summarize_cycles(members: DataFrame, updates: DataFrame) -> DataFrame:
     """``cycle_id, closing_id, cycle_length``. The member that moved last closed the cycle."""
-    by_child = members.withColumnRenamed("id", "child_id")
-    own_updates = table_join(updates, by_child.drop("cycle_id"), "child_id", "left_semi")
-    changes = parent_changes(materialize(own_updates.selectExpr("seq", "child_id", "parent_id")))
-    last_moves = changes.groupBy("child_id").agg(F.expr("max(seq) AS moved_seq"))
+    changes = parent_changes(materialize(updates_of(members, updates)))
+    last_moves = changes.groupBy(F.expr("child_id AS id")).agg(F.expr("max(seq) AS moved_seq"))
     return (
-        by_child.join(last_moves, "child_id")
+        members.join(last_moves, "id")
         .groupBy("cycle_id")
-        .agg(
-            F.expr("max_by(child_id, moved_seq) AS closing_id"), F.expr("count(*) AS cycle_length")
-        )
+        .agg(F.expr("max_by(id, moved_seq) AS closing_id"), F.expr("count(*) AS cycle_length"))
     )
 
 
@@ -112,12 +115,35 @@ def lineages_after_cuts(nodes: DataFrame, cuts: DataFrame) -> DataFrame:
     return freed.where("is_freed").selectExpr("id", "was_cut", "lineage")
 
 
+def edges_near_cycles(updates: DataFrame) -> DataFrame:
+    """``a, b`` edges that include every proposed edge on a cycle.
+
+    An edge that none leads into, or that leads to none, is on no cycle. Such edges are peeled off
+    for as long as that halves the rest.
+    """
+    proposed = updates.where(f"parent_id NOT IN ('{ROOT}', child_id)")
+    edges, before = measure(
+        proposed.selectExpr("child_id AS a", "parent_id AS b").distinct(), rows="count(*)"
+    )
+    while True:
+        entered = skew_join(edges, edges.selectExpr("b AS a").distinct(), "a", "left_semi")
+        leading_on = edges.selectExpr("a AS b").distinct()
+        edges, after = measure(
+            skew_join(entered, leading_on, "b", "left_semi", like=edges), rows="count(*)"
+        )
+        if 2 * after["rows"] >= before["rows"]:
+            return edges
+        before = after
+
+
 def cycle_episodes(updates: DataFrame) -> DataFrame:
     """``start_seq, closing_id, cycle_length, end_seq`` of every cycle that ever existed.
 
     A link that has been around a cycle is valid for as long as all the cycle's edges are. Links
     from below the cycle may be valid for less, so the member that names it sets the episode.
     """
+    suspects = edges_near_cycles(updates).selectExpr("a AS id")
+    updates = materialize(updates_of(suspects, updates))
     episodes = (
         _land_on_cycles(parent_spans(updates, "seq"))
         .groupBy("cycle_id", F.expr("valid_from AS start_seq"))
@@ -128,8 +154,6 @@ def cycle_episodes(updates: DataFrame) -> DataFrame:
         .where("valid_to IS NOT NULL")
     )
     closers = updates.selectExpr("seq AS start_seq", "child_id AS closing_id")
-    return (
-        table_join(closers, materialize(episodes), "start_seq")
-        .select("start_seq", "closing_id", "cycle_length", span_end().alias("end_seq"))
-        .distinct()
+    return episodes.join(closers, "start_seq").select(
+        "start_seq", "closing_id", "cycle_length", span_end().alias("end_seq")
     )

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from kinpath.settings import HOT_KEY_ROWS
 
-# A key outside the heaviest thousand holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+# Any further key holds less than a ten-thousandth of the rows, and takes the plain plan.
+MAX_HOT_KEYS = 10_000
 MAX_TASKS = 1 << 14
 MAX_TASK_ROWS = 5_000_000
 
@@ -44,6 +44,7 @@ class HotKeys:
         """
         floor = HOT_KEY_ROWS.get(rows.sparkSession)
         if planned_bytes(rows) < floor * _BYTES_PER_ROW:
+            # Even all of these rows would be no burden to one task.
             return cls()
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor)
         columns = f"{_hash_of(keys)} AS key", f"{draw or 0} AS value"
@@ -82,7 +83,8 @@ def _hash_of(keys: Sequence[str]) -> str:
 
 def _hot_sizes(sample: DataFrame, fraction: float, floor: int) -> dict[int, int]:
     """The estimated rows of each hot hash. The rollup's null key stands for the total."""
-    heaviest = sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+    counts = sample.rollup("key").count().where(f"count >= {floor * fraction}")
+    heaviest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
     sizes = {key: int(count / fraction) for key, count in heaviest}
     share = sizes.pop(None, 0) / (2 * sample.sparkSession.sparkContext.defaultParallelism)
     threshold = max(floor, min(share, MAX_TASK_ROWS))

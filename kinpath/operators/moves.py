@@ -1,4 +1,4 @@
-"""Judging proposed moves: ``request_id, child_id, parent_id`` rows that have not been applied."""
+"""Assessing proposed moves: ``request_id, child_id, parent_id`` rows that have not been applied."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinpath.functions.ids import ROOT
 from kinpath.operators.components import connected_groups
+from kinpath.operators.cycles import edges_near_cycles, updates_of
 from kinpath.operators.joins import skew_join, table_join
 from kinpath.operators.ordered import Ordered, max_before
 from kinpath.operators.timeline import with_lineage_at
@@ -21,19 +21,16 @@ from kinpath.storage.scratch import materialize, measure
 
 _UPDATE_COLUMNS = ("seq", "child_id", "parent_id")
 _REFUSAL_SCHEMA = "seq BIGINT, child_id STRING, parent_id STRING, kept_parent_id STRING"
+# Replaying this many updates takes less time than telling their groups apart.
+_NOT_WORTH_GROUPING = 100_000
 
 
 def refused_updates(updates: DataFrame) -> DataFrame:
     """``seq, child_id, parent_id, kept_parent_id`` of the updates that a strict replay refuses."""
-    updates = updates.selectExpr(*_UPDATE_COLUMNS)
-    edges = _edges_near_cycles(updates)
-    movers = materialize(edges.selectExpr("a AS child_id").distinct())
-    contested, seen = measure(
-        table_join(updates, movers, "child_id", "left_semi").distinct(), rows="count(*)"
-    )
+    edges = edges_near_cycles(updates)
+    contested, seen = measure(updates_of(edges.selectExpr("a AS id"), updates), rows="count(*)")
     limit = REPLAY_GROUP_ROWS.get(updates.sparkSession)
-    if seen["rows"] <= limit:
-        # So few updates are in doubt that telling their groups apart would cost more than it saves.
+    if seen["rows"] <= min(limit, _NOT_WORTH_GROUPING):
         return _replay_by_group(contested.withColumn("group_id", F.lit("")))
 
     groups = connected_groups(edges).withColumnRenamed("id", "child_id")
@@ -47,27 +44,6 @@ def refused_updates(updates: DataFrame) -> DataFrame:
     return refused
 
 
-def _edges_near_cycles(updates: DataFrame) -> DataFrame:
-    """``a, b`` edges that include every proposed edge on a cycle.
-
-    An edge that none leads into, or that leads to none, is on no cycle. Such edges are peeled off
-    for as long as that halves the rest.
-    """
-    proposed = updates.where(f"parent_id NOT IN ('{ROOT}', child_id)")
-    edges, before = measure(
-        proposed.selectExpr("child_id AS a", "parent_id AS b").distinct(), rows="count(*)"
-    )
-    while True:
-        entered = skew_join(edges, edges.selectExpr("b AS a").distinct(), "a", "left_semi")
-        leading_on = edges.selectExpr("a AS b").distinct()
-        edges, after = measure(
-            skew_join(entered, leading_on, "b", "left_semi", like=edges), rows="count(*)"
-        )
-        if 2 * after["rows"] >= before["rows"]:
-            return edges
-        before = after
-
-
 def _replay_by_group(contested: DataFrame) -> DataFrame:
     """Stream each group through one task in order, holding only that group's parents."""
 
@@ -97,22 +73,22 @@ def _replay_by_group(contested: DataFrame) -> DataFrame:
 
 
 def _replay_by_revision(updates: DataFrame) -> DataFrame:
-    """The same result for groups of any size, by judging all updates at once until they agree.
+    """The same result for groups of any size, by checking all updates at once until they agree.
 
-    Every update is judged against the history that the previous verdicts imply. That history is
+    Every update is checked against the history that the previous verdicts imply. That history is
     right up to the earliest wrong verdict, so each revision corrects at least that one. A history
     with a cycle in it is already wrong, and refusing whatever meets the cycle settles soonest.
     """
     verdicts = materialize(updates).withColumn("is_refused", F.lit(False))
     while True:
         accepted = verdicts.where("NOT is_refused")
-        judged = with_lineage_at(verdicts, "parent_id", "seq - 1", accepted, "seq").selectExpr(
+        checked = with_lineage_at(verdicts, "parent_id", "seq - 1", accepted, "seq").selectExpr(
             *_UPDATE_COLUMNS,
             "is_refused AS was_refused",
             """parent_id != child_id AND is_node
                AND (lineage IS NULL OR array_contains(lineage, child_id)) AS is_refused""",
         )
-        verdicts, seen = measure(judged, revised="count_if(is_refused != was_refused)")
+        verdicts, seen = measure(checked, revised="count_if(is_refused != was_refused)")
         if not seen["revised"]:
             break
     return (

@@ -6,20 +6,25 @@ says what holds for a node from ``valid_from`` to ``valid_to``, both included. S
 one climb, so the cost follows the number of changes and not the number of states.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinpath.functions.ids import ROOT, UNDEFINED
-from kinpath.operators.climb import greatest
+from kinpath.operators.climb import greatest, topmost
 from kinpath.operators.edges import per_node
-from kinpath.operators.joins import Span, span_join
+from kinpath.operators.joins import Span, busy_keys, span_join, table_join
 from kinpath.operators.latest import aggregate_by
 from kinpath.operators.lineage import lineage_links, resolve_lineages
 from kinpath.operators.ordered import Ordered, following, max_before, previous
-from kinpath.storage.scratch import materialize
+from kinpath.storage.scratch import materialize, measure
 
 FOREVER = 2**63 - 1
 
+_VALID = Span("valid_from", "valid_to")
+_NO_ANCESTORS = "CAST(array() AS ARRAY<STRING>)"
+
 
 def span_end() -> Column:
     """The first time at which a span no longer holds; null if it still does."""
@@ -63,7 +68,7 @@ def parent_spans(updates: DataFrame, time: str, *, with_cause: bool = False) ->
 
 def lineage_spans(updates: DataFrame, time: str) -> DataFrame:
     """``id, lineage, valid_from, valid_to``: one row per lineage that each node ever had."""
-    return _merge_cycle_spans(_resolved_spans(updates, time))
+    return _merge_cycle_spans(resolve_lineages(lineage_links(parent_spans(updates, time))))
 
 
 def _merge_cycle_spans(spans: DataFrame) -> DataFrame:
@@ -82,10 +87,6 @@ def _merge_cycle_spans(spans: DataFrame) -> DataFrame:
     return spans.where("lineage IS NOT NULL").unionByName(merged, allowMissingColumns=True)
 
 
-def _resolved_spans(updates: DataFrame, time: str) -> DataFrame:
-    return resolve_lineages(lineage_links(parent_spans(updates, time)))
-
-
 def lineage_versions(updates: DataFrame) -> DataFrame:
     """``id, seq, cause_id, lineage``: each lineage ever held, and the update that brought it."""
     links = lineage_links(parent_spans(updates, "seq", with_cause=True))
@@ -100,11 +101,49 @@ def with_lineage_at(
 
     ``is_node`` is false, and the lineage null, where that id had not been named by then.
     """
-    versions = materialize(_resolved_spans(updates, time).withColumnRenamed("id", node))
-    matched = span_join(events, Span(at, at), versions, Span("valid_from", "valid_to"), node)
+    links = materialize(lineage_links(parent_spans(updates, time)))
+    parents = links.selectExpr("up AS id").distinct()
+    busy = busy_keys(links, "id", "valid_from").join(parents, "id", "left_semi")
+    busy, found = measure(busy.select("id"), parents="count(*)")
+    if found["parents"]:
+        return _follow_in_legs(events, node, at, links, busy)
+    versions = materialize(resolve_lineages(links, few_spans=True).withColumnRenamed("id", node))
+    matched = span_join(events, Span(at, at), versions, _VALID, node)
     return matched.selectExpr(*events.columns, "lineage", "valid_from IS NOT NULL AS is_node")
 
 
+def _follow_in_legs(
+    events: DataFrame, node: str, at: str, links: DataFrame, busy: DataFrame
+) -> DataFrame:
+    """``with_lineage_at`` for a hierarchy in which some ``busy`` parents keep moving.
+
+    Each of their moves gives everything below them a new lineage, and listing all of those could
+    dwarf the events. So lineages are resolved only up to the nearest busy parent, and each event
+    goes on from there with the lineage that this parent had at the time.
+    """
+    stops = table_join(links, busy.selectExpr("id AS up", "id AS stop"), "up", "left")
+    cut = stops.withColumn("up", F.expr("IF(stop IS NULL, up, NULL)"))
+    resolved = resolve_lineages(cut, {"stop": topmost}, few_spans=True)
+    legs = materialize(resolved.selectExpr("id AS _node", "lineage AS leg", "stop", *_VALID))
+    later_legs = materialize(table_join(legs, busy.selectExpr("id AS _node"), "_node", "left_semi"))
+
+    walking = events.selectExpr("*", f"{node} AS _node", f"{_NO_ANCESTORS} AS lineage")
+    arrived = []
+    while True:
+        is_loop = "array_contains(lineage, stop)"
+        further = span_join(walking, Span(at, at), legs, _VALID, "_node").selectExpr(
+            *events.columns,
+            f"IF({is_loop}, NULL, stop) AS _node",
+            f"IF({is_loop}, NULL, concat(leg, lineage)) AS lineage",
+            "valid_from IS NOT NULL AS is_node",
+        )
+        table, seen = measure(further, walking="count(_node)")
+        arrived.append(table.where("_node IS NULL").drop("_node"))
+        if not seen["walking"]:
+            return reduce(DataFrame.union, arrived)
+        walking, legs = table.where("_node IS NOT NULL").drop("is_node"), later_legs
+
+
 def compare_states(
     updates: DataFrame, is_earlier: Column, *, later_wins: bool = False
 ) -> DataFrame:

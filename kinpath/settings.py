@@ -32,4 +32,4 @@ BUSY_NODE_SPANS = Setting("spark.kinpath.busyNodeSpans", 256)
 COMPACT_AFTER_BATCHES = Setting("spark.kinpath.compactAfterBatches", 24)
 
 # One task replays a group of interdependent updates only up to this many rows.
-REPLAY_GROUP_ROWS = Setting("spark.kinpath.replayGroupRows", 200_000)
+REPLAY_GROUP_ROWS = Setting("spark.kinpath.replayGroupRows", 5_000_000)

@@ -10,7 +10,7 @@ from kinpath.sources.catalog import SOURCE_RECORDS
 REJECTED_RECORDS_SCHEMA = f"{SOURCE_RECORDS.schema}, reason STRING"
 
 
-def _judged(records: DataFrame) -> DataFrame:
+def _with_reason(records: DataFrame) -> DataFrame:
     text = records.selectExpr(
         "*", "CAST(record_key AS STRING) AS child_id", "CAST(record_value AS STRING) AS parent_id"
     )
@@ -22,7 +22,7 @@ def _judged(records: DataFrame) -> DataFrame:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """The acceptable records as ``seq, child_id, parent_id``. A null value stays a null parent."""
-    accepted = _judged(records).where("reason IS NULL")
+    accepted = _with_reason(records).where("reason IS NULL")
     return accepted.selectExpr("record_offset AS seq", "child_id", "parent_id")
 
 
@@ -33,7 +33,7 @@ def record_updates(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The other records with their bytes untouched, each with its ``reason``."""
-    return _judged(records).where("reason IS NOT NULL").drop("child_id", "parent_id")
+    return _with_reason(records).where("reason IS NOT NULL").drop("child_id", "parent_id")
 
 
 def compact_records(records: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from typing import Any, TypeVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ _WRITE_OPTIONS = {
 _application_folders: dict[tuple[str, str], str] = {}
 _application_folders_lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_scans: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -86,11 +88,15 @@ def cleans_up(job: Callable[..., T]) -> Callable[..., T]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and return them as a scan of a scratch table."""
+    """Compute ``rows`` now and return them as a scan of a scratch table, unless they are one."""
+    if rows in _scans:
+        return rows
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.options(**_WRITE_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    scan = spark.read.schema(rows.schema).parquet(path)
+    _scans.add(scan)
+    return scan
 
 
 def measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

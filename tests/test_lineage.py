@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from kinpath.functions.ids import ROOT, UNDEFINED
 from kinpath.operators.lineage import build_lineages
-from kinpath.operators.timeline import lineage_versions
+from kinpath.operators.timeline import lineage_versions, with_lineage_at
 from kinpath.plans.changelog import missing_parent_lookalikes
 from kinpath.settings import KEY_FILTER_BYTES, SMALL_TABLE_BYTES
 from kinpath.sources.catalog import EDGE_LOG
@@ -155,6 +155,17 @@ def test_batch_with_too_many_moves_to_broadcast(spark, tmp_path, as_if_large, co
     assert set(as_dict(store.changes_in(1))) == set("bcpqm")
 
 
+def test_past_lineages_below_a_wide_parent_that_keeps_moving(spark):
+    # Listing every version would take 900 million rows.
+    numbers = spark.range(30_000)
+    children = numbers.selectExpr("-1 - id AS seq", "'c' || id AS child_id", "'hub' AS parent_id")
+    moves = numbers.selectExpr("id AS seq", "'hub' AS child_id", "'p' || id % 3 AS parent_id")
+    events = numbers.selectExpr("'c' || id AS node", "id AS moment")
+    placed = with_lineage_at(events, "node", "moment", children.union(moves), "seq")
+    checked = placed.selectExpr(f"lineage = array('{U}', 'p' || moment % 3, 'hub') AS is_right")
+    assert rows_of(checked.groupBy("is_right").count()) == [(True, 30_000)]
+
+
 @few_examples
 @given(log=LOGS)
 def test_versions_equal_a_rebuild_after_every_update(spark, log):
