@@ -1,5 +1,8 @@
 """Groups of nodes that are connected by edges in either direction."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from kinpath.functions.ids import ROOT
 from kinpath.operators.joins import skew_join
 from kinpath.operators.latest import aggregate_by
 from kinpath.operators.lineage import TOP_ID, fold_to_top
+from kinpath.settings import REMAINDER_ROWS
 from kinpath.storage.scratch import materialize, measure
 
 
@@ -18,12 +22,11 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     """
     merges = []
     while True:
-        merged = _merge_neighbours(edges)
-        merges.append(merged)
-        edges, seen = measure(_between_groups(edges, merged), remaining="count(*)")
-        if not seen["remaining"]:
+        merges.append(_merge_neighbours(edges))
+        edges, seen = measure(_between_groups(edges, merges[-1]), remaining="count(*)")
+        if seen["remaining"] <= REMAINDER_ROWS.get(edges.sparkSession):
             break
-    groups = merges.pop()
+    groups = materialize(_merge_remainder(edges)) if seen["remaining"] else merges.pop()
     for merged in reversed(merges):
         later = groups.selectExpr("id AS group_id", "group_id AS final_id")
         groups = skew_join(merged, later, "group_id", "left").selectExpr(
@@ -54,6 +57,28 @@ def _between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _merge_remainder(edges: DataFrame) -> DataFrame:
+    """Finish the last few edges with a union-find, which saves several passes over tiny tables."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaders: dict[str, str] = {}
+
+        def leader(node: str) -> str:
+            while (above := leaders.setdefault(node, node)) != node:
+                leaders[node] = leaders[above]
+                node = above
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                lesser, greater = sorted((leader(a), leader(b)))
+                leaders[greater] = lesser
+        if leaders:
+            yield pa.record_batch({"id": list(leaders), "group_id": [leader(n) for n in leaders]})
+
+    return edges.coalesce(1).mapInArrow(merge, "id STRING, group_id STRING")
+
+
 def linked_groups(updates: DataFrame) -> DataFrame:
     """``id, group_id, group_size``, where any update ever made links its child and its parent."""
     links = updates.selectExpr(

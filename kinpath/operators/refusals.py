@@ -16,25 +16,24 @@ from kinpath.operators.cycles import edges_near_cycles, updates_of
 from kinpath.operators.joins import skew_join, table_join
 from kinpath.operators.ordered import Ordered, max_before
 from kinpath.operators.timeline import with_lineage_at
-from kinpath.settings import REPLAY_GROUP_ROWS
+from kinpath.settings import REMAINDER_ROWS, REPLAY_GROUP_ROWS
 from kinpath.storage.scratch import materialize, measure
 
 _UPDATE_COLUMNS = ("seq", "child_id", "parent_id")
 _REFUSAL_SCHEMA = "seq BIGINT, child_id STRING, parent_id STRING, kept_parent_id STRING"
-# Replaying this many updates takes less time than telling their groups apart.
-_NOT_WORTH_GROUPING = 100_000
 
 
 def refused_updates(updates: DataFrame) -> DataFrame:
     """``seq, child_id, parent_id, kept_parent_id`` of the updates that a strict replay refuses."""
     edges = edges_near_cycles(updates)
     contested, seen = measure(updates_of(edges.selectExpr("a AS id"), updates), rows="count(*)")
-    limit = REPLAY_GROUP_ROWS.get(updates.sparkSession)
-    if seen["rows"] <= min(limit, _NOT_WORTH_GROUPING):
+    if seen["rows"] <= REMAINDER_ROWS.get(updates.sparkSession):
+        # So few updates are in doubt that telling their groups apart would cost more than it saves.
         return _replay_by_group(contested.withColumn("group_id", F.lit("")))
 
     groups = connected_groups(edges).withColumnRenamed("id", "child_id")
     grouped = materialize(skew_join(contested, groups, "child_id"))
+    limit = REPLAY_GROUP_ROWS.get(updates.sparkSession)
     sizes = grouped.groupBy("group_id").count()
     large, seen = measure(sizes.where(f"count > {limit}").drop("count"), groups="count(*)")
     refused = _replay_by_group(table_join(grouped, large, "group_id", "left_anti"))

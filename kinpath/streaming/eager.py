@@ -45,10 +45,11 @@ class EagerLineagePublisher(RecordJob):
 
         # A cycle of new nodes hangs from no published lineage, so no wave has reached it.
         reached = self.lineages.changes.read(range(first, after))
-        stranded = moved.join(reached, "id", "left_anti").selectExpr(
+        stranded = materialize(moved.select("id").join(reached, "id", "left_anti"))
+        nulls = stranded.selectExpr(
             "id", "CAST(NULL AS ARRAY<STRING>) AS lineage", "'placed' AS cause", "id AS blocked_id"
         )
-        self._cascade(after, stranded, children)
+        self._cascade(after, nulls, table_join(children, stranded, "id", "left_anti"))
         self.lineages.compact_if_due()
 
     def published(self) -> DataFrame:

@@ -22,6 +22,7 @@ LARGE_INPUT_SETTINGS = {
     settings.HOT_KEY_ROWS.name: 5,
     settings.BUSY_NODE_SPANS.name: 8,
     settings.COMPACT_AFTER_BATCHES.name: 2,
+    settings.REMAINDER_ROWS.name: 0,
 }
 
 _SHORTHAND = {"R": ROOT, "U": UNDEFINED, "null": None}

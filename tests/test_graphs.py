@@ -12,7 +12,7 @@ from kinpath.operators.edges import current_nodes
 from kinpath.operators.refusals import refused_updates
 from kinpath.plans import cycles, trees
 from kinpath.plans.changelog_sql import CLEAN_UPDATES
-from kinpath.settings import REPLAY_GROUP_ROWS
+from kinpath.settings import REMAINDER_ROWS, REPLAY_GROUP_ROWS
 from kinpath.sources.catalog import EDGE_LOG
 from kinpath.storage.tables import Table
 from tests.support import (
@@ -64,6 +64,7 @@ def test_strict_replay_stores_the_accepted_edges(spark, odd_tables, tmp_path):
 
 
 def test_groups_too_large_for_one_task_get_the_same_refusals(spark, configure):
+    configure(REMAINDER_ROWS.name, 0)
     configure(REPLAY_GROUP_ROWS.name, 5)
     rng = random.Random(7)
     tangled = [(rng.choice("abcde"), rng.choice([*"abcde", ROOT])) for _ in range(60)]
