@@ -15,8 +15,9 @@ from kinpath.operators.feed import (
 from kinpath.operators.propagation import guard_cycles
 from kinpath.parallel import together
 from kinpath.sources.catalog import CHILD_FEED, LINEAGE_FEED
+from kinpath.state.keyed import KeyedTable
 from kinpath.storage.scratch import materialize, measure
-from kinpath.storage.tables import KeyedTable, Table
+from kinpath.storage.tables import Table
 
 _logger = logging.getLogger(__name__)
 

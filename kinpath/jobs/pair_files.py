@@ -15,8 +15,9 @@ from kinpath.sources.pair_lines import (
     read_text,
     rejected_input,
 )
+from kinpath.state.keyed import KeyedTable
 from kinpath.storage.scratch import cleans_up, measure
-from kinpath.storage.tables import KeyedTable, Table
+from kinpath.storage.tables import Table
 
 _ALTERS_TABLE = "outcome IN ('inserted', 'moved')"
 

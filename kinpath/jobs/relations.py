@@ -13,10 +13,11 @@ from kinpath.operators.transitions import child_transitions, parent_changes
 from kinpath.parallel import together
 from kinpath.sources.catalog import EDGE_LOG
 from kinpath.sources.edge_log import accepted_updates
+from kinpath.state.keyed import KeyedTable
 from kinpath.state.lineages import LINEAGE_SCHEMA
 from kinpath.state.transitions import CHILD_TRANSITION_SCHEMA, PARENT_CHANGE_SCHEMA
 from kinpath.storage.scratch import cleans_up, materialize
-from kinpath.storage.tables import BatchLog, KeyedTable, Table
+from kinpath.storage.tables import BatchLog, Table
 
 _EDGE_SCHEMA = "child_id STRING, parent_id STRING, seq BIGINT"
 _CHILD_SET_SCHEMA = "parent_id STRING, child_id STRING, is_member BOOLEAN"

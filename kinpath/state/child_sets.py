@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kinpath.operators.child_sets import list_sets
 from kinpath.operators.joins import rows_near
-from kinpath.storage.tables import KeyedTable
+from kinpath.state.keyed import KeyedTable
 
 _MEMBERSHIP_SCHEMA = "parent_id STRING, child_id STRING, seq BIGINT, is_member BOOLEAN, delta INT"
 

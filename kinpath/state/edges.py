@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinpath.storage.tables import KeyedTable
+from kinpath.state.keyed import KeyedTable
 
 
 class EdgeTable(KeyedTable):

@@ -6,7 +6,7 @@ from kinpath.operators.incremental import changed_lineages
 from kinpath.operators.lineage import build_lineages, with_status
 from kinpath.parallel import together
 from kinpath.state.edges import EdgeTable, real_moves
-from kinpath.storage.tables import KeyedTable
+from kinpath.state.keyed import KeyedTable
 
 LINEAGE_SCHEMA = "id STRING, lineage ARRAY<STRING>, status STRING"
 

@@ -11,18 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from kinpath.operators.hot_keys import planned_bytes
-from kinpath.operators.joins import rows_near
-from kinpath.operators.latest import aggregate_by
-from kinpath.settings import COMPACT_AFTER_BATCHES
 from kinpath.storage.files import Folder
-from kinpath.storage.scratch import materialize, measure
+from kinpath.storage.scratch import measure
 
 BATCH_ID = "batch_id"
 VERSION = "version"
 
-_COMPACTION_SHARE = 0.25
-
 
 def _as_struct(schema: str | StructType) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -33,7 +27,7 @@ def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).where("false").selectExpr(*nulls)
 
 
-def _missing(rows: DataFrame, stored: DataFrame) -> DataFrame | None:
+def rows_missing(rows: DataFrame, stored: DataFrame) -> DataFrame | None:
     """The ``rows`` that are not among the ``stored`` ones; None if there are none."""
     missing, seen = measure(rows.selectExpr(*stored.columns).subtract(stored), rows="count(*)")
     return missing if seen["rows"] else None
@@ -134,7 +128,7 @@ class BatchLog:
     def sync(self, rows: DataFrame) -> None:
         """Append, as the next batch, those of ``rows`` that the log does not hold yet."""
         batch_ids = self.batch_ids()
-        missing = _missing(rows, self.read().drop(BATCH_ID)) if batch_ids else rows
+        missing = rows_missing(rows, self.read().drop(BATCH_ID)) if batch_ids else rows
         if missing is not None:
             self.append(max(batch_ids, default=-1) + 1, missing)
 
@@ -157,119 +151,3 @@ class BatchLog:
 
     def _path_of(self, batch_id: int) -> str:
         return f"{self._folder.path}/{BATCH_ID}={batch_id}"
-
-
-class KeyedTable:
-    """A dataset in which each batch replaces the rows of the keys it holds.
-
-    A batch writes its changed rows only, so ``changes`` doubles as the table's change feed. Reads
-    take ``before``, a batch id, and then see the table as that batch found it. A batch that is
-    retried after a failure therefore computes the same rows again, whatever it had written.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str]
-    ) -> None:
-        self._spark = spark
-        self.key = list(key)
-        self.changes = BatchLog(spark, f"{path}/changes", schema)
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", self.changes.schema)
-
-    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the batches of changes on top of it."""
-
-        def visible(log: BatchLog) -> list[int]:
-            return [n for n in log.batch_ids() if before is None or n < before]
-
-        snapshot = visible(self._snapshots)[-1:]
-        return snapshot, [n for n in visible(self.changes) if not snapshot or n > snapshot[0]]
-
-    def is_unwritten(self, before: int | None = None) -> bool:
-        return not any(self._layers(before))
-
-    def versions(self, before: int | None = None) -> DataFrame:
-        """Current and not yet compacted older rows with their ``batch_id``; a plain scan."""
-        snapshot, batches = self._layers(before)
-        changes = self.changes.read(batches)
-        return self._snapshots.read(snapshot).unionByName(changes) if snapshot else changes
-
-    def _bottom(self, before: int | None) -> tuple[DataFrame, list[int]]:
-        """The snapshot or else the first batch, which is the bulk, and the batches after it."""
-        snapshot, batches = self._layers(before)
-        if snapshot:
-            return self._snapshots.batch(snapshot[0]), batches
-        return self.changes.read(batches[:1]).drop(BATCH_ID), batches[1:]
-
-    def read(self, before: int | None = None, *, for_reuse: bool = False) -> DataFrame:
-        """The current rows: those of the later batches, and the bulk without their keys.
-
-        ``for_reuse`` merges the later batches once, so that each use of the result only scans.
-        """
-        bottom, batches = self._bottom(before)
-        if not batches:
-            return bottom
-        later = self.changes.read(batches)
-        current = self._current(later) if batches[1:] else later.drop(BATCH_ID)
-        if for_reuse and batches[1:]:
-            later = current = materialize(current)
-        kept = bottom.join(later, self.key, "left_anti").selectExpr(*bottom.columns)
-        return kept.unionByName(current)
-
-    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The current rows that match a row of ``keys``, which holds some or all key columns."""
-        return self._current(self.versions(before).join(keys, keys.columns, "left_semi"))
-
-    def newer(self, rows: DataFrame, order: str, before: int) -> DataFrame:
-        """Per key, the last of ``rows`` by ``order``, unless the table's row is as recent.
-
-        The struct ``stored`` holds what the table has in the same columns, or null for a new key.
-        """
-        values = ", ".join([order, *(c for c in rows.columns if c not in (*self.key, order))])
-        offered = rows.selectExpr(*self.key, f"struct({values}) AS offered")
-        stored = self.versions(before).selectExpr(*self.key, f"struct({values}) AS stored")
-        both = offered.unionByName(rows_near(stored, rows, self.key), allowMissingColumns=True)
-        return (
-            aggregate_by(both, self.key, offered="max(offered)", stored="max(stored)")
-            .where(f"stored IS NULL OR offered.{order} > stored.{order}")
-            .selectExpr(*self.key, "offered.*", "stored")
-        )
-
-    def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Apply a batch, unless it has been applied, and return its rows as stored."""
-        if not self.changes.has(batch_id):
-            snapshot, batches = self._layers(None)
-            newest = max(snapshot + batches, default=batch_id)
-            if batch_id < newest:
-                raise ValueError(f"batch {batch_id} comes too late: {newest} has been applied")
-            self.compact_if_due()
-            self.changes.append(batch_id, rows)
-        return self.changes.batch(batch_id)
-
-    def sync(self, rows: DataFrame) -> None:
-        """Upsert, as the next batch, those of ``rows`` that the table does not hold yet."""
-        missing = rows if self.is_unwritten() else _missing(rows, self.read())
-        if missing is not None:
-            self.upsert(self.next_batch_id(), missing)
-
-    def next_batch_id(self) -> int:
-        snapshot, batches = self._layers(None)
-        return max(snapshot + batches, default=-1) + 1
-
-    def compact_if_due(self) -> None:
-        """Write the current rows as one snapshot, so that reads skip the batches under it.
-
-        The bulk is rewritten only for changes of some weight, or once their folders get too many.
-        """
-        least = COMPACT_AFTER_BATCHES.get(self._spark)
-        _, batches = self._layers(None)
-        if len(batches) < least:
-            return
-        bottom, later = self._bottom(None)
-        changed = planned_bytes(self.changes.read(later))
-        if changed >= _COMPACTION_SHARE * planned_bytes(bottom) or len(batches) >= least**2:
-            self._snapshots.append(batches[-1], self.read().hint("rebalance"))
-
-    def _current(self, versions: DataFrame) -> DataFrame:
-        newest = F.expr(f"max({BATCH_ID}) OVER (PARTITION BY {', '.join(self.key)})")
-        marked = versions.withColumn("_newest", newest).where(f"{BATCH_ID} = _newest")
-        return marked.selectExpr(*self.changes.schema.names)

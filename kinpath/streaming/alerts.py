@@ -9,7 +9,7 @@ from kinpath.operators.edges import current_nodes
 from kinpath.operators.joins import rows_near
 from kinpath.sources.edge_log import accepted_updates
 from kinpath.state.edges import EdgeTable
-from kinpath.storage.tables import KeyedTable
+from kinpath.state.keyed import KeyedTable
 from kinpath.streaming.base import DeliveryJob, Source
 
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kinpath.sources.catalog import EDGE_LOG, InputTable
@@ -72,11 +73,17 @@ class DeliveryJob(StreamJob):
     """A job on an edge log whose batches are the deliveries named by ``batch_no``.
 
     Deliveries must arrive whole and in ascending order, as when each is a folder renamed into the
-    source. Several may arrive at once, and one that arrives a second time is ignored.
+    source. Several may arrive at once, and one that arrives a second time is ignored. Other rows
+    under a number that has been applied would be lost, so they stop the job instead.
     """
 
     reads = EDGE_LOG
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        for (batch_no,) in sorted(batch.select("batch_no").distinct().collect()):
+        deliveries = batch.groupBy("batch_no").agg(F.expr("xxhash64(min(seq), max(seq))"))
+        for batch_no, fingerprint in sorted(deliveries.collect()):
+            receipt = Folder(self.spark, f"{self.output}/received/batch_no={batch_no}")
+            if receipt.numbers("fingerprint") not in ([], [fingerprint]):
+                raise ValueError(f"delivery {batch_no} has arrived before, with other rows")
+            (receipt / f"fingerprint={fingerprint}").create()
             super()._on_batch(batch.where(f"batch_no = {batch_no}"), batch_no)

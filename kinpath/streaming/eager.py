@@ -8,8 +8,8 @@ from kinpath.functions.lineages import own_lineage_part
 from kinpath.operators.joins import table_join
 from kinpath.operators.lineage import with_status
 from kinpath.state.edges import EdgeTable, real_moves
+from kinpath.state.keyed import KeyedTable
 from kinpath.storage.scratch import materialize
-from kinpath.storage.tables import KeyedTable
 from kinpath.streaming.base import Source
 from kinpath.streaming.lineages import RecordJob
 

@@ -11,8 +11,9 @@ from kinpath.operators.latest import aggregate_by
 from kinpath.parallel import together
 from kinpath.sources.catalog import CATEGORY_VIEWS, CHILD_FEED, LINEAGE_FEED
 from kinpath.state.child_sets import ChildSetStore
+from kinpath.state.keyed import KeyedTable
 from kinpath.storage.scratch import materialize
-from kinpath.storage.tables import BatchLog, KeyedTable
+from kinpath.storage.tables import BatchLog
 from kinpath.streaming.base import Source, StreamJob, open_stream
 
 _VERSION_SCHEMA = "record_offset BIGINT, id STRING, lineage ARRAY<STRING>"

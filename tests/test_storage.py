@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from kinpath.settings import COMPACT_AFTER_BATCHES
+from kinpath.state.keyed import KeyedTable
 from kinpath.storage.scratch import materialize, scratch_scope, shared_root
-from kinpath.storage.tables import BatchLog, KeyedTable, PartitionedTable, Table
+from kinpath.storage.tables import BatchLog, PartitionedTable, Table
 from tests.support import make_table, rows_of
 
 SCHEMA = "key STRING, n INT"

@@ -215,6 +215,16 @@ def test_deliveries_that_come_together_or_twice(
     assert_matches_sql(result(make_job()), sql, odd_tables)
 
 
+def test_a_delivery_in_two_parts_stops_the_job(spark, tmp_path):
+    source = Source(tmp_path, "edge_log")
+    monitor = MissingParentMonitor(spark, source.path, f"{tmp_path}/out")
+    source.receive(sorted(delivery(0))[:20])
+    monitor.drain()
+    source.receive(sorted(delivery(0))[20:])
+    with pytest.raises(StreamingQueryException, match="with other rows"):
+        monitor.drain()
+
+
 def test_a_standing_job_from_the_command_line(spark, tmp_path, odd_tables):
     source = Source(tmp_path, "source_records")
     for part in scrambled("source_records"):
