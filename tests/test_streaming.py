@@ -122,6 +122,12 @@ def test_lineage_service(run_scrambled, odd_tables):
     assert_matches_sql(members, last_places, odd_tables)
 
 
+def test_edge_mirror(run_scrambled, odd_tables):
+    edges = run_scrambled(EdgeMirror, "source_records").edges.read()
+    edges = edges.selectExpr("child_id", "parent_id", "seq AS record_offset")
+    assert_matches_sql(edges, streams_sql.RECORD_EDGES, odd_tables)
+
+
 def test_pair_application(spark, run_scrambled, odd_tables, tmp_path):
     application = run_scrambled(PairApplication, "pair_lines")
     assert_matches_sql(application.dump(), streams_sql.PAIR_DUMP, odd_tables)
