@@ -87,14 +87,26 @@ def cleans_up(job: Callable[..., T]) -> Callable[..., T]:
     return scoped
 
 
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Write what an operator returns as a scratch table, and remove those it made on the way."""
+
+    @wraps(operator)
+    def scoped(rows: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
+        path = scratch_path(rows.sparkSession, "table")
+        with scratch_scope(rows.sparkSession):
+            return _write_table(operator(rows, *args, **kwargs), path)
+
+    return scoped
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as a scan of a scratch table, unless they are one."""
-    if rows in _scans:
-        return rows
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    return rows if rows in _scans else _write_table(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
     rows.write.options(**_WRITE_OPTIONS).parquet(path)
-    scan = spark.read.schema(rows.schema).parquet(path)
+    scan = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _scans.add(scan)
     return scan
 
