@@ -1,16 +1,12 @@
 """Groups of nodes that are connected by edges in either direction."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinpath.functions.ids import ROOT
+from kinpath.operators.climb import climb, topmost
 from kinpath.operators.joins import skew_join
 from kinpath.operators.latest import aggregate_by
-from kinpath.operators.lineage import TOP_ID, fold_to_top
-from kinpath.settings import REMAINDER_ROWS
 from kinpath.storage.scratch import materialize, measure
 
 
@@ -19,14 +15,15 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 
     In every pass each node merges with its least neighbour (Boruvka's method), so the number of
     unfinished nodes at least halves, whatever the length of the paths or the degree of the hubs.
+    The ids may be of any type that can be ordered.
     """
     merges = []
     while True:
         merges.append(_merge_neighbours(edges))
         edges, seen = measure(_between_groups(edges, merges[-1]), remaining="count(*)")
-        if seen["remaining"] <= REMAINDER_ROWS.get(edges.sparkSession):
+        if not seen["remaining"]:
             break
-    groups = materialize(_merge_remainder(edges)) if seen["remaining"] else merges.pop()
+    groups = merges.pop()
     for merged in reversed(merges):
         later = groups.selectExpr("id AS group_id", "group_id AS final_id")
         groups = skew_join(merged, later, "group_id", "left").selectExpr(
@@ -41,9 +38,9 @@ def _merge_neighbours(edges: DataFrame) -> DataFrame:
     choices = materialize(aggregate_by(ends, ["id"], choice="min(nullif(other, id))"))
     answers = choices.selectExpr("id AS choice", "choice AS answer")
     forest = skew_join(choices, answers, "choice", "left").selectExpr(
-        "id", "IF(answer = id AND id < choice, NULL, choice) AS parent_id"
+        "id", "IF(answer = id AND id < choice, NULL, choice) AS up", "id AS group_id"
     )
-    return materialize(fold_to_top(forest, group_id=TOP_ID).drop("depth"))
+    return materialize(climb(forest, {"group_id": topmost}).select("id", "group_id"))
 
 
 def _between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
@@ -57,28 +54,6 @@ def _between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _merge_remainder(edges: DataFrame) -> DataFrame:
-    """Finish the last few edges with a union-find, which saves several passes over tiny tables."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders: dict[str, str] = {}
-
-        def leader(node: str) -> str:
-            while (above := leaders.setdefault(node, node)) != node:
-                leaders[node] = leaders[above]
-                node = above
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                lesser, greater = sorted((leader(a), leader(b)))
-                leaders[greater] = lesser
-        if leaders:
-            yield pa.record_batch({"id": list(leaders), "group_id": [leader(n) for n in leaders]})
-
-    return edges.coalesce(1).mapInArrow(merge, "id STRING, group_id STRING")
-
-
 def linked_groups(updates: DataFrame) -> DataFrame:
     """``id, group_id, group_size``, where any update ever made links its child and its parent."""
     links = updates.selectExpr(
