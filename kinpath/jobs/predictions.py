@@ -2,7 +2,6 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from kinpath.models import move_risk
@@ -15,7 +14,7 @@ def train_move_risk(
 ) -> None:
     """Learn from the updates sent before ``cutoff`` and save the model to a new location."""
     updates = accepted_updates(EDGE_LOG.read(spark, log_path))
-    move_risk.train(updates, cutoff, horizon).save(model_path)
+    move_risk.train(updates, cutoff, horizon).save(spark, model_path)
 
 
 def score_move_risk(
@@ -23,4 +22,4 @@ def score_move_risk(
 ) -> DataFrame:
     """Score every child known at ``cutoff`` with a saved model."""
     updates = accepted_updates(EDGE_LOG.read(spark, log_path))
-    return move_risk.score(PipelineModel.load(model_path), updates, cutoff, horizon)
+    return move_risk.score(move_risk.RiskModel.load(spark, model_path), updates, cutoff, horizon)

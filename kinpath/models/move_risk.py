@@ -1,41 +1,68 @@
 """How likely each child is to move soon, so that consumers know which cached lineages to distrust.
 
 The model is a logistic regression. It learns from an earlier vantage point: features as they stood
-one ``horizon`` before the cutoff, against the moves made between then and the cutoff.
+one ``horizon`` before the last past update, or halfway through a shorter past, against the moves
+made since. It is used only if it ranks held-out children clearly better than their number of past
+moves does; otherwise the risk is a rising function of that number.
 """
 
-from datetime import datetime, timedelta
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
+from math import log, sqrt
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinpath.functions.times import MICROS_PER_DAY, sent_before
 from kinpath.operators.latest import aggregate_by
 from kinpath.operators.ordered import Ordered, previous
-from kinpath.storage.scratch import materialize
-
+from kinpath.storage.scratch import measure
 
-def _log_scale(value: str, steps_per_doubling: int, top: int) -> str:
-    return f"least(floor({steps_per_doubling} * log2(1 + {value})), {top})"
+# Weights are kept to so many decimals, which hides the order in which tasks happened to add up.
+_DECIMALS = 4
 
+# A gain in the area under the curve of this, over the root of the rarer outcome's count, is about
+# what chance gives.
+_CHANCE_GAIN = 0.2
 
-# Each feature takes a few values only, so the training set reduces to at most 100,000 weighted
-# rows, however many children there are.
 _FEATURES = {
-    "move_level": _log_scale("past_moves", 2, 8),
-    "recent_move_level": "least(recent_moves, 2)",
-    "update_level": _log_scale("update_count", 2, 9),
-    "tenure_level": _log_scale("tenure_days", 1, 6),
-    "age_level": _log_scale("age_days", 1, 5),
+    "log_moves": "log1p(past_moves)",
+    "log_recent_moves": "log1p(recent_moves)",
+    "log_updates": "log1p(update_count)",
+    "log_tenure": "log1p(tenure_days)",
+    "log_age": "log1p(age_days)",
     "is_parent": "int(has_children IS NOT NULL)",
     "is_self_parent": "int(parent_id = child_id)",
 }
 
 
+@dataclass(frozen=True)
+class RiskModel:
+    """The log-odds of moving: an intercept and a weight for some of the features."""
+
+    intercept: float
+    weights: dict[str, float]
+
+    def risk(self) -> Column:
+        terms = (weight * F.col(feature) for feature, weight in self.weights.items())
+        return 1 / (1 + F.exp(-sum(terms, self.intercept)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        values = {"intercept": self.intercept, **self.weights}
+        columns = (F.lit(value).alias(name) for name, value in values.items())
+        spark.range(1, numPartitions=1).select(*columns).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RiskModel:
+        weights = spark.read.parquet(path).first().asDict()
+        return cls(weights.pop("intercept"), weights)
+
+
 def _history(updates: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
     """Each child's parent, ``past_moves`` and features, from the updates sent before ``cutoff``."""
     days_ago = f"({int(cutoff.timestamp() * 1e6)}L - unix_micros(sent_at)) / {MICROS_PER_DAY}"
@@ -79,27 +106,57 @@ def _with_outcome(updates: DataFrame, cutoff: datetime, horizon: timedelta) -> D
     return history.join(later, "child_id", "left").withColumn("moved", moved)
 
 
-def train(updates: DataFrame, cutoff: datetime, horizon: timedelta) -> PipelineModel:
+def train(updates: DataFrame, cutoff: datetime, horizon: timedelta) -> RiskModel:
     """Fit the model on the updates sent before ``cutoff``; later ones have no influence."""
-    examples = _with_outcome(updates.where(sent_before(cutoff)), cutoff - horizon, horizon)
-    cells = examples.groupBy(*_FEATURES, F.expr("double(moved) AS label")).count()
-    # One example of each outcome smooths the fit, and defines it where nothing has moved yet.
-    prior = updates.sparkSession.range(2).selectExpr(
-        *(f"0 AS {name}" for name in _FEATURES), "double(id) AS label", "1L AS count"
+    past = updates.where(sent_before(cutoff))
+    first, last = past.selectExpr("min(unix_micros(sent_at))", "max(unix_micros(sent_at))").first()
+    window = min(horizon, timedelta(microseconds=(last - first) // 2 if first is not None else 0))
+    if not window:
+        return _by_past_moves(0.0)
+
+    vantage = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=last) - window
+    examples, seen = measure(
+        _with_outcome(past, vantage, window).selectExpr(
+            *_FEATURES, "double(moved) AS label", "pmod(xxhash64(child_id), 3) = 0 AS is_held_out"
+        ),
+        moved="count_if(label = 1)",
+        stayed="count_if(label = 0)",
+        held_out_moved="count_if(label = 1 AND is_held_out)",
+        held_out_stayed="count_if(label = 0 AND is_held_out)",
+        mean_moves="coalesce(avg(log_moves), 0)",
     )
-    # A fixed order makes the floating-point sums, and with them the model, reproducible.
-    ordered = cells.unionByName(prior).repartition(1).sortWithinPartitions(*cells.columns)
-    stages = [
-        VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-        LogisticRegression(weightCol="count", family="binomial", regParam=0.001, maxIter=25),
-    ]
-    return Pipeline(stages=stages).fit(materialize(ordered))
-
-
-def score(
-    model: PipelineModel, updates: DataFrame, cutoff: datetime, horizon: timedelta
-) -> DataFrame:
+    # The odds of moving are taken to grow in proportion to the time allowed for it.
+    stretch = log(horizon / window)
+    log_odds = log((seen["moved"] + 1) / (seen["stayed"] + 1))
+    plain = _by_past_moves(log_odds - seen["mean_moves"] + stretch)
+    held_out = [seen[f"held_out_{outcome}"] for outcome in ("moved", "stayed")]
+    if min(*held_out, seen["moved"] - held_out[0], seen["stayed"] - held_out[1]) == 0:
+        return plain
+
+    fitted = _fit(examples.where("NOT is_held_out"), stretch)
+    validation = examples.where("is_held_out")
+    gain = _area_under_curve(fitted, validation) - _area_under_curve(plain, validation)
+    return fitted if gain > _CHANCE_GAIN / sqrt(min(held_out)) else plain
+
+
+def score(model: RiskModel, updates: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
     """``child_id, past_moves, moved, risk`` as of ``cutoff``. ``moved`` is what then happened."""
-    scored = model.transform(_with_outcome(updates, cutoff, horizon))
-    risk = vector_to_array(F.col("probability"))[1]
-    return scored.select("child_id", "past_moves", "moved", risk.alias("risk"))
+    children = _with_outcome(updates, cutoff, horizon)
+    return children.select("child_id", "past_moves", "moved", model.risk().alias("risk"))
+
+
+def _by_past_moves(intercept: float) -> RiskModel:
+    """The model whose odds are in proportion to one more than the past moves."""
+    return RiskModel(round(intercept, _DECIMALS), {"log_moves": 1.0})
+
+
+def _fit(examples: DataFrame, shift: float) -> RiskModel:
+    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
+    fit = LogisticRegression(family="binomial", regParam=0.001, maxIter=25).fit(vectors)
+    weights = (round(float(weight), _DECIMALS) for weight in fit.coefficients)
+    return RiskModel(round(fit.intercept + shift, _DECIMALS), dict(zip(_FEATURES, weights)))
+
+
+def _area_under_curve(model: RiskModel, examples: DataFrame) -> float:
+    scored = examples.select("label", model.risk().alias("risk"))
+    return BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(scored)

@@ -1,6 +1,8 @@
 """The models beat simple guesses on data that they have not seen."""
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +27,26 @@ def test_move_risk_beats_counting_past_moves(spark, larger_tables):
     assert area_under_curve(scored.risk, scored.moved) > baseline + 0.02
 
 
+@pytest.mark.parametrize(
+    "days, rates", [(500, np.linspace(0.06, 0.5)), (4, [0.02, 0.8])], ids=["long", "short"]
+)
+def test_move_risk_ranks_as_well_as_past_moves_on_a_log_of_any_length(spark, tmp_path, days, rates):
+    rng = np.random.default_rng(0)
+    children = np.repeat(np.arange(2000), rng.poisson(rng.choice(rates, 2000) * (days + 5)))
+    moves = pd.DataFrame({"child": children, "day": rng.uniform(-days, 5, len(children))})
+    placements = pd.DataFrame({"child": range(2000), "day": -days})
+    log = pd.concat([placements, moves]).sort_values("day", ignore_index=True).reset_index()
+    spark.createDataFrame(pa.Table.from_pandas(log)).selectExpr(
+        "index AS seq",
+        "'c' || child AS child_id",
+        "'p' || index AS parent_id",
+        f"timestamp_seconds({predictions.DEFAULT_CUTOFF.timestamp()} + day * 86400) AS sent_at",
+    ).write.parquet(EDGE_LOG.path_in(tmp_path))
+    scored = predictions.move_risk_model(spark, str(tmp_path)).toPandas()
+    baseline = area_under_curve(scored.past_moves, scored.moved)
+    assert area_under_curve(scored.risk, scored.moved) >= baseline - 0.01 > 0.65
+
+
 @pytest.mark.parametrize("tables", ["odd_tables", "empty_tables"])
 def test_move_risk_is_a_probability_for_every_known_child(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
