@@ -7,7 +7,7 @@ to the details of each of its ancestors. Nodes that reach no top are left out.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinpath.operators.climb import joined, nearest
+from kinpath.operators.climb import joined, nearest, steps_to_nearest
 from kinpath.operators.lineage import IS_ROOTED, fold_to_top
 
 
@@ -27,14 +27,10 @@ def breadcrumbs(nodes: DataFrame, details: DataFrame, separator: str = " > ") ->
 def inherited_owners(nodes: DataFrame, details: DataFrame) -> DataFrame:
     """``id, owner_team, source_id, distance`` from the nearest node upward that sets an owner."""
     owned = _with_detail(nodes, details, "owner_team", "owner_team IS NOT NULL")
-    placed = fold_to_top(
-        owned,
-        owner_team=(nearest, "owner_team"),
-        source_id=(nearest, "IF(owner_team IS NULL, NULL, id)"),
-        sets_owner=(joined, "array(owner_team IS NOT NULL)"),
-    )
-    distance = "nullif(array_position(reverse(sets_owner), true), 0) - 1 AS distance"
-    return placed.selectExpr("id", "owner_team", "source_id", distance)
+    own = "struct(nvl2(owner_team, id, NULL) AS found, nvl2(owner_team, 0L, 1L) AS steps)"
+    placed = fold_to_top(owned, owner_team=(nearest, "owner_team"), source=(steps_to_nearest, own))
+    distance = "nvl2(source.found, source.steps, NULL) AS distance"
+    return placed.selectExpr("id", "owner_team", "source.found AS source_id", distance)
 
 
 def visible_hierarchy(nodes: DataFrame, details: DataFrame) -> DataFrame:

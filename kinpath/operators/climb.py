@@ -46,6 +46,16 @@ def topmost(parts: Sequence[str]) -> str:
     return nearest(parts[::-1])
 
 
+def steps_to_nearest(parts: Sequence[str]) -> str:
+    """For structs of ``found, steps``: the nearest that is found, and the steps up to it."""
+    found = [f"{part}.found" for part in parts]
+    taken = (
+        f"IF({nearest(['NULL', *found[:place]])} IS NULL, {part}.steps, NULL)"
+        for place, part in enumerate(parts)
+    )
+    return f"named_struct('found', {nearest(found)}, 'steps', {summed(list(taken))})"
+
+
 def greatest(parts: Sequence[str]) -> str:
     return f"greatest({', '.join(parts)})" if parts[1:] else parts[0]
 

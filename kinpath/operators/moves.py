@@ -14,7 +14,7 @@ from kinpath.storage.scratch import materialize
 
 
 def _mark_wanted(nodes: DataFrame, requests: DataFrame, *ends: str) -> DataFrame:
-    """Add ``is_wanted``, so that only the nodes that requests name get their paths built."""
+    """Add ``is_wanted``, so that of the leaves only those that requests name get their paths."""
     ids = requests.selectExpr(f"explode(array({', '.join(ends)})) AS id", "true AS is_wanted")
     return nodes.join(ids.distinct(), "id", "left")
 

@@ -1,14 +1,14 @@
 """Totalling page views up the hierarchy.
 
-Views are first reduced to one row per category, so only categories are multiplied by their depth,
-and the totals of the upper nodes are combined before they are shuffled. Nodes that reach no top,
-and views of ids that are no nodes, are left out.
+Views are first reduced to one row per category and then to one per family of siblings, and only
+those partial results travel upward. Nodes that reach no top, and views of ids that are no nodes,
+are left out.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinpath.operators.lineage import with_ancestors
+from kinpath.operators.gather import combining, gather_upward, tree_nodes
 
 # 2**13 HyperLogLog registers give a standard error of about 1.15%.
 _SKETCH_BITS = 13
@@ -23,20 +23,18 @@ def _own_views(views: DataFrame) -> DataFrame:
 
 def roll_up_views(nodes: DataFrame, views: DataFrame) -> DataFrame:
     """``id, own_views, total_views, total_dwell_ms`` of each node, viewed or not."""
-    counted = nodes.join(_own_views(views), "id", "left")
-    return (
-        with_ancestors(counted, "own_views", "own_dwell_ms")
-        .selectExpr(
-            "own_views",
-            "own_dwell_ms",
-            "posexplode(concat(array(id), IF(own_views > 0, ancestors, array()))) AS (place, id)",
-        )
-        .groupBy("id")
-        .agg(
-            F.expr("coalesce(sum(own_views) FILTER (WHERE place = 0), 0) AS own_views"),
-            F.expr("coalesce(sum(own_views), 0) AS total_views"),
-            F.expr("coalesce(sum(own_dwell_ms), 0) AS total_dwell_ms"),
-        )
+    placed = tree_nodes(nodes.join(_own_views(views), "id", "left"), "own_views", "own_dwell_ms")
+    viewed = placed.where("above IS NOT NULL AND own_views > 0")
+    below = gather_upward(
+        placed,
+        viewed.selectExpr("above AS ancestor_id", "own_views AS views", "own_dwell_ms AS dwell_ms"),
+        combining(views="sum", dwell_ms="sum"),
+    )
+    return placed.join(below.withColumnRenamed("ancestor_id", "id"), "id", "left").selectExpr(
+        "id",
+        "coalesce(own_views, 0) AS own_views",
+        "coalesce(own_views, 0) + coalesce(views, 0) AS total_views",
+        "coalesce(own_dwell_ms, 0) + coalesce(dwell_ms, 0) AS total_dwell_ms",
     )
 
 
@@ -46,15 +44,15 @@ def most_viewed_descendants(nodes: DataFrame, views: DataFrame, count: int) -> D
     Spark applies the limit on the rank in every task before the shuffle as well, so an ancestor of
     very many nodes receives only ``count`` rows from each.
     """
-    counted = nodes.join(_own_views(views), "id", "left")
-    rank = "row_number() OVER (PARTITION BY ancestor_id ORDER BY own_views DESC, id) AS rank_no"
-    return (
-        with_ancestors(counted, "own_views")
-        .where("own_views > 0")
-        .selectExpr("explode(ancestors) AS ancestor_id", "id", "own_views")
-        .selectExpr("ancestor_id", rank, "id", "own_views")
-        .where(f"rank_no <= {count}")
-    )
+
+    def leading(rows: DataFrame) -> DataFrame:
+        rank = "row_number() OVER (PARTITION BY ancestor_id ORDER BY own_views DESC, id)"
+        ranked = rows.selectExpr("ancestor_id", f"{rank} AS rank_no", "id", "own_views")
+        return ranked.where(f"rank_no <= {count}")
+
+    placed = tree_nodes(nodes.join(_own_views(views), "id", "left"), "own_views")
+    viewed = placed.where("above IS NOT NULL AND own_views > 0")
+    return gather_upward(placed, viewed.withColumnRenamed("above", "ancestor_id"), leading)
 
 
 def estimate_visitors(nodes: DataFrame, views: DataFrame) -> DataFrame:
@@ -68,10 +66,12 @@ def estimate_visitors(nodes: DataFrame, views: DataFrame) -> DataFrame:
         .groupBy(F.expr("category_id AS id"))
         .agg(F.expr(f"hll_sketch_agg(visitor_id, {_SKETCH_BITS}) AS sketch"))
     )
-    visited = with_ancestors(nodes.join(sketches, "id", "left"), "sketch").dropna(subset="sketch")
-    families = visited.groupBy("ancestors").agg(F.expr("hll_union_agg(sketch) AS sketch"))
+    placed = tree_nodes(nodes.join(sketches, "id", "left"), "sketch")
+    visited = placed.where("sketch IS NOT NULL")
+    handed_in = visited.where("above IS NOT NULL").selectExpr("above AS ancestor_id", "sketch")
     return (
-        families.selectExpr("explode(ancestors) AS id", "sketch")
+        gather_upward(placed, handed_in, combining(sketch="hll_union_agg"))
+        .withColumnRenamed("ancestor_id", "id")
         .unionByName(visited.selectExpr("id", "sketch"))
         .groupBy("id")
         .agg(F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS visitors"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kinpath.functions.ids import UNDEFINED, top_origin
 from kinpath.operators.climb import joined, summed, topmost
+from kinpath.operators.gather import combining, gather_upward, tree_nodes
 from kinpath.operators.lineage import ANCESTORS, IS_ROOTED, TOP_ID, fold_to_top, with_ancestors
 from kinpath.operators.ordered import Ordered, sum_before
 from kinpath.storage.scratch import materialize
@@ -17,30 +18,33 @@ def ancestor_closure(nodes: DataFrame) -> DataFrame:
     return pairs.selectExpr("ancestor_id", "id AS descendant_id", "depth - level AS distance")
 
 
-def _subtree_totals(placed: DataFrame) -> DataFrame:
-    """Child, descendant and leaf counts and the height of each node that has children.
+def subtree_sizes(nodes: DataFrame, *kept: str) -> DataFrame:
+    """``id, depth, child_count, descendant_count, leaf_count, height`` of each node.
 
-    Siblings share their ancestors, so they are counted first and sent upward as one row. Each
-    family replaces one leaf, its parent, by its members.
+    Siblings are counted first and sent upward as one row. Each such family replaces one leaf, its
+    parent, by its members.
     """
-    families = placed.groupBy("ancestors").agg(F.expr("count(*) AS members"))
-    return (
-        families.selectExpr("members", "posexplode(reverse(ancestors)) AS (steps_up, id)")
-        .groupBy("id")
-        .agg(
-            F.expr("sum(members) FILTER (WHERE steps_up = 0) AS child_count"),
-            F.expr("sum(members) AS descendant_count"),
-            F.expr("1 + sum(members - 1) AS leaf_count"),
-            F.expr("max(steps_up) + 1L AS height"),
-        )
+    placed = tree_nodes(nodes, *kept)
+    families = (
+        placed.where("above IS NOT NULL")
+        .groupBy(F.expr("above AS ancestor_id"))
+        .agg(F.expr("count(*) AS members"), F.expr("max(depth) AS deepest"))
+    )
+    totals = gather_upward(
+        placed,
+        families.withColumn("more_leaves", F.col("members") - 1),
+        combining(members="sum", deepest="max", more_leaves="sum"),
+    )
+    below = totals.join(families.selectExpr("ancestor_id", "members AS children"), "ancestor_id")
+    return placed.join(below.withColumnRenamed("ancestor_id", "id"), "id", "left").selectExpr(
+        "id",
+        *kept,
+        "depth",
+        "coalesce(children, 0) AS child_count",
+        "coalesce(members, 0) AS descendant_count",
+        "coalesce(more_leaves, 0) + 1 AS leaf_count",
+        "coalesce(deepest - depth, 0) AS height",
     )
-
-
-def subtree_sizes(nodes: DataFrame, *kept: str) -> DataFrame:
-    """``id, depth, child_count, descendant_count, leaf_count, height`` of each node."""
-    placed = with_ancestors(nodes, *kept)
-    sized = placed.drop("ancestors").join(_subtree_totals(placed), "id", "left")
-    return sized.fillna({"child_count": 0, "descendant_count": 0, "leaf_count": 1, "height": 0})
 
 
 def tree_profiles(nodes: DataFrame) -> DataFrame:
