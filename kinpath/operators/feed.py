@@ -37,7 +37,8 @@ def feed_changes(feed: DataFrame) -> DataFrame:
     )
 
 
-def _with_parent(lineages: DataFrame) -> DataFrame:
+def with_parent(lineages: DataFrame) -> DataFrame:
+    """The rows whose lineage names a parent, with that ``parent_id``."""
     return lineages.where(_NAMES_A_PARENT).withColumn("parent_id", lineage_parent())
 
 
@@ -46,7 +47,7 @@ def audit_lineages(feed: DataFrame) -> DataFrame:
     published = published_lineages(feed)
     offered = published.selectExpr("id AS parent_id", "array_append(lineage, id) AS expected")
     return (
-        skew_join(_with_parent(published), offered, "parent_id", "left", like=_with_parent(feed))
+        skew_join(with_parent(published), offered, "parent_id", "left", like=with_parent(feed))
         .selectExpr(
             "id",
             "parent_id",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinpath.jobs.feeds import dump_all, dump_latest, guard_parents, repair_feed
 from kinpath.operators import child_sets as sets
-from kinpath.operators import feed, propagation
+from kinpath.operators import feed, lag, propagation
 from kinpath.sources.catalog import CHILD_FEED, LINEAGE_FEED
 from kinpath.storage.scratch import scratch_path
 
@@ -65,6 +65,11 @@ def lineage_feed_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_feed(spark, LINEAGE_FEED.path_in(data_dir), scratch_path(spark, "repair"))
 
 
+def lineage_propagation_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long consumers saw half-moved subtrees: each period that a node lagged its parent."""
+    return lag.lag_periods(LINEAGE_FEED.load(spark, data_dir))
+
+
 def membership_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The children on which the two feeds disagree, such as those that racing moves left twice."""
     return feed.audit_memberships(CHILD_FEED.load(spark, data_dir), _published(spark, data_dir))

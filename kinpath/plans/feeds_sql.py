@@ -74,6 +74,32 @@ correct(id, lineage) AS (
 SELECT id, p.lineage AS old_lineage, c.lineage FROM published p FULL JOIN correct c USING (id)
 WHERE p.lineage IS DISTINCT FROM c.lineage"""
 
+LAG_PERIODS = """
+WITH records AS (
+    SELECT DISTINCT *, if(lineage != ['__undef__'], lineage[-1], NULL) AS parent_id
+    FROM lineage_feed
+),
+moments AS (
+    SELECT id, record_offset AS moment, epoch_us(published_at) AS micros FROM records
+    UNION
+    SELECT c.id, p.record_offset, epoch_us(p.published_at)
+    FROM (SELECT DISTINCT id, parent_id FROM records) c JOIN records p ON p.id = c.parent_id
+),
+judged AS (
+    SELECT m.*, c.parent_id, p.id NOT NULL AND c.lineage != list_append(p.lineage, p.id) AS lags
+    FROM moments m
+    ASOF JOIN records c ON c.id = m.id AND c.record_offset <= moment
+    ASOF LEFT JOIN records p ON p.id = c.parent_id AND p.record_offset <= moment
+),
+turns AS (FROM judged QUALIFY lags != lag(lags, 1, false) OVER (PARTITION BY id ORDER BY moment)),
+periods AS (
+    SELECT *, lead(moment) OVER later AS end_offset, lead(micros) OVER later - micros AS lasted
+    FROM turns WINDOW later AS (PARTITION BY id ORDER BY moment)
+)
+SELECT id, moment AS start_offset, parent_id, end_offset,
+       if(lasted < 0, 0, lasted // 1000) AS lag_ms
+FROM periods WHERE lags"""
+
 MEMBERSHIP_FINDINGS = f"""WITH {MEMBERSHIPS}, {PUBLISHED},
 checked AS (
     SELECT child_id,
