@@ -12,6 +12,8 @@ from kinpath.session import session_builder
 from kinpath.storage.tables import Table
 from kinpath.streaming import alerts, application, eager, followers
 from kinpath.streaming import lineages as services
+from kinpath.streaming.base import UpdateJob
+from kinpath.streaming.sinks import FolderSink, KafkaSink
 
 BATCH_JOBS = {
     "rebuild": lineages.rebuild_lineages,
@@ -61,6 +63,17 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(
                 "--every", help="keep running at this interval, such as '1 minute'; else catch up"
             )
+        if _takes_null_parent(job):
+            command.add_argument(
+                "--null-parent",
+                choices=["root", "ignore"],
+                default="root",
+                help="whether a null parent makes a top-level node or leaves the node where it is",
+            )
+        if job is services.LineageService:
+            sinks = command.add_mutually_exclusive_group()
+            sinks.add_argument("--brokers", help="also publish to the topics of this Kafka cluster")
+            sinks.add_argument("--topic-folder", help="also publish topic records to this folder")
     query = commands.add_parser("query", help="Store the result of a named query.")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
     query.add_argument("input", help="folder of input tables")
@@ -72,12 +85,30 @@ def _summary(job: Callable) -> str:
     return inspect.getdoc(job).splitlines()[0].replace("``", "")
 
 
+def _takes_null_parent(job: Callable) -> bool:
+    if inspect.isclass(job):
+        return issubclass(job, UpdateJob)
+    return "null_parent" in inspect.signature(job).parameters
+
+
+def _options(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, object]:
+    """The keyword arguments that a command's flags stand for."""
+    given = vars(arguments)
+    options = {"null_parent": given["null_parent"]} if "null_parent" in given else {}
+    if given.get("brokers"):
+        options["sink"] = KafkaSink({"kafka.bootstrap.servers": arguments.brokers})
+    elif given.get("topic_folder"):
+        options["sink"] = FolderSink(spark, arguments.topic_folder)
+    return options
+
+
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Carry out a parsed command."""
+    options = _options(spark, arguments)
     if arguments.command in BATCH_JOBS:
-        BATCH_JOBS[arguments.command](spark, arguments.input, arguments.output)
+        BATCH_JOBS[arguments.command](spark, arguments.input, arguments.output, **options)
     elif arguments.command in STANDING_JOBS:
-        job = STANDING_JOBS[arguments.command](spark, arguments.input, arguments.output)
+        job = STANDING_JOBS[arguments.command](spark, arguments.input, arguments.output, **options)
         if arguments.every:
             with job.running(arguments.every):
                 spark.streams.awaitAnyTermination()

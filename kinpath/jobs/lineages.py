@@ -3,19 +3,25 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinpath.functions.lineages import dump_line
+from kinpath.operators.joins import table_join
 from kinpath.operators.lineage import build_lineages, with_status
 from kinpath.operators.timeline import lineage_spans, span_end
 from kinpath.parallel import together
 from kinpath.sources.catalog import EDGE_LOG
-from kinpath.sources.edge_log import NullParent, accepted_updates, newest_delivery, rejected_updates
+from kinpath.sources.edge_log import NullParent, accepted_updates, rejected_updates
 from kinpath.state.lineages import LineageStore
 from kinpath.storage.scratch import cleans_up
-from kinpath.storage.tables import PartitionedTable, Table
+from kinpath.storage.tables import BATCH_ID, BatchLog, PartitionedTable, Table, rows_missing
 
 _HISTORY_SCHEMA = "id STRING, batch_no INT, next_batch_no INT, lineage ARRAY<STRING>, status STRING"
 
+# A file that is written anew under the same name counts as another.
+_FILE_VERSION = """concat_ws(' ', _metadata.file_path, _metadata.file_size,
+                            unix_millis(_metadata.file_modification_time))"""
+
 
 @cleans_up
 def rebuild_lineages(
@@ -34,19 +40,47 @@ def rebuild_lineages(
 
 @cleans_up
 def merge_deliveries(
-    spark: SparkSession, log_path: str, output: str, through: int | None = None
+    spark: SparkSession,
+    log_path: str,
+    output: str,
+    through: int | None = None,
+    null_parent: NullParent = "root",
 ) -> DataFrame:
-    """Merge the deliveries that the store at ``output`` lacks; return the lineages that changed.
+    """Merge the rows that the store at ``output`` lacks; return the lineages that last changed.
 
-    They are applied as one batch, up to delivery ``through`` or else the newest in the log.
+    They are applied as one batch, up to delivery ``through`` if that is given. The store notes
+    which deliveries of which files it has merged, so rows that land late under an old number are
+    taken with the next batch. Bad rows go to ``rejected``.
     """
-    log, store = EDGE_LOG.read(spark, log_path), LineageStore(spark, output)
-    through = newest_delivery(log) if through is None else through
-    unseen = log.where(f"batch_no <= {through}")
-    if not store.lineages.is_unwritten():
-        unseen = unseen.where(f"batch_no >= {store.lineages.next_batch_id()}")
-    store.apply(through, accepted_updates(unseen))
-    return store.changes_in(through)
+    store = LineageStore(spark, output)
+    merged = BatchLog(spark, f"{output}/merged", "file STRING, batch_no INT")
+    rejected = BatchLog(spark, f"{output}/rejected", f"{EDGE_LOG.schema}, reason STRING")
+    log = EDGE_LOG.read(spark, log_path).withColumn("file", F.expr(_FILE_VERSION))
+    if through is not None:
+        log = log.where(f"batch_no <= {through}")
+
+    def apply(batch_id: int) -> None:
+        parts = merged.batch(batch_id)
+        deliveries = [batch_no for (batch_no,) in parts.select("batch_no").distinct().collect()]
+        due = log.where(F.col("batch_no").isin(deliveries))
+        rows = table_join(due, parts, ["file", "batch_no"], "left_semi")
+        together(
+            spark,
+            lambda: store.apply(batch_id, accepted_updates(rows, null_parent)),
+            lambda: rejected.append(batch_id, rejected_updates(rows).distinct()),
+        )
+
+    # A batch's input is noted first, so that one that was cut short is completed as it was begun.
+    last = next(merged.newest_ids(), -1)
+    written = (store.edges.changes, store.lineages.changes, rejected)
+    if last >= 0 and not all(table.has(last) for table in written):
+        apply(last)
+    unseen = log.select("file", "batch_no").distinct()
+    if last < 0 or (unseen := rows_missing(unseen, merged.read().drop(BATCH_ID))) is not None:
+        last += 1
+        merged.append(last, unseen)
+        apply(last)
+    return store.changes_in(last)
 
 
 def dump_store(spark: SparkSession, store_path: str, output: str) -> DataFrame:

@@ -6,7 +6,7 @@ No path around a cycle is ever built, so the work grows with a cycle's length ti
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinpath.functions.ids import ROOT, node_above
+from kinpath.functions.ids import ROOT, UNDEFINED, node_above
 from kinpath.operators.climb import (
     fold_hops,
     least,
@@ -19,8 +19,9 @@ from kinpath.operators.climb import (
 )
 from kinpath.operators.joins import skew_join, table_join
 from kinpath.operators.lineage import ANCESTORS, TOP_ID, fold_to_top
+from kinpath.operators.strong_groups import edges_near_cycles
 from kinpath.operators.timeline import parent_spans, span_end
-from kinpath.operators.transitions import parent_changes
+from kinpath.operators.transitions import parent_changes, parent_changes_since
 from kinpath.storage.scratch import materialize, measure
 
 
@@ -82,6 +83,39 @@ def report_cycles(nodes: DataFrame, updates: DataFrame) -> DataFrame:
     return skew_join(members, summarize_cycles(members, updates), "cycle_id").drop("cycle_id")
 
 
+def closed_cycles(nodes: DataFrame, known: DataFrame, batch: DataFrame) -> DataFrame:
+    """``closing_id, seq, members, affected_count`` of the cycles in which a batch changed a parent.
+
+    ``nodes`` is a written table with at least those on or below a cycle after the batch, and
+    ``known`` has at least their last updates before it. The last change of a member closed the
+    cycle. ``members`` runs top-down from that one, and the count includes the nodes below them.
+    """
+    members = materialize(cycle_members(nodes))
+
+    def of_members(updates: DataFrame) -> DataFrame:
+        # Here it is a change like any other to become one's own parent.
+        parent = F.expr(f"IF(parent_id = child_id, '{UNDEFINED}', parent_id)")
+        return updates_of(members, updates).withColumn("parent_id", parent)
+
+    changes = parent_changes_since(of_members(known), of_members(batch))
+    closers = (
+        changes.groupBy(F.expr("child_id AS id"))
+        .agg(F.expr("max(seq) AS seq"))
+        .join(members, "id")
+        .groupBy("cycle_id")
+        .agg(F.expr("max_by(id, seq) AS id"), F.expr("max(seq) AS seq"))
+    )
+    marked = nodes.join(members.selectExpr("id", "true AS is_member"), "id", "left")
+    cut = open_cycles(marked, closers)
+    placed = fold_to_top(cut, "is_member", closing_id=TOP_ID, seq=(topmost, "seq"))
+    in_order = "sort_array(collect_list(struct(depth, id)) FILTER (WHERE is_member))"
+    return (
+        placed.where("seq IS NOT NULL")
+        .groupBy("closing_id", "seq")
+        .agg(F.expr(f"{in_order}.id AS members"), F.expr("count(*) AS affected_count"))
+    )
+
+
 def open_cycles(nodes: DataFrame, members: DataFrame) -> DataFrame:
     """The nodes with every cycle member made a top, and ``cycle_id`` set for just those."""
     marked = nodes.join(members, "id", "left")
@@ -115,25 +149,10 @@ def lineages_after_cuts(nodes: DataFrame, cuts: DataFrame) -> DataFrame:
     return freed.where("is_freed").selectExpr("id", "was_cut", "lineage")
 
 
-def edges_near_cycles(updates: DataFrame) -> DataFrame:
-    """``a, b`` edges that include every proposed edge on a cycle.
-
-    An edge that none leads into, or that leads to none, is on no cycle. Such edges are peeled off
-    for as long as that halves the rest.
-    """
+def proposed_edges(updates: DataFrame) -> DataFrame:
+    """``a, b`` for every child and other node that an update ever put it under."""
     proposed = updates.where(f"parent_id NOT IN ('{ROOT}', child_id)")
-    edges, before = measure(
-        proposed.selectExpr("child_id AS a", "parent_id AS b").distinct(), rows="count(*)"
-    )
-    while True:
-        entered = skew_join(edges, edges.selectExpr("b AS a").distinct(), "a", "left_semi")
-        leading_on = edges.selectExpr("a AS b").distinct()
-        edges, after = measure(
-            skew_join(entered, leading_on, "b", "left_semi", like=edges), rows="count(*)"
-        )
-        if 2 * after["rows"] >= before["rows"]:
-            return edges
-        before = after
+    return proposed.selectExpr("child_id AS a", "parent_id AS b").distinct()
 
 
 def cycle_episodes(updates: DataFrame) -> DataFrame:
@@ -142,7 +161,7 @@ def cycle_episodes(updates: DataFrame) -> DataFrame:
     A link that has been around a cycle is valid for as long as all the cycle's edges are. Links
     from below the cycle may be valid for less, so the member that names it sets the episode.
     """
-    suspects = edges_near_cycles(updates).selectExpr("a AS id")
+    suspects = edges_near_cycles(proposed_edges(updates)).selectExpr("a AS id")
     updates = materialize(updates_of(suspects, updates))
     episodes = (
         _land_on_cycles(parent_spans(updates, "seq"))

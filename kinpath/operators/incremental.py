@@ -5,7 +5,8 @@ A batch concerns four kinds of node, and each enters the climb as a different li
 - a node that *moved* points at its new parent;
 - a node that is *carried* along points straight at the nearest moved node above it, and keeps the
   part of its stored lineage from there down, so that a subtree of any depth follows in one join;
-- a node that was *stuck* on or below a cycle has no lineage to search, and points at its parent;
+- a node that was *stuck* on or below a cycle has no lineage to search, and points at its parent.
+  Only the move of another such node can free it, so without one it is left alone;
 - any other parent that the batch *names* is a top, with its stored lineage or a placeholder.
 """
 
@@ -16,35 +17,44 @@ from pyspark.sql import functions as F
 
 from kinpath.functions.ids import ROOT, UNDEFINED, node_above
 from kinpath.functions.lineages import own_lineage_part
-from kinpath.operators.joins import is_small, key_filter, rows_near
+from kinpath.operators.joins import table_join
 from kinpath.operators.latest import aggregate_by
 from kinpath.operators.lineage import resolve_lineages
-from kinpath.storage.scratch import materialize
 
 
-def changed_lineages(
-    lineage_versions: DataFrame, edge_versions: DataFrame, moved: DataFrame, updates: DataFrame
+def concerned_nodes(
+    ancestors: DataFrame, stuck: DataFrame, moved: DataFrame, updates: DataFrame
 ) -> DataFrame:
-    """``id, lineage`` of the nodes that a batch adds or whose lineage it alters.
+    """Rows that mark each ``id`` that the batch ``updates`` may concern, and say how.
 
-    ``lineage_versions`` holds ``id, lineage, batch_id`` from before the batch and ``edge_versions``
-    holds ``child_id, parent_id, seq`` from after it. Both may still contain superseded rows, so
-    that they need only be scanned. ``moved`` is a written table of the ``child_id`` that got a
-    different or first parent, and ``updates`` is the batch.
+    ``ancestors`` has ``id, batch_id, ancestor, level`` for at least the stored versions that
+    hold a moved node, and ``stuck`` has ``id, batch_id`` of the null ones. ``moved`` is a written
+    table of the ``child_id`` that got a different or first parent.
     """
-    named = updates.where(f"parent_id != '{ROOT}'")
-    marks = _union(
-        _outdated(lineage_versions, moved),
-        moved.selectExpr("child_id AS id", "true AS is_moved"),
-        named.selectExpr("parent_id AS id", "true AS is_named"),
+    movers = moved.selectExpr("child_id AS id")
+    carried = table_join(ancestors, movers.toDF("ancestor"), "ancestor", "left_semi")
+    reopened = stuck.where(table_join(stuck, movers, "id", "left_semi").exists())
+    return _union(
+        carried.selectExpr("id", "batch_id AS carried_in", "level"),
+        reopened.selectExpr("id", "batch_id AS reopened_in"),
+        movers.selectExpr("id", "true AS is_moved"),
+        updates.where(f"parent_id != '{ROOT}'").selectExpr("parent_id AS id", "true AS is_named"),
     )
+
+
+def changed_lineages(
+    marks: DataFrame, lineage_versions: DataFrame, edge_versions: DataFrame
+) -> DataFrame:
+    """``id, lineage`` of the ``concerned_nodes`` that are new or whose lineage is different.
+
+    For at least those nodes, ``lineage_versions`` holds ``id, lineage, batch_id`` from before the
+    batch and ``edge_versions`` holds ``child_id, parent_id, seq`` from after it. Both may still
+    contain superseded rows, so that they need only be scanned.
+    """
     stored = _union(
         lineage_versions.selectExpr("id", "batch_id", "lineage"),
         edge_versions.selectExpr("child_id AS id", "seq", "parent_id"),
     )
-    if not is_small(stored):
-        marks = materialize(marks.distinct())
-        stored = rows_near(stored, marks, ["id"])
     work = aggregate_by(
         _union(marks, stored),
         ["id"],
@@ -60,37 +70,19 @@ def changed_lineages(
     return differing.selectExpr("id", "lineage")
 
 
-def _outdated(lineage_versions: DataFrame, moved: DataFrame) -> DataFrame:
-    """Mark the versions that hold a moved node at some ``level``, and reopen the null ones.
-
-    If too many nodes moved to broadcast them, all versions are reopened: shuffling every ancestor
-    of every node would cost more than resolving all nodes again.
-    """
-    reopen = ("id", "batch_id AS reopened_in")
-    movers = moved.selectExpr("child_id AS ancestor")
-    movers = F.broadcast(movers) if is_small(moved) else key_filter(movers, ["ancestor"])
-    if movers is None:
-        return lineage_versions.selectExpr(*reopen, "bigint(NULL) AS carried_in", "0 AS level")
-    ancestors = lineage_versions.selectExpr(
-        "id", "batch_id AS carried_in", "posexplode(lineage) AS (level, ancestor)"
-    )
-    return _union(
-        ancestors.join(movers, "ancestor", "left_semi").drop("ancestor"),
-        lineage_versions.where("lineage IS NULL").selectExpr(*reopen),
-    )
-
-
 def _links(work: DataFrame) -> DataFrame:
     follows_parent = F.col("follows_parent")
     kept_part = F.expr(
         f"""coalesce(slice(old_lineage, coalesce(mover_at, 0) + 1, size(old_lineage)),
                      array('{UNDEFINED}'))"""
     )
+    # A named parent that stays stuck points at itself, so that nothing below it reaches a top.
+    kept_pointer = F.expr("IF(old_lineage IS NULL AND NOT is_new, id, old_lineage[mover_at])")
     return work.select(
         "id",
         "is_new",
         "old_lineage",
-        F.when(follows_parent, node_above()).otherwise(F.expr("old_lineage[mover_at]")).alias("up"),
+        F.when(follows_parent, node_above()).otherwise(kept_pointer).alias("up"),
         F.when(follows_parent, own_lineage_part()).otherwise(kept_part).alias("lineage"),
     )
 

@@ -10,7 +10,8 @@ from kinpath.operators.hot_keys import HotKeys, planned_bytes
 from kinpath.settings import BUSY_NODE_SPANS, KEY_FILTER_BYTES, SMALL_TABLE_BYTES
 from kinpath.storage.scratch import materialize, measure
 
-_BROADCAST_ROW_OVERHEAD = 32
+BROADCAST_ROW_OVERHEAD = 32
+
 _SPANS_PER_PERIOD = 16
 # Stored rows are filtered by the keys of a batch once they are this many times its size.
 _WORTH_FILTERING = 4
@@ -21,26 +22,26 @@ def is_small(table: DataFrame) -> bool:
     return planned_bytes(table) <= SMALL_TABLE_BYTES.get(table.sparkSession)
 
 
-def key_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The distinct ``keys`` of ``rows``, marked for broadcast; None if they are too many."""
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``others``, which are broadcast if they measure little."""
     width = " + ".join(f"octet_length(string({key}))" for key in keys)
-    distinct, size = measure(
-        rows.selectExpr(*keys).distinct(),
-        bytes=f"coalesce(sum({width} + {_BROADCAST_ROW_OVERHEAD}), 0)",
+    wanted, size = measure(
+        others.selectExpr(*keys).distinct(),
+        bytes=f"coalesce(sum({width} + {BROADCAST_ROW_OVERHEAD}), 0)",
     )
-    fits = size["bytes"] <= KEY_FILTER_BYTES.get(rows.sparkSession)
-    return F.broadcast(distinct) if fits else None
+    if size["bytes"] <= KEY_FILTER_BYTES.get(rows.sparkSession):
+        return rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    return skew_join(rows, wanted, keys, "left_semi")
 
 
 def rows_near(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the ``stored`` rows whose key occurs in ``batch``, found without shuffling them.
+    """At least the ``stored`` rows whose key occurs in ``batch``.
 
     The others are left in where removing them would cost as much as carrying them along.
     """
     if is_small(stored) or planned_bytes(stored) < _WORTH_FILTERING * planned_bytes(batch):
         return stored
-    wanted = key_filter(batch, keys)
-    return stored if wanted is None else stored.join(wanted, list(keys), "left_semi")
+    return matching(stored, batch, keys)
 
 
 def skew_join(
@@ -73,7 +74,9 @@ def skew_join(
     return joined.drop("_salt", *renamed.values())
 
 
-def table_join(facts: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def table_join(
+    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join a written lookup table by broadcast if it is small, and else with ``skew_join``."""
     if is_small(table):
         return facts.join(F.broadcast(table), on, how)

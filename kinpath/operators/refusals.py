@@ -1,98 +1,72 @@
 """Replaying a log while refusing every update that would close a cycle.
 
 Each verdict depends on the ones before it, but only among nodes that lie on a common cycle of
-everything ever proposed. All other updates are accepted unseen, and the rest fall into small
-independent groups.
+everything ever proposed: a strongly connected group. All other updates are accepted unseen. The
+groups are replayed side by side, each as a stream that holds nothing but its own nodes.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from kinpath.operators.components import connected_groups
-from kinpath.operators.cycles import edges_near_cycles, updates_of
-from kinpath.operators.joins import skew_join, table_join
-from kinpath.operators.ordered import Ordered, max_before
-from kinpath.operators.timeline import with_lineage_at
-from kinpath.settings import REMAINDER_ROWS, REPLAY_GROUP_ROWS
-from kinpath.storage.scratch import materialize, measure
+from kinpath.operators import link_cut
+from kinpath.operators.cycles import proposed_edges
+from kinpath.operators.joins import table_join
+from kinpath.operators.link_cut import ForestNode
+from kinpath.operators.ordered import Ordered, following, previous
+from kinpath.operators.strong_groups import strong_groups
+from kinpath.storage.scratch import materialize
 
-_UPDATE_COLUMNS = ("seq", "child_id", "parent_id")
+# The class travels with the tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(link_cut)
+
+_UPDATE_COLUMNS = ["seq", "child_id", "parent_id"]
 _REFUSAL_SCHEMA = "seq BIGINT, child_id STRING, parent_id STRING, kept_parent_id STRING"
 
 
 def refused_updates(updates: DataFrame) -> DataFrame:
     """``seq, child_id, parent_id, kept_parent_id`` of the updates that a strict replay refuses."""
-    edges = edges_near_cycles(updates)
-    contested, seen = measure(updates_of(edges.selectExpr("a AS id"), updates), rows="count(*)")
-    if seen["rows"] <= REMAINDER_ROWS.get(updates.sparkSession):
-        # So few updates are in doubt that telling their groups apart would cost more than it saves.
-        return _replay_by_group(contested.withColumn("group_id", F.lit("")))
-
-    groups = connected_groups(edges).withColumnRenamed("id", "child_id")
-    grouped = materialize(skew_join(contested, groups, "child_id"))
-    limit = REPLAY_GROUP_ROWS.get(updates.sparkSession)
-    sizes = grouped.groupBy("group_id").count()
-    large, seen = measure(sizes.where(f"count > {limit}").drop("count"), groups="count(*)")
-    refused = _replay_by_group(table_join(grouped, large, "group_id", "left_anti"))
-    if seen["groups"]:
-        entangled = table_join(grouped, large, "group_id", "left_semi").drop("group_id")
-        refused = refused.unionByName(_replay_by_revision(entangled))
-    return refused
-
-
-def _replay_by_group(contested: DataFrame) -> DataFrame:
-    """Stream each group through one task in order, holding only that group's parents."""
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_group, parents = None, {}
+        current_group = None
         for batch in batches:
             refused, kept = [], []
-            groups, children, wanted = (
-                batch[name].to_pylist() for name in ("group_id", "child_id", "parent_id")
-            )
-            for row, (group, child, parent) in enumerate(zip(groups, children, wanted)):
+            names = ("group_id", "is_inside", "child_id", "parent_id")
+            rows = zip(*(batch[name].to_pylist() for name in names))
+            for row, (group, is_inside, child, parent) in enumerate(rows):
                 if group != current_group:
-                    current_group, parents = group, {}
-                node = parent
-                while node != child and parents.get(node, node) != node:
-                    node = parents[node]
-                if node == child and parent != child:
+                    current_group, parents, nodes = group, {}, defaultdict(ForestNode)
+                if is_inside and nodes[parent].is_below(nodes[child]):
                     refused.append(row)
                     kept.append(parents.get(child))
                 else:
                     parents[child] = parent
-            rows = batch.drop_columns(["group_id"]).take(pa.array(refused, pa.int64()))
-            yield rows.append_column("kept_parent_id", pa.array(kept, batch["parent_id"].type))
+                    nodes[child].move_under(nodes[parent] if is_inside else None)
+            refusals = batch.select(_UPDATE_COLUMNS).take(pa.array(refused, pa.int64()))
+            yield refusals.append_column("kept_parent_id", pa.array(kept, batch["parent_id"].type))
 
-    by_group = contested.selectExpr("group_id", *_UPDATE_COLUMNS).repartition("group_id")
+    by_group = _contested(updates).repartition("group_id")
     return by_group.sortWithinPartitions("group_id", "seq").mapInArrow(replay, _REFUSAL_SCHEMA)
 
 
-def _replay_by_revision(updates: DataFrame) -> DataFrame:
-    """The same result for groups of any size, by checking all updates at once until they agree.
+def _contested(updates: DataFrame) -> DataFrame:
+    """The updates that a replay must see, with their ``group_id`` and whether they stay inside it.
 
-    Every update is checked against the history that the previous verdicts imply. That history is
-    right up to the earliest wrong verdict, so each revision corrects at least that one. A history
-    with a cycle in it is already wrong, and refusing whatever meets the cycle settles soonest.
+    Of a child's updates that lead out of its group, one after another, only the first and the last
+    matter: one detaches it, and the other is the parent that it keeps at a refusal.
     """
-    verdicts = materialize(updates).withColumn("is_refused", F.lit(False))
-    while True:
-        accepted = verdicts.where("NOT is_refused")
-        checked = with_lineage_at(verdicts, "parent_id", "seq - 1", accepted, "seq").selectExpr(
-            *_UPDATE_COLUMNS,
-            "is_refused AS was_refused",
-            """parent_id != child_id AND is_node
-               AND (lineage IS NULL OR array_contains(lineage, child_id)) AS is_refused""",
-        )
-        verdicts, seen = measure(checked, revised="count_if(is_refused != was_refused)")
-        if not seen["revised"]:
-            break
+    groups = materialize(strong_groups(proposed_edges(updates)))
+    members = groups.toDF("child_id", "group_id")
+    own = table_join(updates.select(_UPDATE_COLUMNS), members, "child_id")
+    both = table_join(own, groups.toDF("parent_id", "parent_group_id"), "parent_id", "left")
+    is_inside = "group_id <=> parent_group_id AND child_id != parent_id AS is_inside"
+    marked = materialize(both.selectExpr(*_UPDATE_COLUMNS, "group_id", is_inside))
     return (
-        Ordered.by(verdicts, ["child_id"], "seq")
-        .scan(kept=max_before("IF(is_refused, NULL, struct(seq, parent_id))"))
-        .where("is_refused")
-        .rows.selectExpr(*_UPDATE_COLUMNS, "kept.parent_id AS kept_parent_id")
+        Ordered.by(marked, ["child_id"], "seq")
+        .scan(was_inside=previous("is_inside"), will_be_inside=following("is_inside"))
+        .where("is_inside OR was_inside OR will_be_inside")
+        .rows.select(marked.columns)
     )

@@ -3,21 +3,27 @@
 Each job is stopped after every delivery and resumes from its checkpoint for the next one.
 """
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinpath.operators.edges import current_nodes
 from kinpath.operators.lineage import with_ancestors
+from kinpath.sources import kafka
 from kinpath.sources.catalog import (
     CATEGORY_VIEWS,
     CHILD_FEED,
     EDGE_LOG,
     LINEAGE_FEED,
     PAIR_LINES,
+    SOURCE_ARRIVALS,
     SOURCE_RECORDS,
     InputTable,
 )
 from kinpath.sources.edge_log import load_updates
+from kinpath.sources.records import with_deliveries
 from kinpath.storage.scratch import materialize, scratch_path
 from kinpath.streaming.alerts import CycleMonitor, MissingParentMonitor
 from kinpath.streaming.application import PairApplication
@@ -30,12 +36,14 @@ from kinpath.streaming.followers import (
     ViewRollup,
 )
 from kinpath.streaming.lineages import (
+    DeliveredLineageService,
     EdgeMirror,
     LineagePublisher,
     LineageService,
     ParentChangeTracker,
 )
 from kinpath.streaming.replay import Inbox, replay
+from kinpath.streaming.sinks import FolderSink, Topics
 
 
 def _by_offset(spark: SparkSession, data_dir: str, table: InputTable) -> Inbox:
@@ -49,11 +57,46 @@ def _by_delivery(spark: SparkSession, data_dir: str) -> Inbox:
 def stream_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lineage table that the standing service keeps from the source records."""
     inbox = _by_offset(spark, data_dir, SOURCE_RECORDS)
-    service = LineageService(spark, inbox.path, scratch_path(spark, "service"))
+    output = scratch_path(spark, "service")
+    service = LineageService(spark, inbox.path, output, warn_of_cycles=False)
     replay(service.drain, inbox)
     return service.store.lineages.read()
 
 
+def stream_cycle_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service's warnings of cycles as each record arrives in its own delivery."""
+    records, arrivals = (table.load(spark, data_dir) for table in (SOURCE_RECORDS, SOURCE_ARRIVALS))
+    inbox = Inbox(with_deliveries(records, arrivals), F.col("batch_no"))
+    service = DeliveredLineageService(spark, inbox.path, scratch_path(spark, "service"))
+    replay(service.drain, inbox)
+    warnings = service.warnings
+    return warnings.read().selectExpr("int(batch_id) AS batch_no", *warnings.schema.names)
+
+
+def stream_topic_publish(
+    spark: SparkSession, data_dir: str, topics: Topics = Topics()
+) -> DataFrame:
+    """What a consumer decodes from the service's four topics, where a null parent means unknown."""
+    inbox = _by_offset(spark, data_dir, SOURCE_RECORDS)
+    sink, output = FolderSink(spark, scratch_path(spark, "topics")), scratch_path(spark, "service")
+    options = {"sink": sink, "topics": topics, "null_parent": "ignore", "warn_of_cycles": False}
+    replay(LineageService(spark, inbox.path, output, **options).drain, inbox)
+
+    def decode(topic: str, decoder: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
+        return decoder(sink.read(topic)).selectExpr(*columns).withColumn("topic", F.lit(topic))
+
+    parents = "old_parent_id", "new_parent_id"
+    transition = "seq", "child_id", "is_add"
+    decoded = [
+        decode(topics.lineages, kafka.lineages_from_topic, "id", "lineage"),
+        decode(topics.parent_changes, kafka.parent_changes_from_topic, "child_id id", *parents),
+        decode(topics.transitions, kafka.child_transitions_from_topic, "parent_id id", *transition),
+        decode(topics.child_sets, kafka.child_sets_from_topic, "parent_id id", "child_id"),
+    ]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), decoded)
+    return together.select("topic", "id", *transition, *parents, "lineage")
+
+
 def stream_lineage_eager(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version published level by level, with the transient ones and the re-sent siblings."""
     inbox = _by_offset(spark, data_dir, SOURCE_RECORDS)

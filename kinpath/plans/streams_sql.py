@@ -64,6 +64,63 @@ was_on AS (
 SELECT *, 'entered' AS alert FROM (FROM is_on EXCEPT FROM was_on)
 UNION ALL SELECT *, 'left' FROM (FROM was_on EXCEPT FROM is_on)"""
 
+CYCLE_WARNINGS = f"""WITH RECURSIVE {RECORDS},
+taken AS (
+    SELECT updates.*, coalesce(batch_no, 0) AS came_in
+    FROM updates LEFT JOIN source_arrivals ON record_offset = seq
+    QUALIFY seq = max(seq) OVER (PARTITION BY child_id ORDER BY came_in, seq)
+),
+changes AS (
+    FROM taken
+    QUALIFY parent_id IS DISTINCT FROM lag(parent_id) OVER (PARTITION BY child_id ORDER BY seq)
+),
+edges AS (
+    SELECT batch_no, child_id, arg_max(parent_id, seq) AS parent_id
+    FROM (SELECT DISTINCT came_in AS batch_no FROM taken) JOIN taken ON came_in <= batch_no
+    GROUP BY ALL
+),
+ways(batch_no, id, path, above) AS (
+    SELECT batch_no, child_id, [child_id], parent_id FROM edges
+    UNION ALL
+    SELECT w.batch_no, id, list_prepend(above, path), parent_id
+    FROM ways w JOIN edges e ON e.batch_no = w.batch_no AND child_id = above
+    WHERE NOT list_contains(path, above)
+),
+closed AS (
+    SELECT batch_no, id AS closing_id, seq AS closing_offset, [id] || path[:-2] AS members
+    FROM ways JOIN changes ON came_in = batch_no AND child_id = id
+    WHERE above = id AND len(path) > 1
+    QUALIFY seq = max(seq) OVER (PARTITION BY batch_no, list_min(path))
+)
+SELECT closed.*, count(*) AS affected_count
+FROM closed JOIN ways ON ways.batch_no = closed.batch_no AND path[1] = closing_id GROUP BY ALL"""
+
+DECODED_TOPICS = f"""WITH RECURSIVE {RECORDS},
+known AS (
+    SELECT record_offset AS seq, child_id, parent_id FROM records
+    WHERE reason IS NULL AND parent_id IS NOT NULL
+),
+changes AS (
+    SELECT *, lag(parent_id) OVER (PARTITION BY child_id ORDER BY seq) AS old_parent_id
+    FROM known WHERE child_id != parent_id QUALIFY old_parent_id IS DISTINCT FROM parent_id
+),
+transitions AS (
+    SELECT parent_id AS id, seq, child_id, true AS is_add FROM changes
+    UNION ALL SELECT old_parent_id, seq, child_id, false FROM changes WHERE old_parent_id NOT NULL
+),
+members AS (
+    SELECT id, child_id FROM transitions GROUP BY id, child_id HAVING arg_max(is_add, seq)
+), {hierarchy("known")}
+SELECT 'parent-child-transition' AS topic, * FROM transitions
+UNION ALL BY NAME
+SELECT 'child-parent-transition' AS topic, child_id AS id, old_parent_id, parent_id AS new_parent_id
+FROM changes QUALIFY seq = max(seq) OVER (PARTITION BY child_id)
+UNION ALL BY NAME
+SELECT 'children' AS topic, *
+FROM (SELECT DISTINCT id FROM transitions) LEFT JOIN members USING (id)
+UNION ALL BY NAME
+SELECT 'destination' AS topic, id, lineage FROM lineages"""
+
 DELIVERED_VERSIONS = f"""
 SELECT DISTINCT record_offset, id, lineage, {DUMP_LINE} AS line FROM lineage_feed"""
 

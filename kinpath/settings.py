@@ -28,11 +28,6 @@ HOT_KEY_ROWS = Setting("spark.kinpath.hotKeyRows", 50_000)
 # A node with more versions than this is matched period by period in joins on time.
 BUSY_NODE_SPANS = Setting("spark.kinpath.busyNodeSpans", 256)
 
-# A keyed table may be compacted after this many batches, and always is after the square of it.
+# A keyed table with small changes may be compacted after this many batches, and always is after the
+# square of it.
 COMPACT_AFTER_BATCHES = Setting("spark.kinpath.compactAfterBatches", 24)
-
-# Once an iterative job has shrunk its open work to this many rows, one task finishes them.
-REMAINDER_ROWS = Setting("spark.kinpath.remainderRows", 100_000)
-
-# One task replays a group of interdependent updates only up to this many rows.
-REPLAY_GROUP_ROWS = Setting("spark.kinpath.replayGroupRows", 5_000_000)

@@ -37,6 +37,8 @@ SOURCE_RECORDS = InputTable(
     "source_records",
     "record_offset BIGINT, record_key BINARY, record_value BINARY, sent_at TIMESTAMP",
 )
+SOURCE_ARRIVALS = InputTable("source_arrivals", "record_offset BIGINT, batch_no INT")
+DELIVERED_RECORDS = InputTable("delivered_records", f"{SOURCE_RECORDS.schema}, batch_no INT")
 PAIR_LINES = InputTable("pair_lines", "line_no BIGINT, line STRING")
 MOVE_REQUESTS = InputTable("move_requests", "request_id BIGINT, child_id STRING, parent_id STRING")
 CHILD_FEED = InputTable(

@@ -12,10 +12,14 @@ NullParent = Literal["root", "ignore"]
 
 def accepted_updates(log: DataFrame, null_parent: NullParent = "root") -> DataFrame:
     """The rows that the hierarchy takes. A null parent means the root, or drops the row."""
+    return settle_null_parents(log.where(is_acceptable()), null_parent)
+
+
+def settle_null_parents(rows: DataFrame, null_parent: NullParent) -> DataFrame:
     if null_parent == "ignore":
-        return log.where(is_acceptable()).where("parent_id IS NOT NULL")
+        return rows.where("parent_id IS NOT NULL")
     if null_parent == "root":
-        return log.where(is_acceptable()).withColumn("parent_id", parent_or_root())
+        return rows.withColumn("parent_id", parent_or_root())
     raise ValueError(f"null_parent must be 'root' or 'ignore', not {null_parent!r}")
 
 

@@ -1,15 +1,28 @@
-"""Mappings to and from the rows of Spark's Kafka connector, for batches and streams alike."""
+"""Mappings to and from the rows of Spark's Kafka connector. Keys are ids, and values are JSON."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinpath.operators.joins import skew_join
+from kinpath.operators.latest import latest
+
+# Offsets count within a partition, so a record's number is made from both.
+MAX_PARTITIONS = 1 << 16
+_RECORD_NUMBER = f"""IF(partition < {MAX_PARTITIONS}, offset * {MAX_PARTITIONS} + partition,
+                       raise_error('a topic may have {MAX_PARTITIONS} partitions at most'))"""
+
+# A child set is sent in parts of about this many members. The key of each but the first goes on
+# with a byte that no UTF-8 holds and the number of the part.
+MEMBERS_PER_MESSAGE = 1000
+_PART_MARK = "X'FF'"
+
 _LINEAGE_VALUE = "lineage ARRAY<STRING>, status STRING"
 
 
 def records_from_topic(messages: DataFrame) -> DataFrame:
     """Messages as source records. Offsets order a child's updates, which share a partition."""
     return messages.selectExpr(
-        "offset AS record_offset",
+        f"{_RECORD_NUMBER} AS record_offset",
         "key AS record_key",
         "value AS record_value",
         "timestamp AS sent_at",
@@ -18,17 +31,79 @@ def records_from_topic(messages: DataFrame) -> DataFrame:
 
 def lineages_to_topic(lineages: DataFrame) -> DataFrame:
     """``id, lineage, status`` rows as messages keyed by id, fit for a compacted topic."""
-    value = F.to_json(F.struct("lineage", "status"), {"ignoreNullFields": "false"})
-    return lineages.select(
-        F.col("id").cast("binary").alias("key"), value.cast("binary").alias("value")
-    )
+    return _encode(lineages, "binary(id)", "lineage", "status")
 
 
 def lineage_feed_from_topic(messages: DataFrame) -> DataFrame:
-    """Messages written by ``lineages_to_topic`` as rows of a lineage feed."""
+    """Messages written by ``lineages_to_topic`` as a lineage feed, which may be a stream."""
     return messages.selectExpr(
-        "offset AS record_offset",
-        "CAST(key AS STRING) AS id",
-        f"from_json(CAST(value AS STRING), '{_LINEAGE_VALUE}').lineage AS lineage",
+        f"{_RECORD_NUMBER} AS record_offset",
+        "string(key) AS id",
+        f"from_json(string(value), '{_LINEAGE_VALUE}').lineage AS lineage",
         "timestamp AS published_at",
     )
+
+
+def lineages_from_topic(messages: DataFrame) -> DataFrame:
+    """``id, lineage, status`` as each id was last published."""
+    return _decode(_last_values(messages), "string(key) AS id", _LINEAGE_VALUE)
+
+
+def parent_changes_to_topic(changes: DataFrame) -> DataFrame:
+    """Each child's last change as a message keyed by the child, fit for a compacted topic."""
+    last = latest(changes, ["child_id"], "seq")
+    return _encode(last, "binary(child_id)", "seq", "old_parent_id", "new_parent_id")
+
+
+def parent_changes_from_topic(messages: DataFrame) -> DataFrame:
+    """``child_id, seq, old_parent_id, new_parent_id`` of each child's last change."""
+    value = "seq BIGINT, old_parent_id STRING, new_parent_id STRING"
+    return _decode(_last_values(messages), "string(key) AS child_id", value)
+
+
+def child_transitions_to_topic(transitions: DataFrame) -> DataFrame:
+    """Every addition and removal as a message keyed by the parent. Its ``seq`` orders them."""
+    return _encode(transitions, "binary(parent_id)", "seq", "child_id", "is_add")
+
+
+def child_transitions_from_topic(messages: DataFrame) -> DataFrame:
+    """``parent_id, seq, child_id, is_add`` of every message."""
+    value = "seq BIGINT, child_id STRING, is_add BOOLEAN"
+    return _decode(messages, "string(key) AS parent_id", value)
+
+
+def child_sets_to_topic(sets: DataFrame, version: int) -> DataFrame:
+    """``parent_id, child_id, child_count`` rows of whole sets as messages of a bounded size.
+
+    ``version`` must rise from call to call. It tells the parts of a set from leftovers of a larger
+    one, so the topic may be compacted.
+    """
+    parts = f"greatest(ceil(child_count / {MEMBERS_PER_MESSAGE}), 1)"
+    listed = sets.groupBy("parent_id", F.expr(f"pmod(xxhash64(child_id), {parts}) AS part")).agg(
+        F.expr("sort_array(collect_list(child_id)) AS children"), F.lit(version).alias("version")
+    )
+    key = f"binary(parent_id) || IF(part = 0, X'', {_PART_MARK} || binary(string(part)))"
+    return _encode(listed, key, "version", "children")
+
+
+def child_sets_from_topic(messages: DataFrame) -> DataFrame:
+    """``parent_id, child_id`` for the members of each last set, and a null child if it is empty."""
+    owner = f"substring_index(string(key), string({_PART_MARK}), 1) AS parent_id"
+    parts = _decode(_last_values(messages), owner, "version BIGINT, children ARRAY<STRING>")
+    newest = parts.groupBy("parent_id").agg(F.max("version").alias("version"))
+    current = skew_join(parts, newest, ["parent_id", "version"], "left_semi")
+    return current.selectExpr("parent_id", "explode_outer(children) AS child_id")
+
+
+def _encode(rows: DataFrame, key: str, *fields: str) -> DataFrame:
+    value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return rows.select(F.expr(key).alias("key"), value.cast("binary").alias("value"))
+
+
+def _decode(messages: DataFrame, key: str, value: str) -> DataFrame:
+    parsed = messages.selectExpr(key, f"from_json(string(value), '{value}') AS value")
+    return parsed.select(parsed.columns[0], "value.*")
+
+
+def _last_values(messages: DataFrame) -> DataFrame:
+    return latest(messages.select("key", "value", "offset"), ["key"], "offset")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinpath.functions.ids import parent_or_root, reject_reason
+from kinpath.functions.ids import reject_reason
 from kinpath.operators.latest import latest
 from kinpath.sources.catalog import SOURCE_RECORDS
+from kinpath.sources.edge_log import NullParent, settle_null_parents
 
 REJECTED_RECORDS_SCHEMA = f"{SOURCE_RECORDS.schema}, reason STRING"
 
@@ -26,9 +27,14 @@ def decode_records(records: DataFrame) -> DataFrame:
     return accepted.selectExpr("record_offset AS seq", "child_id", "parent_id")
 
 
-def record_updates(records: DataFrame) -> DataFrame:
-    """The acceptable records as updates."""
-    return decode_records(records).withColumn("parent_id", parent_or_root())
+def record_updates(records: DataFrame, null_parent: NullParent = "root") -> DataFrame:
+    """The acceptable records as updates. A null value means the root, or drops the record."""
+    return settle_null_parents(decode_records(records), null_parent)
+
+
+def with_deliveries(records: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each record with the ``batch_no`` of the delivery that brought it; 0 if none is listed."""
+    return records.join(arrivals, "record_offset", "left").fillna({"batch_no": 0})
 
 
 def rejected_records(records: DataFrame) -> DataFrame:

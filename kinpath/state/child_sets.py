@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinpath.operators.child_sets import list_sets
-from kinpath.operators.joins import rows_near
 from kinpath.state.keyed import KeyedTable
 
 _MEMBERSHIP_SCHEMA = "parent_id STRING, child_id STRING, seq BIGINT, is_member BOOLEAN, delta INT"
@@ -34,7 +33,7 @@ class ChildSetStore:
         delta = F.expr("int(is_member) - int(stored.is_member <=> true)")
         merged = self.memberships.upsert(batch_id, newer.withColumn("delta", delta))
 
-        before = rows_near(self.sizes.versions(batch_id), merged, ["parent_id"])
+        before = self.sizes.near(merged, batch_id)
         resized = (
             merged.unionByName(before, allowMissingColumns=True)
             .groupBy("parent_id")
@@ -58,4 +57,4 @@ class ChildSetStore:
         """The rows of ``read`` for the sets that a batch altered, as that batch left them."""
         sizes = self.sizes.changes.batch(batch_id)
         pairs = self.memberships.lookup(sizes.select("parent_id"), before=batch_id + 1)
-        return list_sets(pairs, sizes, like=self.memberships.versions(batch_id + 1))
+        return list_sets(pairs, sizes, like=self.memberships.versions(batch_id + 1, sizes))

@@ -1,19 +1,29 @@
 """Upserts into plain Parquet: the changed rows of each batch, merged when they are read."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinpath.operators.hot_keys import planned_bytes
-from kinpath.operators.joins import rows_near
+from kinpath.operators.joins import is_small, rows_near, skew_join
 from kinpath.operators.latest import aggregate_by
 from kinpath.settings import COMPACT_AFTER_BATCHES
 from kinpath.storage.scratch import materialize
-from kinpath.storage.tables import BATCH_ID, BatchLog, rows_missing
+from kinpath.storage.tables import BATCH_ID, BatchLog, Snapshots, rows_missing
 
-_COMPACTION_SHARE = 0.25
+# Rewriting a table is taken to cost as much as scanning it this many times.
+_REWRITE_SCANS = 2
+
+
+class Layers(NamedTuple):
+    """The newest snapshot, if there is one, and the batches of changes on top of it."""
+
+    snapshot: int | None
+    batches: list[int]
 
 
 class KeyedTable:
@@ -22,6 +32,9 @@ class KeyedTable:
     A batch writes its changed rows only, so ``changes`` doubles as the table's change feed. Reads
     take ``before``, a batch id, and then see the table as that batch found it. A batch that is
     retried after a failure therefore computes the same rows again, whatever it had written.
+
+    Older changes are merged into a snapshot, in buckets by the first key column. A lookup reads the
+    changes since then and the buckets of its own keys.
     """
 
     def __init__(
@@ -30,36 +43,59 @@ class KeyedTable:
         self._spark = spark
         self.key = list(key)
         self.changes = BatchLog(spark, f"{path}/changes", schema)
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", self.changes.schema)
+        self.snapshots = Snapshots(spark, f"{path}/snapshots", self.changes.schema, key[0])
+
+    def layers(self, before: int | None = None) -> Layers:
+        snapshot = self.snapshots.newest(before)
+        later = takewhile(lambda n: n != snapshot, self.changes.newest_ids(before))
+        return Layers(snapshot, sorted(later))
 
     def is_unwritten(self, before: int | None = None) -> bool:
         """Whether no batch, not even an empty one, has been applied."""
-        return not any(self._layers(before))
+        return next(self.changes.newest_ids(before), None) is None
 
-    def versions(self, before: int | None = None) -> DataFrame:
-        """Current and not yet compacted older rows with their ``batch_id``; a plain scan."""
-        snapshot, batches = self._layers(before)
-        changes = self.changes.read(batches)
-        return self._snapshots.read(snapshot).unionByName(changes) if snapshot else changes
-
-    def read(self, before: int | None = None, *, for_reuse: bool = False) -> DataFrame:
-        """The current rows: those of the later batches, and the bulk without their keys.
+    def versions(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """Current and not yet compacted older rows with their ``batch_id``; a plain scan.
 
-        ``for_reuse`` merges the later batches once, so that each use of the result only scans.
+        With ``near``, the scan may leave out the keys that this table does not have.
         """
-        bottom, batches = self._bottom(before)
+        snapshot, batches = self.layers(before)
+        changes = self.changes.read(batches)
+        if snapshot is None:
+            return changes
+        bulk = self.snapshots.read(snapshot, near)
+        return changes.unionByName(bulk.withColumn(BATCH_ID, F.lit(snapshot)))
+
+    def near(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """At least the ``versions`` that match one of ``rows`` in the key columns that it has."""
+        keys = [column for column in self.key if column in rows.columns]
+        return rows_near(self.versions(before, rows), rows, keys)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows: those of the later batches, and the bulk without their keys."""
+        snapshot, batches = self.layers(before)
+        if snapshot is None:
+            bulk, batches = self.changes.read(batches[:1]).drop(BATCH_ID), batches[1:]
+        else:
+            bulk = self.snapshots.read(snapshot)
         if not batches:
-            return bottom
+            return bulk
         later = self.changes.read(batches)
         current = self._current(later) if batches[1:] else later.drop(BATCH_ID)
-        if for_reuse and batches[1:]:
-            later = current = materialize(current)
-        kept = bottom.join(later, self.key, "left_anti").selectExpr(*bottom.columns)
-        return kept.unionByName(current)
+        return self._without(bulk, later).unionByName(current)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The current rows that match a row of ``keys``, which holds some or all key columns."""
-        return self._current(self.versions(before).join(keys, keys.columns, "left_semi"))
+        """The current rows that match a row of ``keys``, which holds the leading key columns."""
+        versions = self.versions(before, keys)
+        return self._current(skew_join(versions, keys, keys.columns, "left_semi"))
+
+    def finder(self, before: int | None = None) -> Callable[[DataFrame], DataFrame]:
+        """For many lookups in a row: gives at least the current rows of some keys, by a scan."""
+        snapshot, batches = self.layers(before)
+        later = materialize(self._current(self.changes.read(batches)))
+        if snapshot is None:
+            return lambda keys: later
+        return lambda keys: self._without(self.snapshots.read(snapshot, keys), later).union(later)
 
     def newer(self, rows: DataFrame, order: str, before: int) -> DataFrame:
         """Per key, the last of ``rows`` by ``order``, unless the table's row is as recent.
@@ -68,8 +104,8 @@ class KeyedTable:
         """
         values = ", ".join([order, *(c for c in rows.columns if c not in (*self.key, order))])
         offered = rows.selectExpr(*self.key, f"struct({values}) AS offered")
-        stored = self.versions(before).selectExpr(*self.key, f"struct({values}) AS stored")
-        both = offered.unionByName(rows_near(stored, rows, self.key), allowMissingColumns=True)
+        stored = self.near(rows, before).selectExpr(*self.key, f"struct({values}) AS stored")
+        both = offered.unionByName(stored, allowMissingColumns=True)
         return (
             aggregate_by(both, self.key, offered="max(offered)", stored="max(stored)")
             .where(f"stored IS NULL OR offered.{order} > stored.{order}")
@@ -78,13 +114,8 @@ class KeyedTable:
 
     def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Apply a batch, unless it has been applied, and return its rows as stored."""
-        if not self.changes.has(batch_id):
-            snapshot, batches = self._layers(None)
-            newest = max(snapshot + batches, default=batch_id)
-            if batch_id < newest:
-                raise ValueError(f"batch {batch_id} comes too late: {newest} has been applied")
+        if self.changes.append(batch_id, rows):
             self.compact_if_due()
-            self.changes.append(batch_id, rows)
         return self.changes.batch(batch_id)
 
     def sync(self, rows: DataFrame) -> None:
@@ -94,38 +125,26 @@ class KeyedTable:
             self.upsert(self.next_batch_id(), missing)
 
     def next_batch_id(self) -> int:
-        snapshot, batches = self._layers(None)
-        return max(snapshot + batches, default=-1) + 1
+        return next(self.changes.newest_ids(), -1) + 1
 
     def compact_if_due(self) -> None:
         """Write the current rows as one snapshot, so that reads skip the batches under it.
 
-        The bulk is rewritten only for changes of some weight, or once their folders get too many.
+        Every batch scans the changes before it. The table is rewritten once those scans have cost
+        as much as that does, unless they are trifling, and in any case once the folders are many.
         """
         least = COMPACT_AFTER_BATCHES.get(self._spark)
-        _, batches = self._layers(None)
-        if len(batches) < least:
+        snapshot, batches = self.layers()
+        changes = self.changes.read(batches)
+        if not batches or (len(batches) < least and is_small(changes)):
             return
-        bottom, later = self._bottom(None)
-        changed = planned_bytes(self.changes.read(later))
-        if changed >= _COMPACTION_SHARE * planned_bytes(bottom) or len(batches) >= least**2:
-            self._snapshots.append(batches[-1], self.read().hint("rebalance"))
-
-    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the batches of changes on top of it."""
-
-        def visible(log: BatchLog) -> list[int]:
-            return [n for n in log.batch_ids() if before is None or n < before]
-
-        snapshot = visible(self._snapshots)[-1:]
-        return snapshot, [n for n in visible(self.changes) if not snapshot or n > snapshot[0]]
-
-    def _bottom(self, before: int | None) -> tuple[DataFrame, list[int]]:
-        """The snapshot or else the first batch, which is the bulk, and the batches after it."""
-        snapshot, batches = self._layers(before)
-        if snapshot:
-            return self._snapshots.batch(snapshot[0]), batches
-        return self.changes.read(batches[:1]).drop(BATCH_ID), batches[1:]
+        bulk_bytes = 0 if snapshot is None else self.snapshots.expected_bytes(snapshot)
+        scanned_bytes = planned_bytes(changes) * len(batches) / 2
+        if scanned_bytes >= _REWRITE_SCANS * bulk_bytes or len(batches) >= least**2:
+            self.snapshots.write(batches[-1], self.read(), planned_bytes(self.versions()))
+
+    def _without(self, bulk: DataFrame, later: DataFrame) -> DataFrame:
+        return bulk.join(later, self.key, "left_anti").selectExpr(*bulk.columns)
 
     def _current(self, versions: DataFrame) -> DataFrame:
         newest = F.expr(f"max({BATCH_ID}) OVER (PARTITION BY {', '.join(self.key)})")

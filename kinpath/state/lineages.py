@@ -2,39 +2,59 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinpath.operators.incremental import changed_lineages
+from kinpath.functions.ids import ROOT
+from kinpath.operators.incremental import changed_lineages, concerned_nodes
 from kinpath.operators.lineage import build_lineages, with_status
 from kinpath.parallel import together
 from kinpath.state.edges import EdgeTable, real_moves
 from kinpath.state.keyed import KeyedTable
+from kinpath.storage.scratch import materialize
+from kinpath.storage.tables import BATCH_ID, Snapshots
 
 LINEAGE_SCHEMA = "id STRING, lineage ARRAY<STRING>, status STRING"
 
+# No lineage holds the root, so that id is free to list the nodes without a lineage under.
+_STUCK = ROOT
+_ANCESTORS = f"posexplode(coalesce(lineage, array('{_STUCK}'))) AS (level, ancestor)"
+
 
 class LineageStore:
-    """A hierarchy at rest. ``lineages.changes`` is the log that downstream readers follow."""
+    """A hierarchy at rest. ``lineages.changes`` is the log that downstream readers follow.
+
+    Each snapshot of the lineages is also listed by ancestor, so that a batch finds the subtrees
+    that it moves without reading the others.
+    """
 
     def __init__(self, spark: SparkSession, path: str, seq_type: str = "BIGINT") -> None:
         self._spark = spark
         self.edges = EdgeTable(spark, f"{path}/edges", seq_type)
         self.lineages = KeyedTable(spark, f"{path}/lineages", LINEAGE_SCHEMA, ["id"])
+        schema = f"id STRING, {BATCH_ID} BIGINT, level INT, ancestor STRING"
+        self._by_ancestor = Snapshots(spark, f"{path}/by_ancestor", schema, "ancestor")
 
     def apply(self, batch_id: int, updates: DataFrame) -> None:
         """Merge a batch of updates and publish the settled lineages that are new or different."""
-        if self.lineages.changes.has(batch_id):
-            return
         if self.lineages.is_unwritten(batch_id):
             together(
                 self._spark,
                 lambda: self.edges.merge(batch_id, updates),
                 lambda: self.lineages.upsert(batch_id, build_lineages(updates)),
             )
-            return
-        moved = real_moves(self.edges.merge(batch_id, updates))
-        changed = changed_lineages(
-            self.lineages.versions(batch_id), self.edges.versions(batch_id + 1), moved, updates
-        )
-        self.lineages.upsert(batch_id, with_status(changed))
+        elif not self.lineages.changes.has(batch_id):
+            self.lineages.upsert(batch_id, with_status(self._changed(batch_id, updates)))
+        self._list_by_ancestor(self.lineages.snapshots.newest())
+
+    def cycle_suspects(self, batch_id: int, updates: DataFrame) -> DataFrame | None:
+        """``id, parent_id`` of at least the nodes on or below a cycle after an applied batch.
+
+        None if its ``updates`` name no child that was or is one, and so left all cycles alone.
+        """
+        stranded = self.lineages.changes.batch(batch_id).where("lineage IS NULL")
+        suspects = self._stuck(batch_id).select("id").union(stranded.select("id")).toDF("child_id")
+        if suspects.join(updates.select("child_id").distinct(), "child_id", "left_semi").isEmpty():
+            return None
+        edges = self.edges.lookup(suspects, before=batch_id + 1)
+        return materialize(edges.selectExpr("child_id AS id", "parent_id"))
 
     def changes_in(self, batch_id: int) -> DataFrame:
         """``id, is_new, old_lineage, lineage`` of the nodes that a batch added or altered."""
@@ -45,3 +65,35 @@ class LineageStore:
         return changed.join(old, "id", "left").selectExpr(
             "id", "was_node IS NULL AS is_new", "old_lineage", "lineage"
         )
+
+    def _changed(self, batch_id: int, updates: DataFrame) -> DataFrame:
+        moved = real_moves(self.edges.merge(batch_id, updates))
+        snapshot, batches = self.lineages.layers(batch_id)
+        ancestors = self.lineages.changes.read(batches).selectExpr("id", BATCH_ID, _ANCESTORS)
+        if snapshot is not None:
+            ancestors = ancestors.union(self._listed_below(snapshot, moved.select("child_id")))
+        marks = concerned_nodes(ancestors, self._stuck(batch_id), moved, updates)
+        if snapshot is not None:
+            # The marks then also pick the buckets to read.
+            marks = materialize(marks.distinct())
+        edges = self.edges.near(marks.selectExpr("id AS child_id"), batch_id + 1)
+        return changed_lineages(marks, self.lineages.near(marks, batch_id), edges)
+
+    def _stuck(self, before: int) -> DataFrame:
+        """``id, batch_id`` of the stored versions without a lineage, superseded ones included."""
+        snapshot, batches = self.lineages.layers(before)
+        stuck = self.lineages.changes.read(batches).where("status = 'cycle'").select("id", BATCH_ID)
+        if snapshot is None:
+            return stuck
+        listed = self._listed_below(snapshot, self._spark.range(1).selectExpr(f"'{_STUCK}'"))
+        return stuck.union(listed.where(f"ancestor = '{_STUCK}'").select("id", BATCH_ID))
+
+    def _listed_below(self, snapshot: int, nodes: DataFrame) -> DataFrame:
+        self._list_by_ancestor(snapshot)
+        return self._by_ancestor.read(snapshot, nodes.toDF("ancestor"))
+
+    def _list_by_ancestor(self, snapshot: int | None) -> None:
+        if snapshot is not None and not self._by_ancestor.has(snapshot):
+            by_id = self.lineages.snapshots
+            rows = by_id.read(snapshot).selectExpr("id", f"{snapshot}L AS {BATCH_ID}", _ANCESTORS)
+            self._by_ancestor.write(snapshot, rows, by_id.expected_bytes(snapshot))

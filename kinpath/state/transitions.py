@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinpath.operators.edges import split_self_parents
-from kinpath.operators.joins import rows_near
 from kinpath.operators.transitions import child_transitions, parent_changes_since
 from kinpath.parallel import together
 from kinpath.state.edges import EdgeTable
@@ -29,7 +28,7 @@ class TransitionStore:
         _, placing = split_self_parents(updates)
 
         def extend_logs() -> None:
-            known = rows_near(self._last_taken.versions(batch_id), placing, ["child_id"])
+            known = self._last_taken.near(placing, batch_id)
             self.parent_changes.append(batch_id, parent_changes_since(known, placing))
             changes = self.parent_changes.batch(batch_id)
             self.child_transitions.append(batch_id, child_transitions(changes))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -14,9 +16,12 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self.path = str(path)
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _java(self, name: str) -> JavaClass:
+        return JavaClass(name, self._spark.sparkContext._gateway._gateway_client)
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
@@ -39,9 +44,11 @@ class Folder:
         """The ``n`` of every subfolder named ``column=n``, ascending."""
         if not self.exists():
             return []
-        prefix = f"{column}="
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        # The names cross from the JVM as one string, and not in a call each.
+        entries = self._files.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(map(int, re.findall(rf"/{re.escape(column)}=(-?\d+)[,}}]", listed)))
 
     def rename_to(self, target: Folder) -> None:
         if not self._files.rename(self._path, target._path):

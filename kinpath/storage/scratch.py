@@ -25,11 +25,8 @@ T = TypeVar("T")
 
 # Plain Snappy pages keep a table's size on disk within a fixed factor of its size in memory,
 # which is what makes the file size a sound test for broadcasting it.
-_WRITE_OPTIONS = {
-    "compression": "snappy",
-    "parquet.enable.dictionary": "false",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-}
+PLAIN_PAGES = {"compression": "snappy", "parquet.enable.dictionary": "false"}
+_WRITE_OPTIONS = {**PLAIN_PAGES, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _application_folders: dict[tuple[str, str], str] = {}
 _application_folders_lock = threading.Lock()
@@ -111,8 +108,14 @@ def _write_table(rows: DataFrame, path: str) -> DataFrame:
     return scan
 
 
-def measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, also returning SQL aggregates that were observed during the write."""
+def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """``rows`` with SQL aggregates that are computed as they pass, and where those will be."""
     observation = Observation()
     metrics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *metrics)), observation.get
+    return rows.observe(observation, *metrics), observation
+
+
+def measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, also returning SQL aggregates that were observed during the write."""
+    watched, observation = observed(rows, **aggregates)
+    return materialize(watched), observation.get

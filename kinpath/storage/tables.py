@@ -5,18 +5,27 @@ reader thus never sees half a write, and a job that is run again finds what it a
 dataset takes one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from math import isqrt
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from kinpath.storage.files import Folder
-from kinpath.storage.scratch import measure
+from kinpath.storage.scratch import PLAIN_PAGES, measure, observed
 
 BATCH_ID = "batch_id"
 VERSION = "version"
 
+# A page of a log's index names this many batches.
+_PAGE_BATCHES = 256
+
+# A table of n buckets has about n times this many bytes in each. The files to list and the bytes to
+# read for one key thus both grow with the square root of the table: 64 MB at 1 TB.
+_BUCKET_STEP_BYTES = 4096
+
 
 def _as_struct(schema: str | StructType) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -108,22 +117,42 @@ class PartitionedTable:
 
 
 class BatchLog:
-    """An append-only dataset with one ``batch_id=N`` folder per batch."""
+    """An append-only dataset with one ``batch_id=N`` folder per batch, in ascending order.
+
+    Each batch also leaves an empty folder in a page of ``_index``. A standing job asks only about
+    the newest batches, and so lists a page or two however long it has been running.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._index = self._folder / "_index"
+        self._last_page = 0
         self.schema = _as_struct(schema)
 
     def batch_ids(self) -> list[int]:
+        """The ids of all batches that are there."""
         return self._folder.numbers(BATCH_ID)
 
+    def newest_ids(self, before: int | None = None) -> Iterator[int]:
+        """The ids below ``before``, descending. Only as many are listed as are taken."""
+        pages = map(self._page, range(self._find_last_page(), -1, -1))
+        for page in pages if self._index.exists() else [self._folder]:
+            yield from (n for n in page.numbers(BATCH_ID)[::-1] if before is None or n < before)
+
     def has(self, batch_id: int) -> bool:
-        return (self._folder / f"{BATCH_ID}={batch_id}").exists()
+        return next(self.newest_ids(batch_id + 1), None) == batch_id
+
+    def append(self, batch_id: int, rows: DataFrame) -> bool:
+        """Add a batch, unless the log already has it. Return whether ``rows`` were written."""
+        return self.add(batch_id, rows.to(self.schema).write.options(**PLAIN_PAGES).parquet)
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add a batch, unless the log already has it."""
-        self._folder.publish(f"{BATCH_ID}={batch_id}", rows.to(self.schema).write.parquet)
+    def append_measured(self, batch_id: int, rows: DataFrame, **aggregates: str) -> dict[str, Any]:
+        """``append``, returning SQL aggregates of the batch, observed during its write."""
+        watched, observation = observed(rows, **aggregates)
+        if self.append(batch_id, watched):
+            return observation.get
+        return dict(zip(aggregates, self.batch(batch_id).selectExpr(*aggregates.values()).first()))
 
     def sync(self, rows: DataFrame) -> None:
         """Append, as the next batch, those of ``rows`` that the log does not hold yet."""
@@ -134,11 +163,11 @@ class BatchLog:
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
-        return self._spark.read.schema(self.schema).parquet(self._path_of(batch_id))
+        return self._spark.read.schema(self.schema).parquet(self.path_of(batch_id))
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, each with its ``batch_id``."""
-        paths = [self._path_of(n) for n in (self.batch_ids() if batch_ids is None else batch_ids)]
+        paths = [self.path_of(n) for n in (self.batch_ids() if batch_ids is None else batch_ids)]
         schema = StructType([*self.schema, StructField(BATCH_ID, LongType())])
         if not paths:
             return _no_rows(self._spark, schema)
@@ -149,5 +178,86 @@ class BatchLog:
         reader = self._spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
         return reader.parquet(self._folder.create().path)
 
-    def _path_of(self, batch_id: int) -> str:
+    def path_of(self, batch_id: int) -> str:
         return f"{self._folder.path}/{BATCH_ID}={batch_id}"
+
+    def add(self, batch_id: int, write: Callable[[str], None]) -> bool:
+        """``append`` for a batch that ``write`` puts into the folder that it is given."""
+        name, newest = f"{BATCH_ID}={batch_id}", next(self.newest_ids(), None)
+        is_new = not (self._folder / name).exists()
+        if newest is None or batch_id > newest:
+            self._folder.publish(name, write)
+            self._enter_in_index(batch_id)
+        elif not self.has(batch_id):
+            raise ValueError(f"batch {batch_id} comes too late: {newest} has been applied")
+        return is_new
+
+    def _enter_in_index(self, batch_id: int) -> None:
+        def write_first_page(path: str) -> None:
+            for number in self.batch_ids():
+                Folder(self._spark, f"{path}/page=0/{BATCH_ID}={number}").create()
+
+        if not self._index.exists():
+            self._folder.publish("_index", write_first_page)
+            return
+        last = self._find_last_page()
+        is_full = len(self._page(last).numbers(BATCH_ID)) >= _PAGE_BATCHES
+        (self._page(last + is_full) / f"{BATCH_ID}={batch_id}").create()
+
+    def _page(self, number: int) -> Folder:
+        return self._index / f"page={number}"
+
+    def _find_last_page(self) -> int:
+        """Go on from the last page known, in steps that double while they succeed."""
+        last, step = self._last_page, 1
+        while step:
+            is_there = self._page(last + step).exists()
+            last, step = (last + step, step * 2) if is_there else (last, step // 2)
+        self._last_page = last
+        return last
+
+
+class Snapshots:
+    """Whole copies of a table as of some batches, split into buckets by a hash of one column."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, column: str
+    ) -> None:
+        self._spark = spark
+        self._log = BatchLog(spark, path, schema)
+        self._column = column
+
+    def newest(self, before: int | None = None) -> int | None:
+        return next(self._log.newest_ids(before), None)
+
+    def has(self, batch_id: int) -> bool:
+        return self._log.has(batch_id)
+
+    def write(self, batch_id: int, rows: DataFrame, expected_bytes: int) -> None:
+        """Add a snapshot, unless it is there."""
+        count = isqrt(expected_bytes // _BUCKET_STEP_BYTES) + 1
+        dealt = rows.to(self._log.schema).withColumn("bucket", self._bucket(count))
+        writer = dealt.hint("rebalance", "bucket").write.options(**PLAIN_PAGES)
+        self._log.add(batch_id, lambda to: writer.parquet(f"{to}/of={count}", partitionBy="bucket"))
+
+    def expected_bytes(self, batch_id: int) -> int:
+        return self._buckets(batch_id)[1] ** 2 * _BUCKET_STEP_BYTES
+
+    def read(self, batch_id: int, near: DataFrame | None = None) -> DataFrame:
+        """A snapshot, or only its buckets that hold a value which ``near`` has in the column."""
+        folder, count = self._buckets(batch_id)
+        paths = [folder.path]
+        if near is not None and count > 1:
+            wanted = {bucket for (bucket,) in near.select(self._bucket(count)).distinct().collect()}
+            paths = [f"{folder.path}/bucket={n}" for n in folder.numbers("bucket") if n in wanted]
+        if not paths:
+            return _no_rows(self._spark, self._log.schema)
+        return self._spark.read.schema(self._log.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self._column), F.lit(count))
+
+    def _buckets(self, batch_id: int) -> tuple[Folder, int]:
+        snapshot = Folder(self._spark, self._log.path_of(batch_id))
+        (count,) = snapshot.numbers("of")
+        return snapshot / f"of={count}", count

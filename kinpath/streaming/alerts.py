@@ -1,23 +1,23 @@
 """Standing jobs that watch the deliveries for missing parents and for cycles."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinpath.functions.ids import ROOT
 from kinpath.operators.cycles import cycle_members
-from kinpath.operators.edges import current_nodes
-from kinpath.operators.joins import rows_near
 from kinpath.sources.edge_log import accepted_updates
-from kinpath.state.edges import EdgeTable
 from kinpath.state.keyed import KeyedTable
+from kinpath.state.lineages import LineageStore
 from kinpath.streaming.base import DeliveryJob, Source
 
 
 class MissingParentMonitor(DeliveryJob):
     """Opens an alert when a parent is named before it is placed, and resolves it when it is."""
 
-    def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
-        super().__init__(spark, source, output)
+    def __init__(self, spark: SparkSession, source: Source, output: str, **options: Any) -> None:
+        super().__init__(spark, source, output, **options)
         self._sightings = KeyedTable(
             spark, f"{output}/sightings", "id STRING, seen_in INT, placed_in INT", ["id"]
         )
@@ -26,9 +26,9 @@ class MissingParentMonitor(DeliveryJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         roles = "stack(2, child_id, batch_no, parent_id, NULL) AS (id, placed_in)"
-        named = accepted_updates(batch).selectExpr("batch_no AS seen_in", roles)
+        named = accepted_updates(batch, self.null_parent).selectExpr("batch_no AS seen_in", roles)
         seen = named.where(f"id != '{ROOT}'")
-        earlier = rows_near(self._sightings.versions(batch_id).drop("batch_id"), seen, ["id"])
+        earlier = self._sightings.near(seen, batch_id).drop("batch_id")
         firsts = (
             seen.unionByName(earlier)
             .groupBy("id")
@@ -42,18 +42,26 @@ class MissingParentMonitor(DeliveryJob):
 
 
 class CycleMonitor(DeliveryJob):
-    """Logs an alert when a delivery puts a node on a cycle, and another when one frees it."""
+    """Logs an alert when a delivery puts a node on a cycle, and another when one frees it.
+
+    It keeps the lineages, whose upkeep follows the delivery, and looks for cycles only among the
+    nodes that have none, and only after a delivery that names one of them.
+    """
 
-    def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
-        super().__init__(spark, source, output)
-        self._edges = EdgeTable(spark, f"{output}/edges")
+    def __init__(self, spark: SparkSession, source: Source, output: str, **options: Any) -> None:
+        super().__init__(spark, source, output, **options)
+        self._store = LineageStore(spark, output)
         self._alerts = KeyedTable(spark, f"{output}/alerts", "id STRING, alert STRING", ["id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self._alerts.changes.has(batch_id):
             return
-        self._edges.merge(batch_id, accepted_updates(batch))
-        members = cycle_members(current_nodes(self._edges.versions(batch_id + 1)))
+        updates = accepted_updates(batch, self.null_parent)
+        self._store.apply(batch_id, updates)
+        suspects = self._store.cycle_suspects(batch_id, updates)
+        if suspects is None:
+            return
+        members = cycle_members(suspects)
         conditions = (
             members.unionByName(self._alerts.versions(batch_id), allowMissingColumns=True)
             .groupBy("id")

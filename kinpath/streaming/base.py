@@ -3,15 +3,18 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import ClassVar
+from functools import reduce
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kinpath.parallel import together
 from kinpath.sources.catalog import EDGE_LOG, InputTable
+from kinpath.sources.edge_log import NullParent
 from kinpath.storage.files import Folder
 from kinpath.storage.scratch import scratch_scope
+from kinpath.storage.tables import BatchLog
 
 Source = str | DataFrame
 """A folder in which Parquet files arrive, or any stream with the same columns."""
@@ -69,21 +72,53 @@ class StreamJob(ABC):
             self.process(batch, batch_id)
 
 
-class DeliveryJob(StreamJob):
-    """A job on an edge log whose batches are the deliveries named by ``batch_no``.
+class UpdateJob(StreamJob):
+    """A job on updates. ``null_parent`` says whether a null parent is the root or is ignored."""
 
-    Deliveries must arrive whole and in ascending order, as when each is a folder renamed into the
-    source. Several may arrive at once, and one that arrives a second time is ignored. Other rows
-    under a number that has been applied would be lost, so they stop the job instead.
+    def __init__(
+        self, spark: SparkSession, source: Source, output: str, *, null_parent: NullParent = "root"
+    ) -> None:
+        super().__init__(spark, source, output)
+        self.null_parent = null_parent
+
+
+class DeliveryJob(UpdateJob):
+    """A job whose batches are the deliveries named by ``batch_no``.
+
+    A delivery is applied with the rows that it has when it first arrives, so it should arrive
+    whole and in its turn, as when each is a folder renamed into the source. Several may arrive at
+    once, and copies of applied rows, told by their ``position``, are ignored whenever they come.
+    Any other row comes too late for its delivery and is kept in ``late``, with the reason.
     """
 
     reads = EDGE_LOG
+    position: ClassVar[str] = "seq"
+
+    def __init__(self, spark: SparkSession, source: Source, output: str, **options: Any) -> None:
+        super().__init__(spark, source, output, **options)
+        self._received = BatchLog(spark, f"{output}/received", f"{self.position} BIGINT")
+        self.late = BatchLog(spark, f"{output}/late", f"{self.reads.schema}, reason STRING")
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        deliveries = batch.groupBy("batch_no").agg(F.expr("xxhash64(min(seq), max(seq))"))
-        for batch_no, fingerprint in sorted(deliveries.collect()):
-            receipt = Folder(self.spark, f"{self.output}/received/batch_no={batch_no}")
-            if receipt.numbers("fingerprint") not in ([], [fingerprint]):
-                raise ValueError(f"delivery {batch_no} has arrived before, with other rows")
-            (receipt / f"fingerprint={fingerprint}").create()
-            super()._on_batch(batch.where(f"batch_no = {batch_no}"), batch_no)
+        late = []
+        for (batch_no,) in sorted(batch.select("batch_no").distinct().collect()):
+            rows = batch.where(f"batch_no = {batch_no}")
+            is_in_turn = batch_no >= next(self._received.newest_ids(), batch_no)
+            if self._received.has(batch_no):
+                unseen = rows.join(self._received.batch(batch_no), self.position, "left_anti")
+                late.append(unseen.selectExpr("*", "'delivery_already_applied' AS reason"))
+            elif not is_in_turn:
+                late.append(rows.selectExpr("*", "'later_delivery_applied' AS reason"))
+            if is_in_turn:
+                # If the newest delivery was cut short by a failure, this completes it.
+                self._apply_delivery(rows, batch_no)
+        if late:
+            self.late.append(batch_id, reduce(DataFrame.unionByName, late).distinct())
+
+    def _apply_delivery(self, rows: DataFrame, batch_no: int) -> None:
+        with scratch_scope(self.spark):
+            together(
+                self.spark,
+                lambda: self.process(rows, batch_no),
+                lambda: self._received.append(batch_no, rows),
+            )

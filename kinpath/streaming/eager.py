@@ -1,15 +1,19 @@
 """Publishing lineages level by level, for consumers that prefer speed to settled results."""
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinpath.functions.ids import ROOT, UNDEFINED, is_self_parent, node_above
+from kinpath.functions.ids import ROOT, UNDEFINED, node_above
 from kinpath.functions.lineages import own_lineage_part
-from kinpath.operators.joins import table_join
+from kinpath.operators.joins import BROADCAST_ROW_OVERHEAD, skew_join, table_join
 from kinpath.operators.lineage import with_status
+from kinpath.settings import SMALL_TABLE_BYTES
 from kinpath.state.edges import EdgeTable, real_moves
 from kinpath.state.keyed import KeyedTable
-from kinpath.storage.scratch import materialize
+from kinpath.storage.scratch import materialize, measure
 from kinpath.streaming.base import Source
 from kinpath.streaming.lineages import RecordJob
 
@@ -17,6 +21,14 @@ from kinpath.streaming.lineages import RecordJob
 WAVES_PER_BATCH = 10**9
 
 _WAVE_SCHEMA = "id STRING, lineage ARRAY<STRING>, status STRING, cause STRING, blocked_id STRING"
+_CHILDREN_SCHEMA = "parent_id STRING, id STRING, is_member BOOLEAN"
+
+# What a parent's offer weighs in memory. Lineages repeat each other, so their files say little.
+_OFFER_BYTES = f"""octet_length(concat_ws('', id, blocked_id, lineage))
+    + {BROADCAST_ROW_OVERHEAD} * (1 + coalesce(size(lineage), 0))"""
+
+Children = Callable[[DataFrame], DataFrame]
+"""From a table of ``parent_id`` to ``id, parent_id`` of at least the children of those."""
 
 
 class EagerLineagePublisher(RecordJob):
@@ -31,15 +43,18 @@ class EagerLineagePublisher(RecordJob):
     that ``blocked_id`` on it publishes null lineages, and it ends when it gets back there.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
-        super().__init__(spark, source, output)
+    def __init__(self, spark: SparkSession, source: Source, output: str, **options: Any) -> None:
+        super().__init__(spark, source, output, **options)
         self.edges = EdgeTable(spark, f"{output}/edges")
         self.lineages = KeyedTable(spark, f"{output}/lineages", _WAVE_SCHEMA, ["id"])
+        # The edges again, laid out by parent, so that a wave reads only those of its own nodes.
+        self._by_parent = KeyedTable(
+            spark, f"{output}/children", _CHILDREN_SCHEMA, ["parent_id", "id"]
+        )
 
     def apply(self, batch_id: int, updates: DataFrame) -> None:
         moved = real_moves(self.edges.merge(batch_id, updates)).withColumnRenamed("child_id", "id")
-        edges = self.edges.read(batch_id + 1, for_reuse=True)
-        children = edges.where(~is_self_parent()).selectExpr("child_id AS id", "parent_id")
+        children = self._children_after(batch_id, moved)
         first = batch_id * WAVES_PER_BATCH
         after = self._cascade(first, self._first_wave(first, updates, moved, children), children)
 
@@ -49,7 +64,11 @@ class EagerLineagePublisher(RecordJob):
         nulls = stranded.selectExpr(
             "id", "CAST(NULL AS ARRAY<STRING>) AS lineage", "'placed' AS cause", "id AS blocked_id"
         )
-        self._cascade(after, nulls, table_join(children, stranded, "id", "left_anti"))
+
+        def other_children(parents: DataFrame) -> DataFrame:
+            return table_join(children(parents), stranded, "id", "left_anti")
+
+        self._cascade(after, nulls, other_children)
         self.lineages.compact_if_due()
 
     def published(self) -> DataFrame:
@@ -64,8 +83,15 @@ class EagerLineagePublisher(RecordJob):
             "batch_id = max(batch_id) OVER (PARTITION BY id) AS is_final",
         )
 
+    def _children_after(self, batch_id: int, moved: DataFrame) -> Children:
+        both = "stack(2, old_parent_id, false, parent_id, true) AS (parent_id, is_member)"
+        changes = moved.selectExpr("id", both).where(f"parent_id NOT IN ('{ROOT}', id)")
+        self._by_parent.upsert(batch_id, changes)
+        find = self._by_parent.finder(batch_id + 1)
+        return lambda parents: find(parents).where("is_member").select("id", "parent_id")
+
     def _first_wave(
-        self, wave_id: int, updates: DataFrame, moved: DataFrame, children: DataFrame
+        self, wave_id: int, updates: DataFrame, moved: DataFrame, children: Children
     ) -> DataFrame:
         named = updates.where(f"parent_id != '{ROOT}'").selectExpr("parent_id AS id").distinct()
         placeholders = (
@@ -78,31 +104,42 @@ class EagerLineagePublisher(RecordJob):
 
         altered = moved.selectExpr("explode(array(parent_id, old_parent_id)) AS id").distinct()
         owners = self.lineages.lookup(altered, before=wave_id)
-        owners = materialize(owners.selectExpr("id", "lineage", "string(NULL) AS blocked_id"))
+        owners, size = measure(
+            owners.selectExpr("id", "lineage", "string(NULL) AS blocked_id"),
+            bytes=f"coalesce(sum({_OFFER_BYTES}), 0)",
+        )
         members = (
-            _passed_down(owners, children)
+            _passed_down(owners, size["bytes"], children)
             .join(moved.selectExpr("id", "'placed' AS cause"), "id", "left")
             .fillna({"cause": "sibling"})
         )
         return members.unionByName(seeds, allowMissingColumns=True)
 
-    def _cascade(self, wave_id: int, wave: DataFrame, children: DataFrame) -> int:
+    def _cascade(self, wave_id: int, wave: DataFrame, children: Children) -> int:
         """Publish a wave and all that follow from it; return the next free wave id."""
+        sends = "cause != 'sibling'"
         while True:
-            self.lineages.changes.append(wave_id, with_status(wave))
-            senders = self.lineages.changes.batch(wave_id).where("cause != 'sibling'")
-            wave_id += 1
-            if senders.isEmpty():
-                return wave_id
-            wave = _passed_down(senders, children).withColumn("cause", F.lit("inherited"))
+            size = self.lineages.changes.append_measured(
+                wave_id, with_status(wave), bytes=f"sum(IF({sends}, {_OFFER_BYTES}, 0))"
+            )
+            if not size["bytes"]:
+                return wave_id + 1
+            senders = self.lineages.changes.batch(wave_id).where(sends)
+            heirs = _passed_down(senders, size["bytes"], children)
+            wave_id, wave = wave_id + 1, heirs.withColumn("cause", F.lit("inherited"))
 
 
-def _passed_down(parents: DataFrame, children: DataFrame) -> DataFrame:
+def _passed_down(parents: DataFrame, offer_bytes: int, children: Children) -> DataFrame:
     """``id, lineage, blocked_id`` for the children of a written table of ``parents``."""
     offers = parents.selectExpr(
         "id AS parent_id", "array_append(lineage, id) AS offer", "blocked_id"
     )
-    received = table_join(children, offers, "parent_id")
+    heirs = children(offers.select("parent_id"))
+    if offer_bytes <= SMALL_TABLE_BYTES.get(parents.sparkSession):
+        received = heirs.join(F.broadcast(offers), "parent_id")
+    else:
+        # Left to itself, Spark would go by the size of the files.
+        received = skew_join(heirs, offers.hint("merge"), "parent_id")
     is_blocked = "offer IS NULL OR array_contains(offer, id)"
     return received.where("NOT id <=> blocked_id").selectExpr(
         "id",

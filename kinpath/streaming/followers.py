@@ -17,21 +17,30 @@ from kinpath.storage.tables import BatchLog
 from kinpath.streaming.base import Source, StreamJob, open_stream
 
 _VERSION_SCHEMA = "record_offset BIGINT, id STRING, lineage ARRAY<STRING>"
+_NUMBERS_PER_RANGE = 1 << 16
 
 
-def _append_unseen(log: BatchLog, batch_id: int, rows: DataFrame, number: str) -> DataFrame:
-    """Append and return the distinct rows whose ``number`` the log does not hold yet.
+class _SeenNumbers:
+    """The values of a column ``number`` that a job has taken, by which it knows copies.
 
-    Only the batch's own range of numbers is looked for, which lets Parquet skip the older files.
+    They are kept by range, and a batch reads only the ranges that it touches. One very late row
+    thus costs one more range, and not all that lie between.
     """
-    unseen = rows.distinct()
-    earlier = [n for n in log.batch_ids() if n < batch_id]
-    if earlier:
-        low, high = rows.selectExpr(f"min({number})", f"max({number})").first()
-        seen = log.read(earlier).where(F.col(number).between(low, high)).select(number)
-        unseen = unseen.join(seen, number, "left_anti")
-    log.append(batch_id, unseen)
-    return log.batch(batch_id)
+
+    def __init__(self, spark: SparkSession, path: str, number: str) -> None:
+        self._number = number
+        self._table = KeyedTable(spark, path, f"block BIGINT, {number} BIGINT", ["block", number])
+
+    def unseen(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """The distinct rows whose number no batch before this one had."""
+        seen = self._table.near(self._keys(rows), batch_id).select(self._number)
+        return rows.distinct().join(seen, self._number, "left_anti")
+
+    def remember(self, batch_id: int, rows: DataFrame) -> None:
+        self._table.upsert(batch_id, self._keys(rows).distinct())
+
+    def _keys(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(f"{self._number} DIV {_NUMBERS_PER_RANGE} AS block", self._number)
 
 
 class LineageTail(StreamJob):
@@ -42,10 +51,15 @@ class LineageTail(StreamJob):
     def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
         super().__init__(spark, source, output)
         self.delivered = BatchLog(spark, f"{output}/delivered", f"{_VERSION_SCHEMA}, line STRING")
+        self._seen = _SeenNumbers(spark, f"{output}/seen", "record_offset")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         records = batch.select("record_offset", "id", "lineage", dump_line().alias("line"))
-        _append_unseen(self.delivered, batch_id, records, "record_offset")
+        together(
+            self.spark,
+            lambda: self.delivered.append(batch_id, self._seen.unseen(batch_id, records)),
+            lambda: self._seen.remember(batch_id, records),
+        )
 
 
 class ChildSetKeeper(StreamJob):
@@ -91,19 +105,21 @@ class SetLineageMatcher(StreamJob):
             ),
         )
         touched = republished.select("id").union(resized.select("parent_id"))
-        sides = self._lineages.versions(batch_id + 1).unionByName(
-            self._sets.sizes.versions(batch_id + 1).withColumnRenamed("parent_id", "id"),
-            allowMissingColumns=True,
+        sizes = self._sets.sizes.near(touched.toDF("parent_id"), batch_id + 1)
+        sides = self._lineages.near(touched, batch_id + 1).unionByName(
+            sizes.withColumnRenamed("parent_id", "id"), allowMissingColumns=True
         )
+        marks = touched.selectExpr("id", "true AS is_touched")
         current = aggregate_by(
-            rows_near(sides, touched, ["id"]),
+            sides.unionByName(marks, allowMissingColumns=True),
             ["id"],
             lineage="max_by(lineage, record_offset)",
             lineage_offset="max(record_offset)",
             child_count="max_by(child_count, batch_id) FILTER (WHERE child_count IS NOT NULL)",
-            changed_in="max(batch_id)",
+            is_touched="any(is_touched)",
         )
-        self.matches.upsert(batch_id, current.where(f"changed_in = {batch_id}").dropna())
+        matched = current.where("is_touched").dropna(subset=["lineage_offset", "child_count"])
+        self.matches.upsert(batch_id, matched)
 
 
 class AncestorIndexer(StreamJob):
@@ -119,8 +135,8 @@ class AncestorIndexer(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Every version leaves a row at distance 0. It holds the offset to beat, and replaces the
         # older rows even when the new lineage has no ancestors.
-        indexed = self._index.versions(batch_id).where("distance = 0")
-        stored = rows_near(indexed.selectExpr("id", "record_offset AS to_beat"), batch, ["id"])
+        indexed = self._index.near(batch, batch_id).where("distance = 0")
+        stored = indexed.selectExpr("id", "record_offset AS to_beat")
         newest = aggregate_by(
             batch.unionByName(stored, allowMissingColumns=True),
             ["id"],
@@ -154,9 +170,7 @@ class ViewRollup(StreamJob):
     ) -> None:
         super().__init__(spark, source, output)
         self._hierarchy = hierarchy.selectExpr("id", "ancestors")
-        self._counted = BatchLog(
-            spark, f"{output}/counted", "view_id BIGINT, id STRING, view_day DATE"
-        )
+        self._counted = _SeenNumbers(spark, f"{output}/counted", "view_id")
         total_schema = "id STRING, view_day DATE, total_views BIGINT"
         self.totals = KeyedTable(spark, f"{output}/totals", total_schema, ["id", "view_day"])
 
@@ -164,16 +178,17 @@ class ViewRollup(StreamJob):
         views = batch.select(
             "view_id", F.expr("category_id AS id"), utc_date("viewed_at").alias("view_day")
         )
-        unseen = _append_unseen(self._counted, batch_id, views, "view_id")
+        self._counted.remember(batch_id, views)
         added = materialize(
-            unseen.groupBy("id", "view_day")
+            self._counted.unseen(batch_id, views)
+            .groupBy("id", "view_day")
             .count()
-            .join(rows_near(self._hierarchy, unseen, ["id"]), "id")
+            .join(rows_near(self._hierarchy, views, ["id"]), "id")
             .selectExpr("explode(array_append(ancestors, id)) AS id", "view_day", "count")
             .groupBy("id", "view_day")
             .agg(F.expr("sum(count) AS count"))
         )
-        stored = rows_near(self.totals.versions(batch_id), added, self.totals.key)
+        stored = self.totals.near(added, batch_id)
         totals = (
             added.unionByName(stored, allowMissingColumns=True)
             .groupBy("id", "view_day")

@@ -1,11 +1,16 @@
 """Standing jobs that turn updates into edges, changes and lineages."""
 
 from abc import abstractmethod
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kinpath.operators.cycles import closed_cycles
 from kinpath.parallel import together
-from kinpath.sources.catalog import EDGE_LOG, SOURCE_RECORDS
+from kinpath.sources import kafka
+from kinpath.sources.catalog import DELIVERED_RECORDS, EDGE_LOG, SOURCE_RECORDS
 from kinpath.sources.edge_log import accepted_updates, rejected_updates
 from kinpath.sources.records import REJECTED_RECORDS_SCHEMA, record_updates, rejected_records
 from kinpath.state.child_sets import ChildSetStore
@@ -13,16 +18,21 @@ from kinpath.state.edges import EdgeTable
 from kinpath.state.lineages import LineageStore
 from kinpath.state.transitions import TransitionStore
 from kinpath.storage.tables import BatchLog
-from kinpath.streaming.base import DeliveryJob, Source, StreamJob
+from kinpath.streaming.base import DeliveryJob, Source, UpdateJob
+from kinpath.streaming.sinks import Topics, TopicSink
 
+_WARNING_SCHEMA = (
+    "closing_id STRING, closing_offset BIGINT, members ARRAY<STRING>, affected_count BIGINT"
+)
 
-class RecordJob(StreamJob):
+
+class RecordJob(UpdateJob):
     """A job on raw keyed records, which quarantines those it cannot take in ``rejected``."""
 
     reads = SOURCE_RECORDS
 
-    def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
-        super().__init__(spark, source, output)
+    def __init__(self, spark: SparkSession, source: Source, output: str, **options: Any) -> None:
+        super().__init__(spark, source, output, **options)
         self.rejected = BatchLog(spark, f"{output}/rejected", REJECTED_RECORDS_SCHEMA)
 
     @abstractmethod
@@ -32,7 +42,7 @@ class RecordJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         together(
             self.spark,
-            lambda: self.apply(batch_id, record_updates(batch)),
+            lambda: self.apply(batch_id, record_updates(batch, self.null_parent)),
             lambda: self.rejected.append(batch_id, rejected_records(batch)),
         )
 
@@ -40,8 +50,8 @@ class RecordJob(StreamJob):
 class EdgeMirror(RecordJob):
     """Mirrors the records into ``edges``, which always holds each child's latest parent."""
 
-    def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
-        super().__init__(spark, source, output)
+    def __init__(self, spark: SparkSession, source: Source, output: str, **options: Any) -> None:
+        super().__init__(spark, source, output, **options)
         self.edges = EdgeTable(spark, f"{output}/edges")
 
     def apply(self, batch_id: int, updates: DataFrame) -> None:
@@ -49,33 +59,82 @@ class EdgeMirror(RecordJob):
 
 
 class LineageService(RecordJob):
-    """Keeps edges, parent changes, child transitions, child sets and lineages current."""
-
-    def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
-        super().__init__(spark, source, output)
+    """Keeps edges, parent changes, child transitions, child sets and lineages current.
+
+    With a ``sink``, each batch's changes to the last four are also sent to ``topics``. A cycle
+    stops nothing and undoes no edge, but costs nodes their lineage, so ``warnings`` gets a row for
+    each one that stands at the end of a batch in which a member changed its parent.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        output: str,
+        *,
+        sink: TopicSink | None = None,
+        topics: Topics = Topics(),
+        warn_of_cycles: bool = True,
+        **options: Any,
+    ) -> None:
+        super().__init__(spark, source, output, **options)
+        self._sink, self._topics, self._warns = sink, topics, warn_of_cycles
         self.store = LineageStore(spark, output)
         self.transitions = TransitionStore(spark, output)
         self.child_sets = ChildSetStore(spark, output)
+        self.warnings = BatchLog(spark, f"{output}/cycle_warnings", _WARNING_SCHEMA)
 
     def apply(self, batch_id: int, updates: DataFrame) -> None:
+        def update_lineages() -> None:
+            self.store.apply(batch_id, updates)
+            if self._warns and not self.warnings.has(batch_id):
+                self._warn(batch_id, updates)
+
         def update_child_sets() -> None:
             self.child_sets.apply(batch_id, self.transitions.apply(batch_id, updates), "seq")
 
-        together(self.spark, lambda: self.store.apply(batch_id, updates), update_child_sets)
+        together(self.spark, update_lineages, update_child_sets)
+        if self._sink:
+            self._sink.send(batch_id, self._messages(batch_id))
+
+    def _warn(self, batch_id: int, updates: DataFrame) -> None:
+        suspects = self.store.cycle_suspects(batch_id, updates)
+        if suspects is not None:
+            known = self.store.edges.near(suspects.selectExpr("id AS child_id"), batch_id)
+            cycles = closed_cycles(suspects, known, updates)
+            self.warnings.append(batch_id, cycles.withColumnRenamed("seq", "closing_offset"))
+
+    def _messages(self, batch_id: int) -> DataFrame:
+        """``topic, key, value`` for all that a batch changed."""
+        by_topic = [
+            kafka.lineages_to_topic(self.store.lineages.changes.batch(batch_id)),
+            kafka.parent_changes_to_topic(self.transitions.parent_changes.batch(batch_id)),
+            kafka.child_transitions_to_topic(self.transitions.child_transitions.batch(batch_id)),
+            kafka.child_sets_to_topic(self.child_sets.changed_in(batch_id), version=batch_id),
+        ]
+        named = (rows.withColumn("topic", F.lit(to)) for to, rows in zip(self._topics, by_topic))
+        return reduce(DataFrame.union, named)
+
+
+class DeliveredLineageService(DeliveryJob, LineageService):
+    """The lineage service for records that come in deliveries, each of which is one batch."""
+
+    reads = DELIVERED_RECORDS
+    position = "record_offset"
 
 
 class LineagePublisher(DeliveryJob):
     """Publishes the lineages that each delivery changed, once they have settled."""
 
-    def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
-        super().__init__(spark, source, output)
+    def __init__(self, spark: SparkSession, source: Source, output: str, **options: Any) -> None:
+        super().__init__(spark, source, output, **options)
         self.store = LineageStore(spark, output)
         self.rejected = BatchLog(spark, f"{output}/rejected", f"{EDGE_LOG.schema}, reason STRING")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         together(
             self.spark,
-            lambda: self.store.apply(batch_id, accepted_updates(batch)),
+            lambda: self.store.apply(batch_id, accepted_updates(batch, self.null_parent)),
             lambda: self.rejected.append(batch_id, rejected_updates(batch)),
         )
 
@@ -88,9 +147,9 @@ class LineagePublisher(DeliveryJob):
 class ParentChangeTracker(DeliveryJob):
     """Logs each change of parent, and the removal and addition that it amounts to."""
 
-    def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
-        super().__init__(spark, source, output)
+    def __init__(self, spark: SparkSession, source: Source, output: str, **options: Any) -> None:
+        super().__init__(spark, source, output, **options)
         self.transitions = TransitionStore(spark, output)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.transitions.apply(batch_id, accepted_updates(batch))
+        self.transitions.apply(batch_id, accepted_updates(batch, self.null_parent))

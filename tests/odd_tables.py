@@ -19,6 +19,7 @@ SCHEMAS = {
     "source_records": dict(
         record_offset=_LONG, record_key=pa.binary(), record_value=pa.binary(), sent_at=_TIME
     ),
+    "source_arrivals": dict(record_offset=_LONG, batch_no=_INT),
     "pair_lines": dict(line_no=_LONG, line=_TEXT),
     "move_requests": dict(request_id=_LONG, child_id=_TEXT, parent_id=_TEXT),
     "child_feed": dict(record_offset=_LONG, parent_id=_TEXT, child_id=_TEXT, is_add=pa.bool_()),
@@ -83,6 +84,7 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
         "nation": [(0, 0), (1, None), (2, 9)],
         "customer": [(0, 0), (1, 1), (2, 2), (3, None), (4, 77), (-5, 0)],
         "orders": [(key, rng.choice([0, 1, 2, 3, 4, -5, 99, None])) for key in range(40)],
+        "source_arrivals": _source_arrivals(rng),
     }
 
 
@@ -144,6 +146,15 @@ def _source_records(rng: random.Random) -> list[tuple]:
     return [(_FIRST_NUMBER + n, *pair, _clock(rng, rng.random())) for n, pair in enumerate(pairs)]
 
 
+def _source_arrivals(rng: random.Random) -> list[tuple]:
+    """Deliveries with gaps. Some records are late or unlisted, and some rows match no record."""
+    return [
+        (_FIRST_NUMBER + number, [0, 2, 5][min(2, number // 190 + (rng.random() < 0.15))])
+        for number in range(600)
+        if rng.random() < 0.97
+    ]
+
+
 def _pair_lines(rng: random.Random) -> list[tuple]:
     tokens = [end for pair in _history(rng) if None not in pair for end in pair]
     lines = ["", " \t ", "dump all", "quit", " a", "a  b", "a   b", "p q\r\n", "p\x0bq\x0cr\ts"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinpath import settings
 from kinpath.functions.ids import ROOT, UNDEFINED
+from kinpath.plans.common_sql import PAIRS, UPDATES
 from kinpath.storage.scratch import materialize
 
 Update = tuple[int, str, str]
@@ -22,7 +23,6 @@ LARGE_INPUT_SETTINGS = {
     settings.HOT_KEY_ROWS.name: 5,
     settings.BUSY_NODE_SPANS.name: 8,
     settings.COMPACT_AFTER_BATCHES.name: 2,
-    settings.REMAINDER_ROWS.name: 0,
 }
 
 _SHORTHAND = {"R": ROOT, "U": UNDEFINED, "null": None}
@@ -46,6 +46,23 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert connection.sql("FROM expected EXCEPT ALL FROM actual").fetchall() == []
 
 
+def assert_updates_quarantined(rejected: DataFrame, data_dir: str) -> None:
+    """Assert that just the rows of the edge log that are no updates are there, with a reason."""
+    others = f"WITH {UPDATES} SELECT seq FROM edge_log EXCEPT SELECT seq FROM updates"
+    assert_matches_sql(rejected.dropna(subset="reason").select("seq").distinct(), others, data_dir)
+
+
+def assert_lines_quarantined(rejected: DataFrame, data_dir: str) -> None:
+    """Assert that just the incomplete lines and the misplaced reserved ids are there."""
+    faults = f"""WITH {PAIRS}
+        SELECT line_no, 'incomplete_line' AS reason FROM tokenized WHERE len(tokens) % 2 = 1
+        UNION ALL
+        SELECT line_no, CASE WHEN child_id IN ('{ROOT}', '{UNDEFINED}') THEN 'reserved_child'
+                             WHEN parent_id = '{UNDEFINED}' THEN 'reserved_parent' END AS reason
+        FROM pairs WHERE reason IS NOT NULL"""
+    assert_matches_sql(rejected.select("line_no", "reason"), faults, data_dir)
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.select(*(columns or rows.columns)).collect()), key=repr)
 

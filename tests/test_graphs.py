@@ -9,10 +9,11 @@ from kinpath.jobs.cycles import replay_refusing_cycles
 from kinpath.operators.components import linked_groups
 from kinpath.operators.cycles import cycle_episodes, cycle_fallout, report_cycles
 from kinpath.operators.edges import current_nodes
+from kinpath.operators.link_cut import ForestNode
 from kinpath.operators.refusals import refused_updates
+from kinpath.operators.strong_groups import strong_groups
 from kinpath.plans import cycles, trees
 from kinpath.plans.changelog_sql import CLEAN_UPDATES
-from kinpath.settings import REMAINDER_ROWS, REPLAY_GROUP_ROWS
 from kinpath.sources.catalog import EDGE_LOG
 from kinpath.storage.tables import Table
 from tests.support import (
@@ -63,15 +64,31 @@ def test_strict_replay_stores_the_accepted_edges(spark, odd_tables, tmp_path):
     assert as_dict(Table(spark, f"{tmp_path}/edges").read(), "child_id", "parent_id") == expected
 
 
-def test_groups_too_large_for_one_task_get_the_same_refusals(spark, configure):
-    configure(REMAINDER_ROWS.name, 0)
-    configure(REPLAY_GROUP_ROWS.name, 5)
-    rng = random.Random(7)
-    tangled = [(rng.choice("abcde"), rng.choice([*"abcde", ROOT])) for _ in range(60)]
+def test_a_large_entangled_log_gets_the_refusals_of_a_sequential_replay(spark, either_size):
+    rng, nodes = random.Random(7), [f"n{n}" for n in range(300)]
+    tangled = [(rng.choice(nodes), rng.choice([*nodes, ROOT])) for _ in range(70_000)]
+    tangled += [("n0", f"outside{rng.randrange(50)}") for _ in range(35_000)]
+    rng.shuffle(tangled)
     log = [(seq, *pair) for seq, pair in enumerate([("p", "q"), ("q", "p"), *tangled])]
     assert rows_of(refused_updates(make_log(spark, log + log[:9]))) == replay_strictly(log)[0]
 
 
+def test_cycles_that_only_lead_into_each_other_are_groups_of_their_own(spark):
+    log = make_log(spark, "a>b b>c c>a c>link link>p p>q q>p q>x x>y y>z z>y y>x z>end")
+    groups = as_dict(strong_groups(log.selectExpr("child_id a", "parent_id b")), value="group_id")
+    members = {"".join(sorted(n for n in groups if groups[n] == each)) for each in groups.values()}
+    assert members - {"link"} == {"abc", "pq", "xyz"}
+
+
+def test_ancestors_are_told_quickly_in_a_deep_forest():
+    chain = [ForestNode() for _ in range(30_000)]
+    for parent, child in zip(chain, chain[1:]):
+        child.move_under(parent)
+    assert all(node.is_below(chain[0]) and not chain[0].is_below(node) for node in chain[1:])
+    chain[100].move_under(None)
+    assert chain[-1].is_below(chain[100]) and not chain[-1].is_below(chain[99])
+
+
 @pytest.mark.parametrize("tables", ALL_TABLES)
 def test_linked_groups_equal_merged_sets(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -11,7 +11,15 @@ from kinpath.sources.catalog import CHILD_FEED, EDGE_LOG, LINEAGE_FEED, PAIR_LIN
 from kinpath.sources.edge_log import load_updates
 from kinpath.state.lineages import LineageStore
 from kinpath.storage.tables import Table
-from tests.support import as_dict, assert_matches_sql, connect, rows_of
+from tests.odd_tables import write_table
+from tests.support import (
+    as_dict,
+    assert_lines_quarantined,
+    assert_matches_sql,
+    assert_updates_quarantined,
+    connect,
+    rows_of,
+)
 
 
 def text_lines(spark, path) -> list[str]:
@@ -28,9 +36,28 @@ def test_a_rebuild_replaces_the_table_and_quarantines(spark, sample_tables, odd_
         main(["rebuild", EDGE_LOG.path_in(data_dir), str(tmp_path)])
     stored = Table(spark, f"{tmp_path}/lineages").read()
     assert_matches_sql(stored, lineages_sql.LINEAGES, odd_tables)
-    rejected = Table(spark, f"{tmp_path}/rejected").read()
-    others = f"SELECT seq FROM edge_log EXCEPT SELECT seq FROM ({changelog_sql.CLEAN_UPDATES})"
-    assert_matches_sql(rejected.where("reason IS NOT NULL").select("seq"), others, odd_tables)
+    assert_updates_quarantined(Table(spark, f"{tmp_path}/rejected").read(), odd_tables)
+
+
+def test_rows_that_land_under_a_merged_delivery_are_merged_next(spark, tmp_path):
+    log, output = tmp_path / "log", str(tmp_path / "store")
+    log.mkdir()
+    files = [
+        [(0, "a", ROOT, None, 1)],
+        [(1, "b", "a", None, 1), (2, "c", "b", None, 2)],
+        [(3, "d", "c", None, 1), (4, "c", None, None, 0), (5, None, "a", None, 2)],
+    ]
+    for number, rows in enumerate(files):
+        write_table(log / f"{number}.parquet", "edge_log", rows)
+        main(["merge", str(log), output, "--null-parent", "ignore"])
+    stored = as_dict(LineageStore(spark, output).lineages.read())
+    assert stored == dict(a=[], b=["a"], c=["a", "b"], d=["a", "b", "c"])
+    assert rows_of(spark.read.parquet(f"{output}/rejected"), "seq", "reason") == [(5, "null_child")]
+
+
+def test_an_import_quarantines_what_it_cannot_take(spark, odd_tables, tmp_path):
+    pair_files.import_lines(spark, PAIR_LINES.path_in(odd_tables), str(tmp_path))
+    assert_lines_quarantined(Table(spark, f"{tmp_path}/rejected").read(), odd_tables)
 
 
 def test_merging_a_delivery_again_changes_nothing(spark, odd_tables, tmp_path):
@@ -72,6 +99,7 @@ def test_loading_the_same_lines_again_leaves_the_table(spark, odd_tables, tmp_pa
     output, lines_path = str(tmp_path), PAIR_LINES.path_in(odd_tables)
     pair_files.store_edges(spark, EDGE_LOG.path_in(odd_tables), output)
     pair_files.merge_lines(spark, lines_path, output)
+    assert_lines_quarantined(Table(spark, f"{output}/rejected").read(), odd_tables)
     files = parquet_files(tmp_path / "edges")
     again = pair_files.merge_lines(spark, lines_path, output)
     assert set(rows_of(again, "outcome")) == {("confirmed",), ("untouched",)}

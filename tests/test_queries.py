@@ -68,6 +68,7 @@ STATEMENTS = {
     feeds.lineage_feed_changes: feeds_sql.FEED_CHANGES,
     feeds.lineage_feed_audit: feeds_sql.LINEAGE_FINDINGS,
     feeds.lineage_feed_repair: feeds_sql.LINEAGE_CORRECTIONS,
+    feeds.lineage_propagation_lag: feeds_sql.LAG_PERIODS,
     feeds.membership_audit: feeds_sql.MEMBERSHIP_FINDINGS,
     cycles.cycle_report: cycles_sql.CYCLE_MEMBERS,
     cycles.cycle_fallout: cycles_sql.NODES_BELOW_CYCLES,
@@ -96,6 +97,8 @@ STATEMENTS = {
     catalog.most_viewed_descendants: catalog_sql.MOST_VIEWED_DESCENDANTS,
     streams.stream_lineage: streams_sql.RECORD_LINEAGES,
     streams.stream_lineage_log: streams_sql.LINEAGE_LOG,
+    streams.stream_cycle_warnings: streams_sql.CYCLE_WARNINGS,
+    streams.stream_topic_publish: streams_sql.DECODED_TOPICS,
     streams.stream_pairs_to_dump: streams_sql.PAIR_DUMP,
     streams.stream_current_edges: streams_sql.RECORD_EDGES,
     streams.stream_parent_changes: streams_sql.TIMELY_PARENT_CHANGES,
@@ -120,11 +123,17 @@ SIZE_DEPENDENT = [
     feeds.child_count_history,
     feeds.lineage_fanout,
     feeds.lineage_feed_audit,
+    feeds.lineage_propagation_lag,
     cycles.cycle_episodes,
     history.lineage_versions,
     history.views_with_past_lineage,
     moves.move_request_check,
     trees.nested_set_numbers,
+    catalog.inherited_owner,
+    catalog.most_viewed_descendants,
+    streams.lineage_tail,
+    streams.stream_children_with_lineage,
+    streams.stream_cycle_warnings,
     streams.stream_cycle_alerts,
     streams.stream_parent_changes,
     streams.stream_child_sets,

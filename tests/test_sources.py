@@ -4,8 +4,8 @@ from datetime import datetime
 
 import pytest
 
+from kinpath.sources import kafka
 from kinpath.sources.catalog import EDGE_LOG, PAIR_LINES, SOURCE_RECORDS
-from kinpath.sources.kafka import lineage_feed_from_topic, lineages_to_topic, records_from_topic
 from kinpath.sources.pair_lines import parse_pairs, read_text, rejected_input
 from kinpath.sources.records import decode_records, rejected_records
 from tests.support import as_dict, make_table, rows_of
@@ -64,14 +64,30 @@ def test_a_log_can_come_in_other_file_formats(spark, tmp_path, file_format):
     assert rows_of(EDGE_LOG.read(spark, f"{tmp_path}/log", file_format)) == rows_of(log)
 
 
-def test_topic_messages_become_updates(spark):
-    schema = "key BINARY, value BINARY, offset BIGINT, timestamp TIMESTAMP"
-    messages = make_table(spark, [(b"b", b"a", 3, SOME_TIME)], schema)
-    assert rows_of(decode_records(records_from_topic(messages))) == [(3, "b", "a")]
+def test_topic_messages_become_updates_in_the_order_of_their_partition(spark):
+    schema = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    rows = [(b"b", b"z", 0, 4), (b"b", b"a", 0, 3), (b"c", b"a", 1, 3)]
+    messages = make_table(spark, [(*row, SOME_TIME) for row in rows], schema)
+    updates = sorted(decode_records(kafka.records_from_topic(messages)).collect())
+    assert len({update.seq for update in updates}) == 3
+    assert [update.parent_id for update in updates if update.child_id == "b"] == ["a", "z"]
+
+
+def test_a_set_that_shrinks_survives_a_topic_in_parts(spark):
+    def messages(version: int, size: int):
+        members = spark.range(size).selectExpr("'é' parent_id", "string(id) child_id")
+        emptied = spark.sql("SELECT '', NULL, 0")
+        sets = members.selectExpr("*", f"{size} AS child_count").union(emptied)
+        return kafka.child_sets_to_topic(sets, version).selectExpr("*", f"{version} AS offset")
+
+    assert messages(0, 5000).count() == 6
+    decoded = kafka.child_sets_from_topic(messages(0, 5000).union(messages(1, 1500)))
+    assert rows_of(decoded) == sorted([("", None), *(("é", str(n)) for n in range(1500))], key=repr)
 
 
 def test_lineages_survive_a_topic(spark):
     rows = [("a", [], "rooted"), ("", ['"', "é"], "rooted"), ("c", None, "cycle")]
     lineages = make_table(spark, rows, "id STRING, lineage ARRAY<STRING>, status STRING")
-    messages = lineages_to_topic(lineages).selectExpr("*", "0L AS offset", "now() AS timestamp")
-    assert as_dict(lineage_feed_from_topic(messages)) == as_dict(lineages)
+    place = "0 AS partition", "0L AS offset", "now() AS timestamp"
+    messages = kafka.lineages_to_topic(lineages).selectExpr("*", *place)
+    assert as_dict(kafka.lineage_feed_from_topic(messages)) == as_dict(lineages)

@@ -15,6 +15,7 @@ from kinpath.operators.lineage import with_ancestors
 from kinpath.plans import feeds_sql, ingest_sql, streams, streams_sql
 from kinpath.plans.common_sql import RECORDS
 from kinpath.sources.edge_log import load_updates
+from kinpath.sources.kafka import lineage_feed_from_topic, lineages_from_topic
 from kinpath.storage.files import Folder
 from kinpath.storage.scratch import materialize
 from kinpath.streaming.alerts import CycleMonitor, MissingParentMonitor
@@ -33,8 +34,17 @@ from kinpath.streaming.lineages import (
     LineageService,
     ParentChangeTracker,
 )
+from kinpath.streaming.sinks import FolderSink, Topics
 from tests.odd_tables import odd_rows, write_table
-from tests.support import as_dict, assert_matches_sql, parse_moves, rows_of
+from tests.support import (
+    as_dict,
+    assert_lines_quarantined,
+    assert_matches_sql,
+    assert_updates_quarantined,
+    make_table,
+    parse_moves,
+    rows_of,
+)
 
 ROWS = odd_rows()
 
@@ -131,6 +141,7 @@ def test_edge_mirror(run_scrambled, odd_tables):
 def test_pair_application(spark, run_scrambled, odd_tables, tmp_path):
     application = run_scrambled(PairApplication, "pair_lines")
     assert_matches_sql(application.dump(), streams_sql.PAIR_DUMP, odd_tables)
+    assert_lines_quarantined(application.intake.rejected.read(), odd_tables)
     published = application.maintenance.store.lineages.changes.read()
     delivered = spark.read.parquet(f"{tmp_path}/out/delivered")
     assert rows_of(delivered, "id", "lineage") == rows_of(published, "id", "lineage")
@@ -219,16 +230,66 @@ def test_deliveries_that_come_together_or_twice(
     source.receive(delivery(4) + delivery(1))
     drain_with_crashes(make_job)
     assert_matches_sql(result(make_job()), sql, odd_tables)
+    assert make_job().late.read().isEmpty()
+    if job_class is LineagePublisher:
+        assert_updates_quarantined(make_job().rejected.read(), odd_tables)
 
 
-def test_a_delivery_in_two_parts_stops_the_job(spark, tmp_path):
+def test_copies_are_ignored_and_rows_that_miss_their_delivery_are_kept(spark, tmp_path):
     source = Source(tmp_path, "edge_log")
-    monitor = MissingParentMonitor(spark, source.path, f"{tmp_path}/out")
-    source.receive(sorted(delivery(0))[:20])
-    monitor.drain()
-    source.receive(sorted(delivery(0))[20:])
-    with pytest.raises(StreamingQueryException, match="with other rows"):
-        monitor.drain()
+    tracker = ParentChangeTracker(spark, source.path, f"{tmp_path}/out")
+    for arrival in [{1: 1, 3: 1}, {1: 1, 2: 1, 3: 1}, {3: 1, 4: 3}, {5: 2, 6: 1}]:
+        source.receive([(seq, f"c{seq}", "p", None, batch_no) for seq, batch_no in arrival.items()])
+        tracker.drain()
+    assert rows_of(tracker.transitions.parent_changes.read(), "seq") == [(1,), (3,), (4,)]
+    assert as_dict(tracker.late.read(), "seq", "reason") == {
+        2: "delivery_already_applied",
+        5: "later_delivery_applied",
+        6: "delivery_already_applied",
+    }
+
+
+def test_the_tail_of_a_topic_with_several_partitions_is_whole(spark, tmp_path):
+    schema = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    for partition in range(2):
+        rows = [(b"a", b'{"lineage": []}', partition, offset, None) for offset in range(3)]
+        make_table(spark, rows, schema).write.parquet(f"{tmp_path}/topic", mode="append")
+        feed = lineage_feed_from_topic(spark.readStream.schema(schema).parquet(f"{tmp_path}/topic"))
+        tail = LineageTail(spark, feed, f"{tmp_path}/out")
+        tail.drain()
+    assert tail.delivered.read().count() == 6
+
+
+def test_a_null_lineage_replaces_a_matched_one(spark, tmp_path):
+    children, lineages = Source(tmp_path, "child_feed"), Source(tmp_path, "lineage_feed")
+    matcher = SetLineageMatcher(spark, children.path, lineages.path, f"{tmp_path}/out")
+    children.receive([(0, "a", "b", True)])
+    for offset, lineage in enumerate([["top"], None]):
+        lineages.receive([(offset, "a", lineage, None)])
+        matcher.drain()
+    assert rows_of(matcher.matches.read()) == [("a", None, 1, 1)]
+
+
+def test_warnings_and_topics_survive_crashes(spark, tmp_path, drain_with_crashes):
+    source, sink = Source(tmp_path, "source_records"), FolderSink(spark, f"{tmp_path}/topics")
+    moves = parse_moves("a>R b>a c>b d>c p>q q>p x>y  a>c c>b y>x y>R q>p b>null")
+    records = [(seq, kid.encode(), above and above.encode(), None) for seq, kid, above in moves]
+
+    def make_job():
+        options = {"sink": sink, "topics": Topics(lineages="paths"), "null_parent": "ignore"}
+        return LineageService(spark, source.path, f"{tmp_path}/out", **options)
+
+    source.receive(records[:7])
+    make_job().drain()
+    source.receive(records[7:])
+    drain_with_crashes(make_job)
+    assert rows_of(make_job().warnings.read()) == [
+        ("a", 7, ["a", "b", "c"], 4, 1),
+        ("q", 5, ["q", "p"], 2, 0),
+    ]
+    published = as_dict(lineages_from_topic(sink.read("paths")))
+    assert published == {**dict.fromkeys("abcdpq"), "x": ["y"], "y": []}
+    assert sink.read(Topics().transitions).count() == 12
 
 
 def test_a_standing_job_from_the_command_line(spark, tmp_path, odd_tables):
