@@ -5,16 +5,21 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage bef
 last return the columns that they were given, further ones included, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinpath.llm.columns import unpack_rows
 from kinpath.llm.decontamination import drop_contaminated
 from kinpath.llm.near_duplicates import drop_near_duplicates
+from kinpath.llm.packing import pack_pieces
 from kinpath.llm.quality import drop_low_quality, fit_line_model
-from kinpath.llm.queries import packing_plan
+from kinpath.llm.queries import PACKING_TOKENIZER, SEQUENCE_LENGTH
 from kinpath.llm.repeated_spans import remove_repeated_spans
-from kinpath.llm.sources import BENCHMARK, DOCUMENTS, LABELS
+from kinpath.llm.sources import BENCHMARK, DOCUMENTS, LABELS, vocabulary_file
+from kinpath.llm.tokens import tokenize_pieces
+from kinpath.session import session_builder
 from kinpath.storage.scratch import materialize
 
 
@@ -52,8 +57,12 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in sequences of 2,048; a null text is an end token alone."""
-    return packing_plan(docs)
+    """Cut every row into pieces of token ``ids``, and place those in sequences of 2,048.
+
+    A null text is an end token alone. ``assemble_sequences`` joins the pieces of each sequence.
+    """
+    pieces = tokenize_pieces(docs, vocabulary_file(PACKING_TOKENIZER), SEQUENCE_LENGTH)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
 
 
 STAGES = [
@@ -71,3 +80,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    run(spark, arguments.input).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
