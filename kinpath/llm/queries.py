@@ -84,11 +84,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 2,048 tokens."""
-    return packing_plan(DOCUMENTS.load(spark, data_dir))
-
-
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """The packed pieces of ``documents``, with a checksum in place of each one's ids."""
+    documents = DOCUMENTS.load(spark, data_dir)
     pieces = tokenize_pieces(documents, vocabulary_file(PACKING_TOKENIZER), SEQUENCE_LENGTH)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
