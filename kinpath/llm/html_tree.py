@@ -35,14 +35,17 @@ _ENDS = {
 
 # Words in a class, an id or a role that name something other than the article.
 _CLUTTER_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus "
-    "footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "ad adbox ads adsense adslot advert advertisement advertising adverts alertdialog announcement "
+    "aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright dialog discussion disqus foot footer gdpr header login masthead menu "
+    "menubar modal nav navbar navigation newsletter notice notices notification pager pagination "
+    "popup promo rail related replies reply search share sharing side sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
+)
+# Classes that begin so describe the article itself, its layout or its topic.
+_DESCRIPTIVE = tuple(
+    "has- with- no- tag- category- article-header entry-header post-header".split()
 )
-# Classes that begin so describe the layout or the topic of the element that they are on.
-_DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
 
 _TOKEN = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -59,10 +62,10 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Block(NamedTuple):
-    """Text between two block boundaries, and how many of its characters are in links."""
+    """Text between two block boundaries, and the length of each linked run in it."""
 
     text: str
-    link_chars: int
+    links: list[int]
     element: Element
 
 
@@ -77,7 +80,7 @@ class Element:
         values = _attributes(attributes) if attributes else {}
         self.tag = tag
         self.role = values["role"] if values.get("role") in ("article", "main") else tag
-        self.is_labelled_clutter = bool(values) and _labels_clutter(values)
+        self.is_labelled_clutter = bool(values) and _labels_clutter(tag, values)
         self.first = self.stop = first
         self.landmarks = {self.role} & {"article", "main", "h1"}
         self.hasher = xxhash.xxh3_64(f"<{tag}>")
@@ -102,8 +105,10 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
 
 
-def _labels_clutter(values: dict[str, str]) -> bool:
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+def _labels_clutter(tag: str, values: dict[str, str]) -> bool:
+    # The id of a heading only repeats its text.
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(values.get(name, "") for name in naming).split()
     words = _NAME_WORD.findall(" ".join(n for n in names if not n.startswith(_DESCRIPTIVE)))
     return (
         any(word.lower() in _CLUTTER_WORDS for word in words)
@@ -121,7 +126,7 @@ class Page:
         self._open = [Element("body", "", None, 0)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._link_chars = 0
+        self._links: list[int] = []
         for _, closing, tag, attributes, text in _TOKEN.findall(html.removeprefix("\ufeff")):
             if text:
                 self._read(text)
@@ -143,7 +148,8 @@ class Page:
         if "muted" not in inside:
             text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
             self._parts.append(text)
-            self._link_chars += len(text.strip()) if "a" in inside else 0
+            if "a" in inside:
+                self._links.append(len(text.strip()))
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -181,6 +187,6 @@ class Page:
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(text, self._link_chars, self._block))
+                self.blocks.append(Block(text, self._links, self._block))
                 self._block.hasher.update(f"{text}\n")
-            self._parts, self._link_chars = [], 0
+            self._parts, self._links = [], []

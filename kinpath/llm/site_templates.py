@@ -1,5 +1,6 @@
 """Extracting the main text of pages by removing what the pages of their host have in common."""
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -17,7 +18,7 @@ from kinpath.storage.scratch import keeps_only_result, materialize
 
 _CLUTTER_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _PROSE_TAGS = HEADINGS | set("blockquote dd dt li p pre td th".split())
-_MAX_LINK_SHARE = 0.7
+_MAX_LINK_SHARE = 0.6
 
 # Counted once for every page, beside its subtrees. Their hashes are never negative.
 _ANY_PAGE = -1
@@ -137,8 +138,8 @@ class _Sizes:
     """How many characters an element holds in the blocks that are not ``gone``."""
 
     def __init__(self, page: Page, gone: list[bool]) -> None:
-        sizes = (0 if out else len(block.text) for block, out in zip(page.blocks, gone))
-        self._before = [0, *accumulate(sizes)]
+        self.of = [0 if out else len(block.text) for block, out in zip(page.blocks, gone)]
+        self._before = [0, *accumulate(self.of)]
         self.total = self._before[-1]
 
     def __call__(self, element: Element) -> int:
@@ -178,21 +179,41 @@ def _is_stray(block: Block) -> bool:
     """Whether a block is a byline in an article's header, or mostly links outside an article."""
     if "article" in block.element.inside:
         return "header" in block.element.inside and block.element.tag not in HEADINGS
-    return block.link_chars > _MAX_LINK_SHARE * len(block.text) and block.element.tag != "h1"
+    is_one_link = len(block.links) == 1 and block.element.tag in {*HEADINGS, "p"}
+    return sum(block.links) > _MAX_LINK_SHARE * len(block.text) and not is_one_link
 
 
 def _main_elements(page: Page, size: _Sizes) -> list[Element]:
-    """The articles, or else the main element, or else what holds the title and half of the text."""
+    """The elements that are marked as articles, or else the one that looks like it."""
     left = [element for element in page.elements if size(element)]
     if articles := [element for element in left if element.role == "article"]:
         articles = [article for article in articles if "h1" in article.landmarks] or articles
         longest = max(map(size, articles))
         return [article for article in articles if 4 * size(article) >= longest]
-    if mains := [element for element in left if element.role == "main"]:
-        return mains
-    title = next((element for element in left if element.tag == "h1"), None)
-    for element in left if title else ():
-        holds_title = element.first <= title.first < element.stop
-        if holds_title and 2 * (size(element) - size(title)) > size.total - size(title):
-            return [element]
-    return left[-1:]
+    frames = [element for element in left if element.role == "main"] or left[-1:]
+    return [_titled_part(page, max(frames, key=size), size)] if frames else []
+
+
+def _titled_part(page: Page, frame: Element, size: _Sizes) -> Element:
+    """The least part of ``frame`` with its longest run of paragraphs and the title above that.
+
+    It must hold half of the text, or twice what any container outside it does. Without a title,
+    nothing tells where the article begins, and the whole frame stays.
+    """
+    own: Counter[Element] = Counter()
+    blocks = [(at, page.blocks[at].element) for at in range(frame.first, frame.stop) if size.of[at]]
+    for at, element in blocks:
+        own[element.outer_block if element.tag in _PROSE_TAGS else element] += size.of[at]
+    (part, _), *rivals = own.most_common()
+    last_of_rank = {e.tag: at for at, e in blocks if e.tag in HEADINGS and at < part.stop}
+    if not last_of_rank:
+        return frame
+    title, rivals = last_of_rank[min(last_of_rank)], rivals[::-1]
+    while size(part) < size(frame):
+        while rivals and part.first <= rivals[-1][0].first and rivals[-1][0].stop <= part.stop:
+            rivals.pop()
+        stands_out = 2 * size(part) > size(frame) or size(part) >= 2 * rivals[-1][1]
+        if part.first <= title and part.stop - part.first > 1 and stands_out:
+            return part
+        part = part.outer_block
+    return frame

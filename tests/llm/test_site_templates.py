@@ -23,6 +23,10 @@ LAYOUTS = {
     f"<p hidden>no<p>{BODY}<span class='ad'>Buy</span><button>Like</button>": BODY,
     f"<div><a href=/>Home</a> <a href=/b/>Blog</a></div><p><a>See</a> {BODY}": f"See {BODY}",
     f"<form><div class=has-sidebar><h1>T</h1><p>{BODY}</div><div>Buy</div></form>": f"T\n{BODY}",
+    f"<div><h2>T</h2><p>{BODY}</div><div>{'<div>Nice post, thanks!</div>' * 20}": f"T\n{BODY}",
+    f"<main><div><div><h1>T</h1></div><div><p>{BODY}</div></div><div>Buy</div>": f"T\n{BODY}",
+    f"<div><h1>T</h1><p>{BODY}</div>" + f"<div><p>{BODY}</div>" * 2: "T" + f"\n{BODY}" * 3,
+    f"<h2 id=comments>T</h2><p><a>Link</a><p><a>One</a> <a>Two</a><p>{BODY}": f"T\nLink\n{BODY}",
     f"<nav>Home<article><h1>T</h1><p>{BODY}</article>": f"T\n{BODY}",
     f"<article><header><h1>T</h1>By me</header><p>{BODY}<aside>Also</aside><p><a>Source</a>"
     "<article>First!</article></article><div>Buy</div>": f"T\n{BODY}\nSource",
