@@ -1,12 +1,16 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 from collections.abc import Iterator
+from itertools import compress
+from operator import not_
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from kinpath.llm.words import (
     WordMemo,
@@ -22,11 +26,11 @@ from kinpath.llm.words import (
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
-_WORDS_PER_CALL = 64
-_SEPARATOR = " \x01 "
-_NO_ID = 0xFFFFFFFF
+_WORDS_PER_CALL = 512
+# The Latin, Greek and Cyrillic letters, none of which combines with a neighbour.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 # A tokenizer that encodes this text as it does its words is taken to ignore white space.
-_PROBE = " It's  a\ttest,\r\nisn't it?! Été.\x0b12.5% (a+b)\x0c--end. "
+_PROBE = " It's  a\ttest,\r\nisn't it?! Été.\x0b12.5% (a+b)\x0c--ΟΔΟΣ snake_case end. "
 
 
 def tokenize_pieces(
@@ -71,38 +75,70 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._plain = _PlainWordEncoder(self._tokenizer)
         self._memo = WordMemo(self._encode_words)
-        self._separator, probe = self._encode_texts([_SEPARATOR, _PROBE])
-        self._by_word = len(self._separator) == 1
-        self._by_word &= np.array_equal(self.encode(pa.array([_PROBE]))[0], probe)
+        added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        self._ends_word = np.isin(np.arange(256), [ord(c) for c in punctuation if c not in added])
+        (probe,) = _encode(self._tokenizer, [_PROBE])
+        self._by_word = np.array_equal(self._encode_by_word(pa.array([_PROBE]))[0], probe)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where those of each text lie."""
-        if not self._by_word:
-            each = self._encode_texts([raw.decode(errors="replace") for raw in as_bytes(texts)])
-            return np.concatenate(each), bounds_of([len(ids) for ids in each])
-        words = Words(texts, breaks=_before_punctuation)
+        if self._by_word:
+            return self._encode_by_word(texts)
+        each = _encode(self._tokenizer, [raw.decode(errors="replace") for raw in as_bytes(texts)])
+        return np.concatenate(each), bounds_of([len(ids) for ids in each])
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(texts, breaks=self._before_punctuation)
         encoded = pa.array(self._memo(words.vocabulary), pa.large_binary())
         data, by_word = join_bytes(encoded.take(words.ids))
         return data.view(ID_TYPE), by_word[words.bounds] // ID_TYPE.itemsize
 
-    def _encode_texts(self, texts: list[str]) -> list[np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+    def _before_punctuation(self, data: np.ndarray) -> np.ndarray:
+        """Where punctuation follows an ASCII letter, and would make it a different word."""
+        is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+        places = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & (data[1:] != 0x20)) + 1
+        return places[self._ends_word[data[places]]]
+
+    def _encode_words(self, raws: list[bytes]) -> list[bytes]:
+        words = b" ".join(raws).decode(errors="replace").split(" ") if raws else []
+        is_plain = list(map(self._plain.letters.issuperset, words))
+        plain = self._plain.encode(list(compress(words, is_plain)))
+        others = map(bytes, _encode(self._tokenizer, list(compress(words, map(not_, is_plain)))))
+        return [next(plain if chosen else others) for chosen in is_plain]
+
+
+class _PlainWordEncoder:
+    """Hands words of ``letters`` straight to a tokenizer's model, past its costlier first steps.
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        """Calls cost more than words do, so several are encoded at once, with a separator."""
+    It learns from the tokenizer what those steps make of each letter. There are no such letters
+    unless the model marks the ends of words, by which the ids of many words are told apart.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
+        self._spellings: dict[int, str] = {}
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if suffix and tokenizer.normalizer and tokenizer.pre_tokenizer:
+            tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+            self._is_last = np.array([token.endswith(suffix) for token in tokens])
+            for letter in _LETTERS:
+                normalised = tokenizer.normalizer.normalize_str(f"a{letter}a")
+                (spelled, _), *more = tokenizer.pre_tokenizer.pre_tokenize_str(normalised)
+                if not more:
+                    self._spellings[ord(letter)] = spelled[1:-1]
+        self.letters = frozenset(map(chr, self._spellings))
+
+    def encode(self, words: list[str]) -> Iterator[bytes]:
         for at in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[at : at + _WORDS_PER_CALL]]
-            (ids,) = self._encode_texts([_SEPARATOR.join(some)])
-            ids[ids == self._separator[0]] = _NO_ID
-            each = ids.tobytes().split(_NO_ID.to_bytes(ID_TYPE.itemsize, "little"))
-            # A word that holds the separator makes too many parts.
-            yield from each if len(each) == len(some) else map(bytes, self._encode_texts(some))
-
-
-def _before_punctuation(data: np.ndarray) -> np.ndarray:
-    """Where a full stop or a comma follows an ASCII letter, which would make it another word."""
-    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    before = data[marks - 1] | 0x20
-    return marks[(before >= ord("a")) & (before <= ord("z"))]
+            spelled = " ".join(words[at : at + _WORDS_PER_CALL]).translate(self._spellings)
+            (ids,) = _encode(self._bare, [spelled])
+            bounds = np.append(0, np.flatnonzero(self._is_last[ids]) + 1)
+            yield from as_bytes(cut_bytes(ids, bounds * ID_TYPE.itemsize))
+
+
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]

@@ -122,9 +122,11 @@ class WordMemo:
     def __call__(self, words: list[bytes]) -> list[bytes]:
         if self._size > _MEMO_BYTES:
             self._known, self._size = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        values = list(self._compute(new))
-        known.update(zip(new, values, strict=True))
-        self._size += sum(map(len, new)) + sum(map(len, values)) + len(new) * _MEMO_ENTRY_OVERHEAD
-        return [known[word] for word in words]
+        values = list(map(self._known.get, words))
+        missing = [place for place, value in enumerate(values) if value is None]
+        new = [words[place] for place in missing]
+        computed = list(self._compute(new))
+        for place, word, value in zip(missing, new, computed, strict=True):
+            values[place] = self._known[word] = value
+        self._size += sum(map(len, new + computed)) + len(new) * _MEMO_ENTRY_OVERHEAD
+        return values
