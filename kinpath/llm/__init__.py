@@ -7,7 +7,12 @@ documents
 pages
     ``page_id, url, html``. Null html counts as empty. Ids may be null or repeated.
 
-An operator that adds columns to its input replaces any that have the same names.
+These cases have the same result everywhere; each operator's docstring adds those of its own:
+
+- An empty table gives an empty table with the usual columns.
+- A text is processed whole, however long. A task's memory follows its longest text.
+- Further columns never affect a result, whatever their names. An operator that returns "every row"
+  passes them on, and replaces those that are named like a column that it adds.
 """
 
 import sys

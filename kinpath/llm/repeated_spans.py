@@ -38,7 +38,7 @@ class SpanRule:
 
 
 def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Every row, with the sentences cut from ``text`` that lie in a span that occurred before.
+    """Every row, without the sentences of its ``text`` that lie in a span that occurred before.
 
     Adds ``removed_spans``, the ``start`` and ``end`` of each cut in code points of the original
     text, and ``n_removed_chars``. An ``n_chars`` column is brought up to date where text is cut.
