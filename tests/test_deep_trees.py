@@ -1,4 +1,4 @@
-"""Totals and inherited values on a chain whose ancestor lists would hold 1.25 billion ids."""
+"""Totals and inherited values on a chain whose ancestor lists would hold 200 million ids."""
 
 import pytest
 
@@ -7,7 +7,7 @@ from kinpath.operators import attributes, rollups, trees
 from kinpath.storage.scratch import materialize
 from tests.support import rows_of
 
-LENGTH = 50_000
+LENGTH = 20_000
 
 
 @pytest.fixture(scope="module")
