@@ -59,11 +59,10 @@ def merge_deliveries(
     if through is not None:
         log = log.where(f"batch_no <= {through}")
 
-    def apply(batch_id: int) -> None:
-        parts = merged.batch(batch_id)
-        deliveries = [batch_no for (batch_no,) in parts.select("batch_no").distinct().collect()]
-        due = log.where(F.col("batch_no").isin(deliveries))
-        rows = table_join(due, parts, ["file", "batch_no"], "left_semi")
+    def apply(batch_id: int, parts: DataFrame) -> None:
+        noted = merged.append_measured(batch_id, parts, deliveries="collect_set(batch_no)")
+        due = log.where(F.col("batch_no").isin(noted["deliveries"]))
+        rows = table_join(due, merged.batch(batch_id), ["file", "batch_no"], "left_semi")
         together(
             spark,
             lambda: store.apply(batch_id, accepted_updates(rows, null_parent)),
@@ -74,12 +73,11 @@ def merge_deliveries(
     last = next(merged.newest_ids(), -1)
     written = (store.edges.changes, store.lineages.changes, rejected)
     if last >= 0 and not all(table.has(last) for table in written):
-        apply(last)
+        apply(last, merged.batch(last))
     unseen = log.select("file", "batch_no").distinct()
     if last < 0 or (unseen := rows_missing(unseen, merged.read().drop(BATCH_ID))) is not None:
         last += 1
-        merged.append(last, unseen)
-        apply(last)
+        apply(last, unseen)
     return store.changes_in(last)
 
 

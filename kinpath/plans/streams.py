@@ -24,7 +24,8 @@ from kinpath.sources.catalog import (
 )
 from kinpath.sources.edge_log import load_updates
 from kinpath.sources.records import with_deliveries
-from kinpath.storage.scratch import materialize, scratch_path
+from kinpath.state.keyed import KeyedTable
+from kinpath.storage.scratch import scratch_path
 from kinpath.streaming.alerts import CycleMonitor, MissingParentMonitor
 from kinpath.streaming.application import PairApplication
 from kinpath.streaming.eager import EagerLineagePublisher
@@ -188,7 +189,9 @@ def stream_closure_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_view_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily view totals of every category and its ancestors, kept as the views stream in."""
-    hierarchy = materialize(with_ancestors(current_nodes(load_updates(spark, data_dir))))
+    placed = with_ancestors(current_nodes(load_updates(spark, data_dir)))
+    hierarchy = KeyedTable(spark, scratch_path(spark, "hierarchy"), placed.schema, ["id"])
+    hierarchy.sync(placed)
     inbox = Inbox.in_order(CATEGORY_VIEWS.load(spark, data_dir), "view_id")
     rollup = ViewRollup(spark, inbox.path, scratch_path(spark, "rollup"), hierarchy)
     replay(rollup.drain, inbox)

@@ -34,13 +34,15 @@ class LineageStore:
 
     def apply(self, batch_id: int, updates: DataFrame) -> None:
         """Merge a batch of updates and publish the settled lineages that are new or different."""
+        if self.lineages.changes.has(batch_id) and self.edges.changes.has(batch_id):
+            return
         if self.lineages.is_unwritten(batch_id):
             together(
                 self._spark,
                 lambda: self.edges.merge(batch_id, updates),
                 lambda: self.lineages.upsert(batch_id, build_lineages(updates)),
             )
-        elif not self.lineages.changes.has(batch_id):
+        else:
             self.lineages.upsert(batch_id, with_status(self._changed(batch_id, updates)))
         self._list_by_ancestor(self.lineages.snapshots.newest())
 

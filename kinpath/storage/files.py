@@ -6,24 +6,24 @@ import re
 import uuid
 from collections.abc import Callable
 
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
     """A folder on whichever file system its path names."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, files: JavaObject | None = None) -> None:
         self._spark = spark
         self.path = str(path)
         self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = files or self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _java(self, name: str) -> JavaClass:
         return JavaClass(name, self._spark.sparkContext._gateway._gateway_client)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self.path}/{name}")
+        return Folder(self._spark, f"{self.path}/{name}", self._files)
 
     @property
     def uri(self) -> str:

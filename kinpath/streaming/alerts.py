@@ -63,7 +63,7 @@ class CycleMonitor(DeliveryJob):
             return
         members = cycle_members(suspects)
         conditions = (
-            members.unionByName(self._alerts.versions(batch_id), allowMissingColumns=True)
+            members.unionByName(self._alerts.near(suspects, batch_id), allowMissingColumns=True)
             .groupBy("id")
             .agg(
                 F.expr("count(cycle_id) > 0 AS is_on"),

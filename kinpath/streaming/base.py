@@ -105,8 +105,10 @@ class DeliveryJob(UpdateJob):
             rows = batch.where(f"batch_no = {batch_no}")
             is_in_turn = batch_no >= next(self._received.newest_ids(), batch_no)
             if self._received.has(batch_no):
-                unseen = rows.join(self._received.batch(batch_no), self.position, "left_anti")
+                received = self._received.batch(batch_no)
+                unseen = rows.join(received, self.position, "left_anti")
                 late.append(unseen.selectExpr("*", "'delivery_already_applied' AS reason"))
+                rows = rows.join(received, self.position, "left_semi")
             elif not is_in_turn:
                 late.append(rows.selectExpr("*", "'later_delivery_applied' AS reason"))
             if is_in_turn:

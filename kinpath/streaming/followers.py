@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from kinpath.functions.ids import UNDEFINED
 from kinpath.functions.lineages import dump_line
 from kinpath.functions.times import utc_date
-from kinpath.operators.joins import rows_near
 from kinpath.operators.latest import aggregate_by
 from kinpath.parallel import together
 from kinpath.sources.catalog import CATEGORY_VIEWS, CHILD_FEED, LINEAGE_FEED
@@ -160,16 +159,16 @@ class AncestorIndexer(StreamJob):
 class ViewRollup(StreamJob):
     """Keeps in ``totals`` the daily views of each category together with everything below it.
 
-    ``hierarchy`` is a stored table of ``id, ancestors``. Each view counts once, however late.
+    ``hierarchy`` holds the ``ancestors`` of each ``id``. Each view counts once, however late.
     """
 
     reads = CATEGORY_VIEWS
 
     def __init__(
-        self, spark: SparkSession, source: Source, output: str, hierarchy: DataFrame
+        self, spark: SparkSession, source: Source, output: str, hierarchy: KeyedTable
     ) -> None:
         super().__init__(spark, source, output)
-        self._hierarchy = hierarchy.selectExpr("id", "ancestors")
+        self._hierarchy = hierarchy
         self._counted = _SeenNumbers(spark, f"{output}/counted", "view_id")
         total_schema = "id STRING, view_day DATE, total_views BIGINT"
         self.totals = KeyedTable(spark, f"{output}/totals", total_schema, ["id", "view_day"])
@@ -183,7 +182,7 @@ class ViewRollup(StreamJob):
             self._counted.unseen(batch_id, views)
             .groupBy("id", "view_day")
             .count()
-            .join(rows_near(self._hierarchy, views, ["id"]), "id")
+            .join(self._hierarchy.lookup(views.select("id").distinct()), "id")
             .selectExpr("explode(array_append(ancestors, id)) AS id", "view_day", "count")
             .groupBy("id", "view_day")
             .agg(F.expr("sum(count) AS count"))

@@ -16,8 +16,8 @@ from kinpath.plans import feeds_sql, ingest_sql, streams, streams_sql
 from kinpath.plans.common_sql import RECORDS
 from kinpath.sources.edge_log import load_updates
 from kinpath.sources.kafka import lineage_feed_from_topic, lineages_from_topic
+from kinpath.state.keyed import KeyedTable
 from kinpath.storage.files import Folder
-from kinpath.storage.scratch import materialize
 from kinpath.streaming.alerts import CycleMonitor, MissingParentMonitor
 from kinpath.streaming.application import PairApplication
 from kinpath.streaming.eager import EagerLineagePublisher
@@ -183,8 +183,10 @@ def test_child_set_keeper_publishes_each_set_as_it_ends_up(run_scrambled, odd_ta
     assert_matches_sql(last, feeds_sql.CHILD_SETS, odd_tables)
 
 
-def test_view_rollup(spark, run_scrambled, odd_tables, either_size):
-    hierarchy = materialize(with_ancestors(current_nodes(load_updates(spark, odd_tables))))
+def test_view_rollup(spark, run_scrambled, odd_tables, tmp_path, either_size):
+    placed = with_ancestors(current_nodes(load_updates(spark, odd_tables)))
+    hierarchy = KeyedTable(spark, f"{tmp_path}/hierarchy", placed.schema, ["id"])
+    hierarchy.sync(placed)
     rollup = run_scrambled(ViewRollup, "category_views", hierarchy)
     assert_matches_sql(rollup.totals.read(), streams_sql.DAILY_VIEW_TOTALS, odd_tables)
 
