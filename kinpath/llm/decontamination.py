@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from kinpath.llm.columns import PLAIN_WORD, plain_words, unpack_rows
-from kinpath.llm.words import as_bytes, slices
+from kinpath.llm.words import as_bytes, slices, use_small_batches
 from kinpath.storage.scratch import materialize, measure
 
 _WORD = re.compile(PLAIN_WORD)
@@ -43,6 +43,7 @@ def find_contamination(
     about 50 times their bytes in every task, so windows beyond ``automaton_bytes`` are dealt to
     further automata, at one more pass over the documents each and with the same result.
     """
+    use_small_batches(documents)
     windows, size = measure(
         _windows(benchmark, window), bytes="coalesce(sum(octet_length(words) + 8), 0)"
     )

@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinpath.llm.lattice import Lattice, PieceTrie
-from kinpath.llm.words import SLICE_BYTES, WordMemo, Words, as_bytes, owners_of, slices
+from kinpath.llm.words import (
+    SLICE_BYTES,
+    WordMemo,
+    Words,
+    as_bytes,
+    owners_of,
+    slices,
+    use_small_batches,
+)
 from kinpath.storage.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -94,11 +102,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("lang_pred STRING, score DOUBLE")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scores = WordMemo(lambda words: map(np.ndarray.tobytes, model.score_words(words)))
+        memo = WordMemo()
         limit = min(SLICE_BYTES, 16 * SLICE_BYTES // len(model.languages))
         for batch in batches:
-            yield from (_identify(batch[part], model, scores) for part in slices(batch, limit))
+            yield from (_identify(batch[part], model, memo) for part in slices(batch, limit))
 
+    use_small_batches(documents)
     found = identify(F.when(_has_letter(), F.col("text")))
     return documents.withColumns({name: found[name] for name in ("lang_pred", "score")})
 
@@ -111,9 +120,10 @@ def _lattice(trie: PieceTrie, words: list[bytes]) -> Lattice:
     return Lattice(trie, [b" " + word for word in words])
 
 
-def _identify(texts: pa.Array, model: LanguageModel, scores: WordMemo) -> pa.Array:
+def _identify(texts: pa.Array, model: LanguageModel, memo: WordMemo) -> pa.Array:
     words = Words(texts)
-    by_word = np.frombuffer(b"".join(scores(words.vocabulary))).reshape(-1, len(model.languages))
+    scores = memo.get(words.vocabulary, lambda new: map(np.ndarray.tobytes, model.score_words(new)))
+    by_word = np.frombuffer(b"".join(scores)).reshape(-1, len(model.languages))
     text = owners_of(words.bounds)
     totals = np.array([np.bincount(text, column[words.ids], len(texts)) for column in by_word.T])
     posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)

@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinpath.llm.line_crf import ChainCrf
-from kinpath.llm.words import MULTIPLIERS, Words, cut_bytes, owners_of, slices, sum_between
+from kinpath.llm.words import (
+    MULTIPLIERS,
+    Words,
+    cut_bytes,
+    owners_of,
+    slices,
+    sum_between,
+    use_small_batches,
+)
 
 # The characters that count as symbols, other marks that are rare in prose, and those that end it.
 SYMBOLS = "#*$%&|<>"
@@ -75,6 +83,7 @@ def judge_quality(
     zeros throughout and is not kept. Each row is judged by its text alone, so ids and repeated rows
     do not matter.
     """
+    use_small_batches(documents)
     verdict = _verdict(model, rules)
     return documents.withColumns({name: verdict[name] for name in _VERDICT})
 
@@ -85,6 +94,7 @@ def drop_low_quality(
     rules: QualityRules = QualityRules(),
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, unchanged."""
+    use_small_batches(documents)
     return documents.where(_verdict(model, rules)["kept"])
 
 

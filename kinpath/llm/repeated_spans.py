@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinpath.llm.columns import document_key, keyed_rows, unpack_rows
-from kinpath.llm.words import MULTIPLIERS, Words, slices
+from kinpath.llm.words import MULTIPLIERS, Words, slices, use_small_batches
 from kinpath.operators.joins import skew_join
 from kinpath.storage.scratch import keeps_only_result, materialize
 
@@ -72,6 +72,7 @@ def repeated_ranges(documents: DataFrame, rule: SpanRule) -> DataFrame:
         for batch in batches:
             yield from (_spans(batch[part], rule) for part in slices(batch["text"]))
 
+    use_small_batches(documents)
     spans = materialize(documents.select(document_key(), "text").mapInArrow(hash_spans, _SPANS))
     rank = f"IF(key.unnamed, {_LAST_RANK}, key.doc_id)"
     fresh = spans.where("NOT seen_in_text").drop("seen_in_text")

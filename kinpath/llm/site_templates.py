@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kinpath.llm.columns import url_host
 from kinpath.llm.html_tree import HEADINGS, Block, Element, Page
-from kinpath.llm.words import as_bytes, slices
+from kinpath.llm.words import as_bytes, slices, use_small_batches
 from kinpath.operators.joins import skew_join, table_join
 from kinpath.storage.scratch import keeps_only_result, materialize
 
@@ -80,6 +80,7 @@ def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
         for htmls in (batch[part] for batch in batches for part in slices(batch)):
             yield pa.array([_outline(page) for page in _parse(htmls)])
 
+    use_small_batches(pages)
     hosted = pages.select(url_host("url").alias("host"), "html").where("host != ''")
     counts = materialize(
         hosted.withColumn("page", outline("html"))

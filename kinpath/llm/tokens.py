@@ -21,6 +21,7 @@ from kinpath.llm.words import (
     join_bytes,
     owners_of,
     slices,
+    use_small_batches,
 )
 
 ID_TYPE = np.dtype("<u4")
@@ -65,6 +66,7 @@ def tokenize_pieces(
                 }
             )
 
+    use_small_batches(documents)
     return documents.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(tokenize, _PIECES)
 
 
@@ -76,7 +78,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._plain = _PlainWordEncoder(self._tokenizer)
-        self._memo = WordMemo(self._encode_words)
+        self._memo = WordMemo()
         added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
         self._ends_word = np.isin(np.arange(256), [ord(c) for c in punctuation if c not in added])
         (probe,) = _encode(self._tokenizer, [_PROBE])
@@ -91,7 +93,7 @@ class TextEncoder:
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts, breaks=self._before_punctuation)
-        encoded = pa.array(self._memo(words.vocabulary), pa.large_binary())
+        encoded = pa.array(self._memo.get(words.vocabulary, self._encode_words), pa.large_binary())
         data, by_word = join_bytes(encoded.take(words.ids))
         return data.view(ID_TYPE), by_word[words.bounds] // ID_TYPE.itemsize
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kinpath.llm.seekable_zstd import SeekableReader, SeekableWriter
 from kinpath.llm.warc_records import decode_record, encode_record
-from kinpath.llm.words import slices
+from kinpath.llm.words import slices, use_small_batches
 from kinpath.operators.joins import table_join
 from kinpath.storage.files import Folder
 from kinpath.storage.scratch import materialize, scratch_scope
@@ -131,6 +131,7 @@ class Archive:
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """The rows to encode. Digests are aggregated; pages meet only those that several share."""
+    use_small_batches(pages)
     payloads = pages.selectExpr(
         "bigint(page_id) AS page_id",
         "make_valid_utf8(url) AS url",

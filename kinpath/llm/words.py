@@ -8,17 +8,30 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 # A task works on this much text at a time, however large the batches that it is handed.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Two odd 64-bit multipliers with well-mixed bits, those of the SplitMix64 generator.
 MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
-_MEMO_BYTES = 96 << 20
+_MEMO_BYTES = 64 << 20
 _MEMO_ENTRY_OVERHEAD = 140
 
 
+def use_small_batches(rows: DataFrame) -> None:
+    """Have the session hand Python a slice at a time, unless it has been given a size of its own.
+
+    By default a batch of texts takes up to 64 MB, and a task holds several copies of it outside the
+    heap, where Spark does not account for them.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs begins, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -112,20 +125,25 @@ class Words:
 
 
 class WordMemo:
-    """Remembers a costly function of words during one task, within a fixed amount of memory."""
+    """Remembers a costly function of words during one task, within a fixed amount of memory.
+
+    It does not hold the function. That is often a method of its owner, and the cycle would keep
+    both alive through the worker's next tasks.
+    """
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]]) -> None:
-        self._compute = compute
+    def __init__(self) -> None:
         self._known: dict[bytes, bytes] = {}
         self._size = 0
 
-    def __call__(self, words: list[bytes]) -> list[bytes]:
+    def get(
+        self, words: list[bytes], compute: Callable[[list[bytes]], Iterable[bytes]]
+    ) -> list[bytes]:
         if self._size > _MEMO_BYTES:
             self._known, self._size = {}, 0
         values = list(map(self._known.get, words))
         missing = [place for place, value in enumerate(values) if value is None]
         new = [words[place] for place in missing]
-        computed = list(self._compute(new))
+        computed = list(compute(new))
         for place, word, value in zip(missing, new, computed, strict=True):
             values[place] = self._known[word] = value
         self._size += sum(map(len, new + computed)) + len(new) * _MEMO_ENTRY_OVERHEAD
