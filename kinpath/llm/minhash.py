@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from kinpath.llm.words import Words, bounds_of, owners_of
+from kinpath.llm.words import Words, as_bytes, bounds_of, owners_of
 
 SIGNATURE_TYPE = np.dtype("<u2")
 
@@ -111,15 +111,6 @@ class MinHash:
             pairs, matches, begin = pairs[alive], matches[alive], seen
         return pairs
 
-    def new_in_band(self, signatures: np.ndarray, pairs: np.ndarray, band: int) -> np.ndarray:
-        """Those ``pairs`` that share no earlier band, so that each is examined in one band only."""
-        earlier = np.ascontiguousarray(signatures[:, : band * self.band_rows])
-        for keys in earlier.view(f"S{self.band_rows * SIGNATURE_TYPE.itemsize}").T:
-            if not len(pairs):
-                break
-            pairs = pairs[keys[pairs[:, 0]] != keys[pairs[:, 1]]]
-        return pairs
-
     def similar(self, one: np.ndarray, other: np.ndarray) -> bool:
         """The exact test, on two shingle sets that are not empty."""
         union = len(_distinct(np.concatenate([one, other])))
@@ -127,6 +118,12 @@ class MinHash:
         return denominator * (len(one) + len(other) - union) >= numerator * union
 
 
+def stack_signatures(*columns: pa.Array) -> np.ndarray:
+    """Binary columns of signatures, one after another, as the rows of a matrix."""
+    rows = [signature for column in columns for signature in as_bytes(column)]
+    return np.frombuffer(b"".join(rows), SIGNATURE_TYPE).reshape(len(rows), -1)
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     is_new = np.ones(len(ordered), bool)

@@ -4,8 +4,7 @@
 2. Nodes that share a band of their MinHash signature share a *bucket*, and are candidates.
 3. Each candidate is tested against the most central node of its buckets. That settles a group of
    any number of copies with one test per member.
-4. In the buckets that still hold several groups, all pairs across groups are tested. Buckets are
-   cut into blocks for that, and a task sees two blocks at a time, a *tile*.
+4. In the buckets that still hold several groups, ``tiles`` tests the pairs across groups.
 
 Every test is sequential on the signatures first, and exact on the full sets for what survives.
 """
@@ -19,15 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinpath.llm.columns import doc_id_of, document_key, keyed_rows
-from kinpath.llm.minhash import SIGNATURE_TYPE, MinHash
-from kinpath.llm.words import as_bytes, slices
-from kinpath.operators.components import connected_groups
+from kinpath.llm.minhash import SIGNATURE_TYPE, MinHash, stack_signatures
+from kinpath.llm.tiles import BLOCK_NODES, merge_groups, merge_within_buckets
+from kinpath.llm.words import slices, use_small_batches
 from kinpath.operators.joins import skew_join
-from kinpath.storage.scratch import keeps_only_result, materialize, measure
-
-# A block holds about this many nodes, or fewer if their texts would exceed this many bytes.
-BLOCK_NODES = 256
-_BLOCK_BYTES = 4 << 20
+from kinpath.storage.scratch import keeps_only_result, materialize
 
 
 def near_duplicate_groups(
@@ -59,6 +54,7 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
 @keeps_only_result
 def _keepers(documents: DataFrame, minhash: MinHash, block_nodes: int) -> DataFrame:
     """``key, n_shingles, keeper`` for every row, where the keeper is its group's least key."""
+    use_small_batches(documents)
     texts = documents.select(document_key(), "text")
     sketches = materialize(_sketches(texts, minhash))
     nodes = materialize(
@@ -70,12 +66,11 @@ def _keepers(documents: DataFrame, minhash: MinHash, block_nodes: int) -> DataFr
     members = candidates.selectExpr(
         "node", "node AS group", "set_digest", "buckets", "octet_length(text) AS bytes"
     )
-    members = _merge_groups(members, _links_to_centres(candidates, minhash))
-    seats = _seats_in_tiles(members, block_nodes)
-    members = _merge_groups(members, _links_in_tiles(seats, candidates, minhash))
+    members = merge_groups(members, _links_to_centres(candidates, minhash))
+    members = merge_within_buckets(members, candidates, minhash, block_nodes)
 
     groups = nodes.join(members.select("set_digest", "group"), "set_digest", "left")
-    keepers = groups.selectExpr("set_digest", "coalesce(group, node) AS keeper")
+    keepers = materialize(groups.selectExpr("set_digest", "coalesce(group, node) AS keeper"))
     return skew_join(sketches.drop("signature"), keepers, "set_digest", "left").selectExpr(
         "key", "n_shingles", "coalesce(keeper, key) AS keeper"
     )
@@ -132,7 +127,7 @@ def _links_to_centres(candidates: DataFrame, minhash: MinHash) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-            signatures = _stack(as_bytes(rows["signature"]) + as_bytes(rows["centre_signature"]))
+            signatures = stack_signatures(rows["signature"], rows["centre_signature"])
             pairs = np.arange(len(signatures)).reshape(2, -1).T
             rows = rows.take(minhash.plausible(signatures, pairs)[:, 0])
             sets = (minhash.shingle_sets(rows[name]) for name in ("text", "centre_text"))
@@ -140,110 +135,3 @@ def _links_to_centres(candidates: DataFrame, minhash: MinHash) -> DataFrame:
             yield rows.select(["node", "centre"]).filter(linked)
 
     return paired.mapInArrow(verify, choices.schema).toDF("a", "b")
-
-
-def _merge_groups(members: DataFrame, links: DataFrame) -> DataFrame:
-    links, seen = measure(links, links="count(*)")
-    if not seen["links"]:
-        return members
-    merged = connected_groups(links).toDF("group", "merged")
-    regrouped = skew_join(members, merged, "group", "left")
-    return materialize(regrouped.withColumn("group", F.coalesce("merged", "group")).drop("merged"))
-
-
-def _seats_in_tiles(members: DataFrame, block_nodes: int) -> DataFrame:
-    """``node, group, block, tiles``: in which tiles a node takes part, for each open bucket.
-
-    A bucket's largest group gets blocks of its own, which need not meet each other.
-    """
-    weight = f"least(greatest(bytes, {_BLOCK_BYTES // block_nodes}), {_BLOCK_BYTES})"
-    memberships = members.selectExpr("node", "group", f"{weight} weight", "explode(buckets) bucket")
-    open_buckets = (
-        memberships.groupBy("bucket", "group")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("bucket")
-        .agg(F.expr("max(struct(weight, group)) AS main"), F.sum("weight").alias("total"))
-        .where("total > main.weight")
-        .selectExpr(
-            "bucket",
-            "main.group AS main_group",
-            f"ceil(main.weight / {_BLOCK_BYTES}) AS main_blocks",
-            f"ceil((total - main.weight) / {_BLOCK_BYTES}) AS other_blocks",
-        )
-    )
-    seated = skew_join(memberships, open_buckets, "bucket").selectExpr(
-        "*",
-        "IF(group = main_group, other_blocks + pmod(xxhash64(node), main_blocks),"
-        " pmod(xxhash64(node), other_blocks)) AS block",
-        "other_blocks + IF(group = main_group, 0, main_blocks) AS partners",
-    )
-    tile = "struct(bucket, least(block, other) AS low, greatest(block, other) AS high)"
-    return seated.selectExpr(
-        "node", "group", "block", f"transform(sequence(0, partners - 1), other -> {tile}) AS tiles"
-    )
-
-
-def _links_in_tiles(seats: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links between groups. Texts are fetched only for the nodes of plausible pairs."""
-    seat = ["node", "group", "block", "signature"]
-    signed = seats.join(candidates.select("node", "signature"), "node")
-    listed = signed.select(F.explode("tiles").alias("tile"), *seat)
-
-    def gather(rows: DataFrame) -> DataFrame:
-        others = rows.drop("tile").columns
-        return rows.groupBy("tile").agg(F.sort_array(F.collect_list(F.struct(*others))))
-
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles, all_seats in (batch.columns for batch in batches):
-            involved = np.zeros(len(all_seats.values), bool)
-            for tile, seats, first in zip(tiles, all_seats, all_seats.offsets.to_numpy()):
-                involved[first + _plausible_pairs(tile.as_py(), seats.as_py(), minhash)] = True
-            rows = pa.RecordBatch.from_struct_array(all_seats.values)
-            rows = rows.add_column(0, "tile", tiles.take(all_seats.value_parent_indices()))
-            yield rows.filter(involved)
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile, seats in (row for batch in batches for row in zip(*batch.columns)):
-            pairs = _plausible_pairs(tile.as_py(), seats.as_py(), minhash)
-            groups = seats.values.field("group")
-            sets = minhash.shingle_sets(seats.values.field("text"))
-            links = _spanning_links(pairs, _numbered(groups.to_pylist()), sets, minhash)
-            yield pa.record_batch({"a": groups.take(links[:, 0]), "b": groups.take(links[:, 1])})
-
-    involved = gather(listed).mapInArrow(screen, listed.schema.toNullable())
-    with_texts = involved.join(candidates.select("node", "text"), "node")
-    link = seats.selectExpr("group AS a", "group AS b").schema
-    return gather(with_texts).mapInArrow(verify, link)
-
-
-def _stack(signatures: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(signatures), SIGNATURE_TYPE).reshape(len(signatures), -1)
-
-
-def _numbered(keys: list[dict]) -> np.ndarray:
-    numbers: dict[tuple, int] = {}
-    return np.array([numbers.setdefault(tuple(key.values()), len(numbers)) for key in keys])
-
-
-def _plausible_pairs(tile: dict, seats: list[dict], minhash: MinHash) -> np.ndarray:
-    """The pairs of seats that are this tile's to examine and that pass the sequential test."""
-    groups = _numbered([seat["group"] for seat in seats])
-    wanted = groups[:, None] < groups
-    if tile["low"] != tile["high"]:
-        blocks = np.array([seat["block"] for seat in seats])
-        wanted &= blocks[:, None] != blocks
-    signatures = _stack([seat["signature"] for seat in seats])
-    pairs = minhash.new_in_band(signatures, np.argwhere(wanted), tile["bucket"] % minhash.bands)
-    return minhash.plausible(signatures, pairs)
-
-
-def _spanning_links(
-    pairs: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], minhash: MinHash
-) -> np.ndarray:
-    """The pairs that pass the exact test, but for those that others have already connected."""
-    links = []
-    for one, other in pairs.tolist():
-        if groups[one] != groups[other] and minhash.similar(sets[one], sets[other]):
-            groups = np.where(groups == groups[other], groups[one], groups)
-            links.append((one, other))
-    return np.array(links, np.int64).reshape(-1, 2)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from kinpath.llm import tiles
 from kinpath.llm.minhash import MinHash
 from kinpath.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import make_documents, prose, with_clashing_columns
@@ -44,6 +45,23 @@ def test_crowds_chains_and_borderline_pairs(spark, either_size):
     assert as_dict(groups, "doc_id", "component_id") == groups_by_all_pairs(texts, 2)
 
 
+def test_documents_that_only_share_a_template_are_not_all_compared(spark, monkeypatch):
+    rng, template, partners = random.Random(4), prose(1), []
+    texts = [f"{template} {prose(n, 2)}" for n in range(100, 400)]
+    texts += [edited(text, edits, rng) for edits, text in enumerate(texts[:8])]
+    links_in_tiles = tiles._links_in_tiles
+
+    def counting(seats, *arguments):
+        partners.append(seats.selectExpr("inline(places)").selectExpr("avg(partners)").first()[0])
+        return links_in_tiles(seats, *arguments)
+
+    monkeypatch.setattr(tiles, "_links_in_tiles", counting)
+    groups = near_duplicate_groups(make_documents(spark, texts), MinHash(2), block_nodes=1)
+    assert as_dict(groups, "doc_id", "component_id") == groups_by_all_pairs(texts, 2)
+    # About a hundred documents share each of the template's buckets.
+    assert len(partners) == 2 and max(partners) < 10
+
+
 def test_one_row_of_each_group_stays(spark):
     text, long = prose(1, 20), prose(2, 4000)
     staying = [(2, text), (2, prose(3)), (5, long), (None, prose(4)), (8, None), (9, ""), (10, "")]
