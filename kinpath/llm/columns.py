@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 # A run of lower-case ASCII letters, digits and characters beyond ASCII.
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# A document's key as it is read back from a table. A key of any other type, if only in what may be
+# null, would be cast for a join, and the next step would shuffle the rows again.
+KEY_TYPE = "STRUCT<unnamed: BOOLEAN, doc_id: BIGINT, text_hash: BIGINT>"
+
 
 def ascii_lower(text: Column | str) -> Column:
     """``text`` with A to Z in lower case, and empty in place of null."""
@@ -35,11 +39,8 @@ def document_key() -> Column:
 
     Rows with the same id and text are the same document. Keys sort by id, with null ids last.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"),
-        F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    ).alias("key")
+    fields = F.struct(F.isnull("doc_id"), F.coalesce("doc_id", F.lit(0)), F.xxhash64("text"))
+    return fields.cast(KEY_TYPE).alias("key")
 
 
 def doc_id_of(key: str) -> Column:

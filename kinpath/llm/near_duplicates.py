@@ -47,8 +47,9 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     Of rows with the same id and text, one stays.
     """
     dropped = _keepers(documents, minhash, BLOCK_NODES).where("key != keeper").select("key")
-    rows = keyed_rows(documents).dropDuplicates(["key"])
-    return rows.join(dropped.distinct(), "key", "left_anti").select("row.*")
+    # Whichever way they are joined, the texts are shuffled once.
+    rows = keyed_rows(documents).join(dropped.distinct(), "key", "left_anti")
+    return rows.dropDuplicates(["key"]).select("row.*")
 
 
 @keeps_only_result
@@ -102,9 +103,10 @@ def _candidates(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFra
     bucket = f"pmod({values}, {2**62 // minhash.bands}) * {minhash.bands} + band"
     buckets = f"transform(sequence(0, {minhash.bands - 1}), band -> {bucket})"
     banded = nodes.selectExpr("node", f"explode_outer({buckets}) AS bucket")
+    # The shared buckets grow with the corpus, so they are never broadcast.
     shared = materialize(banded.groupBy("bucket").count().where("count > 1"))
     crowded = (
-        skew_join(banded, shared, "bucket")
+        skew_join(banded, shared.hint("merge"), "bucket")
         .groupBy("node")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
     )

@@ -10,18 +10,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinpath.llm.columns import document_key, keyed_rows, unpack_rows
+from kinpath.llm.columns import KEY_TYPE, document_key, keyed_rows, unpack_rows
 from kinpath.llm.words import MULTIPLIERS, Words, slices, use_small_batches
-from kinpath.operators.joins import skew_join
+from kinpath.operators.joins import is_small, skew_join
 from kinpath.storage.scratch import keeps_only_result, materialize
 
 _ENDS_SENTENCE = r"""[.!?…。！？]["'”’»)\]]*$"""
 _CAPITALISED = r"^\p{Lu}"
 _LAST_RANK = 2**63 - 1
-_SPANS = (
-    "key STRUCT<unnamed: BOOLEAN, doc_id: BIGINT, text_hash: BIGINT>, "
-    "start INT, end INT, hash BIGINT, check INT, seen_in_text BOOLEAN"
-)
+_SPANS = f"key {KEY_TYPE}, start INT, end INT, hash BIGINT, check INT, seen_in_text BOOLEAN"
 
 
 @dataclass(frozen=True)
@@ -51,7 +48,9 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     and repeated rows get the same result. Null and empty texts stay as they are, and a text that
     is repeated whole becomes empty.
     """
-    joined = keyed_rows(documents).join(repeated_ranges(documents, rule), "key", "left")
+    ranges = repeated_ranges(documents, rule)
+    ranges = F.broadcast(ranges) if is_small(ranges) else ranges
+    joined = keyed_rows(documents).join(ranges, "key", "left")
     cuts = F.col("cuts")
     shortened = F.arrow_udf(_cut_out, "string")(F.when(cuts.isNotNull(), F.col("row.text")), cuts)
     changes = {
@@ -82,9 +81,9 @@ def repeated_ranges(documents: DataFrame, rule: SpanRule) -> DataFrame:
         .where("first_rank < last_rank")
         .drop("last_rank")
     )
-    copied = skew_join(
-        fresh, materialize(shared), ["hash", "check"], "left_semi", where=f"first_rank < {rank}"
-    )
+    # The shared spans grow with the corpus, so they are never broadcast.
+    firsts = materialize(shared).hint("merge")
+    copied = skew_join(fresh, firsts, ["hash", "check"], "left_semi", where=f"first_rank < {rank}")
     return _merge_ranges(copied.unionByName(spans.where("seen_in_text").drop("seen_in_text")))
 
 
