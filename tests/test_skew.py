@@ -102,8 +102,13 @@ def test_join_by_periods_equals_a_plain_one(spark, as_if_large, how):
     assert rows_of(joined) == rows_of(plain.drop("other"))
 
 
-def test_keys_are_broadcast_only_within_their_limit(spark, skewed, configure):
-    batch = make_table(spark, [("7",), ("7",), (None,)], "key STRING")
-    assert rows_of(rows_near(skewed, batch, ["key"])) == rows_of(skewed.where("key = '7'"))
-    configure(KEY_FILTER_BYTES.name, 0)
-    assert rows_near(skewed, batch, ["key"]) is skewed
+@pytest.mark.parametrize("limit, is_broadcast", [(1000, True), (0, False)])
+def test_keys_are_broadcast_only_within_their_limit(
+    spark, skewed, configure, capsys, limit, is_broadcast
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(KEY_FILTER_BYTES.name, limit)
+    near = rows_near(skewed, make_table(spark, [("7",), ("7",), (None,)], "key STRING"), ["key"])
+    near.explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == is_broadcast
+    assert rows_of(near) == rows_of(skewed.where("key = '7'"))
