@@ -6,6 +6,8 @@ documents
     ``doc_id, text``. A null text counts as empty. Ids may be null or repeated.
 pages
     ``page_id, url, html``. Null html counts as empty. Ids may be null or repeated.
+embeddings
+    ``vec_id, embedding, label``. Rows with a null in any of these take no part.
 
 These cases have the same result everywhere; each operator's docstring adds those of its own:
 

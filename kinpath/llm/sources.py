@@ -11,6 +11,7 @@ DOCUMENTS = InputTable(
 PAGES = InputTable("pages", "page_id BIGINT, url STRING, html STRING")
 BENCHMARK = InputTable("benchmark", "item_id BIGINT, text STRING")
 LABELS = InputTable("labels", "doc_id BIGINT, quality INT")
+EMBEDDINGS = InputTable("embeddings", "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
