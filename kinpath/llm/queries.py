@@ -13,6 +13,8 @@ from kinpath.llm.licenses import scan_licenses
 from kinpath.llm.minhash import MinHash
 from kinpath.llm.near_duplicates import near_duplicate_groups
 from kinpath.llm.packing import pack_pieces
+from kinpath.llm.piece_codec import decode_ids, encode_texts
+from kinpath.llm.piece_model import PieceModel
 from kinpath.llm.quality import fit_line_model, judge_quality
 from kinpath.llm.repeated_spans import remove_repeated_spans
 from kinpath.llm.site_templates import extract_main_text
@@ -31,6 +33,7 @@ URL_RULES = (
 SEQUENCE_LENGTH = 2048
 PACKING_TOKENIZER = "word_bpe_49k.json"
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +126,15 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{labels('matches')} AS labels",
         "coalesce(array_max(matches.similarity), 0D) AS score",
     )
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of them and of their decoding."""
+    model = PieceModel.read(vocabulary_file(PIECE_MODEL))
+    encoded = encode_texts(DOCUMENTS.load(spark, data_dir), model).select("doc_id", "ids")
+    return decode_ids(encoded, model).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
