@@ -28,7 +28,8 @@ _BUCKET_STEP_BYTES = 4096
 
 
 def _as_struct(schema: str | StructType) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    """The schema as Parquet gives it back, in which anything may be null."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
