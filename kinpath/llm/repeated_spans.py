@@ -15,8 +15,10 @@ from kinpath.llm.words import MULTIPLIERS, Words, slices, use_small_batches
 from kinpath.operators.joins import is_small, skew_join
 from kinpath.storage.scratch import keeps_only_result, materialize
 
-_ENDS_SENTENCE = r"""[.!?…。！？]["'”’»)\]]*$"""
+_ENDS_SENTENCE = r"""[.!?…。！？]["'”’»)\]」』）]*$"""
 _CAPITALISED = r"^\p{Lu}"
+# The first two bytes of UTF-8 for the kana, and for the unified ideographs.
+_UNSPACED = ((0xE381, 0xE383), (0xE390, 0xE9BF))
 _LAST_RANK = 2**63 - 1
 _SPANS = f"key {KEY_TYPE}, start INT, end INT, hash BIGINT, check INT, seen_in_text BOOLEAN"
 
@@ -43,10 +45,11 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     A sentence ends with its line or with a word that ends in ``.``, ``!`` or ``?``. Text that was
     pasted into the middle of a sentence shows only by its capital, so a capitalised word also
     begins one if it leads ``min_words`` words or more without another. Spans are compared word by
-    word, whatever the white space. "Before" means earlier in the same text or under a smaller
-    ``doc_id``; null ids come last. Rows with the same id tie, so neither loses text to the other
-    and repeated rows get the same result. Null and empty texts stay as they are, and a text that
-    is repeated whole becomes empty.
+    word, whatever the white space. In Chinese and Japanese, each character begins a word.
+
+    "Before" means earlier in the same text or under a smaller ``doc_id``; null ids come last. Rows
+    with the same id tie, so neither loses text to the other and repeated rows get the same result.
+    Null and empty texts stay as they are, and a text that is repeated whole becomes empty.
     """
     ranges = repeated_ranges(documents, rule)
     ranges = F.broadcast(ranges) if is_small(ranges) else ranges
@@ -99,6 +102,14 @@ def _merge_ranges(spans: DataFrame) -> DataFrame:
     )
 
 
+def _unspaced_word_starts(data: np.ndarray) -> np.ndarray:
+    """Where a character of a script without spaces follows another character directly."""
+    leads = np.flatnonzero(data[1:-1] >= _UNSPACED[0][0] >> 8) + 1
+    code = data[leads].astype(np.int32) << 8 | data[leads + 1]
+    is_unspaced = np.any([(low <= code) & (code <= high) for low, high in _UNSPACED], axis=0)
+    return leads[is_unspaced & (data[leads - 1] > 0x20)]
+
+
 def _sentence_bounds(words: Words, rule: SpanRule) -> np.ndarray:
     """The first word of each sentence, and the number of words."""
     vocabulary = pa.array(words.vocabulary, pa.large_binary()).view(pa.large_string())
@@ -131,7 +142,7 @@ def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
 
     Those inside a longer span cover it between them, so the longer ones need not be hashed.
     """
-    words = Words(batch["text"])
+    words = Words(batch["text"], breaks=_unspaced_word_starts)
     bounds = _sentence_bounds(words, rule)
     count = len(bounds) - 1
     sentences = np.arange(count)
@@ -146,8 +157,8 @@ def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     inside = inside[np.argsort(first[inside], kind="stable")]
     text, first, stop = text[inside], bounds[first[inside]], bounds[stop[inside]]
 
-    hashes = words.run_hashes(first, stop)
-    checks = words.run_hashes(first, stop, variant=1) >> np.uint64(32)
+    hashes = words.run_digests(first, stop)
+    checks = words.run_hashes(first, stop) >> np.uint64(32)
     in_text = pd.Index(hashes + text.astype(np.uint64) * np.uint64(MULTIPLIERS[1]))
     # A span reaches up to the next word, so that cuts leave no doubled white space.
     next_word = np.append(words.starts, len(words.data))[stop]

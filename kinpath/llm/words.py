@@ -110,19 +110,27 @@ class Words:
         """Turn places in ``data`` from bytes into code points."""
         return places - np.searchsorted(np.flatnonzero((self.data & 0xC0) == 0x80), places)
 
-    def run_hashes(self, first: np.ndarray, stop: np.ndarray, variant: int = 0) -> np.ndarray:
-        """A 64-bit rolling hash of each run of words. The two variants are independent."""
-        seeds = [variant] * len(self.vocabulary)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary, seeds), np.uint64)
-        multiplier = MULTIPLIERS[variant]
+    @cached_property
+    def _hashes(self) -> np.ndarray:
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary), np.uint64)[self.ids]
+
+    def run_hashes(self, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """A 64-bit rolling hash of each run of words. Long runs can be crafted to collide."""
+        multiplier = MULTIPLIERS[0]
         powers, inverse_powers = (
             np.cumprod(np.full(len(self), base, np.uint64))
             for base in (multiplier, pow(multiplier, -1, 1 << 64))
         )
         sums = np.zeros(len(self) + 1, np.uint64)
-        np.cumsum(hashes[self.ids] * powers, out=sums[1:])
+        np.cumsum(self._hashes * powers, out=sums[1:])
         return (sums[stop] - sums[first]) * inverse_powers[first]
 
+    def run_digests(self, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each run of words that is no polynomial, and takes a call for each."""
+        ends = ((places * self._hashes.itemsize).tolist() for places in (first, stop))
+        runs = map(self._hashes.tobytes().__getitem__, map(slice, *ends))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, runs), np.uint64, len(first))
+
 
 class WordMemo:
     """Remembers a costly function of words during one task, within a fixed amount of memory.

@@ -57,6 +57,21 @@ def test_passages_are_cut_where_they_were_pasted(spark):
     assert [texts[1][start:end] for start, end in rows[1].removed_spans] == [f"{passage}\n"]
 
 
+def test_sentences_without_spaces(spark):
+    rng = random.Random(3)
+    sentences = ["".join(rng.choices("山川日月水火のはをカ", k=12)) + "。" for _ in range(52)]
+    passage, own = "".join(sentences[2:]), sentences[:2]
+    texts = [passage, passage, passage.join(own), sentences[5] + own[0]]
+    left = as_dict(remove_repeated_spans(make_documents(spark, texts)), "doc_id", "text")
+    assert left == {0: passage, 1: "", 2: "".join(own), 3: texts[3]}
+
+
+def test_texts_crafted_to_collide_in_polynomial_hashes_both_stay(spark):
+    texts = [" ".join(pair[n.bit_count() % 2] for n in range(1024)) for pair in ("ab", "ba")]
+    left = as_dict(remove_repeated_spans(make_documents(spark, texts)), "doc_id", "text")
+    assert left == dict(enumerate(texts))
+
+
 def test_odd_rows(spark):
     long, other = prose(1, 5000), prose(2)
     rows = [(3, long), (3, long), (3, f"Hi. {long}"), (None, long), (None, other)]
