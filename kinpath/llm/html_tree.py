@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
@@ -35,13 +36,23 @@ _ENDS = {
 
 # Words in a class, an id or a role that name something other than the article.
 _CLUTTER_WORDS = frozenset(
-    "ad adbox ads adsense adslot advert advertisement advertising adverts alertdialog announcement "
-    "aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies copyright dialog discussion disqus foot footer gdpr header login masthead menu "
-    "menubar modal nav navbar navigation newsletter notice notices notification pager pagination "
-    "popup promo rail related replies reply search share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad adbox ads adsense adslot advert advertisement advertising adverts alertdialog banner "
+    "breadcrumb breadcrumbs byline comment comments complementary consent contentinfo cookie "
+    "cookies disqus footer gdpr masthead menu menubar modal nav navbar navigation newsletter pager "
+    "pagination popup promo sidebar signup sponsor sponsored subscribe toolbar topbar".split()
 )
+# Words that may name such a thing, but as well the topic of a section or a part of a table.
+_DOUBTFUL_WORDS = frozenset(
+    "announcement aside copyright dialog discussion foot header login notice notices notification "
+    "rail related replies reply search share sharing side social widget".split()
+)
+# Words that only tell where a thing is or what it is made of.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons col column container form global icons inner left "
+    "links list main outer page panel post posts primary reader right secondary section site slot "
+    "stories top user wrap wrapper".split()
+)
+_TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
 # Classes that begin so describe the article itself, its layout or its topic.
 _DESCRIPTIVE = tuple(
     "has- with- no- tag- category- article-header entry-header post-header".split()
@@ -61,6 +72,14 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
+class Label(IntEnum):
+    """How plainly an element's attributes hide it, or name it a menu, an advert or the like."""
+
+    NONE = 0
+    DOUBTFUL = 1
+    CLUTTER = 2
+
+
 class Block(NamedTuple):
     """Text between two block boundaries, and the length of each linked run in it."""
 
@@ -72,27 +91,27 @@ class Block(NamedTuple):
 class Element:
     """An element that holds the blocks from ``first`` up to ``stop``.
 
-    ``is_labelled_clutter`` tells that its attributes name it a menu, an advert or the like, or hide
-    it. ``landmarks`` has those of article, main and h1 that it is or holds.
+    ``landmarks`` has those of article, main and h1 that it is or holds.
     """
 
     def __init__(self, tag: str, attributes: str, parent: Element | None, first: int) -> None:
         values = _attributes(attributes) if attributes else {}
         self.tag = tag
         self.role = values["role"] if values.get("role") in ("article", "main") else tag
-        self.is_labelled_clutter = bool(values) and _labels_clutter(tag, values)
         self.first = self.stop = first
         self.landmarks = {self.role} & {"article", "main", "h1"}
         self.hasher = xxhash.xxh3_64(f"<{tag}>")
         self.is_block = parent is None or tag in _BLOCKS
         self.outer_block = parent and (parent if parent.is_block else parent.outer_block)
         self.within: frozenset[str] = parent.inside if parent else frozenset()
+        is_in_content = "article" in self.within or "main" in self.within
+        self.label = _label(tag, values, is_in_content) if values else Label.NONE
         # Inline clutter has no blocks of its own, so its text is left out as it is read.
         is_muted = tag in _NOT_PROSE or (
-            self.is_labelled_clutter and not self.is_block and not self.within & {"pre", "code"}
+            self.label and not self.is_block and not self.within & {"pre", "code"}
         )
         mark = "muted" if is_muted else self.role
-        matters = mark in ("muted", "a", "article", "code", "header", "pre")
+        matters = mark in ("muted", "a", "article", "code", "header", "main", "pre")
         self.inside = self.within | {mark} if matters else self.within
 
     @property
@@ -105,16 +124,26 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
 
 
-def _labels_clutter(tag: str, values: dict[str, str]) -> bool:
-    # The id of a heading only repeats its text.
-    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-    names = " ".join(values.get(name, "") for name in naming).split()
-    words = _NAME_WORD.findall(" ".join(n for n in names if not n.startswith(_DESCRIPTIVE)))
-    return (
-        any(word.lower() in _CLUTTER_WORDS for word in words)
-        or "hidden" in values
-        or _INVISIBLE.search(values.get("style", "")) is not None
-    )
+def _label(tag: str, values: dict[str, str], is_in_content: bool) -> Label:
+    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+        return Label.CLUTTER
+    names = f"{values.get('class', '')} {values.get('role', '')}".split()
+    worded = [_words(name) for name in names if not name.startswith(_DESCRIPTIVE)]
+    # An id is often made from a heading, so it counts only if none of its words is a topic.
+    own_id = set() if tag in HEADINGS else _words(values.get("id", ""))
+    is_topic = bool(own_id - _CLUTTER_WORDS - _DOUBTFUL_WORDS)
+    may_be_topic = (is_in_content or tag == "section") and not own_id & _CLUTTER_WORDS
+    if not (is_topic or may_be_topic):
+        worded.append(own_id)
+    if any(words & _CLUTTER_WORDS for words in worded):
+        return Label.CLUTTER
+    is_doubtful = any(words and words <= _DOUBTFUL_WORDS for words in worded)
+    is_text_part = tag in HEADINGS or tag in _TABLE_PARTS
+    return Label.DOUBTFUL if is_doubtful and not is_text_part else Label.NONE
+
+
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)} - _LAYOUT_WORDS
 
 
 class Page:

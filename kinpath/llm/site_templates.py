@@ -1,6 +1,5 @@
 """Extracting the main text of pages by removing what the pages of their host have in common."""
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinpath.llm.columns import url_host
-from kinpath.llm.html_tree import HEADINGS, Block, Element, Page
+from kinpath.llm.html_tree import HEADINGS, Block, Element, Label, Page
 from kinpath.llm.words import as_bytes, slices, use_small_batches
 from kinpath.operators.joins import skew_join, table_join
 from kinpath.storage.scratch import keeps_only_result, materialize
@@ -19,6 +18,7 @@ from kinpath.storage.scratch import keeps_only_result, materialize
 _CLUTTER_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _PROSE_TAGS = HEADINGS | set("blockquote dd dt li p pre td th".split())
 _MAX_LINK_SHARE = 0.6
+_LONGEST_LABEL = 80
 
 # Counted once for every page, beside its subtrees. Their hashes are never negative.
 _ANY_PAGE = -1
@@ -157,19 +157,23 @@ def _main_text(page: Page, template: list[Element]) -> str:
 
 
 def _is_clutter(element: Element) -> bool:
-    if "article" in element.within:
+    if "article" in element.within and element.label != Label.CLUTTER:
         # An article's header holds its title, and an article inside another is a comment on it.
         if element.tag == "header" or "h1" in element.landmarks:
             return False
         if element.role == "article":
             return True
-    return element.tag in _CLUTTER_TAGS or element.is_labelled_clutter
+    elif "main" in element.within and element.tag == "header":
+        return element.label == Label.CLUTTER
+    return element.tag in _CLUTTER_TAGS or element.label != Label.NONE
 
 
 def _wraps_content(element: Element, size: _Sizes) -> bool:
     """Whether seeming clutter holds the page itself, as a layout or a tag left open does."""
     if "main" in element.landmarks:
         return True
+    if "article" in element.within:
+        return False
     may_wrap = "article" in element.landmarks or (
         element.tag in ("div", "form", "section") and element.stop - element.first > 1
     )
@@ -179,42 +183,37 @@ def _wraps_content(element: Element, size: _Sizes) -> bool:
 def _is_stray(block: Block) -> bool:
     """Whether a block is a byline in an article's header, or mostly links outside an article."""
     if "article" in block.element.inside:
-        return "header" in block.element.inside and block.element.tag not in HEADINGS
+        return "header" in block.element.inside and not _is_prose(block)
     is_one_link = len(block.links) == 1 and block.element.tag in {*HEADINGS, "p"}
     return sum(block.links) > _MAX_LINK_SHARE * len(block.text) and not is_one_link
 
 
+def _is_prose(block: Block) -> bool:
+    """Whether a block is marked as part of a text, or is too long for a label or a caption."""
+    return block.element.tag in _PROSE_TAGS or len(block.text) > _LONGEST_LABEL
+
+
 def _main_elements(page: Page, size: _Sizes) -> list[Element]:
-    """The elements that are marked as articles, or else the one that looks like it."""
+    """The marked articles that stand beside the one with the title, or else what looks like one."""
     left = [element for element in page.elements if size(element)]
     if articles := [element for element in left if element.role == "article"]:
-        articles = [article for article in articles if "h1" in article.landmarks] or articles
-        longest = max(map(size, articles))
-        return [article for article in articles if 4 * size(article) >= longest]
-    frames = [element for element in left if element.role == "main"] or left[-1:]
-    return [_titled_part(page, max(frames, key=size), size)] if frames else []
+        homes = {article.outer_block for article in articles if "h1" in article.landmarks}
+        return [article for article in articles if not homes or article.outer_block in homes]
+    frames = [e for e in left if e.role == "main" and "main" not in e.within]
+    return [_titled_part(page, frame, size) for frame in frames or left[-1:]]
 
 
 def _titled_part(page: Page, frame: Element, size: _Sizes) -> Element:
-    """The least part of ``frame`` with its longest run of paragraphs and the title above that.
+    """The least part of ``frame`` that holds all its prose from the main title on.
 
-    It must hold half of the text, or twice what any container outside it does. Without a title,
-    nothing tells where the article begins, and the whole frame stays.
+    Without a heading and prose below it, nothing tells where the article is, and the frame stays.
     """
-    own: Counter[Element] = Counter()
-    blocks = [(at, page.blocks[at].element) for at in range(frame.first, frame.stop) if size.of[at]]
-    for at, element in blocks:
-        own[element.outer_block if element.tag in _PROSE_TAGS else element] += size.of[at]
-    (part, _), *rivals = own.most_common()
-    last_of_rank = {e.tag: at for at, e in blocks if e.tag in HEADINGS and at < part.stop}
-    if not last_of_rank:
+    places = range(frame.first, frame.stop)
+    prose = [at for at in places if size.of[at] and _is_prose(page.blocks[at])]
+    tags = [page.blocks[at].element.tag for at in prose]
+    if HEADINGS.isdisjoint(tags) or HEADINGS.issuperset(tags):
         return frame
-    title, rivals = last_of_rank[min(last_of_rank)], rivals[::-1]
-    while size(part) < size(frame):
-        while rivals and part.first <= rivals[-1][0].first and rivals[-1][0].stop <= part.stop:
-            rivals.pop()
-        stands_out = 2 * size(part) > size(frame) or size(part) >= 2 * rivals[-1][1]
-        if part.first <= title and part.stop - part.first > 1 and stands_out:
-            return part
+    part = page.blocks[prose[tags.index("h1") if "h1" in tags else 0]].element
+    while part.stop <= prose[-1] or (part.tag in HEADINGS and part is not frame):
         part = part.outer_block
-    return frame
+    return part

@@ -1,5 +1,8 @@
 """Main text from pages whose clutter shows in their markup, or only by recurring."""
 
+from collections import Counter
+from html.parser import HTMLParser
+
 import pytest
 
 from kinpath.llm.html_tree import Page
@@ -31,9 +34,50 @@ LAYOUTS = {
     f"<article><header><h1>T</h1>By me</header><p>{BODY}<aside>Also</aside><p><a>Source</a>"
     "<article>First!</article></article><div>Buy</div>": f"T\n{BODY}\nSource",
     f"<article>Short</article><div class=user-comments><article>{BODY}</article></div>": "Short",
+    f"<main><section><h1>T</h1><p>{BODY}</section><section><p>End.</section>": f"T\n{BODY}\nEnd.",
+    f"<main><header><h1>T</h1></header><p>{BODY}<div class=share-buttons>Mail": f"T\n{BODY}",
+    f"<div><h1>T</h1><p>Lead.</div><div>{BODY}</div>": f"T\nLead.\n{BODY}",
+    f"<article><h1>T</h1><p>{BODY}</article><article><h2>U</h2><p>Brief.": f"T\n{BODY}\nU\nBrief.",
+    f"<article><h1>T</h1><section id=binary-search><p>{BODY}</section>": f"T\n{BODY}",
+    "<article><section id=side-effects>a</section><section id=discussion>b</section>"
+    "<div id=related-work>c</div><div id=cookie-dough>d</div><div id=comments>e": "a\nb\nc\nd",
+    "<article><h2 class=section-header>T</h2><table><tr class=header><th>a<tr><td>b": "T\na\nb",
+    f"<article><header><h1>T</h1><p class=byline>Me<p>Lead.</header><p>{BODY}": f"T\nLead.\n{BODY}",
+    f"<article><h1>T</h1><p>Own.<div class=comments><h1>Comments</h1><p>{BODY}</div>": "T\nOwn.",
 }
 
 
+def blocks_of(html: str) -> list[str]:
+    """The runs of text between block tags, by the standard library's parser."""
+    parser, runs = HTMLParser(), [""]
+
+    def on_tag(tag: str, attributes: list = ()) -> None:
+        if tag not in ("a", "b", "em", "i", "span", "strong"):
+            runs.append("")
+
+    def on_text(text: str) -> None:
+        runs[-1] += text
+
+    parser.handle_starttag, parser.handle_endtag, parser.handle_data = on_tag, on_tag, on_text
+    parser.feed(html)
+    parser.close()
+    return [" ".join(run.split()) for run in runs if run.strip()]
+
+
+def test_templates_against_a_count_of_each_hosts_blocks(spark):
+    rows = []
+    for n in range(60):
+        host = n % 3
+        frame = [f"Motto {host}", "Shared by all hosts", f"Offer {n // 3 % 2}", f"Teaser {n // 9}"]
+        divs = "".join(f"<div>{text}</div>" for text in frame)
+        rows.append((n, f"http://host{host}/", f"<div>{divs}</div><div><p>{prose(n)}</p></div>"))
+    pages = Counter((url, block) for _, url, html in rows for block in blocks_of(html))
+    kept = {n: [b for b in blocks_of(html) if pages[url, b] < 0.3 * 20] for n, url, html in rows}
+    found = extract_main_text(make_table(spark, rows, PAGES.schema)).collect()
+    assert {row.page_id: row.text.split("\n") for row in found} == kept
+    assert {row.n_template_blocks for row in found} == {3}
+
+
 def test_pages_without_a_template(spark):
     rows = [(n, None, html) for n, html in enumerate(LAYOUTS)]
     found = extract_main_text(with_clashing_columns(make_table(spark, rows, PAGES.schema)))
@@ -61,7 +105,7 @@ def test_what_recurs_on_a_host_goes_there_only(spark, either_size):
 def test_the_sample_pages_give_their_articles(spark, larger_tables):
     pages = PAGES.load(spark, larger_tables)
     articles = pages.selectExpr("page_id", "regexp_extract(html, '(?s)<article>(.*)</article>')")
-    expected = {n: "\n".join(b.text for b in Page(html).blocks) for n, html in articles.collect()}
+    expected = {n: "\n".join(blocks_of(html)) for n, html in articles.collect()}
     assert as_dict(extract_main_text(pages), "page_id", "text") == expected
 
 
