@@ -46,9 +46,10 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Texts that were null or empty already stay, and rows with the same id take nothing from each
     other.
     """
-    packed = docs.select("doc_id", "text", "n_chars", F.struct("*").alias("row"))
+    altered = [name for name in ("text", "n_chars") if name in docs.columns]
+    packed = docs.select("doc_id", *altered, F.struct("*").alias("row"))
     left = remove_repeated_spans(packed).where("n_removed_chars = 0 OR text != ''")
-    return unpack_rows(left, {"text": F.col("text"), "n_chars": F.col("n_chars")})
+    return unpack_rows(left, {name: F.col(name) for name in altered})
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
