@@ -3,8 +3,8 @@
 import corpus_pipeline
 from kinpath.llm.sources import DOCUMENTS
 from kinpath.storage.scratch import materialize
-from tests.llm.support import prose, with_clashing_columns, write_corpus
-from tests.support import as_dict
+from tests.llm.support import make_documents, prose, with_clashing_columns, write_corpus
+from tests.support import as_dict, rows_of
 
 
 def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path):
@@ -35,6 +35,15 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path):
     assert {piece.doc_id for piece in packing(spark, docs, folder).collect()} == {1, 2, 6}
 
 
+def test_the_later_stages_take_bare_null_and_empty_texts(spark, odd_corpus_tables):
+    docs = make_documents(spark, [None, None, "", " "])
+    _, *filters, (_, packing) = corpus_pipeline.STAGES
+    for _, stage in filters:
+        assert rows_of(stage(spark, docs, odd_corpus_tables)) == rows_of(docs)
+    pieces = packing(spark, docs, odd_corpus_tables)
+    assert rows_of(pieces, "doc_id", "length") == [(n, 1) for n in range(4)]
+
+
 def test_odd_rows(spark, odd_corpus_tables):
     pieces = corpus_pipeline.run(spark, odd_corpus_tables).where("piece = 0").collect()
     expected = [-(2**63), 14, 16, 18, 30, 30, 2**63 - 1, None]
