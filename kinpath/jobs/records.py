@@ -2,19 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinpath.sources.catalog import SOURCE_RECORDS
+from kinpath.sources.catalog import SOURCE_RECORDS, FileFormat
 from kinpath.sources.records import compact_records, decode_records, rejected_records
 from kinpath.storage.tables import Table
 
 
-def decode_source(spark: SparkSession, records_path: str, output: str) -> DataFrame:
+def decode_source(
+    spark: SparkSession, records_path: str, output: str, file_format: FileFormat = "parquet"
+) -> DataFrame:
     """Store the acceptable records as a log of ``seq, child_id, parent_id``."""
-    return Table(spark, output).replace(decode_records(SOURCE_RECORDS.read(spark, records_path)))
+    records = SOURCE_RECORDS.read(spark, records_path, file_format)
+    return Table(spark, output).replace(decode_records(records))
 
 
-def quarantine_source(spark: SparkSession, records_path: str, output: str) -> DataFrame:
+def quarantine_source(
+    spark: SparkSession, records_path: str, output: str, file_format: FileFormat = "parquet"
+) -> DataFrame:
     """Store the other records byte for byte, so that they can be corrected and sent again."""
-    return Table(spark, output).replace(rejected_records(SOURCE_RECORDS.read(spark, records_path)))
+    records = SOURCE_RECORDS.read(spark, records_path, file_format)
+    return Table(spark, output).replace(rejected_records(records))
 
 
 def compact_source(spark: SparkSession, records_path: str, output: str) -> DataFrame:

@@ -2,15 +2,25 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from kinpath.sources.text_records import TextFormat, parse_lines, text_format
+
+FileFormat = str | TextFormat
 
 
 @dataclass(frozen=True)
 class InputTable:
-    """A kind of input. Its schema is never inferred, so a read starts no job."""
+    """A kind of input. Its schema is never inferred, so a read starts no job.
+
+    Files of CSV or JSON lines go through ``parse_lines``, which marks and blanks broken records.
+    One that lacks a ``required`` value counts as broken.
+    """
 
     name: str
     schema: str
+    required: tuple[str, ...] = ()
 
     def path_in(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
@@ -19,33 +29,59 @@ class InputTable:
         """The table of this name in a folder of Parquet tables."""
         return self.read(spark, self.path_in(data_dir))
 
-    def read(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-        return spark.read.schema(self.schema).format(file_format).load(path)
+    def read(
+        self,
+        spark: SparkSession,
+        path: str | list[str],
+        file_format: FileFormat = "parquet",
+        **options: str,
+    ) -> DataFrame:
+        return self._open(spark.read.options(**options), path, file_format)
 
     def stream(
-        self, spark: SparkSession, path: str, file_format: str = "parquet", **options: str
+        self, spark: SparkSession, path: str, file_format: FileFormat = "parquet", **options: str
     ) -> DataFrame:
         """The files that arrive anywhere below ``path``. ``options`` go to the file source."""
-        reader = spark.readStream.schema(self.schema).format(file_format)
-        return reader.options(recursiveFileLookup="true", **options).load(path)
+        reader = spark.readStream.option("recursiveFileLookup", "true").options(**options)
+        return self._open(reader, path, file_format)
+
+    def _open(
+        self,
+        reader: DataFrameReader | DataStreamReader,
+        path: str | list[str],
+        file_format: FileFormat,
+    ) -> DataFrame:
+        if lines := text_format(file_format):
+            return parse_lines(reader.format("text").load(path), lines, self.schema, self.required)
+        return reader.schema(self.schema).format(file_format).load(path)
 
 
+EDGE_RECORDS = InputTable(
+    "edge_records", "seq BIGINT, child_id STRING, parent_id STRING", required=("seq",)
+)
 EDGE_LOG = InputTable(
-    "edge_log", "seq BIGINT, child_id STRING, parent_id STRING, sent_at TIMESTAMP, batch_no INT"
+    "edge_log",
+    f"{EDGE_RECORDS.schema}, sent_at TIMESTAMP, batch_no INT",
+    required=("seq", "batch_no"),
 )
 SOURCE_RECORDS = InputTable(
     "source_records",
     "record_offset BIGINT, record_key BINARY, record_value BINARY, sent_at TIMESTAMP",
+    required=("record_offset",),
 )
 SOURCE_ARRIVALS = InputTable("source_arrivals", "record_offset BIGINT, batch_no INT")
 DELIVERED_RECORDS = InputTable("delivered_records", f"{SOURCE_RECORDS.schema}, batch_no INT")
 PAIR_LINES = InputTable("pair_lines", "line_no BIGINT, line STRING")
 MOVE_REQUESTS = InputTable("move_requests", "request_id BIGINT, child_id STRING, parent_id STRING")
 CHILD_FEED = InputTable(
-    "child_feed", "record_offset BIGINT, parent_id STRING, child_id STRING, is_add BOOLEAN"
+    "child_feed",
+    "record_offset BIGINT, parent_id STRING, child_id STRING, is_add BOOLEAN",
+    required=("record_offset", "parent_id", "child_id", "is_add"),
 )
 LINEAGE_FEED = InputTable(
-    "lineage_feed", "record_offset BIGINT, id STRING, lineage ARRAY<STRING>, published_at TIMESTAMP"
+    "lineage_feed",
+    "record_offset BIGINT, id STRING, lineage ARRAY<STRING>, published_at TIMESTAMP",
+    required=("record_offset", "id"),
 )
 CATEGORY_DETAILS = InputTable(
     "category_details",

@@ -3,9 +3,11 @@
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinpath.functions.ids import is_acceptable, parent_or_root, reject_reason
 from kinpath.sources.catalog import EDGE_LOG
+from kinpath.sources.text_records import FAULT
 
 NullParent = Literal["root", "ignore"]
 
@@ -24,8 +26,12 @@ def settle_null_parents(rows: DataFrame, null_parent: NullParent) -> DataFrame:
 
 
 def rejected_updates(log: DataFrame) -> DataFrame:
-    """The rows with a null child or a misplaced reserved id, each with its ``reason``."""
-    return log.where(~is_acceptable()).withColumn("reason", reject_reason())
+    """The rows with a null child or a misplaced reserved id, each with its ``reason``.
+
+    A broken line of CSV or JSON has no child either, and its fault is the reason.
+    """
+    reason = F.coalesce(FAULT, reject_reason()) if FAULT in log.columns else reject_reason()
+    return log.where(~is_acceptable()).withColumn("reason", reason)
 
 
 def load_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from kinpath.functions.ids import reject_reason
 from kinpath.operators.latest import latest
 from kinpath.sources.catalog import SOURCE_RECORDS
 from kinpath.sources.edge_log import NullParent, settle_null_parents
+from kinpath.sources.text_records import FAULT
 
 REJECTED_RECORDS_SCHEMA = f"{SOURCE_RECORDS.schema}, reason STRING"
 
@@ -18,7 +19,8 @@ def _with_reason(records: DataFrame) -> DataFrame:
     malformed = F.expr(
         "child_id IS NOT NULL AND NOT (is_valid_utf8(child_id) AND is_valid_utf8(parent_id))"
     )
-    return text.withColumn("reason", F.when(malformed, "bad_utf8").otherwise(reject_reason()))
+    reason = F.when(malformed, "bad_utf8").otherwise(reject_reason())
+    return text.withColumn("reason", F.coalesce(FAULT, reason) if FAULT in text.columns else reason)
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -32,6 +34,12 @@ def record_updates(records: DataFrame, null_parent: NullParent = "root") -> Data
     return settle_null_parents(decode_records(records), null_parent)
 
 
+def as_records(log: DataFrame) -> DataFrame:
+    """The rows of an edge log as the records that they were decoded from, with their delivery."""
+    encoded = ("seq record_offset", "binary(child_id) record_key", "binary(parent_id) record_value")
+    return log.selectExpr(*encoded, "sent_at", "batch_no")
+
+
 def with_deliveries(records: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Each record with the ``batch_no`` of the delivery that brought it; 0 if none is listed."""
     return records.join(arrivals, "record_offset", "left").fillna({"batch_no": 0})
