@@ -16,12 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinpath.functions.ids import ROOT, UNDEFINED, node_above
-from kinpath.functions.lineages import own_lineage_part
+from kinpath.functions.lineages import lineage_parent, own_lineage_part
 from kinpath.operators.joins import table_join
 from kinpath.operators.latest import aggregate_by
 from kinpath.operators.lineage import resolve_lineages
 
 
+def listed_by_ancestor(versions: DataFrame) -> DataFrame:
+    """``id, batch_id, level, ancestor`` for each element of each version's lineage."""
+    return versions.selectExpr("id", "batch_id", "posexplode(lineage) AS (level, ancestor)")
+
+
+def without_lineage(versions: DataFrame) -> DataFrame:
+    """``id, batch_id`` of the versions on or below a cycle."""
+    return versions.where("status = 'cycle'").select("id", "batch_id")
+
+
 def concerned_nodes(
     ancestors: DataFrame, stuck: DataFrame, moved: DataFrame, updates: DataFrame
 ) -> DataFrame:
@@ -51,12 +61,8 @@ def changed_lineages(
     batch and ``edge_versions`` holds ``child_id, parent_id, seq`` from after it. Both may still
     contain superseded rows, so that they need only be scanned.
     """
-    stored = _union(
-        lineage_versions.selectExpr("id", "batch_id", "lineage"),
-        edge_versions.selectExpr("child_id AS id", "seq", "parent_id"),
-    )
     work = aggregate_by(
-        _union(marks, stored),
+        _with_stored(marks, lineage_versions, edge_versions),
         ["id"],
         parent_id="max_by(parent_id, seq)",
         old_lineage="max_by(lineage, batch_id)",
@@ -70,6 +76,32 @@ def changed_lineages(
     return differing.selectExpr("id", "lineage")
 
 
+def with_current_parent(
+    nodes: DataFrame, lineage_versions: DataFrame, edge_versions: DataFrame
+) -> DataFrame:
+    """``id, parent_id`` of some of the nodes that ``changed_lineages`` had the same versions for.
+
+    A node that was only carried along needs no edge, as its old lineage still ends in its parent.
+    """
+    found = aggregate_by(
+        _with_stored(nodes.selectExpr("id", "true AS is_wanted"), lineage_versions, edge_versions),
+        ["id"],
+        parent_id="max_by(parent_id, seq)",
+        lineage="max_by(lineage, batch_id)",
+        is_wanted="any(is_wanted)",
+    )
+    parent = F.coalesce("parent_id", lineage_parent())
+    return found.where("is_wanted").select("id", parent.alias("parent_id"))
+
+
+def _with_stored(marks: DataFrame, lineages: DataFrame, edges: DataFrame) -> DataFrame:
+    return _union(
+        marks,
+        lineages.selectExpr("id", "batch_id", "lineage"),
+        edges.selectExpr("child_id AS id", "seq", "parent_id"),
+    )
+
+
 def _links(work: DataFrame) -> DataFrame:
     follows_parent = F.col("follows_parent")
     kept_part = F.expr(

@@ -28,6 +28,12 @@ HOT_KEY_ROWS = Setting("spark.kinpath.hotKeyRows", 50_000)
 # A node with more versions than this is matched period by period in joins on time.
 BUSY_NODE_SPANS = Setting("spark.kinpath.busyNodeSpans", 256)
 
+# Common ancestors are found from paths of this many nodes at most; 2 or more.
+STOREY_HEIGHT = Setting("spark.kinpath.storeyHeight", 64)
+
+# In a snapshot, a parent or ancestor with more rows than this is stored in parts.
+HUB_ROWS = Setting("spark.kinpath.hubRows", 4096)
+
 # A keyed table with small changes may be compacted after this many batches, and always is after the
 # square of it.
 COMPACT_AFTER_BATCHES = Setting("spark.kinpath.compactAfterBatches", 24)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinpath.operators.joins import skew_join
 from kinpath.operators.latest import latest
 
 # Offsets count within a partition, so a record's number is made from both.
@@ -11,9 +10,8 @@ MAX_PARTITIONS = 1 << 16
 _RECORD_NUMBER = f"""IF(partition < {MAX_PARTITIONS}, offset * {MAX_PARTITIONS} + partition,
                        raise_error('a topic may have {MAX_PARTITIONS} partitions at most'))"""
 
-# A child set is sent in parts of about this many members. The key of each but the first goes on
-# with a byte that no UTF-8 holds and the number of the part.
-MEMBERS_PER_MESSAGE = 1000
+# A large child set is sent in parts. The key of each but the first goes on with a byte that no
+# UTF-8 holds and the number of the part.
 _PART_MARK = "X'FF'"
 
 _LINEAGE_VALUE = "lineage ARRAY<STRING>, status STRING"
@@ -72,27 +70,19 @@ def child_transitions_from_topic(messages: DataFrame) -> DataFrame:
     return _decode(messages, "string(key) AS parent_id", value)
 
 
-def child_sets_to_topic(sets: DataFrame, version: int) -> DataFrame:
-    """``parent_id, child_id, child_count`` rows of whole sets as messages of a bounded size.
-
-    ``version`` must rise from call to call. It tells the parts of a set from leftovers of a larger
-    one, so the topic may be compacted.
-    """
-    parts = f"greatest(ceil(child_count / {MEMBERS_PER_MESSAGE}), 1)"
-    listed = sets.groupBy("parent_id", F.expr(f"pmod(xxhash64(child_id), {parts}) AS part")).agg(
-        F.expr("sort_array(collect_list(child_id)) AS children"), F.lit(version).alias("version")
-    )
+def child_sets_to_topic(parts: DataFrame) -> DataFrame:
+    """The ``parent_id, part, children`` rows of altered sets, fit for a compacted topic."""
     key = f"binary(parent_id) || IF(part = 0, X'', {_PART_MARK} || binary(string(part)))"
-    return _encode(listed, key, "version", "children")
+    return _encode(parts, key, "children")
 
 
 def child_sets_from_topic(messages: DataFrame) -> DataFrame:
     """``parent_id, child_id`` for the members of each last set, and a null child if it is empty."""
     owner = f"substring_index(string(key), string({_PART_MARK}), 1) AS parent_id"
-    parts = _decode(_last_values(messages), owner, "version BIGINT, children ARRAY<STRING>")
-    newest = parts.groupBy("parent_id").agg(F.max("version").alias("version"))
-    current = skew_join(parts, newest, ["parent_id", "version"], "left_semi")
-    return current.selectExpr("parent_id", "explode_outer(children) AS child_id")
+    parts = _decode(_last_values(messages), owner, "children ARRAY<STRING>")
+    sets = parts.groupBy("parent_id").agg(F.expr("every(size(children) = 0) AS is_empty"))
+    members = parts.selectExpr("parent_id", "explode(children) AS child_id")
+    return members.unionByName(sets.where("is_empty").drop("is_empty"), allowMissingColumns=True)
 
 
 def _encode(rows: DataFrame, key: str, *fields: str) -> DataFrame:

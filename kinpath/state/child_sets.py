@@ -4,57 +4,118 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinpath.operators.child_sets import list_sets
+from kinpath.operators.joins import skew_join
 from kinpath.state.keyed import KeyedTable
+from kinpath.state.snapshots import part_of, parts_for
+from kinpath.storage.retention import Removable, retain_all
+
+# A set is published in parts of about this many members at most.
+PART_MEMBERS = 1000
 
 _MEMBERSHIP_SCHEMA = "parent_id STRING, child_id STRING, seq BIGINT, is_member BOOLEAN, delta INT"
+_SIZE_SCHEMA = """parent_id STRING, child_count BIGINT, parts BIGINT, is_altered BOOLEAN,
+                  is_dealt_anew BOOLEAN"""
 
 
 class ChildSetStore:
-    """One row per parent and child, and one per set with its size.
+    """One row per parent and child, and in ``sizes`` one for each set that a batch mentions.
 
     A batch rewrites only the pairs it mentions and adjusts sizes by their differences, so adding a
-    child to a huge set costs no more than adding it to an empty one.
+    child to a huge set costs no more than adding it to an empty one. The same goes for publishing:
+    a set has a number of ``parts``, which doubles as the set grows and never shrinks, and a hash of
+    the child picks its part. A set is the last published version of each of its parts.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, part_members: int = PART_MEMBERS) -> None:
+        self._spark = spark
+        self._part_members = part_members
         self.memberships = KeyedTable(
             spark, f"{path}/memberships", _MEMBERSHIP_SCHEMA, ["parent_id", "child_id"]
         )
-        self.sizes = KeyedTable(
-            spark, f"{path}/set_sizes", "parent_id STRING, child_count BIGINT", ["parent_id"]
-        )
+        self.sizes = KeyedTable(spark, f"{path}/set_sizes", _SIZE_SCHEMA, ["parent_id"])
 
     def apply(self, batch_id: int, transitions: DataFrame, order: str) -> DataFrame:
         """Merge additions and removals, and return the sizes of the new and altered sets."""
-        offered = transitions.selectExpr(
-            "parent_id", "child_id", f"{order} AS seq", "is_add AS is_member"
-        )
-        newer = self.memberships.newer(offered, "seq", batch_id)
+        offered = _offered(transitions, order)
+        merged = self._merge(batch_id, offered, self.memberships.near(offered, batch_id))
+        return self._resize(batch_id, merged, self.sizes.near(offered, batch_id))
+
+    def apply_and_list(self, batch_id: int, transitions: DataFrame, order: str) -> DataFrame:
+        """``apply``, returning ``parent_id, part, child_count, children`` of the altered parts.
+
+        The parts that the batch mentions are looked up once, for both the merge and the list.
+        """
+        offered = _offered(transitions, order)
+        old_sizes = self.sizes.fetch(offered, batch_id)
+        known = self.memberships.fetch(lambda: self._parts_at_stake(offered, old_sizes), batch_id)
+        merged = self._merge(batch_id, offered, known)
+        return _altered_parts(known, merged, self._resize(batch_id, merged, old_sizes))
+
+    def read(self) -> DataFrame:
+        """``parent_id, child_id, child_count`` per member, and once for each emptied set."""
+        sizes = self.sizes.read().select("parent_id", "child_count")
+        return list_sets(self.memberships.read(), sizes, like=self.memberships.versions())
+
+    def retain(self, needed_from: int) -> list[Removable]:
+        return retain_all(self._spark, needed_from, self.memberships, self.sizes)
+
+    def _merge(self, batch_id: int, offered: DataFrame, known: DataFrame) -> DataFrame:
+        newer = self.memberships.newer_than(known, offered, "seq")
         delta = F.expr("int(is_member) - int(stored.is_member <=> true)")
-        merged = self.memberships.upsert(batch_id, newer.withColumn("delta", delta))
+        return self.memberships.upsert(batch_id, newer.withColumn("delta", delta))
 
-        before = self.sizes.near(merged, batch_id)
-        resized = (
-            merged.unionByName(before, allowMissingColumns=True)
+    def _resize(self, batch_id: int, merged: DataFrame, old_sizes: DataFrame) -> DataFrame:
+        resized = self._grown(merged.select("parent_id", "delta"), old_sizes)
+        return self.sizes.upsert(batch_id, resized).where("is_altered")
+
+    def _grown(self, deltas: DataFrame, old_sizes: DataFrame) -> DataFrame:
+        """The rows of ``sizes`` for the sets that have ``deltas``."""
+        return (
+            deltas.unionByName(old_sizes, allowMissingColumns=True)
             .groupBy("parent_id")
             .agg(
-                F.expr("max_by(child_count, batch_id) AS old_count"),
-                F.expr("sum(delta) AS growth"),
-                F.expr("any(delta != 0) AS is_altered"),
+                F.expr("coalesce(max_by(child_count, batch_id), 0) + sum(delta) AS child_count"),
+                F.expr("max(parts) AS old_parts"),
+                F.expr("any(delta != 0) OR max(parts) IS NULL AS is_altered"),
+            )
+            .where("child_count IS NOT NULL")
+            .selectExpr(
+                "*",
+                f"greatest(old_parts, {parts_for('child_count', self._part_members)}) AS parts",
+                "NOT parts <=> old_parts AS is_dealt_anew",
             )
-            .where("is_altered OR old_count IS NULL")
-            .selectExpr("parent_id", "coalesce(old_count, 0) + growth AS child_count")
         )
-        return self.sizes.upsert(batch_id, resized)
 
-    def read(self) -> DataFrame:
-        """``parent_id, child_id, child_count`` per member, and once for each emptied set."""
-        return list_sets(
-            self.memberships.read(), self.sizes.read(), like=self.memberships.versions()
-        )
+    def _parts_at_stake(self, offered: DataFrame, old_sizes: DataFrame) -> DataFrame:
+        """The part of each offered pair, or the whole set if it could outgrow its parts."""
+        at_most = self._grown(offered.selectExpr("parent_id", "int(is_member) AS delta"), old_sizes)
+        sets = at_most.selectExpr("parent_id", "IF(is_dealt_anew, 1, parts) AS parts")
+        pairs = skew_join(offered, sets, "parent_id")
+        return pairs.selectExpr("parent_id", f"{part_of('child_id', 'parts')} AS part", "parts")
 
-    def changed_in(self, batch_id: int) -> DataFrame:
-        """The rows of ``read`` for the sets that a batch altered, as that batch left them."""
-        sizes = self.sizes.changes.batch(batch_id)
-        pairs = self.memberships.lookup(sizes.select("parent_id"), before=batch_id + 1)
-        return list_sets(pairs, sizes, like=self.memberships.versions(batch_id + 1, sizes))
+
+def _offered(transitions: DataFrame, order: str) -> DataFrame:
+    return transitions.selectExpr("parent_id", "child_id", f"{order} AS seq", "is_add AS is_member")
+
+
+def _altered_parts(known: DataFrame, merged: DataFrame, sizes: DataFrame) -> DataFrame:
+    versions = known.drop("delta").unionByName(merged, allowMissingColumns=True)
+    pairs = versions.groupBy("parent_id", "child_id").agg(
+        F.expr("max_by(is_member, seq) AS is_member"), F.expr("any(delta != 0) AS is_news")
+    )
+    dealt = skew_join(pairs, sizes, "parent_id", like=versions).withColumn(
+        "part", F.expr(part_of("child_id", "parts"))
+    )
+    all_parts = sizes.where("is_dealt_anew").selectExpr(
+        "parent_id", "child_count", "explode(sequence(0L, parts - 1)) AS part", "true AS is_news"
+    )
+    return (
+        dealt.unionByName(all_parts, allowMissingColumns=True)
+        .groupBy("parent_id", "part", "child_count")
+        .agg(
+            F.expr("sort_array(collect_list(IF(is_member, child_id, NULL))) AS children"),
+            F.expr("any(is_news) AS is_news"),
+        )
+        .where("is_news")
+        .drop("is_news")
+    )

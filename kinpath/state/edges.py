@@ -1,9 +1,18 @@
-"""Each child's latest parent."""
+"""Each child's latest parent, and the updates that led to it."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinpath.operators.hot_keys import planned_bytes
+from kinpath.state.compacted import CompactedLog
 from kinpath.state.keyed import KeyedTable
+from kinpath.storage.scratch import materialize, measure
+
+_MOST_LEVELS = 32
+# Looking up a key is taken to cost as much as searching this many times its bytes of the table.
+_LOOKUP_COST = 16
 
 
 class EdgeTable(KeyedTable):
@@ -13,12 +22,45 @@ class EdgeTable(KeyedTable):
         schema = f"child_id STRING, parent_id STRING, seq {seq_type}, old_parent_id STRING"
         super().__init__(spark, path, schema, ["child_id"])
 
-    def merge(self, batch_id: int, updates: DataFrame) -> DataFrame:
-        """Upsert and return each child's last update, unless the stored one is newer."""
-        newer = self.newer(updates.selectExpr("child_id", "parent_id", "seq"), "seq", batch_id)
+    def merge(self, batch_id: int, updates: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """Upsert and return each child's last update, unless the stored one is newer.
+
+        ``known`` spares the lookup, if the caller has fetched the versions of these children.
+        """
+        offered = updates.selectExpr("child_id", "parent_id", "seq")
+        known = self.near(offered, batch_id) if known is None else known
+        newer = self.newer_than(known, offered, "seq")
         return self.upsert(batch_id, newer.withColumn("old_parent_id", F.expr("stored.parent_id")))
 
+    def ways_up(self, starts: DataFrame, before: int | None = None) -> DataFrame:
+        """``child_id, parent_id`` of at least the edges on the ways up from a table of nodes.
+
+        From few nodes, the edges are looked up a level at a time. If the nodes are many or their
+        ways long, it is cheaper to hand over all edges to an operator that jumps.
+        """
+        most_cost = _MOST_LEVELS * _LOOKUP_COST * planned_bytes(starts)
+        are_few = not self.is_small(before) and most_cost < planned_bytes(self.versions(before))
+        walked = self._walk_up(starts.toDF("child_id"), before) if are_few else None
+        return self.read(before).select("child_id", "parent_id") if walked is None else walked
+
+    def _walk_up(self, frontier: DataFrame, before: int | None) -> DataFrame | None:
+        levels = []
+        for _ in range(_MOST_LEVELS):
+            levels.append(materialize(self.lookup(frontier, before)["child_id", "parent_id"]))
+            edges = reduce(DataFrame.union, levels)
+            above = levels[-1].select("parent_id").subtract(edges.select("child_id"))
+            frontier, seen = measure(above.toDF("child_id"), nodes="count(*)")
+            if not seen["nodes"]:
+                return edges
+        return None
+
 
 def real_moves(merged: DataFrame) -> DataFrame:
     """The rows returned by ``EdgeTable.merge`` that set a first or a different parent."""
     return merged.where("NOT parent_id <=> old_parent_id")
+
+
+def source_log(spark: SparkSession, store_path: str) -> CompactedLog:
+    """The accepted updates of each batch, of which retention keeps each child's last."""
+    schema = "seq BIGINT, child_id STRING, parent_id STRING"
+    return CompactedLog(spark, f"{store_path}/source", schema, "child_id")

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinpath.operators.hot_keys import planned_bytes
-from kinpath.operators.joins import is_small, rows_near, skew_join
+from kinpath.operators.joins import is_small, rows_near
 from kinpath.operators.latest import aggregate_by
-from kinpath.settings import COMPACT_AFTER_BATCHES
+from kinpath.settings import COMPACT_AFTER_BATCHES, SMALL_TABLE_BYTES
+from kinpath.state.snapshots import Snapshots
+from kinpath.storage.retention import Removable
 from kinpath.storage.scratch import materialize
-from kinpath.storage.tables import BATCH_ID, BatchLog, Snapshots, rows_missing
+from kinpath.storage.tables import BATCH_ID, BatchLog, rows_missing, with_batch_id
 
 # Rewriting a table is taken to cost as much as scanning it this many times.
 _REWRITE_SCANS = 2
@@ -33,8 +35,8 @@ class KeyedTable:
     take ``before``, a batch id, and then see the table as that batch found it. A batch that is
     retried after a failure therefore computes the same rows again, whatever it had written.
 
-    Older changes are merged into a snapshot, in buckets by the first key column. A lookup reads the
-    changes since then and the buckets of its own keys.
+    Older changes are merged into a bucketed snapshot. A lookup scans the changes since then, and of
+    the snapshot what its keys lead to.
     """
 
     def __init__(
@@ -43,51 +45,62 @@ class KeyedTable:
         self._spark = spark
         self.key = list(key)
         self.changes = BatchLog(spark, f"{path}/changes", schema)
-        self.snapshots = Snapshots(spark, f"{path}/snapshots", self.changes.schema, key[0])
+        versions = with_batch_id(self.changes.schema)
+        self.snapshots = Snapshots(spark, f"{path}/snapshots", versions, key)
 
     def layers(self, before: int | None = None) -> Layers:
-        snapshot = self.snapshots.newest(before)
-        later = takewhile(lambda n: n != snapshot, self.changes.newest_ids(before))
-        return Layers(snapshot, sorted(later))
+        if before is not None and before < self.changes.kept_from():
+            raise ValueError(f"the state before batch {before} has not been retained")
+        snapshot, newest = self.snapshots.newest(before), self.changes.newest_ids(before)
+        return Layers(snapshot, sorted(takewhile(lambda n: n != snapshot, newest)))
 
     def is_unwritten(self, before: int | None = None) -> bool:
         """Whether no batch, not even an empty one, has been applied."""
-        return next(self.changes.newest_ids(before), None) is None
+        return self.layers(before) == (None, [])
 
-    def versions(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
-        """Current and not yet compacted older rows with their ``batch_id``; a plain scan.
+    def is_small(self, before: int | None = None) -> bool:
+        """Whether scanning the table, even a few times, costs less than looking anything up."""
+        return self._scan_if_small(before) is not None
 
-        With ``near``, the scan may leave out the keys that this table does not have.
-        """
+    def versions(self, before: int | None = None) -> DataFrame:
+        """Current and not yet compacted older rows with their ``batch_id``; a plain scan."""
         snapshot, batches = self.layers(before)
-        changes = self.changes.read(batches)
-        if snapshot is None:
-            return changes
-        bulk = self.snapshots.read(snapshot, near)
-        return changes.unionByName(bulk.withColumn(BATCH_ID, F.lit(snapshot)))
+        return self._with_snapshot(self.changes.read(batches), snapshot)
+
+    def log(self) -> DataFrame:
+        """Every version that is kept: all since the retention mark, and each key's last before."""
+        return self._with_snapshot(
+            self.changes.read(), self.snapshots.newest(self.changes.kept_from())
+        )
 
     def near(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """At least the ``versions`` that match one of ``rows`` in the key columns that it has."""
+        snapshot, batches = self.layers(before)
         keys = [column for column in self.key if column in rows.columns]
-        return rows_near(self.versions(before, rows), rows, keys)
+        recent = rows_near(self.changes.read(batches), rows, keys)
+        if snapshot is None:
+            return recent
+        return recent.unionByName(self.snapshots.near(snapshot, rows))
+
+    def fetch(
+        self, rows: DataFrame | Callable[[], DataFrame], before: int | None = None
+    ) -> DataFrame:
+        """``near`` for a result that is used more than once, without reading a large table again.
+
+        Rows that take work to find may be given as a function, which a small table does not call.
+        """
+        if (whole := self._scan_if_small(before)) is not None:
+            return whole
+        return materialize(self.near(materialize(rows()) if callable(rows) else rows, before))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows: those of the later batches, and the bulk without their keys."""
-        snapshot, batches = self.layers(before)
-        if snapshot is None:
-            bulk, batches = self.changes.read(batches[:1]).drop(BATCH_ID), batches[1:]
-        else:
-            bulk = self.snapshots.read(snapshot)
-        if not batches:
-            return bulk
-        later = self.changes.read(batches)
-        current = self._current(later) if batches[1:] else later.drop(BATCH_ID)
-        return self._without(bulk, later).unionByName(current)
+        return self._current_versions(before).drop(BATCH_ID)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The current rows that match a row of ``keys``, which holds the leading key columns."""
-        versions = self.versions(before, keys)
-        return self._current(skew_join(versions, keys, keys.columns, "left_semi"))
+        """The current rows of some keys."""
+        versions = self.near(keys, before).join(keys.distinct(), self.key, "left_semi")
+        return self._current(versions).drop(BATCH_ID)
 
     def finder(self, before: int | None = None) -> Callable[[DataFrame], DataFrame]:
         """For many lookups in a row: gives at least the current rows of some keys, by a scan."""
@@ -95,16 +108,20 @@ class KeyedTable:
         later = materialize(self._current(self.changes.read(batches)))
         if snapshot is None:
             return lambda keys: later
-        return lambda keys: self._without(self.snapshots.read(snapshot, keys), later).union(later)
+        return lambda keys: self._without(self.snapshots.near(snapshot, keys), later).union(later)
 
-    def newer(self, rows: DataFrame, order: str, before: int) -> DataFrame:
-        """Per key, the last of ``rows`` by ``order``, unless the table's row is as recent.
+    def newer(self, rows: DataFrame, order: str, before: int | None = None) -> DataFrame:
+        """``newer_than`` the table as a batch found it."""
+        return self.newer_than(self.near(rows, before), rows, order)
+
+    def newer_than(self, known: DataFrame, rows: DataFrame, order: str) -> DataFrame:
+        """Per key, the last of ``rows`` by ``order``, unless a ``known`` version is as recent.
 
         The struct ``stored`` holds what the table has in the same columns, or null for a new key.
         """
         values = ", ".join([order, *(c for c in rows.columns if c not in (*self.key, order))])
         offered = rows.selectExpr(*self.key, f"struct({values}) AS offered")
-        stored = self.near(rows, before).selectExpr(*self.key, f"struct({values}) AS stored")
+        stored = known.selectExpr(*self.key, f"struct({values}) AS stored")
         both = offered.unionByName(stored, allowMissingColumns=True)
         return (
             aggregate_by(both, self.key, offered="max(offered)", stored="max(stored)")
@@ -118,14 +135,14 @@ class KeyedTable:
             self.compact_if_due()
         return self.changes.batch(batch_id)
 
-    def sync(self, rows: DataFrame) -> None:
-        """Upsert, as the next batch, those of ``rows`` that the table does not hold yet."""
+    def sync(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Upsert, as that batch or the next, those of ``rows`` that the table does not hold yet."""
         missing = rows if self.is_unwritten() else rows_missing(rows, self.read())
         if missing is not None:
-            self.upsert(self.next_batch_id(), missing)
+            self.upsert(self.next_batch_id() if batch_id is None else batch_id, missing)
 
     def next_batch_id(self) -> int:
-        return next(self.changes.newest_ids(), -1) + 1
+        return self.changes.next_batch_id()
 
     def compact_if_due(self) -> None:
         """Write the current rows as one snapshot, so that reads skip the batches under it.
@@ -141,7 +158,45 @@ class KeyedTable:
         bulk_bytes = 0 if snapshot is None else self.snapshots.expected_bytes(snapshot)
         scanned_bytes = planned_bytes(changes) * len(batches) / 2
         if scanned_bytes >= _REWRITE_SCANS * bulk_bytes or len(batches) >= least**2:
-            self.snapshots.write(batches[-1], self.read(), planned_bytes(self.versions()))
+            self._write_snapshot(batches[-1])
+
+    def retain(self, needed_from: int) -> list[Removable]:
+        """Fold the batches before ``needed_from`` into a snapshot, and let them expire."""
+        mark = self.changes.mark_for(needed_from)
+        if (last := next(self.changes.newest_ids(mark), None)) is not None:
+            # A snapshot has the declared columns only, and any others would be lost for good.
+            if self._spark.read.parquet(self.changes.path_of(last)).schema != self.changes.schema:
+                raise ValueError(f"{self.changes.path_of(last)} belongs to another kind of table")
+            self._write_snapshot(last)
+        return self.changes.retain(mark) + self.snapshots.retain(mark)
+
+    def _write_snapshot(self, batch_id: int) -> None:
+        if not self.snapshots.has(batch_id):
+            size = planned_bytes(self.versions(batch_id + 1))
+            self.snapshots.write(batch_id, self._current_versions(batch_id + 1), size)
+
+    def _scan_if_small(self, before: int | None) -> DataFrame | None:
+        snapshot, batches = self.layers(before)
+        changes = self.changes.read(batches)
+        bulk_bytes = 0 if snapshot is None else self.snapshots.expected_bytes(snapshot)
+        if bulk_bytes + planned_bytes(changes) > SMALL_TABLE_BYTES.get(self._spark):
+            return None
+        return self._with_snapshot(changes, snapshot)
+
+    def _with_snapshot(self, changes: DataFrame, snapshot: int | None) -> DataFrame:
+        return changes if snapshot is None else changes.unionByName(self.snapshots.read(snapshot))
+
+    def _current_versions(self, before: int | None) -> DataFrame:
+        snapshot, batches = self.layers(before)
+        if snapshot is None:
+            bulk, batches = self.changes.read(batches[:1]), batches[1:]
+        else:
+            bulk = self.snapshots.read(snapshot)
+        if not batches:
+            return bulk
+        later = self.changes.read(batches)
+        current = self._current(later) if batches[1:] else later
+        return self._without(bulk, later).unionByName(current)
 
     def _without(self, bulk: DataFrame, later: DataFrame) -> DataFrame:
         return bulk.join(later, self.key, "left_anti").selectExpr(*bulk.columns)
@@ -149,4 +204,4 @@ class KeyedTable:
     def _current(self, versions: DataFrame) -> DataFrame:
         newest = F.expr(f"max({BATCH_ID}) OVER (PARTITION BY {', '.join(self.key)})")
         marked = versions.withColumn("_newest", newest).where(f"{BATCH_ID} = _newest")
-        return marked.selectExpr(*self.changes.schema.names)
+        return marked.selectExpr(*self.changes.schema.names, BATCH_ID)

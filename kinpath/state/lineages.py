@@ -1,41 +1,53 @@
 """Stored edges and lineages, kept current batch by batch."""
 
+from __future__ import annotations
+
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kinpath.functions.ids import ROOT
-from kinpath.operators.incremental import changed_lineages, concerned_nodes
+from kinpath.operators.incremental import (
+    changed_lineages,
+    concerned_nodes,
+    listed_by_ancestor,
+    with_current_parent,
+    without_lineage,
+)
+from kinpath.operators.joins import is_small
 from kinpath.operators.lineage import build_lineages, with_status
 from kinpath.parallel import together
 from kinpath.state.edges import EdgeTable, real_moves
 from kinpath.state.keyed import KeyedTable
-from kinpath.storage.scratch import materialize
-from kinpath.storage.tables import BATCH_ID, Snapshots
+from kinpath.state.snapshots import Snapshots
+from kinpath.storage.retention import Removable, retain_all
+from kinpath.storage.scratch import materialize, measure
+from kinpath.storage.tables import BATCH_ID
 
 LINEAGE_SCHEMA = "id STRING, lineage ARRAY<STRING>, status STRING"
 
-# No lineage holds the root, so that id is free to list the nodes without a lineage under.
-_STUCK = ROOT
-_ANCESTORS = f"posexplode(coalesce(lineage, array('{_STUCK}'))) AS (level, ancestor)"
+_VERSION_SCHEMA = f"id STRING, {BATCH_ID} BIGINT"
 
 
 class LineageStore:
     """A hierarchy at rest. ``lineages.changes`` is the log that downstream readers follow.
 
-    Each snapshot of the lineages is also listed by ancestor, so that a batch finds the subtrees
-    that it moves without reading the others.
+    Each snapshot of the lineages has two indexes. One lists it by ancestor, so that a batch finds
+    the subtrees that it moves without reading the others. One lists the nodes without a lineage.
     """
 
     def __init__(self, spark: SparkSession, path: str, seq_type: str = "BIGINT") -> None:
         self._spark = spark
         self.edges = EdgeTable(spark, f"{path}/edges", seq_type)
         self.lineages = KeyedTable(spark, f"{path}/lineages", LINEAGE_SCHEMA, ["id"])
-        schema = f"id STRING, {BATCH_ID} BIGINT, level INT, ancestor STRING"
-        self._by_ancestor = Snapshots(spark, f"{path}/by_ancestor", schema, "ancestor")
+        listed = f"{_VERSION_SCHEMA}, level INT, ancestor STRING"
+        self._by_ancestor = Snapshots(spark, f"{path}/by_ancestor", listed, ["ancestor", "id"])
+        self._stuck = Snapshots(spark, f"{path}/stuck", _VERSION_SCHEMA, ["id"])
 
-    def apply(self, batch_id: int, updates: DataFrame) -> None:
+    def apply(self, batch_id: int, updates: DataFrame) -> LineageBatch:
         """Merge a batch of updates and publish the settled lineages that are new or different."""
+        batch = LineageBatch(self, batch_id, updates)
         if self.lineages.changes.has(batch_id) and self.edges.changes.has(batch_id):
-            return
+            return batch
         if self.lineages.is_unwritten(batch_id):
             together(
                 self._spark,
@@ -43,20 +55,9 @@ class LineageStore:
                 lambda: self.lineages.upsert(batch_id, build_lineages(updates)),
             )
         else:
-            self.lineages.upsert(batch_id, with_status(self._changed(batch_id, updates)))
-        self._list_by_ancestor(self.lineages.snapshots.newest())
-
-    def cycle_suspects(self, batch_id: int, updates: DataFrame) -> DataFrame | None:
-        """``id, parent_id`` of at least the nodes on or below a cycle after an applied batch.
-
-        None if its ``updates`` name no child that was or is one, and so left all cycles alone.
-        """
-        stranded = self.lineages.changes.batch(batch_id).where("lineage IS NULL")
-        suspects = self._stuck(batch_id).select("id").union(stranded.select("id")).toDF("child_id")
-        if suspects.join(updates.select("child_id").distinct(), "child_id", "left_semi").isEmpty():
-            return None
-        edges = self.edges.lookup(suspects, before=batch_id + 1)
-        return materialize(edges.selectExpr("child_id AS id", "parent_id"))
+            self.lineages.upsert(batch_id, with_status(batch.changed_lineages()))
+        self._index(self.lineages.snapshots.newest())
+        return batch
 
     def changes_in(self, batch_id: int) -> DataFrame:
         """``id, is_new, old_lineage, lineage`` of the nodes that a batch added or altered."""
@@ -68,34 +69,105 @@ class LineageStore:
             "id", "was_node IS NULL AS is_new", "old_lineage", "lineage"
         )
 
-    def _changed(self, batch_id: int, updates: DataFrame) -> DataFrame:
-        moved = real_moves(self.edges.merge(batch_id, updates))
-        snapshot, batches = self.lineages.layers(batch_id)
-        ancestors = self.lineages.changes.read(batches).selectExpr("id", BATCH_ID, _ANCESTORS)
-        if snapshot is not None:
-            ancestors = ancestors.union(self._listed_below(snapshot, moved.select("child_id")))
-        marks = concerned_nodes(ancestors, self._stuck(batch_id), moved, updates)
-        if snapshot is not None:
-            # The marks then also pick the buckets to read.
-            marks = materialize(marks.distinct())
-        edges = self.edges.near(marks.selectExpr("id AS child_id"), batch_id + 1)
-        return changed_lineages(marks, self.lineages.near(marks, batch_id), edges)
-
-    def _stuck(self, before: int) -> DataFrame:
-        """``id, batch_id`` of the stored versions without a lineage, superseded ones included."""
+    def below(self, nodes: DataFrame, before: int) -> DataFrame:
+        """``listed_by_ancestor`` of at least the stored versions that hold one of ``nodes``."""
+        snapshot, batches = self.lineages.layers(before)
+        recent = listed_by_ancestor(self.lineages.changes.read(batches))
+        if snapshot is None:
+            return recent
+        self._index(snapshot)
+        listed = self._by_ancestor.near(snapshot, nodes.toDF("ancestor"))
+        # Against many nodes, the rows are first searched for hot keys, and so are read twice.
+        return recent.unionByName(listed if is_small(nodes) else materialize(listed))
+
+    def stuck_with(self, nodes: DataFrame, before: int) -> DataFrame:
+        """All stored versions ``without_lineage``, or maybe none if ``nodes`` have no such one."""
         snapshot, batches = self.lineages.layers(before)
-        stuck = self.lineages.changes.read(batches).where("status = 'cycle'").select("id", BATCH_ID)
+        recent = without_lineage(self.lineages.changes.read(batches))
         if snapshot is None:
-            return stuck
-        listed = self._listed_below(snapshot, self._spark.range(1).selectExpr(f"'{_STUCK}'"))
-        return stuck.union(listed.where(f"ancestor = '{_STUCK}'").select("id", BATCH_ID))
-
-    def _listed_below(self, snapshot: int, nodes: DataFrame) -> DataFrame:
-        self._list_by_ancestor(snapshot)
-        return self._by_ancestor.read(snapshot, nodes.toDF("ancestor"))
-
-    def _list_by_ancestor(self, snapshot: int | None) -> None:
-        if snapshot is not None and not self._by_ancestor.has(snapshot):
-            by_id = self.lineages.snapshots
-            rows = by_id.read(snapshot).selectExpr("id", f"{snapshot}L AS {BATCH_ID}", _ANCESTORS)
-            self._by_ancestor.write(snapshot, rows, by_id.expected_bytes(snapshot))
+            return recent
+        self._index(snapshot)
+        nodes = nodes.toDF("id").distinct()
+        named = recent.union(self._stuck.near(snapshot, nodes)).join(nodes, "id", "left_semi")
+        if named.isEmpty():
+            return recent.where("false")
+        return materialize(recent.union(self._stuck.read(snapshot)))
+
+    def retain(self, needed_from: int) -> list[Removable]:
+        expired = retain_all(self._spark, needed_from, self.edges, self.lineages)
+        mark = self.lineages.changes.kept_from()
+        self._index(self.lineages.snapshots.newest(mark))
+        return expired + retain_all(self._spark, mark, self._by_ancestor, self._stuck)
+
+    def _index(self, snapshot: int | None) -> None:
+        if snapshot is None or (self._by_ancestor.has(snapshot) and self._stuck.has(snapshot)):
+            return
+        by_id = self.lineages.snapshots
+        versions, size = by_id.read(snapshot), by_id.expected_bytes(snapshot)
+
+        def list_stuck() -> None:
+            stuck, ids = measure(without_lineage(versions), bytes="sum(octet_length(id) + 8)")
+            self._stuck.write(snapshot, stuck, ids["bytes"] or 0)
+
+        together(
+            self._spark,
+            lambda: self._by_ancestor.write(snapshot, listed_by_ancestor(versions), size),
+            list_stuck,
+        )
+
+
+class LineageBatch:
+    """One batch beside the store as that batch found it.
+
+    Each stored table is looked up once, when its rows are first needed, and all steps share them:
+    the edges of the batch's children, then the nodes below those that moved, then their lineages.
+    """
+
+    def __init__(self, store: LineageStore, batch_id: int, updates: DataFrame) -> None:
+        self._store, self._batch_id, self._updates = store, batch_id, updates
+        self._children = updates.select("child_id")
+
+    @cached_property
+    def old_edges(self) -> DataFrame:
+        """At least the earlier edges of the batch's children and of the nodes that it may free."""
+        nodes = self._children.union(self._stuck.select("id"))
+        return self._store.edges.fetch(nodes, self._batch_id)
+
+    def changed_lineages(self) -> DataFrame:
+        """Merge the edges, and return ``id, lineage`` of the nodes that are new or different."""
+        return changed_lineages(self._marks, self._old_lineages, self._edges)
+
+    def cycle_suspects(self) -> DataFrame | None:
+        """``id, parent_id`` of at least the nodes on or below the cycles that the batch touched.
+
+        None if it names no child that was or is on or below one. The batch must have been applied.
+        """
+        stranded = self._store.lineages.changes.batch(self._batch_id).where("lineage IS NULL")
+        suspects = self._stuck.select("id").union(stranded.select("id"))
+        if suspects.join(self._children.toDF("id").distinct(), "id", "left_semi").isEmpty():
+            return None
+        return materialize(with_current_parent(suspects, self._old_lineages, self._edges))
+
+    @cached_property
+    def _stuck(self) -> DataFrame:
+        return self._store.stuck_with(self._children, self._batch_id)
+
+    @cached_property
+    def _new_edges(self) -> DataFrame:
+        return self._store.edges.merge(self._batch_id, self._updates, self.old_edges)
+
+    @property
+    def _edges(self) -> DataFrame:
+        return self.old_edges.drop(BATCH_ID).unionByName(self._new_edges)
+
+    @cached_property
+    def _marks(self) -> DataFrame:
+        moved = real_moves(self._new_edges)
+        below = self._store.below(moved.select("child_id"), self._batch_id)
+        marks = concerned_nodes(below, self._stuck, moved, self._updates)
+        is_used_once = self._store.lineages.is_small(self._batch_id)
+        return marks if is_used_once else materialize(marks.distinct())
+
+    @cached_property
+    def _old_lineages(self) -> DataFrame:
+        return self._store.lineages.fetch(self._marks, self._batch_id)

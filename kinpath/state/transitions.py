@@ -5,33 +5,54 @@ from pyspark.sql import DataFrame, SparkSession
 from kinpath.operators.edges import split_self_parents
 from kinpath.operators.transitions import child_transitions, parent_changes_since
 from kinpath.parallel import together
+from kinpath.state.compacted import CompactedLog
 from kinpath.state.edges import EdgeTable
+from kinpath.storage.retention import Removable, retain_all
 from kinpath.storage.tables import BatchLog
 
 PARENT_CHANGE_SCHEMA = "seq BIGINT, child_id STRING, old_parent_id STRING, new_parent_id STRING"
 CHILD_TRANSITION_SCHEMA = "seq BIGINT, parent_id STRING, child_id STRING, is_add BOOLEAN"
 
 
-class TransitionStore:
-    """Two append-only logs, and the last update taken for each child so as to continue them."""
+class TransitionLogs:
+    """Two append-only logs. Retention keeps each child's last change, and no old transition."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._last_taken = EdgeTable(spark, f"{path}/last_taken")
-        self.parent_changes = BatchLog(spark, f"{path}/parent_changes", PARENT_CHANGE_SCHEMA)
+        self.parent_changes = CompactedLog(
+            spark, f"{path}/parent_changes", PARENT_CHANGE_SCHEMA, "child_id"
+        )
         self.child_transitions = BatchLog(
             spark, f"{path}/child_transitions", CHILD_TRANSITION_SCHEMA
         )
 
+    def extend(self, batch_id: int, known: DataFrame, updates: DataFrame) -> None:
+        """Log a batch's changes, given at least the last update taken for each of its children."""
+        self.parent_changes.append(batch_id, parent_changes_since(known, updates))
+        changes = self.parent_changes.batch(batch_id)
+        self.child_transitions.append(batch_id, child_transitions(changes))
+
+    def retain(self, needed_from: int) -> list[Removable]:
+        return retain_all(self._spark, needed_from, self.parent_changes, self.child_transitions)
+
+
+class TransitionStore(TransitionLogs):
+    """The logs, and a table of the last update taken for each child so as to continue them."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._last_taken = EdgeTable(spark, f"{path}/last_taken")
+
     def apply(self, batch_id: int, updates: DataFrame) -> DataFrame:
         """Log the changes in a batch, skipping late updates, and return its child transitions."""
         _, placing = split_self_parents(updates)
-
-        def extend_logs() -> None:
-            known = self._last_taken.near(placing, batch_id)
-            self.parent_changes.append(batch_id, parent_changes_since(known, placing))
-            changes = self.parent_changes.batch(batch_id)
-            self.child_transitions.append(batch_id, child_transitions(changes))
-
-        together(self._spark, extend_logs, lambda: self._last_taken.merge(batch_id, placing))
+        known = self._last_taken.fetch(placing, batch_id)
+        together(
+            self._spark,
+            lambda: self.extend(batch_id, known, placing),
+            lambda: self._last_taken.merge(batch_id, placing, known),
+        )
         return self.child_transitions.batch(batch_id)
+
+    def retain(self, needed_from: int) -> list[Removable]:
+        return retain_all(self._spark, needed_from, super(), self._last_taken)

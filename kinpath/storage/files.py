@@ -30,9 +30,17 @@ class Folder:
         """The absolute location with its scheme, which means the same in every process."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def absolute_path(self) -> str:
+        """``uri`` without escapes, as Spark's readers and writers take it."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
     def has_files(self) -> bool:
         return self.exists() and self._files.listFiles(self._path, True).hasNext()
 
@@ -40,15 +48,24 @@ class Folder:
         self._files.mkdirs(self._path)
         return self
 
-    def numbers(self, column: str) -> list[int]:
-        """The ``n`` of every subfolder named ``column=n``, ascending."""
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a regular expression."""
         if not self.exists():
             return []
         # The names cross from the JVM as one string, and not in a call each.
         entries = self._files.listStatus(self._path)
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(map(int, re.findall(rf"/{re.escape(column)}=(-?\d+)[,}}]", listed)))
+        return re.findall(rf"/({pattern})[,}}]", listed)
+
+    def numbers(self, column: str) -> list[int]:
+        """The ``n`` of every subfolder named ``column=n``, ascending."""
+        names = self.names(rf"{re.escape(column)}=-?\d+")
+        return sorted(int(name.partition("=")[2]) for name in names)
+
+    def unpublished(self) -> list[str]:
+        """The paths of the subfolders that ``publish`` has begun and not revealed."""
+        return [f"{self.path}/{name}" for name in self.names("_pending-[0-9a-f]{32}")]
 
     def rename_to(self, target: Folder) -> None:
         if not self._files.rename(self._path, target._path):

@@ -6,14 +6,15 @@ dataset takes one writer at a time.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from math import isqrt
+from itertools import takewhile
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from kinpath.storage.files import Folder
+from kinpath.storage.retention import FIRST_POSSIBLE_BATCH, Removable, abandoned, superseded
 from kinpath.storage.scratch import PLAIN_PAGES, measure, observed
 
 BATCH_ID = "batch_id"
@@ -22,18 +23,18 @@ VERSION = "version"
 # A page of a log's index names this many batches.
 _PAGE_BATCHES = 256
 
-# A table of n buckets has about n times this many bytes in each. The files to list and the bytes to
-# read for one key thus both grow with the square root of the table: 64 MB at 1 TB.
-_BUCKET_STEP_BYTES = 4096
 
-
-def _as_struct(schema: str | StructType) -> StructType:
+def as_struct(schema: str | StructType) -> StructType:
     """The schema as Parquet gives it back, in which anything may be null."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+def with_batch_id(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(BATCH_ID, LongType())])
+
+
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in as_struct(schema)]
     return spark.range(1).where("false").selectExpr(*nulls)
 
 
@@ -83,7 +84,7 @@ class PartitionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, column: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._schema = _as_struct(schema)
+        self._schema = as_struct(schema)
         self._column = column
 
     def _current_paths(self) -> dict[int, str]:
@@ -94,11 +95,14 @@ class PartitionedTable:
             for part in version.numbers(self._column)
         }
 
+    def parts(self) -> set[int]:
+        return set(self._current_paths())
+
     def read(self) -> DataFrame:
         """All parts. A filter on the splitting column prunes the folders of the others."""
         paths = self._current_paths().values()
         if not paths:
-            return _no_rows(self._spark, self._schema)
+            return no_rows(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
         return reader.parquet(*paths).selectExpr(*self._schema.names)
 
@@ -121,25 +125,29 @@ class BatchLog:
     """An append-only dataset with one ``batch_id=N`` folder per batch, in ascending order.
 
     Each batch also leaves an empty folder in a page of ``_index``. A standing job asks only about
-    the newest batches, and so lists a page or two however long it has been running.
+    the newest batches, and so lists a page or two however long it has been running. Batches below
+    the mark that ``retain`` notes in ``_kept`` count as gone, whether their folders are or not.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._index = self._folder / "_index"
+        self._kept = self._folder / "_kept"
         self._last_page = 0
-        self.schema = _as_struct(schema)
+        self.schema = as_struct(schema)
 
     def batch_ids(self) -> list[int]:
-        """The ids of all batches that are there."""
-        return self._folder.numbers(BATCH_ID)
+        """The ids of all batches that are kept."""
+        mark = self.kept_from()
+        return [n for n in self._folder.numbers(BATCH_ID) if n >= mark]
 
     def newest_ids(self, before: int | None = None) -> Iterator[int]:
         """The ids below ``before``, descending. Only as many are listed as are taken."""
-        pages = map(self._page, range(self._find_last_page(), -1, -1))
-        for page in pages if self._index.exists() else [self._folder]:
-            yield from (n for n in page.numbers(BATCH_ID)[::-1] if before is None or n < before)
+        mark = self.kept_from()
+        pages = map(self._page, self._pages()[::-1]) if self._index.exists() else [self._folder]
+        ids = (n for page in pages for n in page.numbers(BATCH_ID)[::-1])
+        return (n for n in takewhile(lambda n: n >= mark, ids) if before is None or n < before)
 
     def has(self, batch_id: int) -> bool:
         return next(self.newest_ids(batch_id + 1), None) == batch_id
@@ -155,12 +163,15 @@ class BatchLog:
             return observation.get
         return dict(zip(aggregates, self.batch(batch_id).selectExpr(*aggregates.values()).first()))
 
-    def sync(self, rows: DataFrame) -> None:
-        """Append, as the next batch, those of ``rows`` that the log does not hold yet."""
+    def sync(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Append, as that batch or the next, those of ``rows`` that the log does not hold yet."""
         batch_ids = self.batch_ids()
         missing = rows_missing(rows, self.read().drop(BATCH_ID)) if batch_ids else rows
         if missing is not None:
-            self.append(max(batch_ids, default=-1) + 1, missing)
+            self.append(self.next_batch_id() if batch_id is None else batch_id, missing)
+
+    def next_batch_id(self) -> int:
+        return next(self.newest_ids(), -1) + 1
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
@@ -169,15 +180,42 @@ class BatchLog:
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, each with its ``batch_id``."""
         paths = [self.path_of(n) for n in (self.batch_ids() if batch_ids is None else batch_ids)]
-        schema = StructType([*self.schema, StructField(BATCH_ID, LongType())])
+        schema = with_batch_id(self.schema)
         if not paths:
-            return _no_rows(self._spark, schema)
+            return no_rows(self._spark, schema)
         return self._spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
 
     def follow(self) -> DataFrame:
-        """The log as a stream, from its first batch on."""
+        """The log as a stream, from its first kept batch on."""
         reader = self._spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self._folder.create().path)
+        stream, mark = reader.parquet(self._folder.create().path), self.kept_from()
+        batch_id = f"bigint(regexp_extract(_metadata.file_path, '{BATCH_ID}=([^/]+)/[^/]+$'))"
+        return stream if mark == FIRST_POSSIBLE_BATCH else stream.where(f"{batch_id} >= {mark}")
+
+    def kept_from(self) -> int:
+        return max(self._kept.numbers("from"), default=FIRST_POSSIBLE_BATCH)
+
+    def mark_for(self, needed_from: int) -> int:
+        """Where ``retain`` puts the mark. The newest batch stays, as it may be applied again."""
+        mark = self.kept_from()
+        return max(mark, min(needed_from, next(self.newest_ids(), mark)))
+
+    def retain(self, needed_from: int) -> list[Removable]:
+        """Expire the batches before ``needed_from``, and return all that may be removed by now."""
+        mark = self.mark_for(needed_from)
+        if next(self.newest_ids(mark), None) is not None:
+            (self._kept / f"from={mark}").create()
+        *full_pages, last_page = self._pages()
+        in_use = (n for n in full_pages if self._page(n).numbers(BATCH_ID)[-1] >= mark)
+        if first_page := next(in_use, last_page):
+            (self._kept / f"page={first_page}").create()
+        return [
+            *superseded(self._folder, BATCH_ID, mark, "changes"),
+            *superseded(self._index, "page", first_page, "bookkeeping"),
+            *superseded(self._kept, "page", first_page, "bookkeeping"),
+            *superseded(self._kept, "from", self.kept_from(), "bookkeeping"),
+            *abandoned(self._folder),
+        ]
 
     def path_of(self, batch_id: int) -> str:
         return f"{self._folder.path}/{BATCH_ID}={batch_id}"
@@ -201,64 +239,19 @@ class BatchLog:
         if not self._index.exists():
             self._folder.publish("_index", write_first_page)
             return
-        last = self._find_last_page()
+        last = self._pages()[-1]
         is_full = len(self._page(last).numbers(BATCH_ID)) >= _PAGE_BATCHES
         (self._page(last + is_full) / f"{BATCH_ID}={batch_id}").create()
 
     def _page(self, number: int) -> Folder:
         return self._index / f"page={number}"
 
-    def _find_last_page(self) -> int:
-        """Go on from the last page known, in steps that double while they succeed."""
-        last, step = self._last_page, 1
+    def _pages(self) -> range:
+        """The kept pages. The last is sought from the last known, in steps that double."""
+        first = max(self._kept.numbers("page"), default=0)
+        last, step = max(first, self._last_page), 1
         while step:
             is_there = self._page(last + step).exists()
             last, step = (last + step, step * 2) if is_there else (last, step // 2)
         self._last_page = last
-        return last
-
-
-class Snapshots:
-    """Whole copies of a table as of some batches, split into buckets by a hash of one column."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, column: str
-    ) -> None:
-        self._spark = spark
-        self._log = BatchLog(spark, path, schema)
-        self._column = column
-
-    def newest(self, before: int | None = None) -> int | None:
-        return next(self._log.newest_ids(before), None)
-
-    def has(self, batch_id: int) -> bool:
-        return self._log.has(batch_id)
-
-    def write(self, batch_id: int, rows: DataFrame, expected_bytes: int) -> None:
-        """Add a snapshot, unless it is there."""
-        count = isqrt(expected_bytes // _BUCKET_STEP_BYTES) + 1
-        dealt = rows.to(self._log.schema).withColumn("bucket", self._bucket(count))
-        writer = dealt.hint("rebalance", "bucket").write.options(**PLAIN_PAGES)
-        self._log.add(batch_id, lambda to: writer.parquet(f"{to}/of={count}", partitionBy="bucket"))
-
-    def expected_bytes(self, batch_id: int) -> int:
-        return self._buckets(batch_id)[1] ** 2 * _BUCKET_STEP_BYTES
-
-    def read(self, batch_id: int, near: DataFrame | None = None) -> DataFrame:
-        """A snapshot, or only its buckets that hold a value which ``near`` has in the column."""
-        folder, count = self._buckets(batch_id)
-        paths = [folder.path]
-        if near is not None and count > 1:
-            wanted = {bucket for (bucket,) in near.select(self._bucket(count)).distinct().collect()}
-            paths = [f"{folder.path}/bucket={n}" for n in folder.numbers("bucket") if n in wanted]
-        if not paths:
-            return _no_rows(self._spark, self._log.schema)
-        return self._spark.read.schema(self._log.schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _bucket(self, count: int) -> Column:
-        return F.pmod(F.xxhash64(self._column), F.lit(count))
-
-    def _buckets(self, batch_id: int) -> tuple[Folder, int]:
-        snapshot = Folder(self._spark, self._log.path_of(batch_id))
-        (count,) = snapshot.numbers("of")
-        return snapshot / f"of={count}", count
+        return range(first, last + 1)

@@ -1,6 +1,6 @@
 """Standing jobs on Structured Streaming.
 
-Their state is kept in Parquet tables and not in Spark's state store. Recursion cannot be written
-as a streaming plan, other teams need to read the state, and a table lets a hot key be split over
-many tasks. There are no watermarks: any node can move at any time, and no record is too late.
+Most keep their state in Parquet tables: recursion cannot be written as a streaming plan, and other
+teams need to read that state. What only a job itself looks up by key is in Spark's state store.
+There are no watermarks: any node can move at any time, and no record is too late.
 """

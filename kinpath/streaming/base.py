@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from kinpath.parallel import together
 from kinpath.sources.catalog import EDGE_LOG, InputTable
 from kinpath.sources.edge_log import NullParent
+from kinpath.sources.text_records import FAULT, ORIGINAL
 from kinpath.storage.files import Folder
-from kinpath.storage.scratch import scratch_scope
+from kinpath.storage.scratch import materialize, scratch_scope
 from kinpath.storage.tables import BatchLog
 
 Source = str | DataFrame
@@ -31,15 +32,24 @@ def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None)
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its checkpoint under ``output`` and resumes from them."""
+    """A job that keeps its tables and its checkpoint under ``output`` and resumes from them.
+
+    If its source is a stream of CSV or JSON lines, the broken ones go to ``malformed``, each with
+    its text and the reason, unless the job ``takes_broken_records`` itself.
+    """
 
     reads: ClassVar[InputTable]
+    takes_broken_records: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
         self.spark = spark
         self.output = output
         self._stream = source if isinstance(source, DataFrame) else self.reads.stream(spark, source)
 
+    @cached_property
+    def malformed(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.output}/malformed", f"{ORIGINAL} STRING, reason STRING")
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch. After a failure, the same one is passed again."""
@@ -51,8 +61,7 @@ class StreamJob(ABC):
         # A new checkpoint numbers its batches from 0, and the tables would skip them as applied.
         if not checkpoint.exists() and output.has_files():
             raise FileExistsError(f"{self.output} holds data but no checkpoint to resume from")
-        writer = self._stream.writeStream.foreachBatch(self._on_batch)
-        return start_query(writer, checkpoint.path, interval)
+        return start_query(self._writer(), checkpoint.path, interval)
 
     @contextmanager
     def running(self, interval: str) -> Iterator[StreamingQuery]:
@@ -67,9 +76,20 @@ class StreamJob(ABC):
         """Process everything that has arrived, and stop."""
         self.start().awaitTermination()
 
+    def _writer(self) -> DataStreamWriter:
+        return self._stream.writeStream.foreachBatch(self._on_batch)
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
-            self.process(batch, batch_id)
+            if FAULT in batch.columns and not self.takes_broken_records:
+                batch = materialize(batch)
+                broken = batch.where(f"{FAULT} IS NOT NULL").withColumnRenamed(FAULT, "reason")
+                self.malformed.append(batch_id, broken)
+                batch = batch.where(f"{FAULT} IS NULL").drop(ORIGINAL, FAULT)
+            self._take(batch, batch_id)
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(batch, batch_id)
 
 
 class UpdateJob(StreamJob):
@@ -82,13 +102,19 @@ class UpdateJob(StreamJob):
         self.null_parent = null_parent
 
 
+def received_log(spark: SparkSession, store_path: str, position: str = "seq") -> BatchLog:
+    """The position of each row that a delivery was applied with."""
+    return BatchLog(spark, f"{store_path}/received", f"{position} BIGINT")
+
+
 class DeliveryJob(UpdateJob):
     """A job whose batches are the deliveries named by ``batch_no``.
 
     A delivery is applied with the rows that it has when it first arrives, so it should arrive
     whole and in its turn, as when each is a folder renamed into the source. Several may arrive at
     once, and copies of applied rows, told by their ``position``, are ignored whenever they come.
-    Any other row comes too late for its delivery and is kept in ``late``, with the reason.
+    Any other row comes too late for its delivery and is kept in ``late``, with the reason. So is
+    every row of a delivery that retention has let expire, as its copies can no longer be told.
     """
 
     reads = EDGE_LOG
@@ -96,10 +122,14 @@ class DeliveryJob(UpdateJob):
 
     def __init__(self, spark: SparkSession, source: Source, output: str, **options: Any) -> None:
         super().__init__(spark, source, output, **options)
-        self._received = BatchLog(spark, f"{output}/received", f"{self.position} BIGINT")
+        self._received = received_log(spark, output, self.position)
         self.late = BatchLog(spark, f"{output}/late", f"{self.reads.schema}, reason STRING")
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def deliveries(self) -> Iterator[int]:
+        """The deliveries that have been applied and not expired, newest first."""
+        return self._received.newest_ids()
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
         late = []
         for (batch_no,) in sorted(batch.select("batch_no").distinct().collect()):
             rows = batch.where(f"batch_no = {batch_no}")
@@ -110,7 +140,9 @@ class DeliveryJob(UpdateJob):
                 late.append(unseen.selectExpr("*", "'delivery_already_applied' AS reason"))
                 rows = rows.join(received, self.position, "left_semi")
             elif not is_in_turn:
-                late.append(rows.selectExpr("*", "'later_delivery_applied' AS reason"))
+                is_expired = batch_no < self._received.kept_from()
+                reason = "delivery_expired" if is_expired else "later_delivery_applied"
+                late.append(rows.selectExpr("*", f"'{reason}' AS reason"))
             if is_in_turn:
                 # If the newest delivery was cut short by a failure, this completes it.
                 self._apply_delivery(rows, batch_no)

@@ -9,73 +9,61 @@ from kinpath.functions.times import utc_date
 from kinpath.operators.latest import aggregate_by
 from kinpath.parallel import together
 from kinpath.sources.catalog import CATEGORY_VIEWS, CHILD_FEED, LINEAGE_FEED
-from kinpath.state.child_sets import ChildSetStore
+from kinpath.state.child_sets import PART_MEMBERS, ChildSetStore
 from kinpath.state.keyed import KeyedTable
+from kinpath.state.seen import SeenNumbers
 from kinpath.storage.scratch import materialize
 from kinpath.storage.tables import BatchLog
 from kinpath.streaming.base import Source, StreamJob, open_stream
 
 _VERSION_SCHEMA = "record_offset BIGINT, id STRING, lineage ARRAY<STRING>"
-_NUMBERS_PER_RANGE = 1 << 16
 
 
-class _SeenNumbers:
-    """The values of a column ``number`` that a job has taken, by which it knows copies.
+class LineageTail(StreamJob):
+    """Hands every published lineage version to ``delivered`` exactly once, with its text line.
 
-    They are kept by range, and a batch reads only the ranges that it touches. One very late row
-    thus costs one more range, and not all that lie between.
+    The offsets delivered are kept as bitmaps in ``seen``. For a feed from a topic, whose offsets
+    interleave those of its partitions, pass ``kafka.MAX_PARTITIONS`` as ``lanes`` from the start.
     """
 
-    def __init__(self, spark: SparkSession, path: str, number: str) -> None:
-        self._number = number
-        self._table = KeyedTable(spark, path, f"block BIGINT, {number} BIGINT", ["block", number])
-
-    def unseen(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """The distinct rows whose number no batch before this one had."""
-        seen = self._table.near(self._keys(rows), batch_id).select(self._number)
-        return rows.distinct().join(seen, self._number, "left_anti")
-
-    def remember(self, batch_id: int, rows: DataFrame) -> None:
-        self._table.upsert(batch_id, self._keys(rows).distinct())
-
-    def _keys(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(f"{self._number} DIV {_NUMBERS_PER_RANGE} AS block", self._number)
-
-
-class LineageTail(StreamJob):
-    """Hands every published lineage version to ``delivered`` exactly once, with its text line."""
-
     reads = LINEAGE_FEED
 
-    def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
+    def __init__(self, spark: SparkSession, source: Source, output: str, lanes: int = 1) -> None:
         super().__init__(spark, source, output)
         self.delivered = BatchLog(spark, f"{output}/delivered", f"{_VERSION_SCHEMA}, line STRING")
-        self._seen = _SeenNumbers(spark, f"{output}/seen", "record_offset")
+        self.seen = SeenNumbers(spark, f"{output}/seen", "record_offset", lanes)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = batch.select("record_offset", "id", "lineage", dump_line().alias("line"))
+        records = batch.select("record_offset", "id", "lineage")
+        bitmaps = self.seen.bitmaps_for(batch_id, records)
+        news = self.seen.unseen(records, bitmaps).withColumn("line", dump_line())
         together(
             self.spark,
-            lambda: self.delivered.append(batch_id, self._seen.unseen(batch_id, records)),
-            lambda: self._seen.remember(batch_id, records),
+            lambda: self.delivered.append(batch_id, news),
+            lambda: self.seen.remember(batch_id, records, bitmaps),
         )
 
 
 class ChildSetKeeper(StreamJob):
-    """Keeps each parent's set of children, and appends every set that changes to ``published``."""
+    """Keeps each parent's set of children, and appends every set that changes to ``published``.
+
+    Of a set with more than ``part_members`` children, only each ``part`` that changes is appended.
+    A part or set without members has one row with a null child.
+    """
 
     reads = CHILD_FEED
 
-    def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
+    def __init__(
+        self, spark: SparkSession, source: Source, output: str, part_members: int = PART_MEMBERS
+    ) -> None:
         super().__init__(spark, source, output)
-        self.sets = ChildSetStore(spark, output)
-        self.published = BatchLog(
-            spark, f"{output}/published", "parent_id STRING, child_id STRING, child_count BIGINT"
-        )
+        self.sets = ChildSetStore(spark, output, part_members)
+        schema = "parent_id STRING, child_id STRING, child_count BIGINT, part BIGINT"
+        self.published = BatchLog(spark, f"{output}/published", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.sets.apply(batch_id, batch, "record_offset")
-        self.published.append(batch_id, self.sets.changed_in(batch_id))
+        parts = self.sets.apply_and_list(batch_id, batch, "record_offset")
+        self.published.append(batch_id, parts.withColumn("child_id", F.explode_outer("children")))
 
 
 class SetLineageMatcher(StreamJob):
@@ -169,7 +157,7 @@ class ViewRollup(StreamJob):
     ) -> None:
         super().__init__(spark, source, output)
         self._hierarchy = hierarchy
-        self._counted = _SeenNumbers(spark, f"{output}/counted", "view_id")
+        self._counted = SeenNumbers(spark, f"{output}/seen", "view_id")
         total_schema = "id STRING, view_day DATE, total_views BIGINT"
         self.totals = KeyedTable(spark, f"{output}/totals", total_schema, ["id", "view_day"])
 
@@ -177,9 +165,10 @@ class ViewRollup(StreamJob):
         views = batch.select(
             "view_id", F.expr("category_id AS id"), utc_date("viewed_at").alias("view_day")
         )
-        self._counted.remember(batch_id, views)
+        bitmaps = self._counted.bitmaps_for(batch_id, views)
+        self._counted.remember(batch_id, views, bitmaps)
         added = materialize(
-            self._counted.unseen(batch_id, views)
+            self._counted.unseen(views, bitmaps)
             .groupBy("id", "view_day")
             .count()
             .join(self._hierarchy.lookup(views.select("id").distinct()), "id")

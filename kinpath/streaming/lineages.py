@@ -1,7 +1,7 @@
 """Standing jobs that turn updates into edges, changes and lineages."""
 
 from abc import abstractmethod
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +14,12 @@ from kinpath.sources.catalog import DELIVERED_RECORDS, EDGE_LOG, SOURCE_RECORDS
 from kinpath.sources.edge_log import accepted_updates, rejected_updates
 from kinpath.sources.records import REJECTED_RECORDS_SCHEMA, record_updates, rejected_records
 from kinpath.state.child_sets import ChildSetStore
-from kinpath.state.edges import EdgeTable
-from kinpath.state.lineages import LineageStore
+from kinpath.state.edges import EdgeTable, source_log
+from kinpath.state.lineages import LineageBatch, LineageStore
 from kinpath.state.transitions import TransitionStore
-from kinpath.storage.tables import BatchLog
+from kinpath.storage.tables import BATCH_ID, BatchLog
 from kinpath.streaming.base import DeliveryJob, Source, UpdateJob
-from kinpath.streaming.sinks import Topics, TopicSink
+from kinpath.streaming.sinks import SOURCE_TOPIC, Topics, TopicSink
 
 _WARNING_SCHEMA = (
     "closing_id STRING, closing_offset BIGINT, members ARRAY<STRING>, affected_count BIGINT"
@@ -63,7 +63,8 @@ class LineageService(RecordJob):
 
     With a ``sink``, each batch's changes to the last four are also sent to ``topics``. A cycle
     stops nothing and undoes no edge, but costs nodes their lineage, so ``warnings`` gets a row for
-    each one that stands at the end of a batch in which a member changed its parent.
+    each one that stands at the end of a batch in which a member changed its parent. With
+    ``log_source``, the accepted updates are kept in ``source``, so that they can be replayed.
     """
 
     def __init__(
@@ -75,10 +76,13 @@ class LineageService(RecordJob):
         sink: TopicSink | None = None,
         topics: Topics = Topics(),
         warn_of_cycles: bool = True,
+        log_source: bool = False,
         **options: Any,
     ) -> None:
         super().__init__(spark, source, output, **options)
         self._sink, self._topics, self._warns = sink, topics, warn_of_cycles
+        self._logs_source = log_source
+        self.source = source_log(spark, output)
         self.store = LineageStore(spark, output)
         self.transitions = TransitionStore(spark, output)
         self.child_sets = ChildSetStore(spark, output)
@@ -86,31 +90,52 @@ class LineageService(RecordJob):
 
     def apply(self, batch_id: int, updates: DataFrame) -> None:
         def update_lineages() -> None:
-            self.store.apply(batch_id, updates)
+            batch = self.store.apply(batch_id, updates)
             if self._warns and not self.warnings.has(batch_id):
-                self._warn(batch_id, updates)
+                self._warn(batch_id, batch, updates)
 
-        def update_child_sets() -> None:
-            self.child_sets.apply(batch_id, self.transitions.apply(batch_id, updates), "seq")
+        def update_child_sets() -> DataFrame:
+            merge = self.child_sets.apply_and_list if self._sink else self.child_sets.apply
+            return merge(batch_id, self.transitions.apply(batch_id, updates), "seq")
 
-        together(self.spark, update_lineages, update_child_sets)
+        def log_source() -> None:
+            if self._logs_source:
+                self.source.append(batch_id, updates[self.source.schema.names].distinct())
+
+        _, sets, _ = together(self.spark, update_lineages, update_child_sets, log_source)
         if self._sink:
-            self._sink.send(batch_id, self._messages(batch_id))
+            self._sink.send(batch_id, self._messages(batch_id, sets))
+
+    def records(self) -> DataFrame:
+        """``topic, id, batch_id, seq, lineage`` of every record that the service's logs keep."""
+        topics, transitions = self._topics, self.transitions
+        logs = [
+            (SOURCE_TOPIC, self.source.read(), "child_id AS id", "seq"),
+            (topics.parent_changes, transitions.parent_changes.read(), "child_id AS id", "seq"),
+            (topics.transitions, transitions.child_transitions.read(), "parent_id AS id", "seq"),
+            (topics.child_sets, self.child_sets.sizes.log(), "parent_id AS id"),
+            (topics.lineages, self.store.lineages.log(), "id", "lineage"),
+        ]
+        named = (
+            log.selectExpr(BATCH_ID, *columns).withColumn("topic", F.lit(topic))
+            for topic, log, *columns in logs
+        )
+        kept = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+        return kept.select("topic", "id", BATCH_ID, "seq", "lineage")
 
-    def _warn(self, batch_id: int, updates: DataFrame) -> None:
-        suspects = self.store.cycle_suspects(batch_id, updates)
+    def _warn(self, batch_id: int, batch: LineageBatch, updates: DataFrame) -> None:
+        suspects = batch.cycle_suspects()
         if suspects is not None:
-            known = self.store.edges.near(suspects.selectExpr("id AS child_id"), batch_id)
-            cycles = closed_cycles(suspects, known, updates)
+            cycles = closed_cycles(suspects, batch.old_edges, updates)
             self.warnings.append(batch_id, cycles.withColumnRenamed("seq", "closing_offset"))
 
-    def _messages(self, batch_id: int) -> DataFrame:
+    def _messages(self, batch_id: int, set_parts: DataFrame) -> DataFrame:
         """``topic, key, value`` for all that a batch changed."""
         by_topic = [
             kafka.lineages_to_topic(self.store.lineages.changes.batch(batch_id)),
             kafka.parent_changes_to_topic(self.transitions.parent_changes.batch(batch_id)),
             kafka.child_transitions_to_topic(self.transitions.child_transitions.batch(batch_id)),
-            kafka.child_sets_to_topic(self.child_sets.changed_in(batch_id), version=batch_id),
+            kafka.child_sets_to_topic(set_parts),
         ]
         named = (rows.withColumn("topic", F.lit(to)) for to, rows in zip(self._topics, by_topic))
         return reduce(DataFrame.union, named)
@@ -139,17 +164,6 @@ class LineagePublisher(DeliveryJob):
         )
 
     def published(self) -> DataFrame:
-        """``batch_no, id, lineage, status`` of every change published so far."""
-        log = self.store.lineages.changes.read()
+        """``batch_no, id, lineage, status`` of every published change that is kept."""
+        log = self.store.lineages.log()
         return log.selectExpr("int(batch_id) AS batch_no", "id", "lineage", "status")
-
-
-class ParentChangeTracker(DeliveryJob):
-    """Logs each change of parent, and the removal and addition that it amounts to."""
-
-    def __init__(self, spark: SparkSession, source: Source, output: str, **options: Any) -> None:
-        super().__init__(spark, source, output, **options)
-        self.transitions = TransitionStore(spark, output)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.transitions.apply(batch_id, accepted_updates(batch, self.null_parent))
