@@ -9,6 +9,11 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs run the same plans again and again, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming state stays off the heap, and a batch checkpoints only the keys that it touched.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
