@@ -2,33 +2,36 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinpath.functions.lineages import dump_line
-from kinpath.operators.joins import table_join
+from kinpath.operators.history import versions_of_delivery, with_successors
+from kinpath.operators.joins import matching
 from kinpath.operators.lineage import build_lineages, with_status
 from kinpath.operators.timeline import lineage_spans, span_end
 from kinpath.parallel import together
-from kinpath.sources.catalog import EDGE_LOG
+from kinpath.sources.catalog import EDGE_LOG, FileFormat
 from kinpath.sources.edge_log import NullParent, accepted_updates, rejected_updates
+from kinpath.state.ledger import FileLedger
 from kinpath.state.lineages import LineageStore
-from kinpath.storage.scratch import cleans_up
-from kinpath.storage.tables import BATCH_ID, BatchLog, PartitionedTable, Table, rows_missing
+from kinpath.storage.scratch import cleans_up, materialize, measure
+from kinpath.storage.tables import BatchLog, PartitionedTable, Table
 
 _HISTORY_SCHEMA = "id STRING, batch_no INT, next_batch_no INT, lineage ARRAY<STRING>, status STRING"
 
-# A file that is written anew under the same name counts as another.
-_FILE_VERSION = """concat_ws(' ', _metadata.file_path, _metadata.file_size,
-                            unix_millis(_metadata.file_modification_time))"""
-
 
 @cleans_up
 def rebuild_lineages(
-    spark: SparkSession, log_path: str, output: str, null_parent: NullParent = "root"
+    spark: SparkSession,
+    log_path: str,
+    output: str,
+    null_parent: NullParent = "root",
+    file_format: FileFormat = "parquet",
 ) -> DataFrame:
     """Replace the stored ``lineages`` from a whole edge log, and put bad rows in ``rejected``."""
-    log = EDGE_LOG.read(spark, log_path)
+    log = EDGE_LOG.read(spark, log_path, file_format)
     updates = accepted_updates(log, null_parent)
     lineages, _ = together(
         spark,
@@ -38,7 +41,6 @@ def rebuild_lineages(
     return lineages
 
 
-@cleans_up
 def merge_deliveries(
     spark: SparkSession,
     log_path: str,
@@ -48,36 +50,34 @@ def merge_deliveries(
 ) -> DataFrame:
     """Merge the rows that the store at ``output`` lacks; return the lineages that last changed.
 
-    They are applied as one batch, up to delivery ``through`` if that is given. The store notes
-    which deliveries of which files it has merged, so rows that land late under an old number are
-    taken with the next batch. Bad rows go to ``rejected``.
+    They are applied as one batch, up to delivery ``through`` if that is given. The store keeps a
+    ledger of the log's files, so only those with rows to merge are opened, and rows that land late
+    under an old number are taken with the next batch. Bad rows go to ``rejected``.
     """
-    store = LineageStore(spark, output)
-    merged = BatchLog(spark, f"{output}/merged", "file STRING, batch_no INT")
+    store, ledger = LineageStore(spark, output), FileLedger(spark, output)
     rejected = BatchLog(spark, f"{output}/rejected", f"{EDGE_LOG.schema}, reason STRING")
-    log = EDGE_LOG.read(spark, log_path).withColumn("file", F.expr(_FILE_VERSION))
-    if through is not None:
-        log = log.where(f"batch_no <= {through}")
-
-    def apply(batch_id: int, parts: DataFrame) -> None:
-        noted = merged.append_measured(batch_id, parts, deliveries="collect_set(batch_no)")
-        due = log.where(F.col("batch_no").isin(noted["deliveries"]))
-        rows = table_join(due, merged.batch(batch_id), ["file", "batch_no"], "left_semi")
+
+    @cleans_up
+    def apply(spark: SparkSession, batch_id: int, plan: pa.Table) -> None:
+        # The plan is noted first, so that a batch that was cut short is completed as it was begun.
+        ledger.plans.append(batch_id, spark.createDataFrame(plan).coalesce(1))
+        rows = ledger.rows(log_path, plan)
         together(
             spark,
             lambda: store.apply(batch_id, accepted_updates(rows, null_parent)),
             lambda: rejected.append(batch_id, rejected_updates(rows).distinct()),
+            lambda: ledger.sign_off(batch_id, log_path, plan),
         )
 
-    # A batch's input is noted first, so that one that was cut short is completed as it was begun.
-    last = next(merged.newest_ids(), -1)
-    written = (store.edges.changes, store.lineages.changes, rejected)
+    last = ledger.plans.next_batch_id() - 1
+    written = (store.edges.changes, store.lineages.changes, rejected, ledger.receipts.changes)
+    if last < 0 and not store.lineages.is_unwritten():
+        raise FileExistsError(f"{output} holds lineages but no ledger of the files merged")
     if last >= 0 and not all(table.has(last) for table in written):
-        apply(last, merged.batch(last))
-    unseen = log.select("file", "batch_no").distinct()
-    if last < 0 or (unseen := rows_missing(unseen, merged.read().drop(BATCH_ID))) is not None:
+        apply(spark, last, ledger.plans.batch(last).toArrow())
+    if len(plan := ledger.due(log_path, through)) or last < 0:
         last += 1
-        apply(last, unseen)
+        apply(spark, last, plan)
     return store.changes_in(last)
 
 
@@ -97,11 +97,38 @@ def history_table(spark: SparkSession, path: str) -> PartitionedTable:
 def backfill_history(
     spark: SparkSession, log_path: str, output: str, deliveries: Sequence[int] | None = None
 ) -> DataFrame:
-    """Store each node's lineage for every delivery that changed it, or redo some ``deliveries``."""
-    spans = lineage_spans(accepted_updates(EDGE_LOG.read(spark, log_path)), "batch_no")
-    versions = spans.withColumns(
-        {"batch_no": spans["valid_from"].cast("int"), "next_batch_no": span_end().cast("int")}
-    )
+    """Store each node's lineage for every delivery that changed it, or redo some ``deliveries``.
+
+    A delivery is redone, or added, from the stored history before it, which is not computed again.
+    If its rows were corrected in a way that carries over to later deliveries, name those too.
+    """
     history = history_table(spark, output)
-    history.replace(with_status(versions), deliveries)
+    updates = accepted_updates(EDGE_LOG.read(spark, log_path))
+    if deliveries is None:
+        spans = lineage_spans(updates, "batch_no")
+        ends = {"batch_no": F.expr("int(valid_from)"), "next_batch_no": span_end().cast("int")}
+        history.replace(with_status(spans.withColumns(ends)))
+    elif deliveries:
+        _redo_deliveries(history, updates, deliveries)
     return history.read()
+
+
+def _redo_deliveries(history: PartitionedTable, updates: DataFrame, asked: Sequence[int]) -> None:
+    """Replace the parts asked for, any missing before them, and those that point at them."""
+    earlier = updates.where(f"batch_no < {max(asked)}").select("batch_no").distinct()
+    redone = {*asked, *({number for (number,) in earlier.collect()} - history.parts())}
+    is_redone = F.col("batch_no").isin(sorted(redone))
+
+    stored = history.read()
+    versions = stored.where(~is_redone)
+    for delivery in sorted(redone):
+        part = materialize(versions_of_delivery(versions, updates, delivery))
+        versions = versions.unionByName(part, allowMissingColumns=True)
+
+    touched = versions.unionByName(stored).where(is_redone).select("id")
+    linked, seen = measure(
+        with_successors(matching(versions, touched, ["id"])),
+        relinked="collect_set(IF(is_relinked, batch_no, NULL))",
+    )
+    rows = versions.join(touched, "id", "left_anti").unionByName(linked.drop("is_relinked"))
+    history.replace(rows, sorted({*redone, *seen["relinked"]}))

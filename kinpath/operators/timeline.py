@@ -73,7 +73,8 @@ def lineage_spans(updates: DataFrame, time: str) -> DataFrame:
 
 def _merge_cycle_spans(spans: DataFrame) -> DataFrame:
     """Join adjacent spans with a null lineage. Any other new span brings a different list."""
-    in_cycles = materialize(spans.where("lineage IS NULL").drop("lineage"))
+    spans = materialize(spans)
+    in_cycles = spans.where("lineage IS NULL").drop("lineage")
     merged = (
         Ordered.by(in_cycles, ["id"], "valid_from")
         .scan(last_to=previous("valid_to"), next_from=following("valid_from"))
