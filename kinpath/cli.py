@@ -2,17 +2,30 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 
 from pyspark.sql import SparkSession
 
-from kinpath.jobs import cycles, dimensions, feeds, lineages, pair_files, records, relations
+from kinpath.jobs import (
+    cycles,
+    dimensions,
+    edge_files,
+    feeds,
+    lineages,
+    pair_files,
+    records,
+    relations,
+    retention,
+)
 from kinpath.plans import named_queries
 from kinpath.session import session_builder
+from kinpath.sources.text_records import TEXT_FORMATS
+from kinpath.storage.retention import Readers
 from kinpath.storage.tables import Table
-from kinpath.streaming import alerts, application, eager, followers
+from kinpath.streaming import alerts, application, eager, followers, parent_changes
 from kinpath.streaming import lineages as services
 from kinpath.streaming.base import UpdateJob
+from kinpath.streaming.edge_files import EdgeFileImporter
 from kinpath.streaming.sinks import FolderSink, KafkaSink
 
 BATCH_JOBS = {
@@ -21,6 +34,8 @@ BATCH_JOBS = {
     "dump": lineages.dump_store,
     "history": lineages.backfill_history,
     "publish": relations.publish_relations,
+    "retain": retention.retain_store,
+    "retain-published": retention.retain_relations,
     "bridge": dimensions.write_bridge,
     "levels": dimensions.write_levels,
     "repair-cycles": cycles.repair_cycles,
@@ -28,6 +43,7 @@ BATCH_JOBS = {
     "decode": records.decode_source,
     "quarantine": records.quarantine_source,
     "compact": records.compact_source,
+    "import-edges": edge_files.import_edge_files,
     "import-pairs": pair_files.import_lines,
     "import-text": pair_files.import_text,
     "store-edges": pair_files.store_edges,
@@ -43,7 +59,8 @@ STANDING_JOBS = {
     "serve-deliveries": services.LineagePublisher,
     "serve-pairs": application.PairApplication,
     "mirror-edges": services.EdgeMirror,
-    "track-changes": services.ParentChangeTracker,
+    "follow-edges": EdgeFileImporter,
+    "track-changes": parent_changes.ParentChangeTracker,
     "watch-parents": alerts.MissingParentMonitor,
     "watch-cycles": alerts.CycleMonitor,
     "tail": followers.LineageTail,
@@ -51,6 +68,9 @@ STANDING_JOBS = {
     "keep-index": followers.AncestorIndexer,
 }
 
+# The flags that a job takes as they are.
+_PASSED_ON = ("null_parent", "file_format", "through", "deliveries", "needed_from", "log_source")
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kinpath", description=__doc__)
@@ -70,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
                 default="root",
                 help="whether a null parent makes a top-level node or leaves the node where it is",
             )
+        _add_job_flags(command, inspect.signature(job).parameters)
         if job is services.LineageService:
             sinks = command.add_mutually_exclusive_group()
             sinks.add_argument("--brokers", help="also publish to the topics of this Kafka cluster")
@@ -78,9 +99,37 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
     query.add_argument("input", help="folder of input tables")
     query.add_argument("output", help="folder to write to")
+    reader = commands.add_parser("advance", help="Note how far a reader of a store has got.")
+    reader.add_argument("store", help="folder of the store")
+    reader.add_argument("reader", help="name of the reader")
+    reader.add_argument("position", type=int, help="oldest batch that it still needs")
     return parser
 
 
+def _add_job_flags(command: argparse.ArgumentParser, parameters: Container[str]) -> None:
+    if "inputs" in parameters:
+        command.add_argument("--format", dest="line_format", choices=TEXT_FORMATS, required=True)
+        command.add_argument(
+            "--also",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("INPUT", "FORMAT"),
+            help="a further file or folder to read",
+        )
+    if "file_format" in parameters:
+        formats = ["parquet", "orc", *TEXT_FORMATS]
+        command.add_argument("--format", dest="file_format", choices=formats, default="parquet")
+    if "through" in parameters:
+        command.add_argument("--through", type=int, help="last delivery to take")
+    if "deliveries" in parameters:
+        command.add_argument("--deliveries", type=int, nargs="+", help="redo or add only these")
+    if "needed_from" in parameters:
+        command.add_argument("--needed-from", type=int, help="oldest batch that readers need")
+    if "log_source" in parameters:
+        command.add_argument("--log-source", action="store_true", help="keep the updates too")
+
+
 def _summary(job: Callable) -> str:
     return inspect.getdoc(job).splitlines()[0].replace("``", "")
 
@@ -94,7 +143,7 @@ def _takes_null_parent(job: Callable) -> bool:
 def _options(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, object]:
     """The keyword arguments that a command's flags stand for."""
     given = vars(arguments)
-    options = {"null_parent": given["null_parent"]} if "null_parent" in given else {}
+    options = {name: given[name] for name in _PASSED_ON if name in given}
     if given.get("brokers"):
         options["sink"] = KafkaSink({"kafka.bootstrap.servers": arguments.brokers})
     elif given.get("topic_folder"):
@@ -102,18 +151,27 @@ def _options(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, ob
     return options
 
 
+def _input(arguments: argparse.Namespace) -> str | dict[str, str]:
+    if "also" in arguments:
+        return {arguments.input: arguments.line_format, **dict(arguments.also)}
+    return arguments.input
+
+
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Carry out a parsed command."""
     options = _options(spark, arguments)
     if arguments.command in BATCH_JOBS:
-        BATCH_JOBS[arguments.command](spark, arguments.input, arguments.output, **options)
+        BATCH_JOBS[arguments.command](spark, _input(arguments), arguments.output, **options)
     elif arguments.command in STANDING_JOBS:
-        job = STANDING_JOBS[arguments.command](spark, arguments.input, arguments.output, **options)
+        job_class = STANDING_JOBS[arguments.command]
+        job = job_class(spark, _input(arguments), arguments.output, **options)
         if arguments.every:
             with job.running(arguments.every):
                 spark.streams.awaitAnyTermination()
         else:
             job.drain()
+    elif arguments.command == "advance":
+        Readers(spark, arguments.store).advance(arguments.reader, arguments.position)
     else:
         result = named_queries()[arguments.name](spark, arguments.input)
         Table(spark, arguments.output).replace(result)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinpath.operators.child_sets import memberships, set_sizes
 from kinpath.operators.edges import current_edges, split_self_parents
+from kinpath.operators.joins import skew_join
 from kinpath.operators.latest import latest
 from kinpath.operators.lineage import build_lineages
 from kinpath.operators.transitions import child_transitions, parent_changes
@@ -16,6 +17,7 @@ from kinpath.sources.edge_log import accepted_updates
 from kinpath.state.keyed import KeyedTable
 from kinpath.state.lineages import LINEAGE_SCHEMA
 from kinpath.state.transitions import CHILD_TRANSITION_SCHEMA, PARENT_CHANGE_SCHEMA
+from kinpath.storage.retention import Removable, retain_all
 from kinpath.storage.scratch import cleans_up, materialize
 from kinpath.storage.tables import BatchLog, Table
 
@@ -63,27 +65,51 @@ class Relations:
             spark, paths.child_sets, _CHILD_SET_SCHEMA, ["parent_id", "child_id"]
         )
         self.lineages = KeyedTable(spark, paths.lineages, LINEAGE_SCHEMA, ["id"])
+        self._expired = KeyedTable(
+            spark, f"{paths.parent_changes}/expired", "child_id STRING, seq BIGINT", ["child_id"]
+        )
 
     def publish(self, updates: DataFrame) -> None:
-        """Derive all five from a whole log, and write the rows that the datasets lack."""
+        """Derive all five from a whole log, and write the rows that the datasets lack.
+
+        Those get the same batch id in every dataset: the number of the publication.
+        """
+        keyed = (self.edges, self.parent_changes, self.child_sets, self.lineages)
+        number = max(dataset.next_batch_id() for dataset in (*keyed, self.child_transitions))
 
         def publish_changes() -> None:
             changes = materialize(parent_changes(updates))
             transitions = child_transitions(changes)
             together(
                 self._spark,
-                lambda: self.parent_changes.sync(latest(changes, ["child_id"], "seq")),
-                lambda: self.child_transitions.sync(transitions),
-                lambda: self.child_sets.sync(memberships(transitions, "seq")),
+                lambda: self.parent_changes.sync(latest(changes, ["child_id"], "seq"), number),
+                lambda: self.child_transitions.sync(self._unexpired(transitions), number),
+                lambda: self.child_sets.sync(memberships(transitions, "seq"), number),
             )
 
         together(
             self._spark,
             publish_changes,
-            lambda: self.edges.sync(current_edges(updates)),
-            lambda: self.lineages.sync(build_lineages(updates)),
+            lambda: self.edges.sync(current_edges(updates), number),
+            lambda: self.lineages.sync(build_lineages(updates), number),
         )
 
+    def retain(self, needed_from: int) -> list[Removable]:
+        log = self.child_transitions
+        if expiring := list(log.newest_ids(log.mark_for(needed_from))):
+            last = self._expired.newer(log.read(expiring).select("child_id", "seq"), "seq")
+            self._expired.upsert(self._expired.next_batch_id(), last)
+        keyed = (self.edges, self.parent_changes, self.child_sets, self.lineages)
+        own = self._expired.retain(self._expired.next_batch_id())
+        return own + retain_all(self._spark, needed_from, log, *keyed)
+
+    def _unexpired(self, transitions: DataFrame) -> DataFrame:
+        """Leave out each child's transitions up to its last expired one, lest they come back."""
+        if self._expired.is_unwritten():
+            return transitions
+        expired = self._expired.read().withColumnRenamed("seq", "expired_seq")
+        return skew_join(transitions, expired, "child_id", "left_anti", where="seq <= expired_seq")
+
     def by_node(self) -> DataFrame:
         """One row per node with what each stored dataset holds for it."""
         transitions = self.child_transitions.read().groupBy(F.expr("parent_id AS id"))

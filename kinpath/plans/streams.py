@@ -5,10 +5,12 @@ Each job is stopped after every delivery and resumes from its checkpoint for the
 
 from collections.abc import Callable
 from functools import partial, reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinpath.jobs.retention import retain_store
 from kinpath.operators.edges import current_nodes
 from kinpath.operators.lineage import with_ancestors
 from kinpath.sources import kafka
@@ -23,7 +25,7 @@ from kinpath.sources.catalog import (
     InputTable,
 )
 from kinpath.sources.edge_log import load_updates
-from kinpath.sources.records import with_deliveries
+from kinpath.sources.records import as_records, with_deliveries
 from kinpath.state.keyed import KeyedTable
 from kinpath.storage.scratch import scratch_path
 from kinpath.streaming.alerts import CycleMonitor, MissingParentMonitor
@@ -41,8 +43,8 @@ from kinpath.streaming.lineages import (
     EdgeMirror,
     LineagePublisher,
     LineageService,
-    ParentChangeTracker,
 )
+from kinpath.streaming.parent_changes import ParentChangeTracker
 from kinpath.streaming.replay import Inbox, replay
 from kinpath.streaming.sinks import FolderSink, Topics
 
@@ -98,6 +100,21 @@ def stream_topic_publish(
     return together.select("topic", "id", *transition, *parents, "lineage")
 
 
+def stream_retention(spark: SparkSession, data_dir: str, whole_deliveries: int = 2) -> DataFrame:
+    """The records that the service's logs keep if readers need only the last deliveries whole."""
+    inbox, store = _by_delivery(spark, data_dir), scratch_path(spark, "service")
+    records = as_records(EDGE_LOG.stream(spark, inbox.path))
+    service = DeliveredLineageService(spark, records, store, warn_of_cycles=False, log_source=True)
+    removable = scratch_path(spark, "removable")
+
+    def drain_and_retain() -> None:
+        service.drain()
+        retain_store(spark, store, removable, min(islice(service.deliveries(), whole_deliveries)))
+
+    replay(drain_and_retain, inbox)
+    return service.records().selectExpr("topic", "id", "int(batch_id) batch_no", "seq", "lineage")
+
+
 def stream_lineage_eager(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version published level by level, with the transient ones and the re-sent siblings."""
     inbox = _by_offset(spark, data_dir, SOURCE_RECORDS)

@@ -36,6 +36,25 @@ SELECT seq, child_id, lag(parent_id) OVER (PARTITION BY child_id ORDER BY seq) A
        parent_id AS new_parent_id
 FROM taken QUALIFY old_parent_id IS DISTINCT FROM parent_id"""
 
+RETAINED_RECORDS = f"""WITH {UPDATES},
+changes AS (SELECT c.*, batch_no FROM ({TIMELY_PARENT_CHANGES}) c JOIN updates USING (seq)),
+transitions AS (
+    FROM (SELECT unnest([old_parent_id, new_parent_id]) AS id, batch_no, seq FROM changes)
+    WHERE id IS NOT NULL
+),
+logged AS (
+    SELECT 'source' AS topic, child_id AS id, batch_no, seq, NULL::VARCHAR[] AS lineage FROM updates
+    UNION ALL SELECT 'child-parent-transition', child_id, batch_no, seq, NULL FROM changes
+    UNION ALL SELECT 'parent-child-transition', id, batch_no, seq, NULL FROM transitions
+    UNION ALL SELECT DISTINCT 'children', id, batch_no, NULL, NULL FROM transitions
+    UNION ALL SELECT 'destination', id, batch_no, NULL, lineage FROM ({LINEAGES_BY_DELIVERY})
+),
+whole AS (SELECT DISTINCT batch_no FROM edge_log ORDER BY batch_no DESC LIMIT 2)
+FROM logged WHERE batch_no IN (FROM whole)
+UNION ALL
+FROM logged WHERE batch_no NOT IN (FROM whole) AND topic != 'parent-child-transition'
+QUALIFY row_number() OVER (PARTITION BY topic, id ORDER BY seq DESC, batch_no DESC) = 1"""
+
 MISSING_PARENT_ALERTS = f"""WITH {UPDATES},
 named AS (SELECT parent_id AS id, min(batch_no) AS opened_batch_no FROM updates GROUP BY ALL),
 placed AS (SELECT child_id AS id, min(batch_no) AS resolved_batch_no FROM updates GROUP BY ALL)

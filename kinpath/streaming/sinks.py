@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from kinpath.storage.tables import BATCH_ID, BatchLog
 
+# The topic of the incoming updates.
+SOURCE_TOPIC = "source"
+
 
 class Topics(NamedTuple):
     """The topic of each relation. All but the child ``transitions`` may be compacted."""
