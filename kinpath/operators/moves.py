@@ -6,17 +6,21 @@ from pyspark.sql import functions as F
 from kinpath.functions.ids import ROOT, is_acceptable, parent_or_root
 from kinpath.operators.climb import topmost
 from kinpath.operators.cycles import cycle_members, open_cycles
+from kinpath.operators.forks import meeting_points
+from kinpath.operators.gather import tree_nodes
 from kinpath.operators.joins import skew_join
-from kinpath.operators.lineage import ANCESTORS, IS_ROOTED, fold_to_top, with_ancestors
+from kinpath.operators.lineage import IS_ROOTED, fold_to_top
 from kinpath.operators.timeline import compare_states
 from kinpath.sources.edge_log import accepted_updates
 from kinpath.storage.scratch import materialize
 
 
-def _mark_wanted(nodes: DataFrame, requests: DataFrame, *ends: str) -> DataFrame:
-    """Add ``is_wanted``, so that of the leaves only those that requests name get their paths."""
-    ids = requests.selectExpr(f"explode(array({', '.join(ends)})) AS id", "true AS is_wanted")
-    return nodes.join(ids.distinct(), "id", "left")
+def _with_meeting_point(rows: DataFrame, placed: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add ``common_id, child_steps, parent_steps`` to rows that stem from ``requests``."""
+    ends = ["child_id", "parent_id"]
+    met = meeting_points(placed, requests.select(ends).toDF("a", "b"))
+    named = met.toDF(*ends, "common_id", "child_steps", "parent_steps")
+    return skew_join(rows, named, ends, "left", like=requests)
 
 
 def check_moves(nodes: DataFrame, requests: DataFrame) -> DataFrame:
@@ -28,26 +32,20 @@ def check_moves(nodes: DataFrame, requests: DataFrame) -> DataFrame:
     nodes = materialize(nodes)
     members = cycle_members(nodes)
     requests = requests.withColumns({"is_valid": is_acceptable(), "parent_id": parent_or_root()})
-    ways = fold_to_top(
-        _mark_wanted(open_cycles(nodes, members), requests, "parent_id"),
-        "is_wanted",
-        ancestors=ANCESTORS,
-        is_rooted=IS_ROOTED,
-        cycle_above=(topmost, "cycle_id"),
-    )
-    parents = ways.where("is_wanted").selectExpr(
-        "id AS parent_id", "ancestors", "is_rooted", "cycle_above"
-    )
+    opened, cycle_above = open_cycles(nodes, members), (topmost, "cycle_id")
+    ways = fold_to_top(opened, "up AS above", is_rooted=IS_ROOTED, cycle_above=cycle_above)
+    ways = materialize(ways)
+    parents = ways.selectExpr("id AS parent_id", "is_rooted", "cycle_above")
     children = nodes.join(members, "id", "left").selectExpr(
         "id AS child_id", "parent_id AS current_parent_id", "cycle_id"
     )
-    known = skew_join(requests, children, "child_id", "left")
+    known = _with_meeting_point(skew_join(requests, children, "child_id", "left"), ways, requests)
     return skew_join(known, parents, "parent_id", "left", like=requests).selectExpr(
         "request_id",
         f"""CASE WHEN NOT is_valid THEN 'invalid'
                  WHEN parent_id = child_id THEN 'self_parent'
                  WHEN parent_id = current_parent_id THEN 'no_change'
-                 WHEN array_contains(ancestors, child_id) OR cycle_above = cycle_id THEN 'cycle'
+                 WHEN common_id = child_id OR cycle_above = cycle_id THEN 'cycle'
                  WHEN parent_id = '{ROOT}' OR is_rooted THEN 'ok'
                  ELSE 'unrooted' END AS verdict""",
     )
@@ -63,17 +61,5 @@ def preview_moves(updates: DataFrame, requests: DataFrame) -> DataFrame:
 
 def common_ancestors(nodes: DataFrame, requests: DataFrame) -> DataFrame:
     """The deepest node at or above both ends of each request, and the steps from each up to it."""
-    placed = with_ancestors(_mark_wanted(nodes, requests, "child_id", "parent_id"), "is_wanted")
-    paths = materialize(placed.where("is_wanted").selectExpr("id", "ancestors"))
-    paired = requests
-    for end in ("child", "parent"):
-        path = paths.selectExpr(f"id AS {end}_id", f"array_append(ancestors, id) AS {end}_path")
-        paired = skew_join(paired, path, f"{end}_id", "left", like=requests)
-    # Two paths from the top of a tree share their beginning and nothing else.
-    shared = F.expr("nullif(array_size(array_intersect(child_path, parent_path)), 0)")
-    return paired.withColumn("shared", shared).selectExpr(
-        "request_id",
-        "get(child_path, shared - 1) AS common_id",
-        "bigint(size(child_path) - shared) AS child_steps",
-        "bigint(size(parent_path) - shared) AS parent_steps",
-    )
+    met = _with_meeting_point(requests, tree_nodes(nodes), requests)
+    return met.select("request_id", "common_id", "child_steps", "parent_steps")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from kinpath.functions.ids import ROOT
 from kinpath.operators.cycles import cycle_members
 from kinpath.sources.edge_log import accepted_updates
+from kinpath.state.edges import EdgeTable, real_moves
 from kinpath.state.keyed import KeyedTable
-from kinpath.state.lineages import LineageStore
+from kinpath.storage.scratch import materialize
 from kinpath.streaming.base import DeliveryJob, Source
 
 
@@ -44,30 +45,29 @@ class MissingParentMonitor(DeliveryJob):
 class CycleMonitor(DeliveryJob):
     """Logs an alert when a delivery puts a node on a cycle, and another when one frees it.
 
-    It keeps the lineages, whose upkeep follows the delivery, and looks for cycles only among the
-    nodes that have none, and only after a delivery that names one of them.
+    It keeps nothing but the edges and the alerts. Every cycle that a delivery closes or breaks
+    passes through a node that moved, so it lies on the ways up from that node's old and new parent.
     """
 
     def __init__(self, spark: SparkSession, source: Source, output: str, **options: Any) -> None:
         super().__init__(spark, source, output, **options)
-        self._store = LineageStore(spark, output)
+        self._edges = EdgeTable(spark, f"{output}/edges")
         self._alerts = KeyedTable(spark, f"{output}/alerts", "id STRING, alert STRING", ["id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self._alerts.changes.has(batch_id):
             return
-        updates = accepted_updates(batch, self.null_parent)
-        self._store.apply(batch_id, updates)
-        suspects = self._store.cycle_suspects(batch_id, updates)
-        if suspects is None:
-            return
-        members = cycle_members(suspects)
+        moved = real_moves(self._edges.merge(batch_id, accepted_updates(batch, self.null_parent)))
+        parents = moved.select("parent_id").union(moved.select("old_parent_id"))
+        suspects = materialize(self._edges.ways_up(parents, batch_id + 1).toDF("id", "parent_id"))
+        earlier = self._alerts.lookup(suspects.select("id"), batch_id)
         conditions = (
-            members.unionByName(self._alerts.near(suspects, batch_id), allowMissingColumns=True)
+            cycle_members(suspects)
+            .unionByName(earlier, allowMissingColumns=True)
             .groupBy("id")
             .agg(
                 F.expr("count(cycle_id) > 0 AS is_on"),
-                F.expr("max_by(alert = 'entered', batch_id) IS TRUE AS was_on"),
+                F.expr("any(alert = 'entered') IS TRUE AS was_on"),
             )
         )
         changed = conditions.where("is_on != was_on")
