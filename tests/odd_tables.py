@@ -5,6 +5,7 @@ All rows are made up for the tests, and the invalid UTF-8 is corrupted on purpos
 
 import random
 from datetime import datetime, timedelta, timezone
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -56,6 +57,26 @@ def write_table(path: Path, name: str, rows: list[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), path)
 
 
+class Source:
+    """A folder in which a test lets files of one kind of table arrive."""
+
+    def __init__(self, parent: Path, table: str) -> None:
+        self._table, self._numbers = table, count()
+        self._folder = parent / table
+        self._folder.mkdir()
+        self.path = str(self._folder)
+
+    def receive(self, rows: list[tuple]) -> None:
+        hidden = self._folder / "_arriving"
+        write_table(hidden, self._table, rows)
+        hidden.rename(self._folder / f"{next(self._numbers)}.parquet")
+
+
+def delivery(batch_no: int) -> list[tuple]:
+    """The rows of one delivery of the odd edge log."""
+    return [row for row in odd_rows()["edge_log"] if row[-1] == batch_no]
+
+
 def write_empty_tables(folder: Path) -> str:
     for name in SCHEMAS:
         write_table(folder / f"{name}.parquet", name, [])
@@ -88,10 +109,10 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
     }
 
 
-def _pairs(rng: random.Random, count: int) -> list[tuple]:
+def _pairs(rng: random.Random, length: int) -> list[tuple]:
     """Moves that mostly point at an earlier id, so that trees outweigh the cycles."""
     pairs = []
-    for _ in range(count):
+    for _ in range(length):
         place = rng.randrange(len(IDS))
         child, parent = IDS[place], rng.choice([ROOT, *IDS[:place]][-4:])
         fault = rng.random()

@@ -1,5 +1,6 @@
 """Comparing results, and slow but obvious versions of the algorithms."""
 
+import os
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -22,6 +23,8 @@ LARGE_INPUT_SETTINGS = {
     settings.SMALL_TABLE_BYTES.name: 0,
     settings.HOT_KEY_ROWS.name: 5,
     settings.BUSY_NODE_SPANS.name: 8,
+    settings.STOREY_HEIGHT.name: 4,
+    settings.HUB_ROWS.name: 4,
     settings.COMPACT_AFTER_BATCHES.name: 2,
 }
 
@@ -63,6 +66,14 @@ def assert_lines_quarantined(rejected: DataFrame, data_dir: str) -> None:
     assert_matches_sql(rejected.select("line_no", "reason"), faults, data_dir)
 
 
+def spoil(*places: Path) -> None:
+    """Make Parquet files unreadable, so that opening them shows. Their listing stays as it is."""
+    for file in (f for place in places for f in [place, *place.rglob("*.parquet")] if f.is_file()):
+        listed = file.stat()
+        file.write_bytes(bytes(listed.st_size))
+        os.utime(file, ns=(listed.st_atime_ns, listed.st_mtime_ns))
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.select(*(columns or rows.columns)).collect()), key=repr)
 

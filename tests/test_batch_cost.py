@@ -1,19 +1,28 @@
 """A batch costs what its own rows do, whatever the age of the job and the size of its state."""
 
+import re
+from collections import Counter
 from collections.abc import Callable
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from kinpath.functions.ids import ROOT
 from kinpath.operators.lineage import build_lineages
-from kinpath.settings import SMALL_TABLE_BYTES
+from kinpath.operators.ordered import Ordered
+from kinpath.settings import HOT_KEY_ROWS, KEY_FILTER_BYTES, SMALL_TABLE_BYTES
 from kinpath.state.keyed import KeyedTable
+from kinpath.storage.bucketed import BucketedTable
 from kinpath.storage.files import Folder
 from kinpath.storage.scratch import materialize
+from kinpath.streaming import alerts
 from kinpath.streaming.eager import EagerLineagePublisher
-from kinpath.streaming.followers import LineageTail
+from kinpath.streaming.followers import ChildSetKeeper, LineageTail
 from kinpath.streaming.lineages import LineageService
+from kinpath.streaming.parent_changes import ParentChangeTracker
+from kinpath.streaming.sinks import FolderSink
 from tests.support import make_log, make_table, rows_of
 
 NODES = 300_000
@@ -37,6 +46,37 @@ def countable_reads(configure):
     configure("parquet.hadoop.vectored.io.enabled", "false")
 
 
+@pytest.fixture
+def snapshot_scans(monkeypatch, configure):
+    """Run a step, and count its scans of each snapshot by the operator that takes the rows."""
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    found = Counter()
+
+    def counting(action: Callable) -> Callable:
+        def counted(subject, *arguments, **options):
+            plan = getattr(subject, "_df", subject)._jdf.queryExecution().executedPlan().toString()
+            steps = [line.lstrip(" :+-") for line in plan.splitlines()]
+            steps = [step for step in steps if not step.startswith(("Filter", "Project", "Sort "))]
+            for taker, step in zip(steps, steps[1:]):
+                if scanned := re.search(r"(\w+)(/snapshots)?/batch_id=\d+/buckets=", step):
+                    found[scanned[1], taker.split()[0]] += 1
+            return action(subject, *arguments, **options)
+
+        return counted
+
+    def run(step: Callable[[], None]) -> Counter:
+        found.clear()
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", counting(DataFrameWriter.parquet))
+            for name in ("collect", "count", "isEmpty"):
+                patch.setattr(DataFrame, name, counting(getattr(DataFrame, name)))
+            step()
+        # The list of the nodes on cycles is empty here, and so has nothing to look up.
+        return Counter({scan: count for scan, count in found.items() if scan[0] != "stuck"})
+
+    return run
+
+
 @pytest.fixture
 def tree(spark, countable_reads):
     parent = f"IF(id = 0, '{ROOT}', 'n' || (id - 1) DIV 8) AS parent_id"
@@ -57,7 +97,7 @@ def test_as_few_folders_are_listed_after_thousands_of_batches(spark, tmp_path, m
             (changes / f"batch_id={batch_id}").mkdir(parents=True)
             (changes / f"_index/page={batch_id // 256}/batch_id={batch_id}").mkdir(parents=True)
         table = KeyedTable(spark, str(changes.parent), rows.schema, ["key"])
-        table.snapshots.write(age - 3, rows, expected_bytes=0)
+        table.snapshots.write(age - 3, rows.selectExpr("*", "0L AS batch_id"), expected_bytes=0)
         listed.clear()
         table.upsert(age, table.newer(rows.withColumn("n", F.lit(2)), "n", age))
         assert rows_of(table.read()) == [("a", 2)]
@@ -67,13 +107,99 @@ def test_as_few_folders_are_listed_after_thousands_of_batches(spark, tmp_path, m
     assert cost_at_age(pages=40) == cost_at_age(pages=0)
 
 
-def test_a_small_batch_reads_a_small_share_of_a_large_store(spark, tmp_path, tree):
+def test_a_batch_reads_a_large_store_once_at_most(spark, tmp_path, tree, snapshot_scans, configure):
+    configure(SMALL_TABLE_BYTES.name, 1 << 17)
     service = LineageService(spark, str(tmp_path), str(tmp_path))
     service.apply(0, tree)
-    batch = make_log(spark, [(NODES, f"n{(NODES - 2) // 8}", "n9000")])
-    assert share_read(spark, tmp_path, lambda: service.apply(1, batch)) < 0.3
+
+    def moves(batch_id: int, count: int) -> DataFrame:
+        last_parent = (NODES - 2) // 8
+        pairs = [(f"n{last_parent - 7 * n}", f"n{9000 + batch_id * n}") for n in range(count)]
+        return make_log(spark, [(batch_id * NODES + n, *pair) for n, pair in enumerate(pairs)])
+
+    one, hundred, thousand = moves(1, 1), moves(2, 100), moves(3, 1000)
+    assert share_read(spark, tmp_path, lambda: service.apply(1, one)) < 0.3
     assert service.store.lineages.changes.batch(1).count() == 8
-    assert service.store.lineages.read().subtract(build_lineages(tree.union(batch))).isEmpty()
+
+    tables = "edges lineages by_ancestor last_taken memberships set_sizes".split()
+    scans = snapshot_scans(lambda: service.apply(2, hundred))
+    assert scans == {(table, "BroadcastHashJoin"): 1 for table in tables}
+
+    # Neither keys that are too many to broadcast, nor a cycle, nor a sink adds a scan or a shuffle.
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(KEY_FILTER_BYTES.name, 0)
+    thousand = thousand.union(make_log(spark, [(4 * NODES, "n2500", "n20001")]))
+    sink = FolderSink(spark, f"{tmp_path}/topics")
+    service = LineageService(spark, str(tmp_path), str(tmp_path), sink=sink)
+    scans = snapshot_scans(lambda: service.apply(3, thousand))
+    assert scans == {(table, "SortMergeJoin"): 1 for table in tables}
+    warnings = rows_of(service.warnings.read(), "members", "affected_count")
+    assert warnings == [(["n2500", "n20001"], 73)]
+    rebuilt = build_lineages(tree.union(one).union(hundred).union(thousand))
+    assert service.store.lineages.read().subtract(rebuilt).isEmpty()
+
+
+def test_a_lookup_skips_the_row_groups_of_other_keys(spark, tmp_path, countable_reads):
+    rows = spark.range(NODES).selectExpr("id", "sha2(string(id), 512) value", "xxhash64(id) _place")
+    path, found = f"{tmp_path}/table/snapshots", []
+    BucketedTable.write(rows, path, rows.drop("_place").schema, ["id"], expected_bytes=20_000)
+    table = BucketedTable(spark, path, rows.drop("_place").schema)
+    wanted = table.lookup(rows.where("id < 12"), ["id"])
+    # Those keys lie in all three buckets, so whatever is skipped, Parquet skips.
+    assert share_read(spark, tmp_path, lambda: found.extend(wanted.collect())) < 0.45
+    assert sorted(row.id for row in found) == list(range(12))
+    assert spark.sql("SHOW TABLES").isEmpty()
+
+
+def test_one_child_joins_a_huge_set_without_reading_it(spark, tmp_path, countable_reads):
+    columns = "id AS record_offset", "'hub' AS parent_id", "string(id) child_id", "true is_add"
+    keeper = ChildSetKeeper(spark, str(tmp_path), str(tmp_path))
+    keeper.sets.apply(0, spark.range(1_000_000).selectExpr(*columns), "record_offset")
+    batch = spark.range(1_000_000, 1_000_001).selectExpr(*columns)
+    assert share_read(spark, tmp_path, lambda: keeper.process(batch, 1)) < 0.1
+    published = keeper.published.batch(1).groupBy("part", "child_count").count().collect()
+    assert [(count, rows < 1200) for _, count, rows in published] == [(1_000_001, True)]
+
+
+def test_the_tracker_touches_as_few_keys_in_ten_times_the_state(spark, tmp_path):
+    inbox, touched = tmp_path / "inbox", []
+    inbox.mkdir()
+    tracker = ParentChangeTracker(spark, str(inbox), f"{tmp_path}/out")
+    with tracker.running("50 milliseconds") as query:
+        for batch_no, children in enumerate([10_000, 100, 100_000, 100]):
+            columns = "string(id) child_id", f"'p{batch_no}' parent_id", f"{batch_no} batch_no"
+            rows = spark.range(children).selectExpr(f"{batch_no * NODES} + id AS seq", *columns)
+            done = query.lastProgress.batchId if batch_no else -1
+            Folder(spark, str(inbox)).publish(str(batch_no), rows.write.parquet)
+            query.processAllAvailable()
+            ran = [p for p in query.recentProgress if p.batchId >= done and p.numInputRows]
+            touched.append([(s.numRowsUpdated, s.numRowsTotal) for s in ran[-2].stateOperators])
+    assert touched[1::2] == [[(100, 10_000)], [(100, 100_000)]]
+    changes = tracker.transitions.parent_changes.batch(3)
+    assert rows_of(changes.groupBy("old_parent_id", "new_parent_id").count()) == [("p2", "p3", 100)]
+
+
+def test_the_tracker_splits_a_hot_child(spark, tmp_path, configure, monkeypatch):
+    configure(HOT_KEY_ROWS.name, 50)
+    by, ordered = Ordered.by, []
+    monkeypatch.setattr(Ordered, "by", lambda *a, **k: ordered.append(by(*a, **k)) or ordered[-1])
+    columns = "id AS seq", "'hot' AS child_id", "string(id DIV 3) AS parent_id", "0 AS batch_no"
+    spark.range(30_000).selectExpr(*columns).write.parquet(f"{tmp_path}/inbox")
+    tracker = ParentChangeTracker(spark, f"{tmp_path}/inbox", f"{tmp_path}/out")
+    tracker.drain()
+    assert ordered[0].tasks > 1 and tracker.transitions.parent_changes.read().count() == 10_000
+
+
+def test_the_cycle_monitor_climbs_from_the_moved_nodes_only(spark, tmp_path, tree, monkeypatch):
+    monitor = alerts.CycleMonitor(spark, str(tmp_path), str(tmp_path))
+    monitor.process(tree, 0)
+    find, searched = alerts.cycle_members, []
+    monkeypatch.setattr(alerts, "cycle_members", lambda n: searched.append(n.count()) or find(n))
+    for batch_id, parent in enumerate(["n73", "n2"], start=1):
+        monitor.process(make_log(spark, [(NODES + batch_id, "n1", parent)]), batch_id)
+    raised = [(1, "entered"), (2, "left")]
+    expected = [(n, node, alert) for n, alert in raised for node in ("n1", "n73", "n9")]
+    assert rows_of(monitor.alerts()) == expected and searched == [4, 5]
 
 
 def test_a_wave_reads_only_its_own_edges(spark, tmp_path, tree):

@@ -1,11 +1,12 @@
-"""Totals and inherited values on a chain whose ancestor lists would hold 200 million ids."""
+"""Totals, moves and alerts on a chain whose ancestor lists would hold 200 million ids."""
 
 import pytest
 
 from kinpath.functions.ids import ROOT
-from kinpath.operators import attributes, rollups, trees
+from kinpath.operators import attributes, moves, rollups, trees
 from kinpath.storage.scratch import materialize
-from tests.support import rows_of
+from kinpath.streaming.alerts import CycleMonitor
+from tests.support import make_log, rows_of
 
 LENGTH = 20_000
 
@@ -55,3 +56,27 @@ def test_most_viewed_descendants(chain, views):
 
 def test_visitors(chain, views):
     assert_each(rollups.estimate_visitors(chain, views), "visitors = least(size, 7)")
+
+
+def test_moves_between_the_leaves_along_the_chain(spark, chain):
+    comb = chain.union(chain.selectExpr("'leaf' || id", "id"))
+    ends = spark.range(LENGTH).selectExpr("id AS request_id", f"id * 7919 % {LENGTH} AS other")
+    named = "string(request_id) AS child_id", "'leaf' || other AS parent_id"
+    requests = ends.selectExpr("request_id", *named)
+
+    def with_ends(result):
+        return result.join(ends, "request_id").withColumnRenamed("request_id", "id")
+
+    steps = "child_steps = id - least(id, other) AND parent_steps = other + 1 - least(id, other)"
+    common = with_ends(moves.common_ancestors(comb, requests))
+    assert_each(common, f"common_id = string(least(id, other)) AND {steps}")
+    verdicts = with_ends(moves.check_moves(comb, requests))
+    assert_each(verdicts, "verdict = IF(id <= other, 'cycle', 'ok')")
+
+
+def test_cycle_alerts(spark, tmp_path, chain):
+    monitor = CycleMonitor(spark, str(tmp_path), str(tmp_path))
+    ring = chain.selectExpr("0L AS seq", "id AS child_id", "parent_id")
+    monitor.process(ring.union(make_log(spark, [(1, "0", str(LENGTH - 1))])), 0)
+    monitor.process(make_log(spark, [(2, "77", ROOT)]), 1)
+    assert_each(monitor.alerts(), "alert = IF(batch_no = 0, 'entered', 'left')", 2 * LENGTH)

@@ -2,14 +2,18 @@
 
 from pathlib import Path
 
+import pytest
+
 from kinpath.cli import main
 from kinpath.functions.ids import ROOT
 from kinpath.jobs import cycles, feeds, lineages, pair_files, records, relations
+from kinpath.operators import incremental
 from kinpath.operators.lineage import build_lineages
 from kinpath.plans import changelog_sql, feeds_sql, history_sql, ingest_sql, lineages_sql
 from kinpath.sources.catalog import CHILD_FEED, EDGE_LOG, LINEAGE_FEED, PAIR_LINES, SOURCE_RECORDS
 from kinpath.sources.edge_log import load_updates
 from kinpath.state.lineages import LineageStore
+from kinpath.storage.files import Folder
 from kinpath.storage.tables import Table
 from tests.odd_tables import write_table
 from tests.support import (
@@ -18,7 +22,9 @@ from tests.support import (
     assert_matches_sql,
     assert_updates_quarantined,
     connect,
+    parse_moves,
     rows_of,
+    spoil,
 )
 
 
@@ -55,6 +61,43 @@ def test_rows_that_land_under_a_merged_delivery_are_merged_next(spark, tmp_path)
     assert rows_of(spark.read.parquet(f"{output}/rejected"), "seq", "reason") == [(5, "null_child")]
 
 
+def test_a_merge_opens_only_the_files_with_rows_for_it(spark, tmp_path):
+    log, output = tmp_path / "log", str(tmp_path / "store")
+    (log / "batch_no=1").mkdir(parents=True)
+    (log / "batch_no=2").mkdir()
+    first, second, late = (log / f"batch_no={n}.parquet" for n in ("1/a [1]", "2/b%", "1/late"))
+
+    def merged(through: int | None) -> dict:
+        return as_dict(lineages.merge_deliveries(spark, str(log), output, through))
+
+    write_table(first, "edge_log", [(0, "a", ROOT)])
+    write_table(second, "edge_log", [(2, "b", "a")])
+    assert merged(through=1) == dict(a=[])
+    spoil(first)
+    assert merged(through=2) == dict(b=["a"])
+    spoil(second)
+    write_table(late, "edge_log", [(1, "c", "b")])
+    assert merged(through=None) == dict(c=["a", "b"])
+
+
+def test_a_merge_that_was_cut_short_is_completed_as_it_was_begun(spark, tmp_path, monkeypatch):
+    log, output, rename = tmp_path / "log", str(tmp_path / "store"), Folder.rename_to
+    log.mkdir()
+
+    def crash_at_the_lineages(folder, target):
+        if "/lineages/" in target.path:
+            raise OSError("simulated crash")
+        rename(folder, target)
+
+    write_table(log / "0.parquet", "edge_log", [(0, "b", "a", None, 0)])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated"):
+        patch.setattr(Folder, "rename_to", crash_at_the_lineages)
+        lineages.merge_deliveries(spark, str(log), output)
+    write_table(log / "1.parquet", "edge_log", [(1, "a", ROOT, None, 0)])
+    changes = lineages.merge_deliveries(spark, str(log), output)
+    assert rows_of(changes, "id", "is_new", "lineage") == [("a", False, []), ("b", False, ["a"])]
+
+
 def test_an_import_quarantines_what_it_cannot_take(spark, odd_tables, tmp_path):
     pair_files.import_lines(spark, PAIR_LINES.path_in(odd_tables), str(tmp_path))
     assert_lines_quarantined(Table(spark, f"{tmp_path}/rejected").read(), odd_tables)
@@ -84,6 +127,31 @@ def test_one_delivery_of_the_history_is_redone_alone(spark, odd_tables, tmp_path
     assert_matches_sql(history, history_sql.LINEAGES_BY_DELIVERY, odd_tables)
 
 
+def test_a_delivery_is_added_to_the_history_from_the_stored_state(spark, tmp_path, monkeypatch):
+    bystanders = " ".join(f"n{n}>R" for n in range(50))
+    deliveries = {0: f"a>R b>a c>b p>q q>p {bystanders}", 2: "b>m", 3: "q>c n1>R"}
+    rows = [
+        (100 * batch_no + seq, child, parent, None, batch_no)
+        for batch_no, moves in deliveries.items()
+        for seq, child, parent in parse_moves(moves)
+    ]
+    log, output = tmp_path / "edge_log.parquet", f"{tmp_path}/history"
+    write_table(log, "edge_log", [row for row in rows if row[-1] == 0])
+    main(["history", str(log), output])
+
+    resolve, climbed = incremental.resolve_lineages, set()
+    monkeypatch.setattr(
+        incremental,
+        "resolve_lineages",
+        lambda links: climbed.update(as_dict(links)) or resolve(links),
+    )
+    write_table(log, "edge_log", rows)
+    main(["history", str(log), output, "--deliveries", "3"])
+    history = lineages.history_table(spark, output).read()
+    assert_matches_sql(history, history_sql.LINEAGES_BY_DELIVERY, str(tmp_path))
+    assert climbed == set("bcmpq")
+
+
 def test_publishing_adds_only_what_is_new(spark, odd_tables, tmp_path):
     published = relations.Relations(spark, relations.RelationPaths.under(f"{tmp_path}/new"))
     updates = load_updates(spark, odd_tables)

@@ -99,6 +99,7 @@ STATEMENTS = {
     streams.stream_lineage_log: streams_sql.LINEAGE_LOG,
     streams.stream_cycle_warnings: streams_sql.CYCLE_WARNINGS,
     streams.stream_topic_publish: streams_sql.DECODED_TOPICS,
+    streams.stream_retention: streams_sql.RETAINED_RECORDS,
     streams.stream_pairs_to_dump: streams_sql.PAIR_DUMP,
     streams.stream_current_edges: streams_sql.RECORD_EDGES,
     streams.stream_parent_changes: streams_sql.TIMELY_PARENT_CHANGES,
@@ -128,6 +129,7 @@ SIZE_DEPENDENT = [
     history.lineage_versions,
     history.views_with_past_lineage,
     moves.move_request_check,
+    moves.common_ancestors,
     trees.nested_set_numbers,
     catalog.inherited_owner,
     catalog.most_viewed_descendants,

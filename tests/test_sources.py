@@ -5,9 +5,11 @@ from datetime import datetime
 import pytest
 
 from kinpath.sources import kafka
-from kinpath.sources.catalog import EDGE_LOG, PAIR_LINES, SOURCE_RECORDS
+from kinpath.sources.catalog import CHILD_FEED, EDGE_LOG, PAIR_LINES, SOURCE_RECORDS
 from kinpath.sources.pair_lines import parse_pairs, read_text, rejected_input
 from kinpath.sources.records import decode_records, rejected_records
+from kinpath.state.child_sets import ChildSetStore
+from kinpath.storage.scratch import materialize
 from tests.support import as_dict, make_table, rows_of
 
 SOME_TIME = datetime(2025, 3, 1)
@@ -61,7 +63,8 @@ def test_a_log_can_come_in_other_file_formats(spark, tmp_path, file_format):
     rows = [(2**40, "a, b", "c", SOME_TIME, 0), (7, "c", None, SOME_TIME, 1)]
     log = make_table(spark, rows, EDGE_LOG.schema)
     log.write.save(f"{tmp_path}/log", file_format)
-    assert rows_of(EDGE_LOG.read(spark, f"{tmp_path}/log", file_format)) == rows_of(log)
+    read_back = EDGE_LOG.read(spark, f"{tmp_path}/log", file_format)
+    assert rows_of(read_back, *log.columns) == rows_of(log)
 
 
 def test_topic_messages_become_updates_in_the_order_of_their_partition(spark):
@@ -73,16 +76,21 @@ def test_topic_messages_become_updates_in_the_order_of_their_partition(spark):
     assert [update.parent_id for update in updates if update.child_id == "b"] == ["a", "z"]
 
 
-def test_a_set_that_shrinks_survives_a_topic_in_parts(spark):
-    def messages(version: int, size: int):
-        members = spark.range(size).selectExpr("'é' parent_id", "string(id) child_id")
-        emptied = spark.sql("SELECT '', NULL, 0")
-        sets = members.selectExpr("*", f"{size} AS child_count").union(emptied)
-        return kafka.child_sets_to_topic(sets, version).selectExpr("*", f"{version} AS offset")
-
-    assert messages(0, 5000).count() == 6
-    decoded = kafka.child_sets_from_topic(messages(0, 5000).union(messages(1, 1500)))
-    assert rows_of(decoded) == sorted([("", None), *(("é", str(n)) for n in range(1500))], key=repr)
+def test_a_set_that_grows_and_shrinks_survives_a_topic_in_parts(spark, tmp_path, either_size):
+    store = ChildSetStore(spark, str(tmp_path), part_members=8)
+    members, topic, sent = set(), None, []
+    steps = [(range(12), True), (range(12, 50), True), ([7], False), (range(2, 50), False)]
+    for batch_id, (children, is_add) in enumerate(steps):
+        rows = [(batch_id, "é", str(n), is_add) for n in children] + [(0, "", "gone", False)]
+        feed = make_table(spark, rows, CHILD_FEED.schema)
+        messages = kafka.child_sets_to_topic(store.apply_and_list(batch_id, feed, "record_offset"))
+        messages = materialize(messages.selectExpr("*", f"{batch_id} AS offset"))
+        topic = messages if topic is None else topic.union(messages)
+        members = members.union(children) if is_add else members.difference(children)
+        expected = [("", None), *(("é", str(n)) for n in members)]
+        assert rows_of(kafka.child_sets_from_topic(topic)) == sorted(expected, key=repr)
+        sent.append(messages.count())
+    assert sent[:3] == [3, 8, 1]
 
 
 def test_lineages_survive_a_topic(spark):

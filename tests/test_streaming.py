@@ -3,8 +3,6 @@
 import random
 import shutil
 import time
-from itertools import count
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +13,7 @@ from kinpath.operators.lineage import with_ancestors
 from kinpath.plans import feeds_sql, ingest_sql, streams, streams_sql
 from kinpath.plans.common_sql import RECORDS
 from kinpath.sources.edge_log import load_updates
-from kinpath.sources.kafka import lineage_feed_from_topic, lineages_from_topic
+from kinpath.sources.kafka import MAX_PARTITIONS, lineage_feed_from_topic, lineages_from_topic
 from kinpath.state.keyed import KeyedTable
 from kinpath.storage.files import Folder
 from kinpath.streaming.alerts import CycleMonitor, MissingParentMonitor
@@ -28,14 +26,10 @@ from kinpath.streaming.followers import (
     SetLineageMatcher,
     ViewRollup,
 )
-from kinpath.streaming.lineages import (
-    EdgeMirror,
-    LineagePublisher,
-    LineageService,
-    ParentChangeTracker,
-)
+from kinpath.streaming.lineages import EdgeMirror, LineagePublisher, LineageService
+from kinpath.streaming.parent_changes import ParentChangeTracker
 from kinpath.streaming.sinks import FolderSink, Topics
-from tests.odd_tables import odd_rows, write_table
+from tests.odd_tables import Source, delivery, odd_rows
 from tests.support import (
     as_dict,
     assert_lines_quarantined,
@@ -49,30 +43,11 @@ from tests.support import (
 ROWS = odd_rows()
 
 
-class Source:
-    """A folder in which a test lets files of one kind of table arrive."""
-
-    def __init__(self, parent: Path, table: str) -> None:
-        self._table, self._numbers = table, count()
-        self._folder = parent / table
-        self._folder.mkdir()
-        self.path = str(self._folder)
-
-    def receive(self, rows: list[tuple]) -> None:
-        hidden = self._folder / "_arriving"
-        write_table(hidden, self._table, rows)
-        hidden.rename(self._folder / f"{next(self._numbers)}.parquet")
-
-
 def scrambled(table: str, parts: int = 3) -> list[list[tuple]]:
     rows = random.Random(11).sample(ROWS[table], len(ROWS[table]))
     return [rows[part::parts] for part in range(parts)]
 
 
-def delivery(batch_no: int) -> list[tuple]:
-    return [row for row in ROWS["edge_log"] if row[-1] == batch_no]
-
-
 @pytest.fixture
 def drain_with_crashes(monkeypatch):
     """Drain a job that dies before each of its writes becomes visible, restarting it each time."""
@@ -179,7 +154,7 @@ def test_child_set_keeper_publishes_each_set_as_it_ends_up(run_scrambled, odd_ta
     published = keeper.published.read().selectExpr(
         "*", "batch_id = max(batch_id) OVER (PARTITION BY parent_id) AS is_last"
     )
-    last = published.where("is_last").drop("batch_id", "is_last")
+    last = published.where("is_last").drop("batch_id", "is_last", "part")
     assert_matches_sql(last, feeds_sql.CHILD_SETS, odd_tables)
 
 
@@ -251,15 +226,29 @@ def test_copies_are_ignored_and_rows_that_miss_their_delivery_are_kept(spark, tm
     }
 
 
-def test_the_tail_of_a_topic_with_several_partitions_is_whole(spark, tmp_path):
+@pytest.mark.parametrize("lanes, bitmaps", [(1, 3), (MAX_PARTITIONS, 2)])
+def test_the_tail_of_a_topic_with_several_partitions_is_whole(spark, tmp_path, lanes, bitmaps):
     schema = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
     for partition in range(2):
         rows = [(b"a", b'{"lineage": []}', partition, offset, None) for offset in range(3)]
         make_table(spark, rows, schema).write.parquet(f"{tmp_path}/topic", mode="append")
         feed = lineage_feed_from_topic(spark.readStream.schema(schema).parquet(f"{tmp_path}/topic"))
-        tail = LineageTail(spark, feed, f"{tmp_path}/out")
+        tail = LineageTail(spark, feed, f"{tmp_path}/out", lanes)
         tail.drain()
-    assert tail.delivered.read().count() == 6
+    assert tail.delivered.read().count() == 6 and tail.seen.read().count() == bitmaps
+
+
+def test_the_tail_keeps_one_bitmap_for_each_range_of_offsets(spark, tmp_path):
+    tail, ends = LineageTail(spark, str(tmp_path), str(tmp_path)), [-(2**63), 2**63 - 1]
+    arrivals = [[*range(-40_000, 40_000, 7), *ends], [*range(-9, 9), 32_767, 32_768, *ends], [-1]]
+    seen = set()
+    for batch_id, offsets in enumerate(arrivals):
+        rows = [(offset, "a", []) for offset in offsets]
+        feed = make_table(spark, rows, "record_offset BIGINT, id STRING, lineage ARRAY<STRING>")
+        tail.process(feed, batch_id)
+        assert set(as_dict(tail.delivered.batch(batch_id), "record_offset")) == set(offsets) - seen
+        seen.update(offsets)
+    assert tail.seen.read().count() == 6 and tail.seen.changes.batch(2).isEmpty()
 
 
 def test_a_null_lineage_replaces_a_matched_one(spark, tmp_path):
