@@ -1,5 +1,6 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import os
 from collections.abc import Iterator
 from itertools import compress
 from operator import not_
@@ -47,6 +48,8 @@ def tokenize_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and each further thread of the tokenizer would keep its own memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             encoder = encoder or TextEncoder(definition)
