@@ -7,7 +7,7 @@ gives the optimizer a true size to choose joins by.
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -96,6 +96,22 @@ def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataF
     return scoped
 
 
+def in_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the written result of the one before, which is then removed.
+
+    So are the scratch tables that a step made on its way: two results exist at a time, at most.
+    """
+    spark, earlier = rows.sparkSession, None
+    for step in steps:
+        folder = TemporaryFolder(spark, _scope_folder.get() or _application_folder(spark), "step")
+        with scratch_scope(spark):
+            rows = _write_table(step(rows), f"{folder.path}/table")
+        if earlier:
+            earlier.remove()
+        earlier = folder
+    return rows
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as a scan of a scratch table, unless they are one."""
     return rows if rows in _scans else _write_table(rows, scratch_path(rows.sparkSession, "table"))

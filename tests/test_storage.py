@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from kinpath.settings import COMPACT_AFTER_BATCHES
 from kinpath.state.keyed import KeyedTable
-from kinpath.storage.scratch import materialize, scratch_scope, shared_root
+from kinpath.storage.scratch import in_steps, materialize, scratch_scope, shared_root
 from kinpath.storage.tables import BatchLog, PartitionedTable, Table
 from tests.support import make_table, rows_of
 
@@ -84,3 +84,18 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_steps_keep_only_their_input_and_their_last_result(rows):
+    files = []
+
+    def note(table):
+        files.append(Path(urlparse(table.inputFiles()[0]).path))
+        return table
+
+    def doubled(table):
+        return note(materialize(note(table).selectExpr("key", "2 * n AS n")))
+
+    result = in_steps(materialize(rows(("a", 1))), [doubled] * 3)
+    assert rows_of(result) == [("a", 8)]
+    assert [file.exists() for file in files] == [True] + [False] * 5
