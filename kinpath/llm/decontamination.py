@@ -1,19 +1,21 @@
 """Finding passages of benchmark questions and answers in documents."""
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
+from itertools import count, repeat
 from math import ceil
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from kinpath.llm.automaton import Automaton
 from kinpath.llm.columns import PLAIN_WORD, plain_words, unpack_rows
-from kinpath.llm.words import as_bytes, slices, use_small_batches
-from kinpath.storage.scratch import materialize, measure
+from kinpath.llm.words import Words, as_bytes, bounds_of, owners_of, slices, use_small_batches
+from kinpath.storage.scratch import in_steps, measure
 
 _WORD = re.compile(PLAIN_WORD)
 # Puts A to Z in lower case, and turns every byte that separates words into a space.
@@ -26,7 +28,7 @@ _FINDINGS = pa.struct(
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, automaton_bytes: int = 4 << 20
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, automaton_bytes: int = 256 << 20
 ) -> DataFrame:
     """Every row, with the places where its text holds ``window`` consecutive words of an item.
 
@@ -39,24 +41,29 @@ def find_contamination(
     An item with a null id hits like any other but is not listed. Each row is judged by its text
     alone, so ids and repeated rows do not matter.
 
-    One Aho-Corasick automaton holds all windows and scans each text once, with no shuffle. It needs
-    about 50 times their bytes in every task, so windows beyond ``automaton_bytes`` are dealt to
+    One Aho-Corasick automaton over word numbers holds all windows. It is built once and broadcast,
+    and scans each text once, with no shuffle. Its size is bounded before it is built: the default
+    ``automaton_bytes`` take about two million benchmark words. Items beyond that are dealt to
     further automata, at one more pass over the documents each and with the same result.
     """
     use_small_batches(documents)
-    windows, size = measure(
-        _windows(benchmark, window), bytes="coalesce(sum(octet_length(words) + 8), 0)"
+    items = benchmark.select(F.col("item_id").cast("string"), plain_words("text").alias("words"))
+    windows = f"greatest(1, size(words) - {window} + 1)"
+    items, size = measure(
+        items.where("size(words) > 0")
+        .selectExpr("item_id", "array_join(words, ' ') AS text", f"{windows} AS windows")
+        .distinct(),
+        bytes=f"coalesce(sum(octet_length(text) + windows * {13 * window + 8}L), 0)",
     )
     passes = max(1, ceil(size["bytes"] / automaton_bytes))
+    shares = (items.where(f"pmod(xxhash64(item_id, text), {passes}) = {n}") for n in range(passes))
+    *earlier, last = (partial(_scanned, items=share, window=window) for share in shares)
     nothing = F.lit(None).cast(from_arrow_type(_FINDINGS))
     rows = documents.select(F.struct("*").alias("row"), nothing.alias("found"))
-    for number in range(passes):
-        share = windows.where(f"pmod(xxhash64(words, item_id), {passes}) = {number}").toArrow()
-        rows = (materialize(rows) if number else rows).withColumn("found", _scan(share))
 
     found = {name: F.col("found")[name] for name in _FINDINGS.names}
     n_hit = F.expr("aggregate(found.hit_spans, 0L, (n, span) -> n + span.n_words)")
-    return unpack_rows(rows, {**found, "n_hit": n_hit})
+    return unpack_rows(last(in_steps(rows, earlier)), {**found, "n_hit": n_hit})
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
@@ -65,65 +72,80 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int
     return find_contamination(packed, benchmark, **options).where("n_hit = 0").select("original.*")
 
 
-def _windows(benchmark: DataFrame, window: int) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("string"), plain_words("text").alias("item"))
-    starts = f"sequence(1, greatest(1, size(item) - {window} + 1))"
-    windows = f"transform({starts}, at -> array_join(slice(item, at, {window}), ' '))"
-    listed = items.selectExpr(f"explode_outer({windows}) AS words", "item_id")
-    return listed.where("words != ''").distinct()
-
-
-def _scan(windows: pa.Table) -> Column:
-    """``found`` with what the text holds of ``windows`` added."""
-    pairs = list(zip(as_bytes(windows["words"]), windows["item_id"].to_pylist()))
+def _scanned(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """``rows`` with what each text holds of ``items`` added to ``found``."""
+    shared = rows.sparkSession.sparkContext.broadcast(_compile(items.toArrow(), window))
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        scanner = _Scanner(pairs)
+        scanner = _Scanner(*shared.value)
         for texts, earlier in batches:
             for part in slices(texts):
-                found = map(scanner.scan, as_bytes(texts[part]), earlier[part].to_pylist())
-                yield pa.array(list(found), _FINDINGS)
+                yield pa.array(scanner.scan(texts[part], earlier[part].to_pylist()), _FINDINGS)
+
+    return rows.withColumn("found", scan("row.text", "found"))
+
+
+def _compile(items: pa.Table, window: int) -> tuple[tuple, dict[bytes, int], list[str | None]]:
+    """The arguments of a ``_Scanner``, in types that a worker can load without this package."""
+    words = _plain_words(items["text"].combine_chunks())
+    sizes = np.diff(words.bounds)
+    by_item = bounds_of(np.maximum(sizes - window + 1, 1))
+    item = owners_of(by_item)
+    first = np.arange(len(item)) + (words.bounds - by_item)[item]
+    automaton = Automaton.build(words.ids + 1, first, np.minimum(sizes, window)[item], item)
+    return tuple(automaton), dict(zip(words.vocabulary, count(1))), items["item_id"].to_pylist()
+
 
-    return scan("row.text", "found")
+def _plain_words(texts: pa.Array) -> Words:
+    """Normalising moves no byte, so each word stands where it does in the original."""
+    normalised = [raw.translate(_NORMALISE) for raw in as_bytes(texts)]
+    return Words(pa.array(normalised, pa.large_binary()))
 
 
 class _Scanner:
-    """An automaton over windows, each between spaces so that it matches whole words only."""
-
-    def __init__(self, windows: list[tuple[bytes, str | None]]) -> None:
-        self._items = defaultdict(set)
-        self._automaton = ahocorasick.Automaton()
-        for words, item_id in windows:
-            self._items[words].add(item_id)
-            self._automaton.add_word(f" {words.decode('latin-1')} ", words)
-        self._automaton.make_automaton()
-
-    def scan(self, raw: bytes, earlier: dict | None) -> dict:
-        words = raw.translate(_NORMALISE).split()
-        earlier = earlier or {"item_ids": [], "hit_spans": []}
-        runs = [(s["first_word"], s["first_word"] + s["n_words"]) for s in earlier["hit_spans"]]
-        normalised = f" {b' '.join(words).decode('latin-1')} "
-        windows, stop, counted = set(), 0, 0
-        for end, window in self._automaton.iter(normalised) if self._items else ():
-            stop, counted = stop + normalised.count(" ", counted, end), end
-            runs.append((stop - window.count(b" ") - 1, stop))
-            windows.add(window)
-        items = set(earlier["item_ids"]).union(*(self._items[window] for window in windows))
-        return {
-            "n_words": len(words),
-            "item_ids": sorted(items - {None}),
-            "hit_spans": _in_original(raw, runs) if runs else [],
-        }
-
-
-def _in_original(raw: bytes, runs: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
-    """Merge runs of words that touch, and find them in the text as it was."""
-    merged: list[list[int]] = []
-    for first, stop in sorted(runs):
-        if merged and first <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], stop)
-        else:
-            merged.append([first, stop])
-    places = [word.span() for word in _WORD.finditer(raw.lower().decode(errors="replace"))]
-    return [(first, stop - first, places[first][0], places[stop - 1][1]) for first, stop in merged]
+    """An automaton with the symbols of its words and the ids of its items."""
+
+    def __init__(self, arrays: tuple, symbols: dict[bytes, int], item_ids: list) -> None:
+        self._automaton = Automaton(*arrays)
+        self._symbols = symbols
+        self._item_ids = item_ids
+
+    def scan(self, texts: pa.Array, earlier: list[dict | None]) -> list[dict]:
+        """The findings of each text, united with those of an ``earlier`` pass."""
+        words = _plain_words(texts)
+        states = self._states(words)
+        lengths = self._automaton.longest[states]
+        findings = [
+            known or {"n_words": n_words, "item_ids": [], "hit_spans": []}
+            for known, n_words in zip(earlier, np.diff(words.bounds).tolist())
+        ]
+        hit_texts = np.unique(np.searchsorted(words.bounds, np.flatnonzero(lengths), "right") - 1)
+        for text in hit_texts:
+            found, own = findings[text], slice(*words.bounds[text : text + 2])
+            last = np.flatnonzero(lengths[own])
+            items = {self._item_ids[item] for item in self._automaton.labels_at(states[own][last])}
+            found["item_ids"] = sorted(items.union(found["item_ids"]) - {None})
+            runs = np.column_stack([last + 1 - lengths[own][last], lengths[own][last]])
+            known = [(span["first_word"], span["n_words"]) for span in found["hit_spans"]]
+            found["hit_spans"] = _in_original(words, text, *np.vstack([runs, *known]).T)
+        return findings
+
+    def _states(self, words: Words) -> np.ndarray:
+        """The state after each word. A symbol that is in no window keeps the texts apart."""
+        symbols = np.fromiter(map(self._symbols.get, words.vocabulary, repeat(0)), np.int32)
+        stops = words.bounds[1:]
+        states = self._automaton.run(np.insert(symbols[words.ids], stops, 0))
+        return np.delete(states, stops + np.arange(len(stops)))
+
+
+def _in_original(words: Words, text: int, first: np.ndarray, length: np.ndarray) -> list[dict]:
+    """Merge the runs of one text's words that touch, and find them in the text as it was."""
+    size = (first + length).max() + 1
+    opened = np.bincount(first, minlength=size) - np.bincount(first + length, minlength=size)
+    first, stop = np.flatnonzero(np.diff(opened.cumsum() > 0, prepend=False)).reshape(-1, 2).T
+    before, (begin, end) = words.bounds[text], words.text_bounds[text : text + 2]
+    places = np.array([words.starts[before + first], words.stops[before + stop - 1]]) - begin
+    continuations = np.flatnonzero((words.data[begin:end] & 0xC0) == 0x80)
+    spans = np.vstack([first, stop - first, places - np.searchsorted(continuations, places)])
+    return [dict(zip(_SPAN.names, span)) for span in spans.T.tolist()]

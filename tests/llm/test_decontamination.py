@@ -1,5 +1,10 @@
 """Benchmark passages are found whatever their case and punctuation, and traced to the original."""
 
+import random
+from collections import defaultdict
+
+import pytest
+
 from kinpath.llm.decontamination import drop_contaminated, find_contamination
 from kinpath.llm.sources import BENCHMARK, DOCUMENTS
 from tests.llm.support import make_documents, with_clashing_columns
@@ -26,3 +31,55 @@ def test_several_automata_find_what_one_does(spark, odd_corpus_tables):
     tables = DOCUMENTS.load(spark, odd_corpus_tables), BENCHMARK.load(spark, odd_corpus_tables)
     in_passes = find_contamination(*tables, automaton_bytes=600)
     assert rows_of(in_passes) == rows_of(find_contamination(*tables))
+
+
+def plain_search(texts: list[list[str]], items: list[list[str]], window: int) -> list[tuple]:
+    """For each text, the numbers of its words that are hit, and the items that hit them."""
+    owners, results = defaultdict(set), []
+    for item_id, item in enumerate(items):
+        for at in range(max(1, len(item) - window + 1)):
+            owners[tuple(item[at : at + window])].add(str(item_id))
+    sizes = set(map(len, owners))
+    for words in texts:
+        runs = [range(at, at + n) for n in sizes for at in range(len(words) - n + 1)]
+        hits = {run: owners.get(tuple(words[run.start : run.stop])) for run in runs}
+        hit_words = {n for run, ids in hits.items() if ids for n in run}
+        results.append((hit_words, sorted(set().union(*filter(None, hits.values())))))
+    return results
+
+
+def searched(found) -> list[tuple]:
+    return [
+        ({s.first_word + n for s in row.hit_spans for n in range(s.n_words)}, row.item_ids)
+        for row in sorted(found.collect())
+    ]
+
+
+def as_benchmark(spark, items: list[list[str]]):
+    return make_table(spark, list(enumerate(map(" ".join, items))), BENCHMARK.schema)
+
+
+@pytest.mark.parametrize("window", [1, 4, 10])
+def test_nested_and_overlapping_windows_match_a_plain_search(spark, window):
+    rng = random.Random(window)
+    items = [rng.choices("ab", k=rng.randint(3, 16)) for _ in range(25)]
+    texts = [rng.choices("abc", [9, 9, 1], k=rng.choice([0, 1, 9, 64, 300])) for _ in range(200)]
+    documents = make_documents(spark, list(map(" ".join, texts)))
+    found = find_contamination(documents, as_benchmark(spark, items), window)
+    assert searched(found) == plain_search(texts, items, window)
+
+
+def test_a_million_benchmark_words_take_one_scan_of_the_stored_texts(spark, tmp_path):
+    rng, vocabulary = random.Random(1), [f"w{n}" for n in range(30_000)]
+    items = [rng.choices(vocabulary, k=80) for _ in range(14_000)]
+    texts = [rng.choices(vocabulary, k=50) + rng.choice(items)[7 : 7 + n % 20] for n in range(300)]
+    make_documents(spark, list(map(" ".join, texts))).write.parquet(f"{tmp_path}/texts")
+    documents = spark.read.parquet(f"{tmp_path}/texts")
+    found = find_contamination(documents, as_benchmark(spark, items))
+    assert sorted(found.inputFiles()) == sorted(documents.inputFiles())
+    assert searched(found) == plain_search(texts, items, 10)
+
+
+def test_an_empty_benchmark_hits_nothing(spark):
+    found = find_contamination(make_documents(spark, ["a b", None]), as_benchmark(spark, []))
+    assert rows_of(found, "n_words", "n_hit") == [(0, 0), (2, 0)]
