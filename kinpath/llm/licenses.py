@@ -6,7 +6,7 @@ lie on one diagonal. An inserted or a dropped word shifts the rest to a neighbou
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinpath.llm.columns import doc_id_of, document_key, literal_table, plain_words
@@ -30,10 +30,12 @@ def scan_licenses(
     in ``templates``, its ``label`` and a ``similarity``: 1 less the word edits per template word.
     Words are compared without ASCII case and punctuation. A template that must occur word for word
     matches at every place where it does. For the others, diagonals up to ``max_drift`` apart are
-    merged, and of matches that mostly overlap only the most similar stay.
+    merged, and the words around them are fetched and compared with the template. Of such matches
+    that mostly overlap only the most similar stay, all of them if they tie.
 
     Null and empty texts have no words and no matches. Each row is judged by its text alone, so ids
-    and repeated rows do not matter. Only the k-grams that meet a template are shuffled.
+    and repeated rows do not matter. Only the k-grams that meet a template are shuffled, and the
+    texts once if the spans to fetch are too many to broadcast.
     """
     spelled, seen = measure(_spelled(documents, templates), shortest="min(size(words))")
     if not 2 <= gram_words <= (seen["shortest"] or 0):
@@ -49,9 +51,9 @@ def scan_licenses(
         .where(f"gram = wanted OR {stands_for_row}")
         .select("key", "n_words", "at", "template", "position")
     )
-    details = materialize(spelled.drop("words"))
-    spans = _merge_diagonals(met.where(f"NOT ({stands_for_row})"), details, max_drift)
-    matches = _verify(table_join(spans, details, "template"), gram_words)
+    details = materialize(spelled.drop("words", "spelling"))
+    spans = _merge_diagonals(met.where(f"NOT ({stands_for_row})"), details, gram_words, max_drift)
+    matches = _verify(spans, documents, spelled)
     rows = met.where(stands_for_row).join(matches, "key", "left")
     return rows.select(
         doc_id_of("key").alias("doc_id"),
@@ -66,10 +68,20 @@ def _spelled(documents: DataFrame, templates: Sequence[LicenseTemplate]) -> Data
         ((number, *template) for number, template in enumerate(templates)),
         "template INT, label STRING, text STRING, min_similarity DOUBLE",
     )
+    # The margin keeps rounding from excluding a text that is exactly as similar as it must be.
+    allowed = "int(floor((1 - min_similarity) * size(words) + 1e-9)) AS allowed"
+    return (
+        numbered.withColumn("words", plain_words("text"))
+        .selectExpr("template", "label", "words", "size(words) AS length", allowed)
+        .withColumn("spelling", _spelling("words"))
+    )
+
+
+def _spelling(of: str) -> Column:
+    """A character for each word, by its place in a template's ``words``; one for all others."""
     code_point = f"lpad(hex({_FIRST_SYMBOL} + array_position(words, word)), 8, '0')"
-    spelling = f"array_join(transform(words, word -> decode(unhex({code_point}), 'UTF-32')), '')"
-    with_words = numbered.withColumn("words", plain_words("text")).drop("text")
-    return with_words.withColumn("spelling", F.expr(spelling))
+    character = f"decode(unhex({code_point}), 'UTF-32')"
+    return F.expr(f"array_join(transform({of}, word -> {character}), '')")
 
 
 def _grams(texts: DataFrame, owner: str, gram_words: int) -> DataFrame:
@@ -86,48 +98,87 @@ def _grams(texts: DataFrame, owner: str, gram_words: int) -> DataFrame:
     )
 
 
-def _merge_diagonals(votes: DataFrame, details: DataFrame, max_drift: int) -> DataFrame:
-    """``key, template, votes`` for each run of neighbouring diagonals."""
+def _merge_diagonals(
+    votes: DataFrame, details: DataFrame, gram_words: int, max_drift: int
+) -> DataFrame:
+    """``key, template, diagonal``: the strongest of each run of neighbouring diagonals.
+
+    An edit spoils ``gram_words`` votes at most, so a run with too few of them is left out. Where no
+    edit is allowed, that leaves the diagonals on which every k-gram of the template was found.
+    """
     diagonals = votes.groupBy("key", "template", F.expr("at - position AS diagonal")).agg(
-        F.expr("collect_set(struct(at, position)) AS votes")
+        F.expr("size(collect_set(position)) AS votes")
     )
     in_order = Window.partitionBy("key", "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(in_order)
     return (
         table_join(diagonals, details, "template")
-        .withColumn("is_apart", gap > F.expr(f"IF(min_similarity < 1, {max_drift}, 0)"))
+        .withColumn("is_apart", gap > F.expr(f"IF(allowed > 0, {max_drift}, 0)"))
         .withColumn("span", F.count_if("is_apart").over(in_order))
-        .groupBy("key", "template", "span")
-        .agg(F.expr("flatten(collect_list(votes)) AS votes"))
+        .groupBy("key", "template", "span", "label", "length", "allowed")
+        .agg(F.expr("max_by(diagonal, struct(votes, -diagonal)) diagonal"), F.expr("sum(votes) n"))
+        .where(f"n >= length + 1 - {gram_words} * (allowed + 1)")
+        .drop("span", "n")
     )
 
 
-def _verify(spans: DataFrame, gram_words: int) -> DataFrame:
-    """``key, matches``: the spans that are within the allowed edit distance of their template.
+def _aligned(spans: DataFrame, documents: DataFrame, spelled: DataFrame) -> DataFrame:
+    """The spans whose real words are within the allowed ``edits``, and where those begin and end.
 
-    The votes tell which word stands at each place that they cover, so the text is not read again.
-    A word that no vote covers counts as an edit.
+    First the end and then the start is moved from the diagonal to where the edits are fewest.
     """
-    word = "struct(vote.at + n AS at, substring(spelling, vote.position + n + 1, 1) AS symbol)"
-    gram = f"transform(sequence(0, {gram_words - 1}), n -> {word})"
-    covered = f"flatten(transform(votes, vote -> {gram}))"
-    unknown = "repeat('?', IF(n = 0, 0, word.at - known[n - 1].at - 1))"
-    quoted = f"array_join(transform(known, (word, n) -> concat({unknown}, word.symbol)), '')"
-    matches = (
-        spans.withColumn("known", F.expr(f"sort_array(array_distinct({covered}))"))
-        .withColumn("similarity", F.expr(f"1 - levenshtein({quoted}, spelling) / length(spelling)"))
-        .where("similarity >= min_similarity")
-        .selectExpr(
-            "key",
-            "min_similarity < 1 AS may_differ",
-            "struct(known[0].at AS first_word, element_at(known, -1).at AS last_word,"
-            " template, label, similarity) AS match",
-        )
+
+    def edits(start: str, stop: str) -> str:
+        return f"levenshtein(substring(quoted, {start} + 1, {stop} - {start}), spelling)"
+
+    def best(bound: str, cost: str) -> Column:
+        places = f"sequence(greatest({bound} - reach, 0), least({bound} + reach, length(quoted)))"
+        trial = f"struct({cost} AS edits, abs(place - {bound}) AS shift, place AS place)"
+        return F.expr(f"array_min(transform({places}, place -> {trial})).place")
+
+    wanted = materialize(
+        spans.withColumn("skipped", F.expr("greatest(diagonal - allowed, 0)"))
+        .withColumn("taken", F.expr("diagonal + length + allowed - skipped"))
         .groupBy("key")
-        .agg(
-            F.expr("collect_list(match) FILTER (WHERE NOT may_differ) AS exact"),
-            F.expr("collect_list(match) FILTER (WHERE may_differ) AS near"),
+        .agg(F.expr("collect_list(struct(template, diagonal, skipped, taken)) AS spans"))
+    )
+    excerpt = "struct(span AS span, slice(text, span.skipped + 1, span.taken) AS excerpt)"
+    excerpts = materialize(
+        table_join(documents.select(document_key(), "text"), wanted, "key")
+        .select("key", "spans", F.explode(F.array(plain_words("text"))).alias("text"))
+        .selectExpr("key", f"inline(transform(spans, span -> {excerpt}))")
+        .select("key", "span.*", "excerpt")
+        .distinct()
+    )
+    return materialize(
+        table_join(excerpts, spelled, "template")
+        .withColumn("quoted", _spelling("excerpt"))
+        .withColumn("start", F.expr("greatest(diagonal - skipped, 0)"))
+        .withColumn("stop", F.expr("least(diagonal - skipped + length, size(excerpt))"))
+        .withColumn("reach", F.expr(f"least({edits('start', 'stop')}, allowed)"))
+        .withColumn("stop", best("stop", edits("start", "place")))
+        .withColumn("start", best("start", edits("place", "stop")))
+        .selectExpr(
+            *("key", "template", "label", "length", "allowed"),
+            "skipped + start AS first_word",
+            "skipped + stop - 1 AS last_word",
+            f"{edits('start', 'stop')} AS edits",
         )
+    ).where("edits <= allowed")
+
+
+def _verify(spans: DataFrame, documents: DataFrame, spelled: DataFrame) -> DataFrame:
+    """``key, matches``: the spans that are within the allowed edit distance of their template."""
+    spans, seen = measure(spans, may_differ="any(allowed > 0)")
+    whole = {"first_word": "diagonal", "last_word": "diagonal + length - 1", "edits": "0"}
+    verified = spans.where("allowed = 0").withColumns({n: F.expr(e) for n, e in whole.items()})
+    if seen["may_differ"]:
+        aligned = _aligned(spans.where("allowed > 0"), documents, spelled)
+        verified = verified.select(aligned.columns).union(aligned)
+    match = "struct(first_word, last_word, template, label, 1 - edits / length AS similarity)"
+    matches = verified.groupBy("key").agg(
+        F.expr(f"collect_list({match}) FILTER (WHERE allowed = 0) AS exact"),
+        F.expr(f"collect_list({match}) FILTER (WHERE allowed > 0) AS near"),
     )
     overlaps = "(it.first_word + it.last_word) / 2 BETWEEN rival.first_word AND rival.last_word"
     beaten = f"exists(near, rival -> rival.similarity > it.similarity AND {overlaps})"

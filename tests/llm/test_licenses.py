@@ -1,7 +1,11 @@
 """License texts are found where they stand, edited or not, and told from their relatives."""
 
+import random
+import re
+
 import pytest
 
+from kinpath.llm.columns import PLAIN_WORD
 from kinpath.llm.license_texts import LICENSE_NOTICES, LicenseTemplate
 from kinpath.llm.licenses import scan_licenses
 from tests.llm.support import make_documents, prose, with_clashing_columns
@@ -34,3 +38,40 @@ def test_a_phrase_matches_at_every_place_even_where_it_overlaps_itself(spark):
     assert starts == {0: [0, 1, 2], 1: [], 2: list(range(19_997))}
     with pytest.raises(ValueError, match="gram_words"):
         scan_licenses(documents, [LicenseTemplate("short", "la la")])
+
+
+def fewest_edits(template: list[str], words: list[str], anywhere: bool = True) -> int:
+    """The edit distance from ``template`` to its best match in ``words``, or to all of them."""
+    row = [0 if anywhere else n for n in range(len(words) + 1)]
+    for wanted in template:
+        above, row = row, [row[0] + 1]
+        for n, word in enumerate(words):
+            row.append(min(above[n] + (word != wanted), above[n + 1] + 1, row[-1] + 1))
+    return min(row) if anywhere else row[-1]
+
+
+def test_edited_notices_score_as_a_sliding_edit_distance_does(spark, either_size):
+    rng, template, texts = random.Random(5), re.findall(PLAIN_WORD, NOTICES["mit"].lower()), []
+    for n in range(240):
+        words = list(template)
+        for _ in range(n % 24):
+            at = rng.randrange(len(words))
+            new = rng.choice(["other", rng.choice(template)])
+            words[at : at + 1] = rng.choice([[], [new], [new, words[at]]])
+        texts.append(["before"] * (n % 5) * 7 + words + ["after"] * (n % 7) * 5)
+    documents = make_documents(spark, [" ".join(words) for words in texts])
+    notice = LicenseTemplate("mit", NOTICES["mit"], 0.7)
+    for doc_id, _, matches in scan_licenses(documents.union(documents), [notice]).collect():
+        edits = fewest_edits(template, texts[doc_id])
+        best = 1 - edits / len(template)
+        assert [match.similarity for match in matches] == pytest.approx([best] * (best >= 0.7))
+        for match in matches:
+            quoted = texts[doc_id][match.first_word : match.last_word + 1]
+            assert fewest_edits(template, quoted, anywhere=False) == edits
+
+
+def test_equally_similar_matches_in_one_place_all_stay(spark):
+    ends = {"near": "h i x", "as-near": "h y j", "further": "h x y"}
+    templates = [LicenseTemplate(label, f"a b c d e f g {end}", 0.8) for label, end in ends.items()]
+    (row,) = scan_licenses(make_documents(spark, ["a b c d e f g h i j"]), templates).collect()
+    assert {(m.label, m.similarity) for m in row.matches} == {("near", 0.9), ("as-near", 0.9)}
