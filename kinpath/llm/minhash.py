@@ -18,6 +18,7 @@ from kinpath.llm.words import Words, as_bytes, bounds_of, owners_of
 SIGNATURE_TYPE = np.dtype("<u2")
 
 _SHINGLES_AT_ONCE = 512
+_BITMAP_BYTES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -105,10 +106,10 @@ class MinHash:
         for seen, least in self.least_matches.items():
             if not len(pairs):
                 break
-            values = signatures[:, begin:seen]
-            matches += (values[pairs[:, 0]] == values[pairs[:, 1]]).sum(axis=1)
-            alive = matches >= least
-            pairs, matches, begin = pairs[alive], matches[alive], seen
+            ones, others = (signatures[:, begin:seen].take(side, axis=0) for side in pairs.T)
+            matches += np.einsum("ij->i", (ones == others).view(np.uint8), dtype=np.uint16)
+            alive = np.flatnonzero(matches >= least)
+            pairs, matches, begin = pairs.take(alive, axis=0), matches[alive], seen
         return pairs
 
     def similar(self, one: np.ndarray, other: np.ndarray) -> bool:
@@ -117,6 +118,22 @@ class MinHash:
         numerator, denominator = self._ratio
         return denominator * (len(one) + len(other) - union) >= numerator * union
 
+    def similar_pairs(self, sets: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
+        """Those ``pairs`` of places in ``sets`` that are ``similar``, for many pairs of few sets.
+
+        Texts that fill in one template have few shingles among them all, so that the intersection
+        of two takes a few machine words of their bitmaps.
+        """
+        bitmaps, shared = _shared_bitmaps(sets), np.zeros(len(pairs), np.int64)
+        at_once = max(1, _BITMAP_BYTES_AT_ONCE // bitmaps[0].nbytes)
+        for at in range(0, len(pairs), at_once):
+            ones, others = (bitmaps.take(side, axis=0) for side in pairs[at : at + at_once].T)
+            shared[at : at + at_once] = np.bitwise_count(ones & others).sum(axis=1)
+        sizes = np.fromiter(map(len, sets), np.int64)
+        union = sizes[pairs[:, 0]] + sizes[pairs[:, 1]] - shared
+        numerator, denominator = self._ratio
+        return pairs[denominator * shared >= numerator * union]
+
 
 def stack_signatures(*columns: pa.Array) -> np.ndarray:
     """Binary columns of signatures, one after another, as the rows of a matrix."""
@@ -124,6 +141,19 @@ def stack_signatures(*columns: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(rows), SIGNATURE_TYPE).reshape(len(rows), -1)
 
 
+def _shared_bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """A row for each set, with a bit for each shingle that two or more of the sets hold."""
+    _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    is_shared = holders > 1
+    held = is_shared[shingle]
+    owner = owners_of(bounds_of(list(map(len, sets))))[held]
+    word, bit = np.divmod((np.cumsum(is_shared) - 1)[shingle[held]], 64)
+    width = np.count_nonzero(is_shared) // 64 + 1
+    bitmaps = np.zeros(len(sets) * width, np.uint64)
+    np.add.at(bitmaps, owner * width + word, np.uint64(1) << bit.astype(np.uint64))
+    return bitmaps.reshape(-1, width)
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     is_new = np.ones(len(ordered), bool)

@@ -177,24 +177,24 @@ def _plausible_pairs(tile: dict, seats: pa.StructArray, minhash: MinHash) -> np.
     wanted = labels[:, None] < labels
     if tile["low"] != tile["high"]:
         wanted &= blocks[:, None] != blocks
-    pairs = np.argwhere(wanted)
     # A pair is examined only in the first band in which it meets.
     earlier = seats.field("earlier_buckets")
     buckets = earlier.flatten().to_numpy()
-    by_band = np.tile(-1 - np.arange(len(seats)), (minhash.bands, 1))
-    by_band[buckets % minhash.bands, earlier.value_parent_indices().to_numpy()] = buckets
+    by_band = np.tile(-1 - np.arange(len(seats), dtype=np.int32), (minhash.bands, 1))
+    _, numbers = np.unique(buckets, return_inverse=True)
+    by_band[buckets % minhash.bands, earlier.value_parent_indices().to_numpy()] = numbers
     for own in by_band[np.unique(buckets % minhash.bands)]:
-        pairs = pairs[own[pairs[:, 0]] != own[pairs[:, 1]]]
-    return minhash.plausible(stack_signatures(seats.field("signature")), pairs)
+        wanted &= own[:, None] != own
+    return minhash.plausible(stack_signatures(seats.field("signature")), np.argwhere(wanted))
 
 
 def _spanning_links(pairs: np.ndarray, seats: pa.StructArray, minhash: MinHash) -> np.ndarray:
     """The pairs that pass the exact test, but for those that others have already connected."""
     labels, sets = seats.field("label").to_pylist(), minhash.shingle_sets(seats.field("text"))
     links = []
-    for one, other in pairs.tolist():
+    for one, other in minhash.similar_pairs(sets, pairs).tolist():
         kept, merged = labels[one], labels[other]
-        if kept != merged and minhash.similar(sets[one], sets[other]):
+        if kept != merged:
             labels = [kept if label == merged else label for label in labels]
             links.append((one, other))
     return np.array(links, np.int64).reshape(-1, 2)

@@ -62,6 +62,27 @@ def test_documents_that_only_share_a_template_are_not_all_compared(spark, monkey
     assert len(partners) == 2 and max(partners) < 10
 
 
+def test_forms_whose_slots_share_their_values(spark):
+    rng = random.Random(6)
+    texts = [
+        " ".join(f"w{n}" if n % 10 != 5 else f"w{n}-{rng.randrange(9)}" for n in range(120))
+        for _ in range(700)
+    ]
+    expected = groups_by_all_pairs(texts, 2)
+    assert 100 < len(set(expected.values())) < 600
+    groups = near_duplicate_groups(make_documents(spark, texts), MinHash(2))
+    assert as_dict(groups, "doc_id", "component_id") == expected
+
+
+def test_many_pairs_at_once_are_judged_as_each_alone():
+    rng, minhash = random.Random(7), MinHash(2)
+    texts = [edited(prose(n % 3, 5 + 40 * (n % 3)), n % 9, rng) for n in range(200)] + ["alone"]
+    sets, pairs = minhash.shingle_sets(pa.array(texts)), list(combinations(range(201), 2))
+    expected = [[one, other] for one, other in pairs if minhash.similar(sets[one], sets[other])]
+    assert minhash.similar_pairs(sets, np.array(pairs)).tolist() == expected
+    assert minhash.similar_pairs(sets[-2:], np.array([[0, 1]])).tolist() == []
+
+
 def test_one_row_of_each_group_stays(spark):
     text, long = prose(1, 20), prose(2, 4000)
     staying = [(2, text), (2, prose(3)), (5, long), (None, prose(4)), (8, None), (9, ""), (10, "")]
