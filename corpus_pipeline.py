@@ -6,6 +6,7 @@ last return the columns that they were given, further ones included, and an empt
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from kinpath.llm.repeated_spans import remove_repeated_spans
 from kinpath.llm.sources import BENCHMARK, DOCUMENTS, LABELS, vocabulary_file
 from kinpath.llm.tokens import tokenize_pieces
 from kinpath.session import session_builder
-from kinpath.storage.scratch import materialize
+from kinpath.storage.scratch import in_steps
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,11 +77,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written as Parquet and read again."""
-    docs = DOCUMENTS.load(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``.
+
+    Each one's result is written as Parquet and read again, and removed when the next is written.
+    """
+    steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return in_steps(DOCUMENTS.load(spark, sf_dir), steps)
 
 
 def main() -> None:

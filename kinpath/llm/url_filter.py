@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable
+from functools import partial
 from math import ceil
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from kinpath.llm.columns import (
     url_host,
     url_path,
 )
-from kinpath.storage.scratch import materialize, measure
+from kinpath.storage.scratch import in_steps, measure
 
 # Words in host names that mark gambling, adult, drug, advertising and spam sites.
 SUSPECT_WORDS = tuple(
@@ -69,11 +70,13 @@ def judge_urls(
     universe = pages.select(*parts).select(F.explode_outer(wanted).alias("entry")).dropna()
     listed = entries.select(F.struct("*").alias("entry"))
     rows = pages.select(F.struct("*").alias("row"), *parts, F.lit(None).alias("best"))
-    for number in range(passes):
+
+    def probed(number: int, rows: DataFrame) -> DataFrame:
         fitting = _listed_among(wanted, listed, universe, number, passes)
-        rows = materialize(rows) if number else rows
-        rows = rows.withColumn("best", F.greatest("best", F.array_max(fitting)))
+        return rows.withColumn("best", F.greatest("best", F.array_max(fitting)))
 
+    *earlier, last = (partial(probed, number) for number in range(passes))
+    rows = last(in_steps(rows, earlier))
     is_rule = F.col("best.is_rule")
     columns = {
         "host": F.col("host"),
