@@ -1,7 +1,8 @@
 """Keeping stores from growing forever.
 
 Run these between the batches of the job that owns the store, as a dataset takes one writer at a
-time. They remove nothing themselves: they store the list of the folders that are safe to remove.
+time; ``retain_while_running`` has a job do so itself. They remove nothing: they store the list of
+the folders that are safe to remove.
 """
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from kinpath.state.transitions import TransitionStore
 from kinpath.storage.retention import Readers, Retained, retain_all
 from kinpath.storage.scratch import cleans_up
 from kinpath.storage.tables import Table
-from kinpath.streaming.base import received_log
+from kinpath.streaming.base import StreamJob, received_log
 from kinpath.streaming.parent_changes import TakenLog
 
 
@@ -39,6 +40,29 @@ def retain_store(
     return _retain(spark, store_path, datasets, output, needed_from)
 
 
+def retain_job(job: StreamJob, output: str, needed_from: int | None = None) -> DataFrame:
+    """``retain_store`` for any standing job, also one that keeps tables of its own kind."""
+    if isinstance(job, Retained):
+        return _retain(job.spark, job.output, [job], output, needed_from)
+    return retain_store(job.spark, job.output, output, needed_from)
+
+
+def retain_while_running(job: StreamJob, output: str, keep: int, every: int) -> None:
+    """Have a job run ``retain_job`` after each batch whose number is a multiple of ``every``.
+
+    The last ``keep`` batch numbers stay whole, and so does all that the micro-batch would need if
+    it were retried. A run rewrites the tables, so choose ``every`` to make that about daily.
+    """
+    if keep < 1 or every < 1:
+        raise ValueError("keep and every must be at least 1")
+
+    def retain_if_due(taken: list[int]) -> None:
+        if any(number % every == 0 for number in taken):
+            retain_job(job, output, min(taken[0], taken[-1] - keep + 1))
+
+    job.after_batch = retain_if_due
+
+
 def retain_relations(
     spark: SparkSession, published: str | RelationPaths, output: str, needed_from: int | None = None
 ) -> DataFrame:

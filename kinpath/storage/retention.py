@@ -6,7 +6,7 @@ step is one rename or one new folder, so a run can be interrupted or repeated at
 """
 
 from functools import partial
-from typing import Literal, NamedTuple, Protocol
+from typing import Literal, NamedTuple, Protocol, runtime_checkable
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +24,7 @@ class Removable(NamedTuple):
     path: str
 
 
+@runtime_checkable
 class Retained(Protocol):
     def retain(self, needed_from: int) -> list[Removable]:
         """Keep the batches from ``needed_from`` on whole, and always the newest one.

@@ -10,6 +10,7 @@ from kinpath.operators.cycles import cycle_members
 from kinpath.sources.edge_log import accepted_updates
 from kinpath.state.edges import EdgeTable, real_moves
 from kinpath.state.keyed import KeyedTable
+from kinpath.storage.retention import Removable, retain_all
 from kinpath.storage.scratch import materialize
 from kinpath.streaming.base import DeliveryJob, Source
 
@@ -41,6 +42,10 @@ class MissingParentMonitor(DeliveryJob):
         )
         self.alerts.upsert(batch_id, alerts)
 
+    def retain(self, needed_from: int) -> list[Removable]:
+        """Of the earlier deliveries, keep each alert as it last stood, resolved ones included."""
+        return retain_all(self.spark, needed_from, self._received, self._sightings, self.alerts)
+
 
 class CycleMonitor(DeliveryJob):
     """Logs an alert when a delivery puts a node on a cycle, and another when one frees it.
@@ -75,5 +80,9 @@ class CycleMonitor(DeliveryJob):
         self._alerts.upsert(batch_id, alerts)
 
     def alerts(self) -> DataFrame:
-        """``batch_no, id, alert`` of every alert so far."""
-        return self._alerts.changes.read().selectExpr("int(batch_id) AS batch_no", "id", "alert")
+        """``batch_no, id, alert`` of every alert that is kept."""
+        return self._alerts.log().selectExpr("int(batch_id) AS batch_no", "id", "alert")
+
+    def retain(self, needed_from: int) -> list[Removable]:
+        """Of the earlier deliveries, keep each node's edge and its last alert."""
+        return retain_all(self.spark, needed_from, self._received, self._edges, self._alerts)

@@ -1,7 +1,7 @@
 """What all standing jobs share: a source, a checkpoint, and a step that is safe to repeat."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property, reduce
 from typing import Any, ClassVar
@@ -36,6 +36,9 @@ class StreamJob(ABC):
 
     If its source is a stream of CSV or JSON lines, the broken ones go to ``malformed``, each with
     its text and the reason, unless the job ``takes_broken_records`` itself.
+
+    ``after_batch``, if set, is called after each micro-batch, while nothing else writes, with the
+    ascending numbers of the stored batches that a retry of it would read.
     """
 
     reads: ClassVar[InputTable]
@@ -44,6 +47,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
         self.spark = spark
         self.output = output
+        self.after_batch: Callable[[list[int]], None] | None = None
         self._stream = source if isinstance(source, DataFrame) else self.reads.stream(spark, source)
 
     @cached_property
@@ -86,10 +90,13 @@ class StreamJob(ABC):
                 broken = batch.where(f"{FAULT} IS NOT NULL").withColumnRenamed(FAULT, "reason")
                 self.malformed.append(batch_id, broken)
                 batch = batch.where(f"{FAULT} IS NULL").drop(ORIGINAL, FAULT)
-            self._take(batch, batch_id)
+            taken = self._take(batch, batch_id)
+        if taken and self.after_batch:
+            self.after_batch(taken)
 
-    def _take(self, batch: DataFrame, batch_id: int) -> None:
+    def _take(self, batch: DataFrame, batch_id: int) -> list[int]:
         self.process(batch, batch_id)
+        return [batch_id]
 
 
 class UpdateJob(StreamJob):
@@ -129,9 +136,9 @@ class DeliveryJob(UpdateJob):
         """The deliveries that have been applied and not expired, newest first."""
         return self._received.newest_ids()
 
-    def _take(self, batch: DataFrame, batch_id: int) -> None:
-        late = []
-        for (batch_no,) in sorted(batch.select("batch_no").distinct().collect()):
+    def _take(self, batch: DataFrame, batch_id: int) -> list[int]:
+        late, numbers = [], sorted(n for (n,) in batch.select("batch_no").distinct().collect())
+        for batch_no in numbers:
             rows = batch.where(f"batch_no = {batch_no}")
             is_in_turn = batch_no >= next(self._received.newest_ids(), batch_no)
             if self._received.has(batch_no):
@@ -148,6 +155,7 @@ class DeliveryJob(UpdateJob):
                 self._apply_delivery(rows, batch_no)
         if late:
             self.late.append(batch_id, reduce(DataFrame.unionByName, late).distinct())
+        return list(filter(self._received.has, numbers))
 
     def _apply_delivery(self, rows: DataFrame, batch_no: int) -> None:
         with scratch_scope(self.spark):

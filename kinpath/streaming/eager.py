@@ -13,6 +13,7 @@ from kinpath.operators.lineage import with_status
 from kinpath.settings import SMALL_TABLE_BYTES
 from kinpath.state.edges import EdgeTable, real_moves
 from kinpath.state.keyed import KeyedTable
+from kinpath.storage.retention import Removable, retain_all
 from kinpath.storage.scratch import materialize, measure
 from kinpath.streaming.base import Source
 from kinpath.streaming.lineages import RecordJob
@@ -72,8 +73,8 @@ class EagerLineagePublisher(RecordJob):
         self.lineages.compact_if_due()
 
     def published(self) -> DataFrame:
-        """Every version so far, with its ``batch_id`` and ``wave`` and whether it ``is_final``."""
-        return self.lineages.changes.read().selectExpr(
+        """Every version kept, with its ``batch_id`` and ``wave`` and whether it ``is_final``."""
+        return self.lineages.log().selectExpr(
             f"batch_id DIV {WAVES_PER_BATCH} AS batch_id",
             f"batch_id % {WAVES_PER_BATCH} AS wave",
             "id",
@@ -83,6 +84,12 @@ class EagerLineagePublisher(RecordJob):
             "batch_id = max(batch_id) OVER (PARTITION BY id) AS is_final",
         )
 
+    def retain(self, needed_from: int) -> list[Removable]:
+        """Of the earlier micro-batches, keep each node's last version; of the newest, all waves."""
+        newest = next(self.lineages.changes.newest_ids(), 0) // WAVES_PER_BATCH
+        waves = self.lineages.retain(min(needed_from, newest) * WAVES_PER_BATCH)
+        return waves + retain_all(self.spark, needed_from, self.edges, self._by_parent)
+
     def _children_after(self, batch_id: int, moved: DataFrame) -> Children:
         both = "stack(2, old_parent_id, false, parent_id, true) AS (parent_id, is_member)"
         changes = moved.selectExpr("id", both).where(f"parent_id NOT IN ('{ROOT}', id)")

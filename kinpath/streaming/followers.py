@@ -12,6 +12,7 @@ from kinpath.sources.catalog import CATEGORY_VIEWS, CHILD_FEED, LINEAGE_FEED
 from kinpath.state.child_sets import PART_MEMBERS, ChildSetStore
 from kinpath.state.keyed import KeyedTable
 from kinpath.state.seen import SeenNumbers
+from kinpath.storage.retention import Removable, retain_all
 from kinpath.storage.scratch import materialize
 from kinpath.storage.tables import BatchLog
 from kinpath.streaming.base import Source, StreamJob, open_stream
@@ -108,6 +109,10 @@ class SetLineageMatcher(StreamJob):
         matched = current.where("is_touched").dropna(subset=["lineage_offset", "child_count"])
         self.matches.upsert(batch_id, matched)
 
+    def retain(self, needed_from: int) -> list[Removable]:
+        """Of the earlier batches, keep each id's last memberships, lineage and match."""
+        return retain_all(self.spark, needed_from, self._sets, self._lineages, self.matches)
+
 
 class AncestorIndexer(StreamJob):
     """Keeps one index row per node and ancestor. A newer lineage replaces all rows of its node."""
@@ -143,6 +148,10 @@ class AncestorIndexer(StreamJob):
         """``id, distance, ancestor_id``, where the parent is at distance 1."""
         return self._index.read().where("distance > 0").drop("record_offset")
 
+    def retain(self, needed_from: int) -> list[Removable]:
+        """Of the earlier batches, keep the rows of each node's last lineage."""
+        return self._index.retain(needed_from)
+
 
 class ViewRollup(StreamJob):
     """Keeps in ``totals`` the daily views of each category together with everything below it.
@@ -183,3 +192,7 @@ class ViewRollup(StreamJob):
             .agg(F.expr("sum(count) + coalesce(max_by(total_views, batch_id), 0) AS total_views"))
         )
         self.totals.upsert(batch_id, totals.where("total_views IS NOT NULL"))
+
+    def retain(self, needed_from: int) -> list[Removable]:
+        """Of the earlier batches, keep the totals and which views they count; not ``hierarchy``."""
+        return retain_all(self.spark, needed_from, self._counted, self.totals)

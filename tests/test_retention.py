@@ -1,13 +1,18 @@
 """Retention keeps what readers need, and nothing opens what it lists as removable."""
 
+import random
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from kinpath.cli import main
 from kinpath.jobs.relations import RelationPaths, Relations
-from kinpath.jobs.retention import retain_store
+from kinpath.jobs.retention import retain_job, retain_store, retain_while_running
+from kinpath.operators.edges import current_nodes
+from kinpath.operators.lineage import with_ancestors
 from kinpath.plans import lineages_sql, streams_sql
 from kinpath.sources.catalog import EDGE_LOG
 from kinpath.sources.edge_log import load_updates
@@ -18,10 +23,13 @@ from kinpath.storage import tables
 from kinpath.storage.files import Folder
 from kinpath.storage.retention import Readers
 from kinpath.storage.tables import BatchLog, Table
-from kinpath.streaming.lineages import DeliveredLineageService
+from kinpath.streaming.alerts import CycleMonitor, MissingParentMonitor
+from kinpath.streaming.eager import EagerLineagePublisher
+from kinpath.streaming.followers import AncestorIndexer, SetLineageMatcher, ViewRollup
+from kinpath.streaming.lineages import DeliveredLineageService, EdgeMirror
 from kinpath.streaming.parent_changes import ParentChangeTracker
-from tests.odd_tables import Source, delivery
-from tests.support import assert_matches_sql, make_table, rows_of, spoil
+from tests.odd_tables import Source, delivery, odd_rows
+from tests.support import assert_matches_sql, make_table, parse_moves, rows_of, spoil
 
 SCHEMA = "key STRING, seq BIGINT"
 
@@ -40,6 +48,123 @@ def remove(removable) -> None:
         shutil.rmtree(folder.path)
 
 
+def records(moves: str) -> list[tuple]:
+    return [(n, child.encode(), parent.encode(), None) for n, child, parent in parse_moves(moves)]
+
+
+@pytest.fixture
+def run_retained(tmp_path):
+    """Feed a job two scrambled halves and copies of the first, removing all it can after each."""
+
+    def run(make_job, **sources: Source):
+        removed = []
+        for half in (0, 1, 0):
+            for table, source in sources.items():
+                given = odd_rows()[table]
+                source.receive(random.Random(2).sample(given, len(given))[half::2])
+            make_job().drain()
+            removed = retain_job(make_job(), f"{tmp_path}/list", needed_from=99).collect()
+            remove(removed)
+        assert {"changes", "snapshot"} <= {folder.kind for folder in removed}
+        assert not list(tmp_path.glob("out/**/changes/batch_id=[01]"))
+        return make_job()
+
+    return run
+
+
+def test_the_index_outlives_its_batches(spark, tmp_path, odd_tables, run_retained):
+    feed = Source(tmp_path, "lineage_feed")
+    make_job = partial(AncestorIndexer, spark, feed.path, f"{tmp_path}/out")
+    index = run_retained(make_job, lineage_feed=feed).index()
+    assert_matches_sql(index, streams_sql.ANCESTOR_INDEX, odd_tables)
+
+
+def test_matches_outlive_their_batches(spark, tmp_path, odd_tables, run_retained):
+    feeds = {table: Source(tmp_path, table) for table in ("child_feed", "lineage_feed")}
+    paths = (feed.path for feed in feeds.values())
+    matcher = run_retained(partial(SetLineageMatcher, spark, *paths, f"{tmp_path}/out"), **feeds)
+    assert_matches_sql(matcher.matches.read(), streams_sql.SET_LINEAGE_MATCHES, odd_tables)
+
+
+def test_views_of_an_expired_batch_do_not_count_again(spark, tmp_path, odd_tables, run_retained):
+    placed = with_ancestors(current_nodes(load_updates(spark, odd_tables)))
+    hierarchy = KeyedTable(spark, f"{tmp_path}/hierarchy", placed.schema, ["id"])
+    hierarchy.sync(placed)
+    views = Source(tmp_path, "category_views")
+    make_job = partial(ViewRollup, spark, views.path, f"{tmp_path}/out", hierarchy)
+    totals = run_retained(make_job, category_views=views).totals.read()
+    assert_matches_sql(totals, streams_sql.DAILY_VIEW_TOTALS, odd_tables)
+
+
+def test_a_cycle_is_left_after_its_delivery_has_expired(spark, tmp_path):
+    source = Source(tmp_path, "edge_log")
+    monitor = CycleMonitor(spark, source.path, f"{tmp_path}/out")
+    updates = [(*move, None, n) for move, n in zip(parse_moves("a>b b>a c>R a>R"), (0, 0, 1, 2))]
+    source.receive(updates[:-1])
+    monitor.drain()
+    remove(retain_job(monitor, f"{tmp_path}/list", needed_from=99).collect())
+    assert not list(tmp_path.glob("out/*/changes/batch_id=0"))
+    source.receive(updates[-1:])
+    monitor.drain()
+    expected = [(n, node, alert) for n, alert in [(0, "entered"), (2, "left")] for node in "ab"]
+    assert rows_of(monitor.alerts()) == expected
+
+
+def test_the_eager_publisher_keeps_every_wave_of_its_newest_batch(spark, tmp_path):
+    source, moves = Source(tmp_path, "source_records"), records("a>R x>R b>a c>b b>x")
+    publisher = EagerLineagePublisher(spark, source.path, f"{tmp_path}/out")
+    for arrival in (moves[:-1], moves[-1:]):
+        source.receive(arrival)
+        publisher.drain()
+    waves = rows_of(publisher.published().where("batch_id = 1"))
+    remove(retain_job(publisher, f"{tmp_path}/list", needed_from=99).collect())
+    assert not list(tmp_path.glob("out/*/changes/batch_id=0"))
+
+    publisher.process(spark.read.parquet(f"{source.path}/1.parquet"), 1)
+    assert rows_of(publisher.published().where("batch_id = 1")) == waves
+    final = rows_of(publisher.published().where("is_final"), "id", "lineage")
+    assert {node: list(path) for node, path in final} == dict(a=[], x=[], b=["x"], c=["x", "b"])
+
+
+def test_a_running_job_retains_when_that_is_due(spark, tmp_path):
+    source, marks = Source(tmp_path, "source_records"), []
+    mirror = EdgeMirror(spark, source.path, f"{tmp_path}/out")
+    retain_while_running(mirror, f"{tmp_path}/list", keep=2, every=3)
+    for record in records("a>p b>q b>r c>s"):
+        source.receive([record])
+        mirror.drain()
+        marks.append(len(list(mirror.edges.changes.newest_ids())))
+    assert marks == [1, 2, 3, 2]
+    remove(Table(spark, f"{tmp_path}/list").read().collect())
+    edges = rows_of(mirror.edges.read(), "child_id", "parent_id")
+    assert edges == [("a", "p"), ("b", "r"), ("c", "s")]
+
+
+def test_a_running_job_spares_the_deliveries_that_a_retry_brings_again(spark, tmp_path):
+    source = Source(tmp_path, "edge_log")
+    make_job = partial(MissingParentMonitor, spark, source.path, f"{tmp_path}/out")
+    first, *others = [(*move, None, n) for n, move in enumerate(parse_moves("a>p b>q p>R"))]
+    source.receive([first])
+    make_job().drain()
+
+    monitor = make_job()
+    retain_while_running(monitor, f"{tmp_path}/list", keep=1, every=1)
+    retain = monitor.after_batch
+
+    def retain_and_crash(taken):
+        retain(taken)
+        raise OSError("simulated crash")
+
+    monitor.after_batch = retain_and_crash
+    source.receive(others)
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        monitor.drain()
+    remove(Table(spark, f"{tmp_path}/list").read().collect())
+    make_job().drain()
+    assert list(make_job().deliveries()) == [2, 1] and make_job().late.read().isEmpty()
+    assert rows_of(make_job().alerts.read()) == [("p", 0, 2), ("q", 1, None)]
+
+
 def test_the_service_goes_on_without_what_is_listed(spark, tmp_path, odd_tables):
     source, store, kinds = Source(tmp_path, "edge_log"), f"{tmp_path}/store", set()
 
