@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from kinpath.llm.words import (
@@ -80,6 +81,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if isinstance(self._tokenizer.model, BPE):
+            # The model's cache of words outlives it, and a worker would keep one for every task.
+            self._tokenizer.model._resize_cache(0)
         self._plain = _PlainWordEncoder(self._tokenizer)
         self._memo = WordMemo()
         added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
