@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinpath.llm.minhash import MinHash, stack_signatures
+from kinpath.llm.prefixes import prefix_buckets
 from kinpath.llm.words import slices
 from kinpath.operators.components import connected_groups
 from kinpath.operators.joins import skew_join
@@ -46,7 +47,8 @@ def merge_within_buckets(
     """``members`` with all groups united that a pair of candidates links.
 
     The thronged buckets come last, when the others have linked most of what there is to link, and
-    are first rid of the nodes that cannot have another link.
+    are first rid of the nodes that cannot have another link. If throngs remain, their nodes are
+    dealt to new buckets by their rarest shingles.
     """
 
     def memberships(of: DataFrame) -> DataFrame:
@@ -60,16 +62,33 @@ def merge_within_buckets(
     if not seen["throngs"]:
         return members
     throngs = skew_join(memberships(members), buckets.where(_IS_THRONGED), "bucket", "left_semi")
-    hopeful = materialize(_within_reach(materialize(throngs), candidates, minhash))
-    seats = _seats(hopeful, materialize(_open_buckets(hopeful)))
+    throngs = materialize(throngs)
+    held = _held_shingles(throngs, candidates, minhash)
+    seats = _fewest_seats(materialize(_within_reach(throngs, held, minhash)), held, minhash)
     return merge_groups(members, _links_in_tiles(seats, candidates, minhash))
 
 
+def _fewest_seats(memberships: DataFrame, held: DataFrame, minhash: MinHash) -> DataFrame:
+    """The seats of these nodes in their buckets, or in prefix buckets if those cost less."""
+    buckets, seen = measure(
+        _open_buckets(memberships), throngs=f"any({_IS_THRONGED})", cost="sum(cost)"
+    )
+    if seen["throngs"]:
+        nodes = materialize(memberships.select("node", "group", "sides", "weight").distinct())
+        dealt = prefix_buckets(nodes, held, minhash.threshold, _open_buckets, seen["cost"])
+        if dealt is not None:
+            in_first_band = f"pmod(bucket, {2**62 // minhash.bands}) * {minhash.bands}"
+            memberships = materialize(dealt.withColumn("bucket", F.expr(in_first_band)))
+            buckets = materialize(_open_buckets(memberships))
+    return _seats(memberships, buckets)
+
+
 def _open_buckets(memberships: DataFrame) -> DataFrame:
     """The blocks of each bucket that has pairs to test.
 
     Nodes on the same one of their ``sides``, of which the first is their group, need no test. So a
-    bucket's largest side gets blocks of its own, which do not meet each other.
+    bucket's largest side gets blocks of its own, which do not meet each other. The ``cost`` is
+    about the weight of all the copies of its nodes that its tiles take.
     """
     return (
         memberships.selectExpr("bucket", "weight", "posexplode(sides) AS (nth, side)")
@@ -83,18 +102,13 @@ def _open_buckets(memberships: DataFrame) -> DataFrame:
             "main.side AS main_side",
             f"ceil(main.weight / {_BLOCK_BYTES}) AS main_blocks",
             f"ceil((total - main.weight) / {_BLOCK_BYTES}) AS other_blocks",
+            "double(total) * other_blocks AS cost",
         )
     )
 
 
-def _within_reach(memberships: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """The memberships but for those whose node provably has no link to another group.
-
-    Documents that fill in one template crowd the same buckets without being near duplicates. Call
-    a shingle *own* if no other group in these buckets has it, and let ``r`` be a node's ratio of
-    own to other shingles. Two nodes then have a similarity of 1 / (1 + r + r') at most, so those
-    with more than half of the allowed ratio are also put on one side.
-    """
+def _held_shingles(memberships: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """``node, label, shingle`` for all shingles of these nodes; the label stands for the group."""
 
     @F.arrow_udf("ARRAY<BIGINT>")
     def shingles_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -103,7 +117,17 @@ def _within_reach(memberships: DataFrame, candidates: DataFrame, minhash: MinHas
 
     nodes = memberships.select("node", F.xxhash64("group").alias("label")).distinct()
     texts = nodes.join(candidates, "node").withColumn("shingles", shingles_of("text"))
-    held = materialize(texts.select("node", "label", F.explode_outer("shingles").alias("shingle")))
+    return materialize(texts.select("node", "label", F.explode_outer("shingles").alias("shingle")))
+
+
+def _within_reach(memberships: DataFrame, held: DataFrame, minhash: MinHash) -> DataFrame:
+    """The memberships but for those whose node provably has no link to another group.
+
+    Documents that fill in one template crowd the same buckets without being near duplicates. Call
+    a shingle *own* if no other group in these buckets has it, and let ``r`` be a node's ratio of
+    own to other shingles. Two nodes then have a similarity of 1 / (1 + r + r') at most, so those
+    with more than half of the allowed ratio are also put on one side.
+    """
     holders = held.groupBy("shingle").agg(F.expr("min(label) < max(label) AS is_shared"))
     ratios = (
         skew_join(held, materialize(holders.where("is_shared")), "shingle", "left")

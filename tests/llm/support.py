@@ -37,6 +37,15 @@ def prose(seed: int, sentences: int = 10) -> str:
     return " ".join(sentence(rng, 9) for _ in range(sentences))
 
 
+def forms(count: int, values: int, seed: int = 6) -> list[str]:
+    """Texts of 120 words that differ only in 12 slots, each of which has so many ``values``."""
+    rng = random.Random(seed)
+    return [
+        " ".join(f"w{n}" if n % 10 != 5 else f"w{n}-{rng.randrange(values)}" for n in range(120))
+        for _ in range(count)
+    ]
+
+
 def make_documents(spark: SparkSession, rows: list) -> DataFrame:
     """``doc_id, text`` from such pairs, or from texts, which are then numbered."""
     pairs = [row if isinstance(row, tuple) else (n, row) for n, row in enumerate(rows)]

@@ -11,7 +11,7 @@ import pytest
 from kinpath.llm import tiles
 from kinpath.llm.minhash import MinHash
 from kinpath.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tests.llm.support import make_documents, prose, with_clashing_columns
+from tests.llm.support import forms, make_documents, prose, with_clashing_columns
 from tests.support import as_dict, rows_of
 
 
@@ -63,17 +63,29 @@ def test_documents_that_only_share_a_template_are_not_all_compared(spark, monkey
 
 
 def test_forms_whose_slots_share_their_values(spark):
-    rng = random.Random(6)
-    texts = [
-        " ".join(f"w{n}" if n % 10 != 5 else f"w{n}-{rng.randrange(9)}" for n in range(120))
-        for _ in range(700)
-    ]
+    texts = forms(700, values=9)
     expected = groups_by_all_pairs(texts, 2)
     assert 100 < len(set(expected.values())) < 600
     groups = near_duplicate_groups(make_documents(spark, texts), MinHash(2))
     assert as_dict(groups, "doc_id", "component_id") == expected
 
 
+def test_throngs_of_forms_are_dealt_to_prefix_buckets(spark, monkeypatch):
+    texts, results, prefix_buckets = forms(200, values=9), [], tiles.prefix_buckets
+
+    def noting(*arguments):
+        results.append(prefix_buckets(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(tiles, "prefix_buckets", noting)
+    # Every bucket counts as thronged, so that no link is found in a band's tiles instead.
+    monkeypatch.setattr(tiles, "_IS_THRONGED", "true")
+    groups = near_duplicate_groups(make_documents(spark, texts), MinHash(2), block_nodes=16)
+    expected = groups_by_all_pairs(texts, 2)
+    assert len(set(expected.values())) < 190 and results[0] is not None
+    assert as_dict(groups, "doc_id", "component_id") == expected
+
+
 def test_many_pairs_at_once_are_judged_as_each_alone():
     rng, minhash = random.Random(7), MinHash(2)
     texts = [edited(prose(n % 3, 5 + 40 * (n % 3)), n % 9, rng) for n in range(200)] + ["alone"]
