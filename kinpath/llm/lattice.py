@@ -44,40 +44,52 @@ class PieceTrie:
 class Lattice:
     """A graph with a node between any two bytes of some words, and an edge for each piece.
 
-    The paths through a word are its segmentations. All words advance together, a byte at a time.
+    The paths through a word are its segmentations. They all pass through a node that no piece
+    spans, so the word is cut there into *parts*, whose sums multiply. All parts advance together, a
+    byte at a time, and a text without spaces takes no more steps than its longest part has bytes.
     """
 
     def __init__(self, trie: PieceTrie, words: Sequence[bytes]) -> None:
         bounds = bounds_of(np.fromiter(map(len, words), np.int64) + 1)
-        self._first, self._last = bounds[:-1], bounds[1:] - 1
         symbols = np.frombuffer(b"\0".join(words) + b"\0", np.uint8).astype(np.int16)
-        symbols[self._last] = _END
-        self._word = owners_of(bounds)
-        self._starts, self._stops, self._pieces = trie.occurrences(symbols)
+        symbols[bounds[1:] - 1] = _END
+        starts, stops, self._pieces = trie.occurrences(symbols)
+        entered, left = (np.bincount(at, minlength=len(symbols)) for at in (starts + 1, stops))
+        begins = np.cumsum(entered - left) == 0
+        begins[bounds[1:] - 1] = begins[bounds[:-1]] = False
+        # The node between two parts is doubled, to end the one and to begin the other.
+        shift = np.cumsum(begins)
+        begins[bounds[:-1]] = True
+        self._starts, self._stops = starts + shift[starts], stops + shift[starts]
+        part_bounds = np.append(np.flatnonzero(begins) + shift[begins], bounds[-1] + shift[-1])
+        self._first, self._last = part_bounds[:-1], part_bounds[1:] - 1
+        self._part = owners_of(part_bounds)
+        self._word_bounds = np.searchsorted(np.flatnonzero(begins), bounds)
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """The forward algorithm: each word's probability under each column of piece scores."""
-        return self._sweep(log_probabilities, self._starts, self._stops, self._first)[self._last]
+        forward = self._sweep(log_probabilities, self._starts, self._stops, self._first)
+        return np.add.reduceat(forward[self._last], self._word_bounds[:-1])
 
     def expected_counts(self, log_probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often each piece is used, if each word occurs as often as its weight says."""
         forward = self._sweep(log_probabilities, self._starts, self._stops, self._first)
         backward = self._sweep(log_probabilities, self._stops, self._starts, self._last)
-        word = self._word[self._starts]
+        part, weights = self._part[self._starts], weights[owners_of(self._word_bounds)]
         through = forward[self._starts] + log_probabilities[self._pieces] + backward[self._stops]
-        uses = np.exp(through - forward[self._last][word]) * weights[word]
+        uses = np.exp(through - forward[self._last][part]) * weights[part]
         return np.bincount(self._pieces, uses, len(log_probabilities))
 
     def _sweep(
         self, scores: np.ndarray, sources: np.ndarray, targets: np.ndarray, origins: np.ndarray
     ) -> np.ndarray:
-        """For each node, the log of the sum over the paths to it from its word's origin."""
-        distances = np.abs(targets - origins[self._word[targets]])
-        order = np.argsort(distances * len(self._word) + targets)
+        """For each node, the log of the sum over the paths to it from its part's origin."""
+        distances = np.abs(targets - origins[self._part[targets]])
+        order = np.argsort(distances * len(self._part) + targets)
         sources, targets, pieces = sources[order], targets[order], self._pieces[order]
         by_node = np.flatnonzero(np.diff(targets, prepend=-1, append=-1))
         nodes, distances = targets[by_node[:-1]], distances[order[by_node[:-1]]]
-        sums = np.zeros((len(self._word), *scores.shape[1:]))
+        sums = np.zeros((len(self._part), *scores.shape[1:]))
         for first, stop in pairwise(np.flatnonzero(np.diff(distances, prepend=-1, append=-1))):
             edges = slice(by_node[first], by_node[stop])
             arriving = sums.take(sources[edges], axis=0) + scores.take(pieces[edges], axis=0)

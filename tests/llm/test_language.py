@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
-from kinpath.llm.language import fit_language_model, identify_languages
+from kinpath.llm.language import LanguageModel, fit_language_model, identify_languages
 from kinpath.llm.lattice import Lattice, PieceTrie
 from kinpath.llm.queries import document_languages
 from kinpath.llm.sources import DOCUMENTS
@@ -13,7 +13,7 @@ from tests.llm.support import make_documents, with_clashing_columns
 from tests.support import as_dict, make_table
 
 PIECES = [bytes([byte]) for byte in range(256)] + [b"ab", b"aba", b"ba", b"bb", b"abab\0", b" a"]
-WORDS = [b"a", b"ababab", b"bbb\0ab", b"abab", b"\xff\xfe"]
+WORDS = [b"a", b"ababab", b"bbb\0ab", b"abab", b"\xff\xfe", b"", b"abaxbbbaaba"]
 
 
 def segmentations(word: bytes) -> list[list[int]]:
@@ -29,8 +29,8 @@ def test_the_forward_algorithm_sums_all_segmentations():
 
 
 def test_pieces_are_counted_by_the_odds_of_their_segmentations():
-    scores, weights = np.log(np.random.default_rng(1).random(len(PIECES))), np.arange(1, 6)
-    expected = np.zeros(len(PIECES))
+    scores = np.log(np.random.default_rng(1).random(len(PIECES)))
+    weights, expected = np.arange(len(WORDS)) + 1, np.zeros(len(PIECES))
     for word, weight in zip(WORDS, weights):
         odds = [(way, np.exp(scores[way].sum())) for way in segmentations(word)]
         for way, own in odds:
@@ -39,6 +39,26 @@ def test_pieces_are_counted_by_the_odds_of_their_segmentations():
     assert counts == pytest.approx(expected)
 
 
+def test_a_word_of_a_megabyte_scores_as_the_product_of_its_parts():
+    scores, part = np.log(np.random.default_rng(2).random(len(PIECES))), b"ababbbabax"
+    each = np.log(sum(np.exp(scores[way].sum()) for way in segmentations(part)))
+    lattice = Lattice(PieceTrie(PIECES), [part * 100_000, part])
+    assert lattice.log_likelihoods(scores) == pytest.approx([100_000 * each, each])
+
+
+def test_predictions_and_scores_equal_the_enumerated_posterior(spark):
+    rng, languages = np.random.default_rng(3), ["x", "y", "z"]
+    model = LanguageModel.from_counts(PieceTrie(PIECES), languages, rng.random((len(PIECES), 3)))
+    texts = ["".join(rng.choice([*"aabbé \n"], 10)) + "b" for _ in range(40)]
+    rows = identify_languages(make_documents(spark, texts), model).collect()
+    assert len(rows) == len(texts) and len({row.lang_pred for row in rows}) > 1
+    for row in rows:
+        ways = segmentations("".join(f" {word}" for word in row.text.split()).encode())
+        odds = sum(np.exp(model.log_probabilities[way].sum(axis=0, dtype=float)) for way in ways)
+        assert row.lang_pred == languages[odds.argmax()]
+        assert row.score == pytest.approx(odds.max() / odds.sum())
+
+
 def test_held_out_documents_get_their_language(spark, larger_tables):
     truth = as_dict(DOCUMENTS.load(spark, larger_tables), "doc_id", "lang")
     rows = document_languages(spark, larger_tables).collect()
