@@ -20,7 +20,10 @@ class ChainCrf:
     transitions: tuple[tuple[float, float], tuple[float, float]]
 
     def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The best labels of the chains between ``bounds``, by the Viterbi algorithm."""
+        """The best labels of the chains between ``bounds``, by the Viterbi algorithm.
+
+        Of two labellings that tie, that one wins which has a 1 at the last place where they differ.
+        """
         scores = (features @ self.weights).tolist()
         labels: list[bool] = []
         for first, stop in pairwise(bounds.tolist()):

@@ -79,9 +79,10 @@ def judge_quality(
     words or too many repeated ones make it ``base_failed``.
 
     ``model`` labels the lines that have words. ``boilerplate_lines`` numbers the rejected ones from
-    0, and ``content_share`` is the share of ``word_chars`` in the others. A null or empty text has
-    zeros throughout and is not kept. Each row is judged by its text alone, so ids and repeated rows
-    do not matter.
+    0, and ``content_share`` is the share of ``word_chars`` in the others. Ties between labellings
+    go to content, and a share of exactly the minimum is kept. A null or empty text has zeros
+    throughout and is not kept. Each row is judged by its text alone, so ids and repeated rows do
+    not matter.
     """
     use_small_batches(documents)
     verdict = _verdict(model, rules)

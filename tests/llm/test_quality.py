@@ -1,14 +1,15 @@
 """The line model against enumeration, and its verdicts against labels that it has not seen."""
 
+import random
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
 from kinpath.llm.line_crf import ChainCrf
-from kinpath.llm.quality import drop_low_quality, fit_line_model, judge_quality
+from kinpath.llm.quality import _PRIOR_WEIGHTS, drop_low_quality, fit_line_model, judge_quality
 from kinpath.llm.sources import DOCUMENTS, LABELS
-from tests.llm.support import make_documents, prose, with_clashing_columns
+from tests.llm.support import make_documents, prose, sentence, with_clashing_columns
 from tests.support import rows_of
 
 FIELD = ChainCrf((0.7, -1.1), ((0.4, -0.3), (-0.9, 0.8)))
@@ -66,3 +67,24 @@ def test_the_share_of_content_decides(spark, model):
     assert not index.kept and not index.base_failed and index.content_share < 0.3
     assert (nothing.kept, nothing.n_words, nothing.content_share) == (False, 0, 0)
     assert rows_of(drop_low_quality(documents)) == rows_of(documents.where("doc_id = 0"))
+
+
+def test_verdicts_equal_those_of_the_best_of_all_labellings(spark):
+    """Whole-number scores and lines of one length make many labellings and shares tie."""
+    weights = tuple({"bias": -1.0, "ends_sentence": 2.0}.get(name, 0.0) for name in _PRIOR_WEIGHTS)
+    rng, texts, expected = random.Random(0), [], []
+    for number, ends in enumerate(product(".,", repeat=6)):
+        lines = (" ".join(word[:2] + word[-2:] for word in sentence(rng, 9).split()) for _ in ends)
+        texts.append("\n".join(line + end for line, end in zip(lines, ends)))
+
+        def rank(labels: tuple[int, ...]) -> tuple:
+            emitted = sum(label * (1 if end == "." else -1) for label, end in zip(labels, ends))
+            return emitted - sum(one != other for one, other in pairwise(labels)), labels[::-1]
+
+        best = max(product([0, 1], repeat=6), key=rank)
+        boilerplate = [place for place, label in enumerate(best) if not label]
+        expected.append((number, sum(best) >= 3, sum(best) / 6, boilerplate))
+    model = ChainCrf(weights, ((0.0, -1.0), (-1.0, 0.0)))
+    judged = judge_quality(make_documents(spark, texts), model)
+    verdicts = rows_of(judged, "doc_id", "kept", "content_share", "boilerplate_lines")
+    assert verdicts == sorted(expected, key=repr) and any(row[2] == 0.5 for row in verdicts)

@@ -1,5 +1,7 @@
 """Bloom filter cascades are exact on their universe, and urls get the verdict of the best rule."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from kinpath.llm.bloom_cascade import BloomCascade
@@ -53,3 +55,27 @@ def test_without_entries_everything_is_allowed(spark):
     pages = make_table(spark, [("http://a.example/",)], "url STRING")
     judged = judge_urls(pages, rule_table(spark, []), make_table(spark, [], "host STRING"))
     assert rows_of(judged, "rule", "verdict") == [(None, "allow")]
+
+
+def test_verdicts_equal_trying_every_entry_on_every_url(spark):
+    rng = random.Random(1)
+
+    def place(most: int) -> tuple[str, str]:
+        host = ".".join(rng.choices(["a", "b", "ab", "é"], k=rng.randint(2, most)))
+        return host, "".join(rng.choices(["/x", "/y", "/xy"], k=rng.randrange(most)))
+
+    rules = [UrlRule(rng.choice(["allow", "block"]), *place(3)) for _ in range(40)]
+    listed, places, expected = {place(3)[0] for _ in range(12)}, [place(4) for _ in range(500)], []
+    for host, path in places:
+        domains = {host.split(".", cut)[-1] for cut in range(4)}
+        fitting = [rule for rule in rules if rule.host in domains and path.startswith(rule.path)]
+        if fitting:
+            best = max(fitting, key=lambda it: (len(it.host + it.path), len(it.host), it.verdict))
+            expected.append((host, path, best.host + best.path, best.verdict))
+        else:
+            expected.append((host, path, None, "block" if domains & listed else "allow"))
+    assert len({(rule is None, verdict) for *_, rule, verdict in expected}) == 4
+    pages = make_table(spark, [(f"http://{host}{path}?q",) for host, path in places], "url STRING")
+    blocklist = make_table(spark, [(host,) for host in listed], "host STRING")
+    judged = judge_urls(pages, rule_table(spark, rules), blocklist)
+    assert rows_of(judged, "host", "path", "rule", "verdict") == sorted(expected, key=repr)
