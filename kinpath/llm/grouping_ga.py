@@ -60,10 +60,13 @@ class Island:
         return self._repack(child)
 
     def mutate(self, packing: np.ndarray) -> np.ndarray:
-        """Dissolve a few bins, the likelier the more room they have, and pack their items anew."""
+        """Dissolve a few bins, the likelier the more room they have, and pack their items anew.
+
+        Half of the bins stay, at least: with none left, every child would be the same best fit.
+        """
         room = self._capacity - self._fills(packing)
         luck = room / self._random.exponential(size=len(room))
-        dissolved = np.argsort(-luck)[:_MUTATED_BINS]
+        dissolved = np.argsort(-luck)[: min(_MUTATED_BINS, len(room) // 2)]
         return self._repack(np.where(_in_bins(packing, dissolved), _DISPLACED, packing))
 
     def _draw(self, bins: np.ndarray, most: int) -> np.ndarray:

@@ -105,3 +105,32 @@ def test_crossover_inherits_a_whole_bin_and_packs_every_item_once():
     for child in children:
         assert sorted(item for items in child for item in items) == list(range(60))
         assert all(0 < lengths[list(items)].sum() <= 1000 for items in child)
+
+
+def fewest_bins(lengths: list[int], capacity: int, fills: tuple[int, ...] = ()) -> int:
+    """The optimum, by trying each length in every bin that takes it and in a new one."""
+    if not lengths:
+        return len(fills)
+    length, *rest = lengths
+    fitting = (n for n, fill in enumerate(fills) if fill + length <= capacity)
+    ways = [(*fills[:n], fills[n] + length, *fills[n + 1 :]) for n in fitting]
+    return min(fewest_bins(rest, capacity, way) for way in [*ways, (*fills, length)])
+
+
+def test_small_instances_reach_the_exhaustive_optimum():
+    rng, search, improved = random.Random(5), Evolution(), 0
+    instances = [sorted(rng.choices(range(150, 650), k=9), reverse=True) for _ in range(30)]
+    for lengths in instances + [triplets(3, seed) for seed in range(10)]:
+        island = Island(np.array(lengths), 1000, [0])
+        first = island.first_population(search.population)
+        best = island.evolve(first, search.population, search.epochs * search.children)[0]
+        assert np.bincount(best, lengths).max() <= 1000
+        assert best.max() + 1 == fewest_bins(lengths, 1000)
+        improved += best.max() < first[0].max()
+    assert improved >= 5
+
+
+def test_pieces_of_equal_length_are_each_placed(spark):
+    pieces = make_table(spark, [(300,)] * 31 + [(1000,)] * 2, "length INT")
+    filled = sequence_lengths(pack_pieces(pieces, 1000).collect())
+    assert sorted(filled) == [300, *[900] * 10, 1000, 1000]
