@@ -1,8 +1,15 @@
 """Replaying a log while refusing every update that would close a cycle.
 
 Each verdict depends on the ones before it, but only among nodes that lie on a common cycle of
-everything ever proposed: a strongly connected group. All other updates are accepted unseen. The
-groups are replayed side by side, each as a stream that holds nothing but its own nodes.
+everything ever proposed: a strongly connected group. All other updates are accepted unseen, and the
+groups are replayed side by side.
+
+A group with too many updates for one task is cut into two periods, the second of which starts from
+the edges that the first has left. Fewer nodes move in a period and fewer of their proposals meet,
+so it falls into smaller groups, or into none and is accepted in bulk.
+
+A *move* is an update with its ``anchor``: the nearest node at or above the parent that can move
+too, or null if there is none that matters. It ``is_open`` unless an earlier period accepted it.
 """
 
 from collections import defaultdict
@@ -11,62 +18,128 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from kinpath.functions.ids import ROOT
 from kinpath.operators import link_cut
-from kinpath.operators.cycles import proposed_edges
-from kinpath.operators.joins import table_join
+from kinpath.operators.climb import climb, nearest
+from kinpath.operators.joins import skew_join, table_join
+from kinpath.operators.latest import latest
 from kinpath.operators.link_cut import ForestNode
 from kinpath.operators.ordered import Ordered, following, previous
 from kinpath.operators.strong_groups import strong_groups
-from kinpath.storage.scratch import materialize
+from kinpath.settings import REPLAY_ROWS
+from kinpath.storage.scratch import keeps_only_result, materialize, measure
 
 # The class travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(link_cut)
 
 _UPDATE_COLUMNS = ["seq", "child_id", "parent_id"]
+_MOVE_COLUMNS = [*_UPDATE_COLUMNS, "anchor", "is_open"]
 _REFUSAL_SCHEMA = "seq BIGINT, child_id STRING, parent_id STRING, kept_parent_id STRING"
 
 
 def refused_updates(updates: DataFrame) -> DataFrame:
     """``seq, child_id, parent_id, kept_parent_id`` of the updates that a strict replay refuses."""
+    anchor = f"IF(parent_id IN ('{ROOT}', child_id), NULL, parent_id) AS anchor"
+    return _refusals(_contested(updates.selectExpr(*_UPDATE_COLUMNS, anchor, "true AS is_open")))
+
+
+def _refusals(moves: DataFrame) -> DataFrame:
+    """The refusals among written moves that have a ``group_id``."""
+    middles = _middles_of_long_groups(moves)
+    if middles is None:
+        return _replay(moves)
+    cut = materialize(table_join(moves, middles, "group_id", "left"))
+    earlier, later = (cut.where(f"seq {side} middle").drop("middle") for side in ("<=", ">"))
+    refused_earlier = _refusals_in_period(earlier)
+    accepted = table_join(earlier, refused_earlier.select("seq"), "seq", "left_anti")
+    standing = latest(accepted, ["child_id"], "seq").withColumn("is_open", F.lit(False))
+    refused_later = _refusals_in_period(later.unionByName(standing))
+    return _replay(cut.where("middle IS NULL")).union(refused_earlier).union(refused_later)
+
+
+@keeps_only_result
+def _refusals_in_period(moves: DataFrame) -> DataFrame:
+    moves = _bypass_still_nodes(materialize(moves))
+    if _middles_of_long_groups(moves) is None:
+        return _replay(moves)
+    return _refusals(_contested(moves))
+
+
+def _middles_of_long_groups(moves: DataFrame) -> DataFrame | None:
+    """``group_id, middle`` of the groups to cut, with open moves on both sides; None for none."""
+    extent = "count(*) n", "min(seq) first", "max(seq) last", "percentile_approx(seq, 0.5) median"
+    spans = moves.where("is_open").groupBy("group_id").agg(*map(F.expr, extent))
+    long = spans.where(F.col("n") > REPLAY_ROWS.get(moves.sparkSession))
+    # The median is found among doubles, which cannot tell the neighbours of a huge seq apart.
+    halfway = "(first & last) + shiftright(first ^ last, 1)"
+    middle = f"IF(median > first AND median < last, median, {halfway}) AS middle"
+    middles, seen = measure(long.selectExpr("group_id", middle), groups="count(*)")
+    return middles if seen["groups"] else None
+
+
+def _bypass_still_nodes(moves: DataFrame) -> DataFrame:
+    """The moves of the nodes that have an open one, anchored above the nodes that have none."""
+    movers = moves.where("is_open").select("child_id").distinct()
+    resting = moves.where("NOT is_open").join(movers, "child_id", "left_anti")
+    still, seen = measure(resting.select("child_id", "anchor"), nodes="count(*)")
+    if not seen["nodes"]:
+        return moves
+    links = skew_join(still, still.selectExpr("child_id anchor", "child_id up"), "anchor", "left")
+    links = links.selectExpr("child_id AS id", "up", "IF(up IS NULL, anchor, NULL) AS beyond")
+    bypasses = climb(links, {"beyond": nearest}).selectExpr("id anchor", "beyond", "true is_still")
+    moving = table_join(moves, still.select("child_id"), "child_id", "left_anti")
+    return materialize(
+        table_join(moving, materialize(bypasses), "anchor", "left")
+        .withColumn("anchor", F.expr("IF(is_still, beyond, anchor)"))
+        .select(moves.columns)
+    )
+
+
+def _contested(moves: DataFrame) -> DataFrame:
+    """The moves that a replay must see, with their ``group_id`` and no anchor outside of it.
+
+    Of a child's moves that lead out of its group, one after another, only the first and the last
+    matter: one detaches it, and the other is the parent that it keeps at a refusal.
+    """
+    proposed = moves.where("anchor IS NOT NULL").selectExpr("child_id AS a", "anchor AS b")
+    groups = materialize(strong_groups(proposed.distinct()))
+    own = table_join(moves.select(_MOVE_COLUMNS), groups.toDF("child_id", "group_id"), "child_id")
+    marked = materialize(
+        table_join(own, groups.toDF("anchor", "anchor_group_id"), "anchor", "left")
+        .withColumn("anchor", F.expr("IF(group_id = anchor_group_id, anchor, NULL)"))
+        .drop("anchor_group_id")
+    )
+    return materialize(
+        Ordered.by(marked, ["child_id"], "seq")
+        .scan(last_anchor=previous("anchor"), next_anchor=following("anchor"))
+        .where("coalesce(anchor, last_anchor, next_anchor) IS NOT NULL")
+        .rows.select(marked.columns)
+    )
+
+
+def _replay(moves: DataFrame) -> DataFrame:
+    """Replay each group as a stream that holds nothing but its own nodes."""
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_group = None
         for batch in batches:
             refused, kept = [], []
-            names = ("group_id", "is_inside", "child_id", "parent_id")
+            names = ("group_id", "child_id", "parent_id", "anchor")
             rows = zip(*(batch[name].to_pylist() for name in names))
-            for row, (group, is_inside, child, parent) in enumerate(rows):
+            for row, (group, child, parent, anchor) in enumerate(rows):
                 if group != current_group:
                     current_group, parents, nodes = group, {}, defaultdict(ForestNode)
-                if is_inside and nodes[parent].is_below(nodes[child]):
+                above = None if anchor is None else nodes[anchor]
+                if anchor == child or (above and above.is_below(nodes[child])):
                     refused.append(row)
                     kept.append(parents.get(child))
                 else:
                     parents[child] = parent
-                    nodes[child].move_under(nodes[parent] if is_inside else None)
+                    nodes[child].move_under(above)
             refusals = batch.select(_UPDATE_COLUMNS).take(pa.array(refused, pa.int64()))
             yield refusals.append_column("kept_parent_id", pa.array(kept, batch["parent_id"].type))
 
-    by_group = _contested(updates).repartition("group_id")
-    return by_group.sortWithinPartitions("group_id", "seq").mapInArrow(replay, _REFUSAL_SCHEMA)
-
-
-def _contested(updates: DataFrame) -> DataFrame:
-    """The updates that a replay must see, with their ``group_id`` and whether they stay inside it.
-
-    Of a child's updates that lead out of its group, one after another, only the first and the last
-    matter: one detaches it, and the other is the parent that it keeps at a refusal.
-    """
-    groups = materialize(strong_groups(proposed_edges(updates)))
-    members = groups.toDF("child_id", "group_id")
-    own = table_join(updates.select(_UPDATE_COLUMNS), members, "child_id")
-    both = table_join(own, groups.toDF("parent_id", "parent_group_id"), "parent_id", "left")
-    is_inside = "group_id <=> parent_group_id AND child_id != parent_id AS is_inside"
-    marked = materialize(both.selectExpr(*_UPDATE_COLUMNS, "group_id", is_inside))
-    return (
-        Ordered.by(marked, ["child_id"], "seq")
-        .scan(was_inside=previous("is_inside"), will_be_inside=following("is_inside"))
-        .where("is_inside OR was_inside OR will_be_inside")
-        .rows.select(marked.columns)
-    )
+    by_group = moves.repartition("group_id").sortWithinPartitions("group_id", "seq")
+    return by_group.mapInArrow(replay, _REFUSAL_SCHEMA)

@@ -31,6 +31,9 @@ BUSY_NODE_SPANS = Setting("spark.kinpath.busyNodeSpans", 256)
 # Common ancestors are found from paths of this many nodes at most; 2 or more.
 STOREY_HEIGHT = Setting("spark.kinpath.storeyHeight", 64)
 
+# A strict replay judges at most this many updates of one entangled group in a task; 1 or more.
+REPLAY_ROWS = Setting("spark.kinpath.replayRows", 500_000)
+
 # In a snapshot, a parent or ancestor with more rows than this is stored in parts.
 HUB_ROWS = Setting("spark.kinpath.hubRows", 4096)
 

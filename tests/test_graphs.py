@@ -6,6 +6,7 @@ import pytest
 
 from kinpath.functions.ids import ROOT
 from kinpath.jobs.cycles import replay_refusing_cycles
+from kinpath.operators import refusals
 from kinpath.operators.components import linked_groups
 from kinpath.operators.cycles import cycle_episodes, cycle_fallout, report_cycles
 from kinpath.operators.edges import current_nodes
@@ -14,6 +15,7 @@ from kinpath.operators.refusals import refused_updates
 from kinpath.operators.strong_groups import strong_groups
 from kinpath.plans import cycles, trees
 from kinpath.plans.changelog_sql import CLEAN_UPDATES
+from kinpath.settings import REPLAY_ROWS
 from kinpath.sources.catalog import EDGE_LOG
 from kinpath.storage.tables import Table
 from tests.support import (
@@ -73,6 +75,45 @@ def test_a_large_entangled_log_gets_the_refusals_of_a_sequential_replay(spark, e
     assert rows_of(refused_updates(make_log(spark, log + log[:9]))) == replay_strictly(log)[0]
 
 
+@pytest.fixture
+def replayed_groups(monkeypatch) -> list[int]:
+    """The number of rows of each group that is replayed in a task."""
+    sizes, replay = [], refusals._replay
+
+    def counting(moves):
+        sizes.extend(size for _, size in moves.groupBy("group_id").count().collect())
+        return replay(moves)
+
+    monkeypatch.setattr(refusals, "_replay", counting)
+    return sizes
+
+
+def test_a_long_group_is_replayed_in_bounded_periods(spark, configure, replayed_groups):
+    configure(REPLAY_ROWS.name, 100)
+    rng, nodes = random.Random(11), ["", *(f"n{n}" for n in range(60))]
+    # Some nodes move often, and others rest for whole periods.
+    children = nodes + rng.choices(nodes, [1 / (n + 2) for n in range(len(nodes))], k=320)
+    pairs = [("p", "q"), ("q", "p"), *((child, rng.choice([*nodes, ROOT])) for child in children)]
+    log = [(2**62 + seq, *pair) for seq, pair in enumerate(pairs)]
+    expected, _ = replay_strictly(log)
+    assert len(expected) > 20
+    assert rows_of(refused_updates(make_log(spark, log + log[:9]))) == expected
+    assert len(replayed_groups) >= 5 and max(replayed_groups) <= 100 + len(nodes)
+
+
+def test_a_cycle_through_resting_nodes_is_refused(spark, configure, either_size):
+    configure(REPLAY_ROWS.name, 4)
+    log = make_log(spark, "a>R b>a c>b d>c a>d a>c a>a a>b")
+    expected = [(4, "a", "d", ROOT), (5, "a", "c", ROOT), (7, "a", "b", "a")]
+    assert rows_of(refused_updates(log)) == expected
+
+
+def test_periods_without_a_cycle_are_accepted_in_bulk(spark, configure, replayed_groups):
+    configure(REPLAY_ROWS.name, 2)
+    assert refused_updates(make_log(spark, "b>a c>b b>R c>R a>b b>c a>c a>b")).isEmpty()
+    assert replayed_groups == []
+
+
 def test_cycles_that_only_lead_into_each_other_are_groups_of_their_own(spark):
     log = make_log(spark, "a>b b>c c>a c>link link>p p>q q>p q>x x>y y>z z>y y>x z>end")
     groups = as_dict(strong_groups(log.selectExpr("child_id a", "parent_id b")), value="group_id")
