@@ -9,6 +9,8 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs run the same plans again and again, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each start of a stream clones the session. Isolated clones would compile all their code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Streaming state stays off the heap, and a batch checkpoints only the keys that it touched.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

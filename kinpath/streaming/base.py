@@ -136,8 +136,11 @@ class DeliveryJob(UpdateJob):
         """The deliveries that have been applied and not expired, newest first."""
         return self._received.newest_ids()
 
+    def _deliveries_in(self, batch: DataFrame) -> list[int]:
+        return [n for (n,) in batch.select("batch_no").distinct().collect()]
+
     def _take(self, batch: DataFrame, batch_id: int) -> list[int]:
-        late, numbers = [], sorted(n for (n,) in batch.select("batch_no").distinct().collect())
+        late, numbers = [], sorted(self._deliveries_in(batch))
         for batch_no in numbers:
             rows = batch.where(f"batch_no = {batch_no}")
             is_in_turn = batch_no >= next(self._received.newest_ids(), batch_no)

@@ -9,6 +9,7 @@ The aggregate combines before its shuffle, so a hot child reaches the store as o
 rows themselves bypass it, and are put in order by an operator that splits such a child.
 """
 
+import json
 from functools import partial, reduce
 from itertools import takewhile
 from typing import Any
@@ -22,6 +23,7 @@ from kinpath.operators.joins import rows_near
 from kinpath.operators.latest import aggregate_by
 from kinpath.parallel import together
 from kinpath.sources.edge_log import accepted_updates
+from kinpath.sources.text_records import FAULT
 from kinpath.state.transitions import TransitionLogs
 from kinpath.storage.retention import Readers, Removable
 from kinpath.storage.scratch import PLAIN_PAGES, observed, scratch_path, scratch_scope
@@ -67,6 +69,7 @@ class ParentChangeTracker(DeliveryJob):
         self._taken = TakenLog(spark, output)
         # What the state store holds for the children of the current micro-batch.
         self._recalled: DataFrame | None = None
+        self._arrived: list[int] = []
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         _, placing = split_self_parents(accepted_updates(batch, self.null_parent))
@@ -94,9 +97,17 @@ class ParentChangeTracker(DeliveryJob):
         mixed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         return mixed.writeStream.outputMode("update").foreachBatch(self._on_mixed_batch)
 
+    def _deliveries_in(self, batch: DataFrame) -> list[int]:
+        return self._arrived
+
     def _on_mixed_batch(self, mixed: DataFrame, batch_id: int) -> None:
+        is_whole = f"row.{FAULT} IS NULL" if FAULT in self._stream.columns else "true"
         watched, observation = observed(
-            mixed, first="min(taken_in)", last="max(taken_in)", rows="count(row)"
+            mixed,
+            first="min(taken_in)",
+            last="max(taken_in)",
+            rows="count(row)",
+            arrived=f"to_json(collect_set(IF({is_whole}, row.batch_no, NULL)))",
         )
         with scratch_scope(self.spark):
             # Every action on the micro-batch would run the aggregate again, and in a session that
@@ -107,5 +118,6 @@ class ParentChangeTracker(DeliveryJob):
             if seen["first"] is not None:
                 self._taken.note_stored(seen["first"], seen["last"])
             if seen["rows"]:
+                self._arrived = json.loads(seen["arrived"])
                 self._recalled = table.where("edge IS NOT NULL").select("edge.*")
                 self._on_batch(table.where("row IS NOT NULL").select("row.*"), batch_id)
