@@ -13,8 +13,9 @@ from kinpath.storage.scratch import materialize, measure
 BROADCAST_ROW_OVERHEAD = 32
 
 _SPANS_PER_PERIOD = 16
-# Stored rows are filtered by the keys of a batch once they are this many times its size.
-_WORTH_FILTERING = 4
+# In 64-bit words, such a Bloom filter lets about one in a hundred of the other keys pass.
+_KEYS_PER_WORD = 5
+_BITS_PER_KEY = 4
 
 
 def is_small(table: DataFrame) -> bool:
@@ -34,14 +35,34 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return skew_join(rows, wanted, keys, "left_semi")
 
 
+def sifted(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``others``, and a few more, without shuffling any of them.
+
+    In place of the keys, a Bloom filter of them is broadcast. Its size is bounded: beyond the keys
+    that it has room for, it lets more of the other rows pass. ``others`` are scanned twice.
+    """
+    # Hashes depend on types, so both sides must have the same ones.
+    wanted = others.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hashed = f"xxhash64({', '.join(keys)})"
+    (count,) = wanted.selectExpr(f"approx_count_distinct({hashed})").first()
+    most_words = KEY_FILTER_BYTES.get(rows.sparkSession) // BROADCAST_ROW_OVERHEAD
+    words = max(1, min(most_words, count // _KEYS_PER_WORD))
+    word = f"pmod(shiftright({hashed}, {6 * _BITS_PER_KEY}), {words})"
+    places = (f"int(shiftright({hashed}, {6 * n}) & 63)" for n in range(_BITS_PER_KEY))
+    mask = " | ".join(f"shiftleft(1L, {place})" for place in places)
+    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND (({mask}) & ~_bits) = 0")
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def rows_near(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the ``stored`` rows whose key occurs in ``batch``.
 
     The others are left in where removing them would cost as much as carrying them along.
     """
-    if is_small(stored) or planned_bytes(stored) < _WORTH_FILTERING * planned_bytes(batch):
+    if is_small(stored) or planned_bytes(stored) < planned_bytes(batch.select(*keys)):
         return stored
-    return matching(stored, batch, keys)
+    return sifted(stored, batch, keys)
 
 
 def skew_join(

@@ -15,6 +15,15 @@ def aggregate_by(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> Dat
     return _aggregate_by_hash(rows, keys, aggregates).drop("_hash")
 
 
+def aggregate_in_order(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """``aggregate_by`` that sorts by the keys themselves.
+
+    The sort is slower, but like ids travel and are written side by side, where they compress well.
+    """
+    columns = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
+    return rows.groupBy(*keys).agg(*columns)
+
+
 def aggregate_both(
     keys: Sequence[str], *sides: tuple[DataFrame, Mapping[str, str]]
 ) -> DataFrame:

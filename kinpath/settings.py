@@ -19,7 +19,7 @@ class Setting:
 # A written table up to this size is broadcast.
 SMALL_TABLE_BYTES = Setting("spark.kinpath.smallTableBytes", 16 << 20)
 
-# The ids that a batch touches are broadcast to filter stored state up to this measured size.
+# The ids that a batch touches, or a Bloom filter of them, are broadcast up to this measured size.
 KEY_FILTER_BYTES = Setting("spark.kinpath.keyFilterBytes", 64 << 20)
 
 # A key with fewer rows than this is never split over several tasks.

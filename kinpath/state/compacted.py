@@ -4,10 +4,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinpath.operators.latest import latest
+from kinpath.operators.latest import aggregate_in_order
 from kinpath.storage.files import Folder
 from kinpath.storage.retention import Removable, abandoned, superseded
-from kinpath.storage.scratch import PLAIN_PAGES
+from kinpath.storage.scratch import DENSE_PAGES
 from kinpath.storage.tables import BATCH_ID, BatchLog, with_batch_id
 
 
@@ -29,14 +29,20 @@ class CompactedLog(BatchLog):
     def retain(self, needed_from: int) -> list[Removable]:
         mark = self.mark_for(needed_from)
         if (last := next(self.newest_ids(mark), None)) is not None:
-            earlier = self.read().where(f"{BATCH_ID} < {mark}")
-            writer = latest(earlier, [self._key], f"struct(seq, {BATCH_ID})").write
-            self._survivors.publish(f"through={last}", writer.options(**PLAIN_PAGES).parquet)
+            writer = self._survivors_before(mark).write
+            self._survivors.publish(f"through={last}", writer.options(**DENSE_PAGES).parquet)
         expired = super().retain(mark) + abandoned(self._survivors)
         if (base := self._base()) is None:
             return expired
         return expired + superseded(self._survivors, "through", base, "snapshot")
 
+    def _survivors_before(self, mark: int) -> DataFrame:
+        earlier = self.read().where(f"{BATCH_ID} < {mark}")
+        others = (c for c in self.schema.names if c not in (self._key, "seq"))
+        record = f"struct({', '.join(['seq', BATCH_ID, *others])})"
+        last = aggregate_in_order(earlier, [self._key], record=f"max({record})")
+        return last.select(self._key, "record.*").select(earlier.columns)
+
     def _base(self) -> int | None:
         """Survivors count only once the mark has passed the batches that they stand for."""
         mark = self.kept_from()

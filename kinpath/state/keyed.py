@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from kinpath.operators.hot_keys import planned_bytes
 from kinpath.operators.joins import is_small, rows_near
-from kinpath.operators.latest import aggregate_by
+from kinpath.operators.latest import aggregate_in_order
 from kinpath.settings import COMPACT_AFTER_BATCHES, SMALL_TABLE_BYTES
 from kinpath.state.snapshots import Snapshots
 from kinpath.storage.retention import Removable
@@ -124,7 +124,7 @@ class KeyedTable:
         stored = known.selectExpr(*self.key, f"struct({values}) AS stored")
         both = offered.unionByName(stored, allowMissingColumns=True)
         return (
-            aggregate_by(both, self.key, offered="max(offered)", stored="max(stored)")
+            aggregate_in_order(both, self.key, offered="max(offered)", stored="max(stored)")
             .where(f"stored IS NULL OR offered.{order} > stored.{order}")
             .selectExpr(*self.key, "offered.*", "stored")
         )
@@ -172,8 +172,8 @@ class KeyedTable:
 
     def _write_snapshot(self, batch_id: int) -> None:
         if not self.snapshots.has(batch_id):
-            size = planned_bytes(self.versions(batch_id + 1))
-            self.snapshots.write(batch_id, self._current_versions(batch_id + 1), size)
+            versions = self.versions(batch_id + 1)
+            self.snapshots.write(batch_id, versions, planned_bytes(versions), version=BATCH_ID)
 
     def _scan_if_small(self, before: int | None) -> DataFrame | None:
         snapshot, batches = self.layers(before)

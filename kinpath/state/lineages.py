@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinpath.operators.hot_keys import planned_bytes
 from kinpath.operators.incremental import (
     changed_lineages,
     concerned_nodes,
@@ -13,7 +14,7 @@ from kinpath.operators.incremental import (
     with_current_parent,
     without_lineage,
 )
-from kinpath.operators.joins import is_small
+from kinpath.operators.joins import is_small, sifted
 from kinpath.operators.lineage import build_lineages, with_status
 from kinpath.parallel import together
 from kinpath.state.edges import EdgeTable, real_moves
@@ -27,12 +28,16 @@ LINEAGE_SCHEMA = "id STRING, lineage ARRAY<STRING>, status STRING"
 
 _VERSION_SCHEMA = f"id STRING, {BATCH_ID} BIGINT"
 
+# Indexing by ancestor pays off once the lineages are this many times the size of the moved ids.
+_WORTH_INDEXING = 64
+
 
 class LineageStore:
     """A hierarchy at rest. ``lineages.changes`` is the log that downstream readers follow.
 
-    Each snapshot of the lineages has two indexes. One lists it by ancestor, so that a batch finds
-    the subtrees that it moves without reading the others. One lists the nodes without a lineage.
+    A snapshot of the lineages has two indexes. One lists the nodes without a lineage. One lists it
+    by ancestor, so that a batch finds the subtrees that it moves without reading the others. That
+    one outweighs the snapshot, so after the first load it waits for a batch that moves few nodes.
     """
 
     def __init__(self, spark: SparkSession, path: str, seq_type: str = "BIGINT") -> None:
@@ -54,9 +59,10 @@ class LineageStore:
                 lambda: self.edges.merge(batch_id, updates),
                 lambda: self.lineages.upsert(batch_id, build_lineages(updates)),
             )
+            self._index_ancestors(self.lineages.snapshots.newest())
         else:
             self.lineages.upsert(batch_id, with_status(batch.changed_lineages()))
-        self._index(self.lineages.snapshots.newest())
+        self._index_stuck(self.lineages.snapshots.newest())
         return batch
 
     def changes_in(self, batch_id: int) -> DataFrame:
@@ -72,13 +78,12 @@ class LineageStore:
     def below(self, nodes: DataFrame, before: int) -> DataFrame:
         """``listed_by_ancestor`` of at least the stored versions that hold one of ``nodes``."""
         snapshot, batches = self.lineages.layers(before)
-        recent = listed_by_ancestor(self.lineages.changes.read(batches))
-        if snapshot is None:
-            return recent
-        self._index(snapshot)
-        listed = self._by_ancestor.near(snapshot, nodes.toDF("ancestor"))
+        nodes = nodes.toDF("ancestor")
+        listed = listed_by_ancestor(self.lineages.changes.read(batches))
+        if snapshot is not None:
+            listed = listed.unionByName(self._listed_in(snapshot, nodes))
         # Against many nodes, the rows are first searched for hot keys, and so are read twice.
-        return recent.unionByName(listed if is_small(nodes) else materialize(listed))
+        return listed if is_small(nodes) else materialize(sifted(listed, nodes, ["ancestor"]))
 
     def stuck_with(self, nodes: DataFrame, before: int) -> DataFrame:
         """All stored versions ``without_lineage``, or maybe none if ``nodes`` have no such one."""
@@ -86,7 +91,7 @@ class LineageStore:
         recent = without_lineage(self.lineages.changes.read(batches))
         if snapshot is None:
             return recent
-        self._index(snapshot)
+        self._index_stuck(snapshot)
         nodes = nodes.toDF("id").distinct()
         named = recent.union(self._stuck.near(snapshot, nodes)).join(nodes, "id", "left_semi")
         if named.isEmpty():
@@ -95,26 +100,29 @@ class LineageStore:
 
     def retain(self, needed_from: int) -> list[Removable]:
         expired = retain_all(self._spark, needed_from, self.edges, self.lineages)
-        mark = self.lineages.changes.kept_from()
-        self._index(self.lineages.snapshots.newest(mark))
-        return expired + retain_all(self._spark, mark, self._by_ancestor, self._stuck)
+        base = self.lineages.snapshots.newest(self.lineages.changes.kept_from())
+        return expired + self._by_ancestor.older_than(base) + self._stuck.older_than(base)
 
-    def _index(self, snapshot: int | None) -> None:
-        if snapshot is None or (self._by_ancestor.has(snapshot) and self._stuck.has(snapshot)):
-            return
+    def _listed_in(self, snapshot: int, ancestors: DataFrame) -> DataFrame:
         by_id = self.lineages.snapshots
-        versions, size = by_id.read(snapshot), by_id.expected_bytes(snapshot)
-
-        def list_stuck() -> None:
+        if _WORTH_INDEXING * planned_bytes(ancestors) < by_id.expected_bytes(snapshot):
+            self._index_ancestors(snapshot)
+        if self._by_ancestor.has(snapshot):
+            return self._by_ancestor.near(snapshot, ancestors)
+        return listed_by_ancestor(by_id.read(snapshot))
+
+    def _index_ancestors(self, snapshot: int | None) -> None:
+        if snapshot is not None and not self._by_ancestor.has(snapshot):
+            by_id = self.lineages.snapshots
+            listed = listed_by_ancestor(by_id.read(snapshot))
+            self._by_ancestor.write(snapshot, listed, by_id.expected_bytes(snapshot))
+
+    def _index_stuck(self, snapshot: int | None) -> None:
+        if snapshot is not None and not self._stuck.has(snapshot):
+            versions = self.lineages.snapshots.read(snapshot)
             stuck, ids = measure(without_lineage(versions), bytes="sum(octet_length(id) + 8)")
             self._stuck.write(snapshot, stuck, ids["bytes"] or 0)
 
-        together(
-            self._spark,
-            lambda: self._by_ancestor.write(snapshot, listed_by_ancestor(versions), size),
-            list_stuck,
-        )
-
 
 class LineageBatch:
     """One batch beside the store as that batch found it.

@@ -20,6 +20,9 @@ from kinpath.storage.retention import Removable, abandoned, superseded
 from kinpath.storage.scratch import PLAIN_PAGES, materialize, measure
 from kinpath.storage.tables import BATCH_ID, as_struct
 
+# Hubs are told from a sample. A value that is misjudged is stored in another way, and still found.
+_SAMPLED_ROWS_PER_HUB = 128
+
 
 def part_of(column: str, parts: str) -> str:
     """SQL for the part that a value is in. As ``parts`` is a power of two, finer parts nest."""
@@ -50,8 +53,10 @@ class Snapshots:
     def has(self, batch_id: int) -> bool:
         return self._of(batch_id).exists()
 
-    def write(self, batch_id: int, rows: DataFrame, expected_bytes: int) -> None:
-        """Add a snapshot, unless it is there."""
+    def write(
+        self, batch_id: int, rows: DataFrame, expected_bytes: int, version: str | None = None
+    ) -> None:
+        """Add a snapshot, unless it is there. Of a ``version`` column, keys keep their highest."""
 
         def fill(path: str) -> None:
             hubs = self._find_hubs(rows)
@@ -61,7 +66,7 @@ class Snapshots:
                 hubs.write.options(**PLAIN_PAGES).parquet(f"{path}/_hubs")
                 sized = table_join(rows, hubs, self._key[0], "left").fillna({"_parts": 1})
                 placed = self._placed(sized, part_of(self._key[1], "_parts"))
-            BucketedTable.write(placed, path, self._schema, self._key, expected_bytes)
+            BucketedTable.write(placed, path, self._schema, self._key, expected_bytes, version)
 
         self._folder.publish(f"{BATCH_ID}={batch_id}", fill)
 
@@ -89,7 +94,10 @@ class Snapshots:
 
     def retain(self, needed_from: int) -> list[Removable]:
         """The copies older than the one that a read as of batch ``needed_from`` starts from."""
-        base = self.newest(needed_from)
+        return self.older_than(self.newest(needed_from))
+
+    def older_than(self, base: int | None) -> list[Removable]:
+        """The copies from before a batch, if one is given, and what failed writes have left."""
         older = [] if base is None else superseded(self._folder, BATCH_ID, base, "snapshot")
         return older + abandoned(self._folder)
 
@@ -97,7 +105,9 @@ class Snapshots:
         if not self._key[1:]:
             return None
         limit = HUB_ROWS.get(self._spark)
-        crowded = rows.groupBy(self._key[0]).count().where(f"count > {limit}")
+        step = max(1, limit // _SAMPLED_ROWS_PER_HUB)
+        sampled = rows.select(self._key[0]).sample(1 / step, seed=0).groupBy(self._key[0])
+        crowded = sampled.agg(F.expr(f"count(*) * {step} AS count")).where(f"count > {limit}")
         parts = f"{parts_for('count', limit)} AS _parts"
         hubs, found = measure(crowded.selectExpr(self._key[0], parts), hubs="count(*)")
         return hubs if found["hubs"] else None

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinpath.storage.files import Folder
-from kinpath.storage.scratch import PLAIN_PAGES
+from kinpath.storage.scratch import DENSE_PAGES
 
 # A table of n buckets has about n times this many bytes in each. Both the number of files and their
 # size thus grow with the square root of the table: 64 MB at 1 TB.
@@ -28,7 +28,7 @@ _MOST_BUCKETS = 100_000
 _MOST_FILTERED_SLOTS = 100_000
 
 _WRITE_OPTIONS = {
-    **PLAIN_PAGES,
+    **DENSE_PAGES,
     "parquet.enable.dictionary#_slot": "true",
     "parquet.block.size": _ROW_GROUP_BYTES,
 }
@@ -45,12 +45,24 @@ class BucketedTable:
 
     @staticmethod
     def write(
-        rows: DataFrame, path: str, schema: StructType, key: Sequence[str], expected_bytes: int
+        rows: DataFrame,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        expected_bytes: int,
+        version: str | None = None,
     ) -> None:
-        """Store ``rows``. Those with the same number in ``_place`` lie together, in key order."""
+        """Store ``rows``. Those with the same number in ``_place`` lie together, in key order.
+
+        With a ``version`` column, only each key's highest is kept, which takes no further shuffle.
+        """
         spark = rows.sparkSession
         buckets = min(_MOST_BUCKETS, isqrt(expected_bytes // _BUCKET_STEP_BYTES) + 1)
         slotted = rows.selectExpr(_slot(buckets), *schema.names).repartition(buckets, "_slot")
+        if version:
+            newest = F.expr(f"max({version}) OVER (PARTITION BY _slot, {', '.join(key)})")
+            marked = slotted.withColumn("_newest", newest)
+            slotted = marked.where(f"{version} = _newest").drop("_newest")
         writer = slotted.write.bucketBy(buckets, "_slot").sortBy("_slot", *key)
         writer = writer.options(path=_location(spark, path, buckets), **_WRITE_OPTIONS)
         with _passing_name(spark) as name:

@@ -26,6 +26,8 @@ T = TypeVar("T")
 # Plain Snappy pages keep a table's size on disk within a fixed factor of its size in memory,
 # which is what makes the file size a sound test for broadcasting it.
 PLAIN_PAGES = {"compression": "snappy", "parquet.enable.dictionary": "false"}
+# For bulk that is never broadcast, so that its size on disk need say nothing about memory.
+DENSE_PAGES = {**PLAIN_PAGES, "compression": "zstd"}
 _WRITE_OPTIONS = {**PLAIN_PAGES, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _application_folders: dict[tuple[str, str], str] = {}

@@ -20,7 +20,7 @@ class Inbox:
         self._arrived = (root / "arrived").create()
         self.path = self._arrived.path
         numbered = rows.withColumn(_DELIVERY, delivery)
-        numbered.write.partitionBy(_DELIVERY).parquet(self._waiting.path)
+        numbered.write.partitionBy(_DELIVERY).parquet(self._waiting.path, compression="zstd")
 
     @classmethod
     def in_order(cls, rows: DataFrame, position: str, deliveries: int = 2) -> "Inbox":
