@@ -43,7 +43,7 @@ def concerned_nodes(
     """
     movers = moved.selectExpr("child_id AS id")
     carried = table_join(ancestors, movers.toDF("ancestor"), "ancestor", "left_semi")
-    reopened = stuck.where(table_join(stuck, movers, "id", "left_semi").exists())
+    reopened = stuck.where(table_join(movers, stuck.select("id"), "id", "left_semi").exists())
     return _union(
         carried.selectExpr("id", "batch_id AS carried_in", "level"),
         reopened.selectExpr("id", "batch_id AS reopened_in"),

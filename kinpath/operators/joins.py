@@ -55,6 +55,11 @@ def sifted(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(F.broadcast(bloom), passes, "left_semi")
 
 
+def any_among(many: DataFrame, few: DataFrame, key: str) -> bool:
+    """Whether two tables share a key. Only those of ``few`` may be broadcast to find out."""
+    return not table_join(many.select(key), few.select(key), key, "left_semi").isEmpty()
+
+
 def rows_near(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the ``stored`` rows whose key occurs in ``batch``.
 

@@ -14,7 +14,7 @@ from kinpath.operators.incremental import (
     with_current_parent,
     without_lineage,
 )
-from kinpath.operators.joins import is_small, sifted
+from kinpath.operators.joins import any_among, is_small, rows_near, sifted
 from kinpath.operators.lineage import build_lineages, with_status
 from kinpath.parallel import together
 from kinpath.state.edges import EdgeTable, real_moves
@@ -92,9 +92,8 @@ class LineageStore:
         if snapshot is None:
             return recent
         self._index_stuck(snapshot)
-        nodes = nodes.toDF("id").distinct()
-        named = recent.union(self._stuck.near(snapshot, nodes)).join(nodes, "id", "left_semi")
-        if named.isEmpty():
+        nodes = nodes.toDF("id")
+        if not any_among(nodes, recent.union(self._stuck.near(snapshot, nodes)), "id"):
             return recent.where("false")
         return materialize(recent.union(self._stuck.read(snapshot)))
 
@@ -151,10 +150,12 @@ class LineageBatch:
         None if it names no child that was or is on or below one. The batch must have been applied.
         """
         stranded = self._store.lineages.changes.batch(self._batch_id).where("lineage IS NULL")
-        suspects = self._stuck.select("id").union(stranded.select("id"))
-        if suspects.join(self._children.toDF("id").distinct(), "id", "left_semi").isEmpty():
+        suspects = materialize(self._stuck.select("id").union(stranded.select("id")))
+        if not any_among(self._children.toDF("id"), suspects, "id"):
             return None
-        return materialize(with_current_parent(suspects, self._old_lineages, self._edges))
+        lineages = rows_near(self._old_lineages, suspects, ["id"])
+        edges = rows_near(self._edges, suspects.toDF("child_id"), ["child_id"])
+        return materialize(with_current_parent(suspects, lineages, edges))
 
     @cached_property
     def _stuck(self) -> DataFrame:

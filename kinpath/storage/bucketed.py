@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinpath.operators.hot_keys import planned_bytes
 from kinpath.storage.files import Folder
 from kinpath.storage.scratch import DENSE_PAGES
 
@@ -26,6 +27,8 @@ _LEAST_SLOTS = 1 << 16
 _MOST_BUCKETS = 100_000
 # A filter of more slots than this would take longer to plan than it saves.
 _MOST_FILTERED_SLOTS = 100_000
+# Keys beyond this size are never broadcast: they meet the table in the buckets they are sent to.
+_MOST_BROADCAST_BYTES = 1 << 20
 
 _WRITE_OPTIONS = {
     **DENSE_PAGES,
@@ -83,8 +86,9 @@ class BucketedTable:
         key_hash = f"xxhash64({', '.join(key)})"
         hashed = probes.selectExpr(_slot(self._buckets), f"{key_hash} AS hash")
         wanted = hashed.groupBy(F.expr("_slot AS slot")).agg(F.expr("collect_set(hash) AS hashes"))
+        sent = wanted.repartition(self._buckets, "slot")
         found = self._pruned(hashed.select("_slot").distinct()).join(
-            wanted.repartition(self._buckets, "slot"),
+            sent if planned_bytes(probes) <= _MOST_BROADCAST_BYTES else sent.hint("merge"),
             F.expr(f"_slot = slot AND array_contains(hashes, {key_hash})"),
             "left_semi",
         )
