@@ -17,8 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinpath.operators.joins import Span, busy_keys, is_small, skew_join, span_join
-from kinpath.storage.scratch import materialize, measure
+from kinpath.operators.joins import Span, busy_keys, is_small, skew_join, span_join, weigh
 
 # Joins with a broadcast table run in one stage, so one pass over a small table takes several hops.
 BROADCAST_HOPS = 7
@@ -71,15 +70,19 @@ class Level(NamedTuple):
     broadcast: bool
 
     @classmethod
-    def of(cls, links: DataFrame, crowded: bool) -> "Level":
-        return cls(links, broadcast=not crowded and is_small(links))
+    def of(cls, links: DataFrame, crowded: bool, is_light: bool) -> "Level":
+        return cls(links, broadcast=not crowded and is_light and is_small(links))
 
 
 class Raked(NamedTuple):
-    """The ``inner`` links, which others point at, and a written table that holds at least those."""
+    """The ``inner`` links, which others point at, and a written table that holds at least those.
+
+    ``is_light`` is false if that table has proved too heavy to broadcast, whatever its files say.
+    """
 
     inner: DataFrame
     table: DataFrame
+    is_light: bool = True
 
     def is_crowded(self) -> bool:
         """Whether an id has so many spans of time that a broadcast join on it would crawl."""
@@ -88,22 +91,23 @@ class Raked(NamedTuple):
 
     def jump(self, crowded: bool, how: str = "left") -> tuple[DataFrame, int]:
         """One pass: each inner link beside the next ones up, and how many of those there are."""
-        level = Level.of(self.table, crowded)
+        level = Level.of(self.table, crowded, self.is_light)
         hops = BROADCAST_HOPS if level.broadcast else 1
         return hop(self.inner, [level] * hops, how), hops
 
 
-def rake(links: DataFrame) -> Raked:
+def rake(links: DataFrame, is_light: bool = True) -> Raked:
     """Set aside the links of a written table that nothing points at."""
-    small = is_small(links)
+    small = is_light and is_small(links)
     if parent_mark(links):
         inner = links = links.where("is_parent").drop("is_parent")
     else:
         targets = links.selectExpr("up AS id")
         inner = links.join(F.broadcast(targets) if small else targets.distinct(), "id", "left_semi")
-    if not small:
-        inner = links = materialize(inner)
-    return Raked(inner, links)
+    if small:
+        return Raked(inner, links)
+    inner, seen = weigh(inner)
+    return Raked(inner, inner, seen["is_light"])
 
 
 def parent_mark(rows: DataFrame) -> list[str]:
@@ -119,26 +123,27 @@ def climb(links: DataFrame, folds: Mapping[str, Fold], *, few_spans: bool = Fals
     columns are kept, except for an ``is_parent`` that marks the links that may be pointed at.
     ``few_spans`` promises that no id has many spans of time, to skip the check.
     """
-    start = materialize(links).withColumn("depth", F.expr("IF(up IS NULL, 0L, 1L)"))
+    written, seen = weigh(links)
+    start = written.withColumn("depth", F.expr("IF(up IS NULL, 0L, 1L)"))
     folds = {**folds, **span_folds(links), "depth": summed}
-    raked = rake(start.selectExpr("id", "up", *folds, *parent_mark(links)))
+    raked = rake(start.selectExpr("id", "up", *folds, *parent_mark(links)), seen["is_light"])
     crowded = not few_spans and raked.is_crowded()
 
     levels, reach = [], 1
     while True:
         wide, hops = raked.jump(crowded)
-        table, seen = measure(
+        table, seen = weigh(
             wide.selectExpr("id_0 AS id", *fold_hops(folds, hops)),
             unfinished="count(up)",
             deepest="coalesce(max(IF(up IS NULL, depth, NULL)), -1)",
         )
-        levels.append(Level.of(table, crowded))
+        levels.append(Level.of(table, crowded, seen["is_light"]))
         reach *= hops + 1
         # Depths have no gaps. If no link ends at the very limit of this pass, none lies beyond it,
         # and whatever is still unfinished goes in circles.
         if not seen["unfinished"] or seen["deepest"] < reach - 1:
             break
-        raked = rake(table)
+        raked = rake(table, seen["is_light"])
 
     above = _come_down(levels, folds, crowded)
     kept = [f"{c}_0 AS {c}" for c in links.columns if c not in ("up", "is_parent", *folds)]
@@ -154,7 +159,8 @@ def _come_down(levels: list[Level], folds: Mapping[str, Fold], crowded: bool) ->
             above.insert(0, level)
         else:
             merged = hop(level.links, above).selectExpr("id_0 AS id", *fold_hops(folds, len(above)))
-            above = [Level.of(materialize(merged), crowded)]
+            table, seen = weigh(merged)
+            above = [Level.of(table, crowded, seen["is_light"])]
     return above
 
 
@@ -175,7 +181,8 @@ def hop(links: DataFrame, levels: Sequence[Level], how: str = "left") -> DataFra
             meets = f"{pointer} = id_{step} AND {so_far.overlaps(valid) if timed else 'true'}"
             wide = wide.join(F.broadcast(upper), F.expr(meets), how)
         else:
-            upper = upper.withColumnRenamed(f"id_{step}", pointer)
+            # Left to itself, Spark would go by the size of the files.
+            upper = upper.withColumnRenamed(f"id_{step}", pointer).hint("merge")
             if timed:
                 wide = span_join(wide, so_far, upper, valid, pointer, how)
             else:

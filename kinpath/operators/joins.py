@@ -1,10 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from kinpath.operators.hot_keys import HotKeys, planned_bytes
 from kinpath.settings import BUSY_NODE_SPANS, KEY_FILTER_BYTES, SMALL_TABLE_BYTES
@@ -12,6 +13,8 @@ from kinpath.storage.scratch import materialize, measure
 
 BROADCAST_ROW_OVERHEAD = 32
 
+# A value takes a word in its row or list, and one of variable length is padded to whole words.
+_WORD_BYTES = 8
 _SPANS_PER_PERIOD = 16
 # In 64-bit words, such a Bloom filter lets about one in a hundred of the other keys pass.
 _KEYS_PER_WORD = 5
@@ -23,6 +26,32 @@ def is_small(table: DataFrame) -> bool:
     return planned_bytes(table) <= SMALL_TABLE_BYTES.get(table.sparkSession)
 
 
+def weigh(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``measure``, adding whether the table ``is_light`` enough in memory to be broadcast.
+
+    Files say little about that if they hold lists that repeat each other, as lineages do.
+    """
+    widths = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
+    table, seen = measure(rows, _bytes=f"sum({widths} + {BROADCAST_ROW_OVERHEAD})", **aggregates)
+    is_light = (seen["_bytes"] or 0) < SMALL_TABLE_BYTES.get(rows.sparkSession)
+    return table, {**seen, "is_light": is_light}
+
+
+def _width(value: str, kind: DataType) -> str:
+    """SQL for about the bytes that a value takes in memory."""
+    if isinstance(kind, StructType):
+        content = " + ".join(_width(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = f"{2 * _WORD_BYTES}L * array_size({value})"
+        if isinstance(kind.elementType, StringType):
+            content += f" + octet_length(concat_ws('', {value}))"
+    elif isinstance(kind, (StringType, BinaryType)):
+        content = f"octet_length({value})"
+    else:
+        return f"{_WORD_BYTES}L"
+    return f"{_WORD_BYTES}L + coalesce({content}, 0)"
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key occurs in ``others``, which are broadcast if they measure little."""
     width = " + ".join(f"octet_length(string({key}))" for key in keys)

@@ -1,12 +1,15 @@
 """Totals, moves and alerts on a chain whose ancestor lists would hold 200 million ids."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinpath.functions.ids import ROOT
 from kinpath.operators import attributes, moves, rollups, trees
+from kinpath.operators.lineage import build_lineages
+from kinpath.settings import SMALL_TABLE_BYTES
 from kinpath.storage.scratch import materialize
 from kinpath.streaming.alerts import CycleMonitor
-from tests.support import make_log, rows_of
+from tests.support import as_dict, make_log, rows_of, walk_lineages
 
 LENGTH = 20_000
 
@@ -80,3 +83,18 @@ def test_cycle_alerts(spark, tmp_path, chain):
     monitor.process(ring.union(make_log(spark, [(1, "0", str(LENGTH - 1))])), 0)
     monitor.process(make_log(spark, [(2, "77", ROOT)]), 1)
     assert_each(monitor.alerts(), "alert = IF(batch_no = 0, 'entered', 'left')", 2 * LENGTH)
+
+
+def test_lineages_that_are_small_only_on_disk_are_not_broadcast(spark, configure, monkeypatch):
+    limit, broadcast, sizes = 1 << 20, F.broadcast, [0]
+    configure(SMALL_TABLE_BYTES.name, limit)
+
+    def noted(rows):
+        sizes.append(rows.selectExpr("sum(length(to_json(struct(*))))").first()[0] or 0)
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", noted)
+    names = [ROOT, *(f"{'category/' * 50}{n}" for n in range(150))]
+    updates = list(zip(range(150), names[1:], names))
+    assert as_dict(build_lineages(make_log(spark, updates))) == walk_lineages(updates)
+    assert max(sizes) <= limit
