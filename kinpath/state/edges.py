@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinpath.operators.hot_keys import planned_bytes
+from kinpath.operators.joins import sifted
 from kinpath.state.compacted import CompactedLog
 from kinpath.state.keyed import KeyedTable
 from kinpath.storage.scratch import materialize, measure
@@ -36,12 +37,16 @@ class EdgeTable(KeyedTable):
         """``child_id, parent_id`` of at least the edges on the ways up from a table of nodes.
 
         From few nodes, the edges are looked up a level at a time. If the nodes are many or their
-        ways long, it is cheaper to hand over all edges to an operator that jumps.
+        ways long, it is cheaper to hand over the edges of all parents to an operator that jumps.
         """
-        most_cost = _MOST_LEVELS * _LOOKUP_COST * planned_bytes(starts)
-        are_few = not self.is_small(before) and most_cost < planned_bytes(self.versions(before))
-        walked = self._walk_up(starts.toDF("child_id"), before) if are_few else None
-        return self.read(before).select("child_id", "parent_id") if walked is None else walked
+        if self.is_small(before):
+            return self.read(before).select("child_id", "parent_id")
+        starts, versions = starts.toDF("child_id"), self.versions(before)
+        are_few = _MOST_LEVELS * _LOOKUP_COST * planned_bytes(starts) < planned_bytes(versions)
+        if are_few and (walked := self._walk_up(starts, before)) is not None:
+            return walked
+        inner = sifted(versions, starts.union(versions.select("parent_id")), self.key)
+        return self._current(inner).select("child_id", "parent_id")
 
     def _walk_up(self, frontier: DataFrame, before: int | None) -> DataFrame | None:
         levels = []

@@ -202,6 +202,17 @@ def test_the_cycle_monitor_climbs_from_the_moved_nodes_only(spark, tmp_path, tre
     assert rows_of(monitor.alerts()) == expected and searched == [4, 5]
 
 
+def test_the_cycle_monitor_leaves_out_the_childless(spark, tmp_path, tree, monkeypatch):
+    monitor = alerts.CycleMonitor(spark, str(tmp_path), str(tmp_path))
+    find, searched = alerts.cycle_members, []
+    monkeypatch.setattr(alerts, "cycle_members", lambda n: searched.append(n.count()) or find(n))
+    monitor.process(tree.union(make_log(spark, "a>b b>a")), 0)
+    leaves = tree.where(f"seq >= {NODES // 2}").selectExpr(f"seq + {NODES}", "child_id", "'n1'")
+    monitor.process(make_log(spark, [(2, "a", "n1"), (3, "b", "n1")]).union(leaves), 1)
+    expected = [(n, node, alert) for n, alert in enumerate(["entered", "left"]) for node in "ab"]
+    assert rows_of(monitor.alerts()) == expected and max(searched) < NODES / 6
+
+
 def test_a_wave_reads_only_its_own_edges(spark, tmp_path, tree):
     publisher = EagerLineagePublisher(spark, str(tmp_path), str(tmp_path))
     publisher.apply(0, tree)
