@@ -17,7 +17,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinpath.operators.joins import Span, busy_keys, is_small, skew_join, span_join, weigh
+from kinpath.operators.joins import (
+    Span,
+    busy_keys,
+    is_small,
+    rows_near,
+    skew_join,
+    span_join,
+    weigh,
+)
 
 # Joins with a broadcast table run in one stage, so one pass over a small table takes several hops.
 BROADCAST_HOPS = 7
@@ -96,14 +104,18 @@ class Raked(NamedTuple):
         return hop(self.inner, [level] * hops, how), hops
 
 
-def rake(links: DataFrame, is_light: bool = True) -> Raked:
-    """Set aside the links of a written table that nothing points at."""
+def rake(links: DataFrame, is_light: bool = True, *, leafy: bool = False) -> Raked:
+    """Set aside the links of a written table that nothing points at.
+
+    In a ``leafy`` table those are the bulk, and are worth sifting out before any shuffle.
+    """
     small = is_light and is_small(links)
     if parent_mark(links):
         inner = links = links.where("is_parent").drop("is_parent")
     else:
         targets = links.selectExpr("up AS id")
-        inner = links.join(F.broadcast(targets) if small else targets.distinct(), "id", "left_semi")
+        some = rows_near(links, targets, ["id"]) if leafy else links
+        inner = some.join(F.broadcast(targets) if small else targets.distinct(), "id", "left_semi")
     if small:
         return Raked(inner, links)
     inner, seen = weigh(inner)
@@ -126,7 +138,8 @@ def climb(links: DataFrame, folds: Mapping[str, Fold], *, few_spans: bool = Fals
     written, seen = weigh(links)
     start = written.withColumn("depth", F.expr("IF(up IS NULL, 0L, 1L)"))
     folds = {**folds, **span_folds(links), "depth": summed}
-    raked = rake(start.selectExpr("id", "up", *folds, *parent_mark(links)), seen["is_light"])
+    folded = start.selectExpr("id", "up", *folds, *parent_mark(links))
+    raked = rake(folded, seen["is_light"], leafy=True)
     crowded = not few_spans and raked.is_crowded()
 
     levels, reach = [], 1

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from kinpath.functions.ids import ROOT, UNDEFINED, node_above
 from kinpath.functions.lineages import lineage_parent, own_lineage_part
-from kinpath.operators.joins import table_join
-from kinpath.operators.latest import aggregate_by
+from kinpath.operators.joins import rows_near, table_join
+from kinpath.operators.latest import aggregate_by, aggregate_in_order
 from kinpath.operators.lineage import resolve_lineages
 
 
@@ -52,6 +52,21 @@ def concerned_nodes(
     )
 
 
+def parents_at_stake(updates: DataFrame, merged: DataFrame) -> DataFrame:
+    """Each ``parent_id`` that ``updates`` name, if it gains a child or may be a new node.
+
+    ``merged`` has ``parent_id, old_parent_id`` of the edges that the batch has set. Many updates
+    only repeat an edge, and the lineage of such a parent need not be looked up.
+    """
+    roles = _union(
+        updates.select("parent_id"),
+        merged.selectExpr("old_parent_id AS parent_id", "true AS is_known"),
+        merged.where("NOT parent_id <=> old_parent_id").selectExpr("parent_id", "true AS gains"),
+    )
+    matters = F.expr("count(gains) > 0 OR count(is_known) = 0 AS matters")
+    return roles.groupBy("parent_id").agg(matters).where("matters").drop("matters")
+
+
 def changed_lineages(
     marks: DataFrame, lineage_versions: DataFrame, edge_versions: DataFrame
 ) -> DataFrame:
@@ -61,8 +76,10 @@ def changed_lineages(
     batch and ``edge_versions`` holds ``child_id, parent_id, seq`` from after it. Both may still
     contain superseded rows, so that they need only be scanned.
     """
-    work = aggregate_by(
-        _with_stored(marks, lineage_versions, edge_versions),
+    following = marks.where("is_moved OR reopened_in IS NOT NULL").selectExpr("id AS child_id")
+    edges = rows_near(edge_versions, following, ["child_id"])
+    work = aggregate_in_order(
+        _with_stored(marks, lineage_versions, edges),
         ["id"],
         parent_id="max_by(parent_id, seq)",
         old_lineage="max_by(lineage, batch_id)",
@@ -72,8 +89,8 @@ def changed_lineages(
         is_named="any(is_named)",
     )
     links = _links(work.where("follows_parent OR mover_at IS NOT NULL OR is_named"))
-    differing = resolve_lineages(links).where("is_new OR NOT lineage <=> old_lineage")
-    return differing.selectExpr("id", "lineage")
+    resolved = resolve_lineages(links).where("differs IS NOT FALSE")
+    return resolved.where("differs OR NOT lineage <=> old_lineage").selectExpr("id", "lineage")
 
 
 def with_current_parent(
@@ -110,10 +127,19 @@ def _links(work: DataFrame) -> DataFrame:
     )
     # A named parent that stays stuck points at itself, so that nothing below it reaches a top.
     kept_pointer = F.expr("IF(old_lineage IS NULL AND NOT is_new, id, old_lineage[mover_at])")
+    # A move alters every lineage that passes through it, unless a placeholder has become its own
+    # parent. Only there and on cycles is ``differs`` null, and the old lineage taken along.
+    differs = F.expr(
+        f"""CASE WHEN is_new THEN true
+                 WHEN follows_parent IS NOT TRUE AND mover_at IS NULL THEN false
+                 WHEN old_lineage IS NULL THEN NULL
+                 WHEN IF(follows_parent, size(old_lineage), mover_at) != 1 THEN true
+                 WHEN get(old_lineage, 0) != '{UNDEFINED}' THEN true END"""
+    )
     return work.select(
         "id",
-        "is_new",
-        "old_lineage",
+        differs.alias("differs"),
+        F.when(differs.isNull(), F.col("old_lineage")).alias("old_lineage"),
         F.when(follows_parent, node_above()).otherwise(kept_pointer).alias("up"),
         F.when(follows_parent, own_lineage_part()).otherwise(kept_part).alias("lineage"),
     )

@@ -19,6 +19,7 @@ _SPANS_PER_PERIOD = 16
 # In 64-bit words, such a Bloom filter lets about one in a hundred of the other keys pass.
 _KEYS_PER_WORD = 5
 _BITS_PER_KEY = 4
+_STORED_KEY_BYTES = 32
 
 
 def is_small(table: DataFrame) -> bool:
@@ -89,14 +90,21 @@ def any_among(many: DataFrame, few: DataFrame, key: str) -> bool:
     return not table_join(many.select(key), few.select(key), key, "left_semi").isEmpty()
 
 
+def has_room_for(keys: DataFrame) -> bool:
+    """Whether the filter of ``sifted`` can be expected to hold all of a table of keys."""
+    most_words = KEY_FILTER_BYTES.get(keys.sparkSession) // BROADCAST_ROW_OVERHEAD
+    return planned_bytes(keys) < most_words * _KEYS_PER_WORD * _STORED_KEY_BYTES
+
+
 def rows_near(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the ``stored`` rows whose key occurs in ``batch``.
 
     The others are left in where removing them would cost as much as carrying them along.
     """
-    if is_small(stored) or planned_bytes(stored) < planned_bytes(batch.select(*keys)):
+    wanted = batch.select(*keys)
+    if is_small(stored) or planned_bytes(stored) < planned_bytes(wanted):
         return stored
-    return sifted(stored, batch, keys)
+    return (sifted if has_room_for(wanted) else matching)(stored, wanted, keys)[stored.columns]
 
 
 def skew_join(

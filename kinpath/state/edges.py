@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from kinpath.operators.hot_keys import planned_bytes
 from kinpath.operators.joins import sifted
 from kinpath.state.compacted import CompactedLog
-from kinpath.state.keyed import KeyedTable
+from kinpath.state.keyed import LOOKUP_COST, KeyedTable
 from kinpath.storage.scratch import materialize, measure
 
 _MOST_LEVELS = 32
-# Looking up a key is taken to cost as much as searching this many times its bytes of the table.
-_LOOKUP_COST = 16
 
 
 class EdgeTable(KeyedTable):
@@ -42,7 +40,7 @@ class EdgeTable(KeyedTable):
         if self.is_small(before):
             return self.read(before).select("child_id", "parent_id")
         starts, versions = starts.toDF("child_id"), self.versions(before)
-        are_few = _MOST_LEVELS * _LOOKUP_COST * planned_bytes(starts) < planned_bytes(versions)
+        are_few = _MOST_LEVELS * LOOKUP_COST * planned_bytes(starts) < planned_bytes(versions)
         if are_few and (walked := self._walk_up(starts, before)) is not None:
             return walked
         inner = sifted(versions, starts.union(versions.select("parent_id")), self.key)

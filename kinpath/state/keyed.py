@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinpath.operators.hot_keys import planned_bytes
-from kinpath.operators.joins import is_small, rows_near
+from kinpath.operators.joins import has_room_for, is_small, rows_near
 from kinpath.operators.latest import aggregate_in_order
 from kinpath.settings import COMPACT_AFTER_BATCHES, SMALL_TABLE_BYTES
 from kinpath.state.snapshots import Snapshots
@@ -19,6 +19,8 @@ from kinpath.storage.tables import BATCH_ID, BatchLog, rows_missing, with_batch_
 
 # Rewriting a table is taken to cost as much as scanning it this many times.
 _REWRITE_SCANS = 2
+# Looking up a key is taken to cost as much as searching this many times its bytes of the table.
+LOOKUP_COST = 16
 
 
 class Layers(NamedTuple):
@@ -75,6 +77,8 @@ class KeyedTable:
 
     def near(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """At least the ``versions`` that match one of ``rows`` in the key columns that it has."""
+        if self._is_searched_for(rows, before):
+            return rows_near(self.versions(before), rows, self.key)
         snapshot, batches = self.layers(before)
         keys = [column for column in self.key if column in rows.columns]
         recent = rows_near(self.changes.read(batches), rows, keys)
@@ -85,13 +89,15 @@ class KeyedTable:
     def fetch(
         self, rows: DataFrame | Callable[[], DataFrame], before: int | None = None
     ) -> DataFrame:
-        """``near`` for a result that is used more than once, without reading a large table again.
+        """``near`` for a result that is used more than once. A small share of the table is copied.
 
         Rows that take work to find may be given as a function, which a small table does not call.
         """
         if (whole := self._scan_if_small(before)) is not None:
             return whole
-        return materialize(self.near(materialize(rows()) if callable(rows) else rows, before))
+        rows = materialize(rows()) if callable(rows) else rows
+        found = self.near(rows, before)
+        return found if self._is_searched_for(rows, before) else materialize(found)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows: those of the later batches, and the bulk without their keys."""
@@ -175,6 +181,14 @@ class KeyedTable:
             versions = self.versions(batch_id + 1)
             self.snapshots.write(batch_id, versions, planned_bytes(versions), version=BATCH_ID)
 
+    def _is_searched_for(self, rows: DataFrame, before: int | None) -> bool:
+        """Whether ``rows`` hold so many keys that sifting the table beats looking them up."""
+        if not set(self.key) <= set(rows.columns):
+            return False
+        keys = rows.select(*self.key)
+        are_many = LOOKUP_COST * planned_bytes(keys) > planned_bytes(self.versions(before))
+        return are_many and has_room_for(keys)
+
     def _scan_if_small(self, before: int | None) -> DataFrame | None:
         snapshot, batches = self.layers(before)
         changes = self.changes.read(batches)

@@ -11,6 +11,7 @@ from kinpath.operators.incremental import (
     changed_lineages,
     concerned_nodes,
     listed_by_ancestor,
+    parents_at_stake,
     with_current_parent,
     without_lineage,
 )
@@ -173,9 +174,10 @@ class LineageBatch:
     def _marks(self) -> DataFrame:
         moved = real_moves(self._new_edges)
         below = self._store.below(moved.select("child_id"), self._batch_id)
-        marks = concerned_nodes(below, self._stuck, moved, self._updates)
-        is_used_once = self._store.lineages.is_small(self._batch_id)
-        return marks if is_used_once else materialize(marks.distinct())
+        if self._store.lineages.is_small(self._batch_id):
+            return concerned_nodes(below, self._stuck, moved, self._updates)
+        named = parents_at_stake(self._updates, self._new_edges)
+        return materialize(concerned_nodes(below, self._stuck, moved, named))
 
     @cached_property
     def _old_lineages(self) -> DataFrame:

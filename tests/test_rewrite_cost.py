@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from kinpath.functions.ids import UNDEFINED
+from kinpath.operators import incremental
 from kinpath.operators.joins import sifted
 from kinpath.settings import KEY_FILTER_BYTES
 from kinpath.state import lineages
@@ -48,3 +50,16 @@ def test_sifting_loses_no_wanted_row(spark, configure, room, most):
     wanted = spark.range(0, 20_000, 20).selectExpr("int(id) AS id")
     passed = [n for (n,) in sifted(spark.range(20_000), wanted, ["id"]).collect()]
     assert set(range(0, 20_000, 20)) <= set(passed) and len(set(passed)) == len(passed) <= most
+
+
+def test_a_batch_climbs_without_repeats_and_old_lineages(spark, tmp_path, as_if_large, monkeypatch):
+    store, climbed = lineages.LineageStore(spark, str(tmp_path)), []
+    resolve = incremental.resolve_lineages
+    monkeypatch.setattr(incremental, "resolve_lineages", lambda n: climbed.append(n) or resolve(n))
+    moves = parse_moves("a>R b>a c>b x>R p>R q>p n>m  q>p b>gone b>x m>m")
+    store.apply(0, make_log(spark, moves[:7]))
+    store.apply(1, make_log(spark, moves[7:]))
+    changed = {"b": ["x"], "c": ["x", "b"], "gone": [UNDEFINED]}
+    assert as_dict(store.lineages.changes.batch(1)) == changed
+    in_doubt = {"m": [UNDEFINED], "n": [UNDEFINED, "m"]}
+    assert as_dict(climbed[0], value="old_lineage") == dict.fromkeys([*changed, "x"]) | in_doubt
