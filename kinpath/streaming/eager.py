@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kinpath.functions.ids import ROOT, UNDEFINED, node_above
 from kinpath.functions.lineages import own_lineage_part
+from kinpath.operators.hot_keys import planned_bytes
 from kinpath.operators.joins import BROADCAST_ROW_OVERHEAD, skew_join, table_join
 from kinpath.operators.lineage import with_status
 from kinpath.settings import SMALL_TABLE_BYTES
@@ -21,6 +22,9 @@ from kinpath.streaming.lineages import RecordJob
 # Wave w of micro-batch b is batch b * WAVES_PER_BATCH + w of the lineage table.
 WAVES_PER_BATCH = 10**9
 
+# Waves look their edges up once the stored ones are this many times those that the batch altered.
+_WORTH_LOOKING_UP = 64
+
 _WAVE_SCHEMA = "id STRING, lineage ARRAY<STRING>, status STRING, cause STRING, blocked_id STRING"
 _CHILDREN_SCHEMA = "parent_id STRING, id STRING, is_member BOOLEAN"
 
@@ -93,7 +97,13 @@ class EagerLineagePublisher(RecordJob):
     def _children_after(self, batch_id: int, moved: DataFrame) -> Children:
         both = "stack(2, old_parent_id, false, parent_id, true) AS (parent_id, is_member)"
         changes = moved.selectExpr("id", both).where(f"parent_id NOT IN ('{ROOT}', id)")
-        self._by_parent.upsert(batch_id, changes)
+        altered = self._by_parent.upsert(batch_id, changes)
+        stored = self._by_parent.versions(batch_id + 1)
+        if planned_bytes(stored) < _WORTH_LOOKING_UP * planned_bytes(altered):
+            # Each wave would touch most buckets and merge the layers anew, so that is done once.
+            current = self._by_parent.read(batch_id + 1).where("is_member")
+            members = materialize(current.select("id", "parent_id"))
+            return lambda parents: members
         find = self._by_parent.finder(batch_id + 1)
         return lambda parents: find(parents).where("is_member").select("id", "parent_id")
 

@@ -240,3 +240,14 @@ def test_a_very_late_copy_does_not_make_the_tail_read_its_history(spark, tmp_pat
     batch = spark.range(0, NODES + 1, NODES).selectExpr(*columns)
     assert share_read(spark, tmp_path, lambda: tail.process(batch, 1)) < 0.3
     assert rows_of(tail.delivered.batch(1), "record_offset") == [(1000 * NODES,)]
+
+
+def test_the_waves_of_a_large_batch_share_one_reading_of_the_edges(
+    spark, tmp_path, as_if_large, monkeypatch
+):
+    publisher = EagerLineagePublisher(spark, str(tmp_path), str(tmp_path))
+    lookup, lookups = BucketedTable.lookup, []
+    monkeypatch.setattr(BucketedTable, "lookup", lambda *a: lookups.append(a) or lookup(*a))
+    publisher.apply(0, make_log(spark, "a>R b>a c>b"))
+    waves = rows_of(publisher.published(), "wave", "id", "lineage")
+    assert waves == [(0, "a", []), (1, "b", ["a"]), (2, "c", ["a", "b"])] and not lookups
